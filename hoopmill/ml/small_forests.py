@@ -1,0 +1,168 @@
+"""One forest per group, for many small groups at once.
+
+MLlib fits one model per call, at dozens of Spark jobs each, which rules it out for thousands of
+clubs. Here Spark shuffles each group to a task, and the task grows the same kind of forest.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hoopmill.functions.columns import quoted
+from hoopmill.ml.features import LABEL
+from hoopmill.ml.forest import Forest, node_table
+from hoopmill.ml.model import ForestSettings, ImpactModel
+from hoopmill.ml.scaler import Scaler
+from hoopmill.ml.scoring import PREDICTION, as_matrix
+from hoopmill.ml.splits import TEST
+from hoopmill.operators.lines import LINE_KEY
+from hoopmill.runtime import shuffle_width
+from hoopmill.sources.tables import SCHEMAS
+
+_MAX_BINS = 48
+_SAMPLES_AT_ONCE = 30_000
+_LEAST_GAIN = 1e-12
+_HELD_OUT_TYPE = pa.list_(pa.struct({LABEL: pa.float64(), PREDICTION: pa.float64()}))
+
+
+def fit_per_group(
+    examples: DataFrame, group: str, features: Sequence[str], settings: ForestSettings
+) -> DataFrame:
+    """One stored model per group, with its ``importances`` and its ``held_out`` predictions.
+
+    Each group needs training rows, and the caller must have checked that it fits into a task.
+    """
+
+    def fit_group(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("lot")
+        inputs, labels = as_matrix(rows["inputs"]), rows[LABEL].to_numpy()
+        is_test = rows["is_test"].to_numpy()
+        model, scaled = _fit(features, inputs, labels, ~is_test, settings)
+
+        forest = Forest(model.nodes)
+        tested = [features.index(name) for name in forest.features]
+        predicted = forest.predict(scaled[is_test][:, tested])
+        held_out = list(zip(labels[is_test], predicted))
+        return (
+            model.to_arrow()
+            .append_column(group, rows[group][:1])
+            .append_column("importances", pa.array([model.importance_records()]))
+            .append_column("held_out", pa.array([held_out], _HELD_OUT_TYPE))
+        )
+
+    schema = (
+        f"{SCHEMAS['saved_models']}, {group} string,"
+        " importances array<struct<feature: string, weight: double>>,"
+        f" held_out array<struct<{LABEL}: double, {PREDICTION}: double>>"
+    )
+    packed = examples.select(
+        group,
+        F.xxhash64(*LINE_KEY).alias("lot"),
+        F.array(*map(quoted, features)).alias("inputs"),
+        (F.col("split") == TEST).alias("is_test"),
+        LABEL,
+    )
+    n_tasks = 4 * shuffle_width(examples.sparkSession)
+    return packed.repartition(n_tasks, group).groupBy(group).applyInArrow(fit_group, schema)
+
+
+def _fit(
+    features: Sequence[str],
+    inputs: np.ndarray,
+    labels: np.ndarray,
+    is_training: np.ndarray,
+    settings: ForestSettings,
+) -> tuple[ImpactModel, np.ndarray]:
+    """Fit on the training rows. Also returns all rows as the model's scaler scales them."""
+    seen = inputs[is_training]
+    is_constant = seen.min(axis=0) == seen.max(axis=0)
+    means = np.where(is_constant, seen[0], seen.mean(axis=0))
+    scales = np.where(is_constant, 1.0, seen.std(axis=0))
+    scaled = (inputs - means) / scales
+
+    levels = _grow(scaled[is_training], labels[is_training], settings)
+    tree_no, node_no, feature_no, threshold, estimate, gain = map(np.concatenate, zip(*levels))
+    tree_gain = np.maximum(np.bincount(tree_no, gain), _LEAST_GAIN)
+    shares = np.bincount(np.maximum(feature_no, 0), gain / tree_gain[tree_no], len(features))
+    model = ImpactModel(
+        Scaler(dict(zip(features, means)), dict(zip(features, scales))),
+        node_table(list(features), tree_no, node_no, feature_no, threshold, estimate),
+        dict(zip(features, shares / (shares.sum() or 1.0))),
+    )
+    return model, scaled
+
+
+def _grow(inputs: np.ndarray, labels: np.ndarray, settings: ForestSettings) -> Iterator[tuple]:
+    """Grow several trees together from their bootstrap samples, yielding one level at a time."""
+    random = np.random.default_rng(settings.seed)
+    n_rows = len(labels)
+    bins = np.stack([_bin_numbers(values) for values in inputs.T])
+    trees_at_once = max(1, _SAMPLES_AT_ONCE // n_rows)
+    for first in range(0, settings.n_trees, trees_at_once):
+        tree_no = np.arange(first, min(first + trees_at_once, settings.n_trees))
+        node_no = np.ones_like(tree_no)
+        draws = random.multinomial(n_rows, np.full(n_rows, 1 / n_rows), len(tree_no))
+        node, row = np.nonzero(draws)
+        weight = draws[node, row].astype(float)
+
+        for depth in range(settings.max_depth + 1):
+            estimate = np.bincount(node, weight * labels[row]) / np.bincount(node, weight)
+            residual = weight * (labels[row] - estimate[node])
+            candidates = bins if depth < settings.max_depth else bins[:0]
+            feature_no, last_left_bin, gain = _best_splits(candidates, row, node, weight, residual)
+
+            splits = feature_no >= 0
+            node, row, weight = (column[splits[node]] for column in (node, row, weight))
+            goes_right = bins[feature_no[node], row] > last_left_bin[node]
+            threshold = _midpoints(inputs[row, feature_no[node]], node, goes_right, len(splits))
+            yield tree_no, node_no, feature_no, threshold, estimate, gain
+            if not splits.any():
+                break
+            node = 2 * (np.cumsum(splits) - 1)[node] + goes_right
+            tree_no = np.repeat(tree_no[splits], 2)
+            node_no = (2 * node_no[splits, None] + [0, 1]).ravel()
+
+
+def _bin_numbers(values: np.ndarray) -> np.ndarray:
+    """A bin for each distinct value, or for a few neighbouring ones where there are too many."""
+    distinct, rank = np.unique(values, return_inverse=True)
+    return rank * min(_MAX_BINS, len(distinct)) // len(distinct)
+
+
+def _best_splits(
+    bins: np.ndarray, row: np.ndarray, node: np.ndarray, weight: np.ndarray, residual: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node, the feature and bin that lower the squared error most, and by how much."""
+    size = np.bincount(node, weight)
+    n_nodes = len(size)
+    feature_no, last_left_bin = np.full(n_nodes, -1), np.zeros(n_nodes, int)
+    best_gain = np.zeros(n_nodes)
+    for feature, bin_no in enumerate(bins):
+        n_bins = bin_no.max() + 1
+        if n_bins == 1:
+            continue
+        cell = bin_no.take(row) * n_nodes + node
+        left_size, left_sum = (
+            np.bincount(cell, values, n_bins * n_nodes).reshape(n_bins, n_nodes)[:-1].cumsum(axis=0)
+            for values in (weight, residual)
+        )
+        gains = left_sum**2 / np.maximum(left_size * (size - left_size), 1.0)
+        gain = gains.max(axis=0) * size
+        better = np.flatnonzero(gain > best_gain + _LEAST_GAIN * size)
+        feature_no[better], best_gain[better] = feature, gain[better]
+        last_left_bin[better] = gains[:, better].argmax(axis=0)
+    return feature_no, last_left_bin, best_gain
+
+
+def _midpoints(
+    values: np.ndarray, node: np.ndarray, goes_right: np.ndarray, n_nodes: int
+) -> np.ndarray:
+    """Halfway between each node's greatest value on the left and its least on the right."""
+    farthest = np.finfo(float).max
+    left, right = np.full(n_nodes, -farthest), np.full(n_nodes, farthest)
+    np.maximum.at(left, node[~goes_right], values[~goes_right])
+    np.minimum.at(right, node[goes_right], values[goes_right])
+    return (left + right) / 2
