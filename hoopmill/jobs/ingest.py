@@ -20,7 +20,7 @@ from hoopmill.operators.documents import (
 )
 from hoopmill.operators.lines import with_metrics
 from hoopmill.operators.widening import widen
-from hoopmill.runtime import cached, concurrently
+from hoopmill.runtime import cached, concurrently, spread
 from hoopmill.sources.csv_datasets import read_csv_dataset, write_csv_dataset
 from hoopmill.sources.whole_files import write_files
 
@@ -107,7 +107,7 @@ def merge_csv_files(
 
 def export_archive(box_scores: DataFrame, workspace: Workspace) -> DataFrame:
     """Write every row, with its metrics, as one CSV dataset, and return it as read back."""
-    write_csv_dataset(with_metrics(box_scores), workspace.merged_csv)
+    write_csv_dataset(with_metrics(spread(box_scores)), workspace.merged_csv)
     return read_csv_dataset(workspace.spark, workspace.merged_csv)
 
 

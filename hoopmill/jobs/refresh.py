@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hoopmill.functions import labels
 from hoopmill.jobs.ingest import store_matches
 from hoopmill.jobs.monitoring import store_new_alerts
-from hoopmill.jobs.reporting import report_on_season, season_reports
+from hoopmill.jobs.reporting import report_on_matches, reports_of_run
 from hoopmill.jobs.training import DEFAULT_RUN, RunSpec, train_impact_model
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.ml.model import load_model
@@ -61,8 +61,8 @@ def ingest_train_report(
     ingested = store_matches(deliveries, workspace)
     run = train_impact_model(ingested.rows, workspace, spec)
     model = load_model(workspace.models.read(), run.run_id)
-    reports = season_reports(workspace, run.run_name)
-    report_on_season(ingested.rows, season, model, reports, writer)
+    reports = reports_of_run(workspace, run.run_name)
+    report_on_matches(ingested.rows.where(F.col("season") == season), model, reports, writer)
     verdict = _verdict(workspace, run.run_id, spec)
     return RefreshResult(verdict.passed, reports, ingested.n_matches, run)
 
@@ -129,9 +129,9 @@ class DailyRun:
     def report(self) -> dict:
         """Report on the season's matches with the day's model."""
         model = load_model(self.workspace.models.read(), self.run_id)
-        table = season_reports(self.workspace, self.run_name)
-        box_scores = self.workspace.box_scores.read()
-        return {"n_reports": report_on_season(box_scores, self.season, model, table, self.writer)}
+        table = reports_of_run(self.workspace, self.run_name)
+        box_scores = self.workspace.box_scores.read().where(F.col("season") == self.season)
+        return {"n_reports": report_on_matches(box_scores, model, table, self.writer)}
 
     def grade(self) -> dict:
         """Put the day's score into its quality tier."""

@@ -91,20 +91,16 @@ def review_matches(
     )
 
 
-def season_reports(workspace: Workspace, run_name: str) -> KeyedTable:
+def reports_of_run(workspace: Workspace, run_name: str) -> KeyedTable:
     """The table of a run's reports. Its folder also holds them as text files, under ``text``."""
     return workspace.table(f"reports/{labels.REPORT_PREFIX}{quote(run_name, safe='')}", "match_id")
 
 
-def report_on_season(
-    box_scores: DataFrame,
-    season: str,
-    model: ImpactModel,
-    table: KeyedTable,
-    writer: ReportWriter = DRY_RUN,
+def report_on_matches(
+    box_scores: DataFrame, model: ImpactModel, table: KeyedTable, writer: ReportWriter = DRY_RUN
 ) -> int:
-    """Save a report on each match of the season that has rated lines, and return their number."""
-    briefs = match_briefs(box_scores.where(F.col("season") == season), model)
+    """Save a report on each match that has rated lines, and return their number."""
+    briefs = match_briefs(box_scores, model)
     reports = table.replace(generate_reports(with_prompt(briefs, writer.template), writer))
     file_name = F.concat(F.lit("match_"), safe_name_part(F.col("match_id")), F.lit(".txt"))
     files = reports.where(F.col("report").isNotNull()).select(

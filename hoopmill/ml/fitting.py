@@ -10,13 +10,15 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopmill.functions.columns import quoted
 from hoopmill.ml.features import LABEL
 from hoopmill.ml.forest import node_table
 from hoopmill.ml.model import DEFAULT_SETTINGS, ForestSettings, ImpactModel, new_run_id
 from hoopmill.ml.scaler import Scaler
 from hoopmill.runtime import new_folder, task_slots
 
-_MAX_BINS = 32
+# A feature is split at one of at most this many places.
+MAX_BINS = 64
 _ROWS_PER_TASK = 1_000_000
 
 
@@ -25,10 +27,13 @@ def fit_impact_model(
     features: Sequence[str],
     settings: ForestSettings = DEFAULT_SETTINGS,
     run_id: str | None = None,
+    fits_at_once: int = 1,
 ) -> ImpactModel:
     """Fit a scaler and a random forest on all the given rows of a training matrix.
 
     Constant features can't be split on, so they are left out of the fit and get importance 0.
+    Every task sends a histogram for every node, so a fit takes no more tasks than its rows need or
+    than its share of the cores, which is smaller when several ``fits_at_once`` are running.
     """
     spark = training.sparkSession
     scaler = Scaler.fit(training, features)
@@ -36,19 +41,24 @@ def fit_impact_model(
         raise ValueError("There are no training rows or no features to fit a model on")
     inputs = [name for name in features if name not in scaler.constant] or list(features)
 
-    n_tasks = max(task_slots(spark), math.ceil(scaler.n_rows / _ROWS_PER_TASK))
-    points = (
-        training.select(scaler.vector(training, inputs).alias("values"), LABEL)
-        .repartition(n_tasks)
-        .sortWithinPartitions(LABEL, "values")
-        .select(array_to_vector("values").alias("features"), F.col(LABEL).alias("label"))
+    n_tasks = math.ceil(max(task_slots(spark) / fits_at_once, scaler.n_rows / _ROWS_PER_TASK))
+    # Placing and ordering rows by a hash of their content makes the bootstrap samples repeatable.
+    lot = F.xxhash64(*map(quoted, training.columns)).alias("_lot")
+    arranged = (
+        training.select(lot, LABEL, *map(quoted, inputs))
+        .repartition(n_tasks, "_lot")
+        .sortWithinPartitions(LABEL, "_lot")
+    )
+    points = arranged.select(
+        array_to_vector(scaler.vector(arranged, inputs)).alias("features"),
+        F.col(LABEL).cast("double").alias("label"),
     )
     fitted = RandomForestRegressor(
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
         seed=settings.seed,
         featureSubsetStrategy="all",
-        maxBins=_MAX_BINS,
+        maxBins=MAX_BINS,
         cacheNodeIds=True,
     ).fit(points)
 
@@ -60,10 +70,15 @@ def fit_impact_model(
 def _nodes_of(
     spark: SparkSession, fitted: RandomForestRegressionModel, inputs: list[str]
 ) -> pa.Table:
-    """Read the nodes from MLlib's saved form, the only one in which Python can see them all."""
+    """Read the nodes from MLlib's saved form, the only one in which Python can see them all.
+
+    From a handful of rows a tree may draw none. It would predict 0, and is left out.
+    """
     path = new_folder(spark, "forest")
     fitted.save(path)
-    saved = spark.read.parquet(f"{path}/data").select(
+    has_rows = F.col("nodeData.impurityStats")[0] > 0
+    nodes = spark.read.parquet(f"{path}/data").where(has_rows)
+    saved = nodes.select(
         "treeID",
         "nodeData.id",
         "nodeData.leftChild",

@@ -9,13 +9,14 @@ from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmill.ml.forest import NODE_SCHEMA
 from hoopmill.ml.scaler import Scaler
 from hoopmill.ml.splits import SEED
 from hoopmill.runtime import concurrently
+from hoopmill.sources.tables import SCHEMAS
 
 # A model is sent to every executor. This many nodes are about 160 MB there.
 MAX_NODES = 5_000_000
@@ -87,6 +88,10 @@ class ImpactModel:
             }
         )
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The model as a table of one row, ready to be stored."""
+        return spark.createDataFrame(self.to_arrow(), SCHEMAS["saved_models"])
+
 
 def load_model(saved_models: DataFrame, run_id: str | None = None) -> ImpactModel:
     """Load the model of a run, or the newest one. Raises ``ValueError`` if that is impossible."""

@@ -48,13 +48,15 @@ def season_profiles(box_scores: DataFrame) -> tuple[DataFrame, Scaler]:
 
 def find_archetypes(profiles: DataFrame, n_groups: int = 4, seed: int = SEED) -> Archetypes:
     """Group the profiles with k-means, and number the groups from 1 by falling size."""
-    if profiles.isEmpty():
-        nothing = {"archetype": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")}
-        return Archetypes(profiles.withColumns(nothing), [])
-
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
-    kmeans = KMeans(k=n_groups, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
-    clustered = kmeans.fit(vectors).transform(vectors).drop("features")
+    n_different = len(profiles.select("profile").distinct().take(2))
+    if n_different == 0:
+        return Archetypes(profiles.withColumns({"archetype": F.lit(1), "distance": F.lit(0.0)}), [])
+    if n_different == 1:
+        clustered = profiles.withColumn("cluster", F.lit(0))
+    else:
+        vectors = profiles.withColumn("features", array_to_vector("profile"))
+        kmeans = KMeans(k=n_groups, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
+        clustered = kmeans.fit(vectors).transform(vectors).drop("features")
 
     axes = range(len(PROFILE_STATISTICS))
     mean_profile = F.array(*(F.avg(F.col("profile")[axis]) for axis in axes))

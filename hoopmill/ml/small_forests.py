@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hoopmill.functions.columns import quoted
 from hoopmill.ml.features import LABEL
+from hoopmill.ml.fitting import MAX_BINS
 from hoopmill.ml.forest import Forest, node_table
 from hoopmill.ml.model import ForestSettings, ImpactModel
 from hoopmill.ml.scaler import Scaler
@@ -22,8 +23,7 @@ from hoopmill.operators.lines import LINE_KEY
 from hoopmill.runtime import shuffle_width
 from hoopmill.sources.tables import SCHEMAS
 
-_MAX_BINS = 48
-_SAMPLES_AT_ONCE = 30_000
+_SAMPLES_AT_ONCE = 60_000
 _LEAST_GAIN = 1e-12
 _HELD_OUT_TYPE = pa.list_(pa.struct({LABEL: pa.float64(), PREDICTION: pa.float64()}))
 
@@ -129,32 +129,37 @@ def _grow(inputs: np.ndarray, labels: np.ndarray, settings: ForestSettings) -> I
 def _bin_numbers(values: np.ndarray) -> np.ndarray:
     """A bin for each distinct value, or for a few neighbouring ones where there are too many."""
     distinct, rank = np.unique(values, return_inverse=True)
-    return rank * min(_MAX_BINS, len(distinct)) // len(distinct)
+    return rank * min(MAX_BINS, len(distinct)) // len(distinct)
 
 
 def _best_splits(
     bins: np.ndarray, row: np.ndarray, node: np.ndarray, weight: np.ndarray, residual: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each node, the feature and bin that lower the squared error most, and by how much."""
+    """For each node, the feature and bin that lower the squared error most, and by how much.
+
+    A node's residuals add up to 0, so one running sum over all nodes starts afresh in each.
+    """
     size = np.bincount(node, weight)
-    n_nodes = len(size)
-    feature_no, last_left_bin = np.full(n_nodes, -1), np.zeros(n_nodes, int)
-    best_gain = np.zeros(n_nodes)
+    size_before = np.cumsum(size) - size
+    feature_no, last_left_bin = np.full(len(size), -1), np.zeros(len(size), int)
+    best = np.full(len(size), _LEAST_GAIN)
     for feature, bin_no in enumerate(bins):
         n_bins = bin_no.max() + 1
         if n_bins == 1:
             continue
-        cell = bin_no.take(row) * n_nodes + node
-        left_size, left_sum = (
-            np.bincount(cell, values, n_bins * n_nodes).reshape(n_bins, n_nodes)[:-1].cumsum(axis=0)
-            for values in (weight, residual)
-        )
-        gains = left_sum**2 / np.maximum(left_size * (size - left_size), 1.0)
-        gain = gains.max(axis=0) * size
-        better = np.flatnonzero(gain > best_gain + _LEAST_GAIN * size)
-        feature_no[better], best_gain[better] = feature, gain[better]
-        last_left_bin[better] = gains[:, better].argmax(axis=0)
-    return feature_no, last_left_bin, best_gain
+        cell = node * n_bins + bin_no.take(row)
+        cell_size = np.bincount(cell, weight)
+        filled = np.flatnonzero(cell_size > 0)
+        owner = filled // n_bins
+        left_size = cell_size.take(filled).cumsum() - size_before.take(owner)
+        left_sum = np.bincount(cell, residual).take(filled).cumsum()
+        balance = left_size * (size.take(owner) - left_size)
+        gain = left_sum**2 / np.where(balance > 0, balance, np.inf)
+
+        np.maximum.at(best, owner, gain)
+        wins = np.flatnonzero(gain == best.take(owner))
+        feature_no[owner[wins]], last_left_bin[owner[wins]] = feature, filled[wins] % n_bins
+    return feature_no, last_left_bin, np.where(feature_no >= 0, best * size, 0.0)
 
 
 def _midpoints(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hoopmill.functions.columns import quoted
 from hoopmill.functions.file_names import safe_name_part
 from hoopmill.functions.text import to_number
-from hoopmill.runtime import spread
+from hoopmill.runtime import shuffle_width, spread
 from hoopmill.sources.csv_datasets import WRITE_OPTIONS
 
 TEXT_COLUMNS = ("match_id", "team", "name", "shirt")
@@ -27,11 +27,10 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 
 def parse_csv_files(files: DataFrame) -> DataFrame:
-    """One row per data line: its ``file_name``, and its filled ``cells`` by column name."""
+    """One row per data line: its ``file_name``, and its ``cells`` by column, null if empty."""
     lines = F.regexp_extract_all(F.ltrim("body", F.lit(_BYTE_ORDER_MARK)), F.lit(_LINE))
     cells = F.filter(
-        F.arrays_zip("header", _fields(F.col("line")).alias("cell")),
-        lambda pair: pair["header"].isNotNull() & (pair["cell"] != ""),
+        F.arrays_zip("header", _fields(F.col("line"))), lambda pair: pair["header"].isNotNull()
     )
     return (
         spread(files.select("file_name", "body"))
@@ -44,13 +43,13 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 
 
 def stack_by_name(files: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
-    """All data lines, with the text columns as they stand and every number in the map ``stats``."""
+    """All data lines, with the text columns as they stand and all others in the map ``stats``."""
     others = F.map_filter("cells", lambda name, cell: ~name.isin(*text_columns))
     numbers = F.transform_values(others, lambda name, cell: to_number(cell))
     return parse_csv_files(files).select(
         "file_name",
         *(F.col("cells")[name].alias(name) for name in text_columns),
-        F.map_filter(numbers, lambda name, number: number.isNotNull()).alias("stats"),
+        numbers.alias("stats"),
     )
 
 
@@ -70,7 +69,8 @@ def render_match_csvs(box_scores: DataFrame) -> DataFrame:
     lines = F.sort_array(F.collect_list(F.struct("team_key", "row_pos", "line")))["line"]
     body = F.concat(F.lit(header.getvalue()), F.array_join(lines, "\n"), F.lit("\n"))
     return (
-        box_scores.select("match_id", "team_key", "row_pos", line)
+        box_scores.repartition(shuffle_width(box_scores.sparkSession), "match_id")
+        .select("match_id", "team_key", "row_pos", line)
         .groupBy("match_id")
         .agg(body.alias("body"))
         .select(export_file_name(F.col("match_id")).alias("file_name"), "body")
@@ -80,7 +80,7 @@ def render_match_csvs(box_scores: DataFrame) -> DataFrame:
 def _fields(line: Column) -> Column:
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inner).otherwise(field)
+        return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.transform(fields, unquoted)

@@ -19,6 +19,7 @@ _DEFAULT_GROUP_ROWS = 50_000
 _SLICES_PER_LIMIT = 4
 _MAX_SLICES = 16_384
 _SLICE = "_slice"
+_IS_CUT = "_is_cut"
 _IS_ROW = "_is_row"
 
 
@@ -72,14 +73,14 @@ def look_back(
     place = F.struct(*order)
     sliced = _with_slices(valued, keys, place, slice_rows)
     summaries = (
-        sliced.where(F.col(_SLICE).isNotNull())
+        sliced.where(F.col(_IS_CUT))
         .groupBy(*keys, _SLICE)
         .agg(*(measure.of_slice(name, place).alias(name) for name, measure in measures.items()))
     )
     carried = _accumulate(summaries, keys, [_SLICE], measures).withColumn(_IS_ROW, F.lit(False))
     both = sliced.withColumn(_IS_ROW, F.lit(True)).unionByName(carried, allowMissingColumns=True)
     result = _accumulate(both, [*keys, _SLICE], [_IS_ROW, *order], measures)
-    return result.where(F.col(_IS_ROW)).drop(_SLICE, _IS_ROW)
+    return result.where(F.col(_IS_ROW)).drop(_SLICE, _IS_CUT, _IS_ROW)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -139,7 +140,7 @@ def _slice_size(rows: DataFrame, keys: Sequence[str]) -> float | None:
 def _with_slices(
     rows: DataFrame, keys: Sequence[str], place: Column, slice_rows: float
 ) -> DataFrame:
-    """Number each group's slices in order; the slice is null in a group that is not cut.
+    """Number each group's slices in order, and mark the rows of the groups that are cut.
 
     Random rows serve as borders. Any borders give exact results as long as they stay the same,
     which storing them ensures, and their number is bounded so that they can be broadcast.
@@ -152,8 +153,9 @@ def _with_slices(
         .agg(F.sort_array(F.collect_list("_border")).alias("_borders"))
     )
     sliced = look_up(rows, F.broadcast(borders), keys)
-    sliced = sliced.withColumn(_SLICE, F.when(F.col("_borders").isNotNull(), 0))
+    sliced = sliced.withColumns({_IS_CUT: F.col("_borders").isNotNull(), _SLICE: F.lit(0)})
     # A binary search, unrolled so that it stays in generated code and the borders are not copied.
+    # Never filter on its result: Spark would inline each step three times into the next one.
     for bit in reversed(range(_MAX_SLICES.bit_length())):
         further = F.col(_SLICE) + 2**bit
         is_past = F.get("_borders", further - 1) <= place

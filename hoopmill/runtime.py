@@ -21,6 +21,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fitting a forest shuffles a histogram per node, which Java's serializer is slow at.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Recording a Python call site for every column expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

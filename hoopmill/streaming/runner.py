@@ -25,17 +25,18 @@ _VERSIONS_BEFORE_COMPACTION = 64
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """An input table as a stream of about so many ``batches``, to backfill a streaming job.
 
-    A table of several files is streamed where it lies. A single file can't be read in parts, so
-    it is first dealt out over new files, its rows unchanged and in no particular order.
+    A table of several files is streamed where it lies. A stream reads whole files, so a table of
+    one file is first cut into several, its rows unchanged.
     """
-    path = table_path(data_dir, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    n_files = len(table.inputFiles())
-    if n_files < 2:
-        path, n_files = new_folder(spark, "replay"), batches
-        table.repartition(batches).write.parquet(path)
-    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(n_files / batches))
-    return reader.schema(SCHEMAS[name]).parquet(path)
+    path, reader = table_path(data_dir, name), spark.read.schema(SCHEMAS[name])
+    table = reader.parquet(path)
+    if len(table.inputFiles()) < 2:
+        path = new_folder(spark, "replay")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        table = reader.parquet(path)
+    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(path)
 
 
 def catch_up(
