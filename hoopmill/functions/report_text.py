@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hoopmill.functions.text import fill_template, fixed_point
 
 PROMPT_TEMPLATE = """\
-Vous êtes coach de basketball. Rédigez en français un court bilan du match {match_id}, en trois parties :
+Vous êtes coach de basketball.
+Rédigez en français un court bilan du match {match_id}, en trois parties :
 - le top 3 des joueurs selon l'impact prédit, avec la raison de chaque place ;
 - une analyse collective de l'équipe ;
 - deux ou trois recommandations d'entraînement mesurables.

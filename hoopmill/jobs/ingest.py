@@ -18,7 +18,7 @@ from hoopmill.operators.documents import (
     rejected,
     require_match_files,
 )
-from hoopmill.operators.lines import with_metrics
+from hoopmill.operators.lines import drop_copies, with_metrics
 from hoopmill.operators.widening import widen
 from hoopmill.runtime import cached, concurrently, spread
 from hoopmill.sources.csv_datasets import read_csv_dataset, write_csv_dataset
@@ -115,7 +115,7 @@ def start_archive(box_scores: DataFrame, workspace: Workspace) -> None:
     """Store the distinct rows as the archive that corrections go into, unless there is one."""
     if not workspace.archive.exists():
         provenance = {"origin": F.lit("kept"), "file_id": F.lit(None).cast("bigint")}
-        workspace.archive.replace(box_scores.distinct().withColumns(provenance))
+        workspace.archive.replace(drop_copies(box_scores).withColumns(provenance))
 
 
 def merge_into_archive(

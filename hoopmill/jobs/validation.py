@@ -91,7 +91,8 @@ def cross_validate(
     """Predict every line with a forest that saw none of its match, and score each fold."""
     with split_examples(box_scores) as examples:
         folded = examples.withColumn("fold_no", bucket(n_folds, ["match_id"], settings.seed) + 1)
-        in_fold = [F.col("fold_no") == fold_no for fold_no in range(1, n_folds + 1)]
+        used_folds = folded.select("fold_no").distinct().collect()
+        in_fold = [F.col("fold_no") == fold_no for (fold_no,) in used_folds]
         scored = _predict_held_out(folded, [(~held, held) for held in in_fold], settings)
         predictions = materialize(scored.select(*LINE_KEY, "fold_no", LABEL, PREDICTION))
     folds = predictions.groupBy("fold_no").agg(*accuracy())

@@ -64,7 +64,8 @@ def fit_impact_model(
 
     weights = dict(zip(inputs, fitted.featureImportances.toArray().tolist()))
     importances = {name: weights.get(name, 0.0) for name in features}
-    return ImpactModel(scaler, _nodes_of(spark, fitted, inputs), importances, run_id or new_run_id())
+    nodes = _nodes_of(spark, fitted, inputs)
+    return ImpactModel(scaler, nodes, importances, run_id or new_run_id())
 
 
 def _nodes_of(

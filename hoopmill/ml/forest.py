@@ -4,7 +4,7 @@ Each tree starts at node 1. A node with a feature leads from ``n`` to ``2n`` if
 at most its threshold, and else to ``2n + 1``. ``estimate`` is a node's mean training label.
 """
 
-from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -62,31 +62,59 @@ class Forest:
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The mean of the leaves reached. Trees are added in order, so equal rows tie exactly."""
-        total = np.zeros(len(inputs))
-        for path in self._paths(inputs):
-            total += self._estimate.take(path[-1])
-        return total / len(self._roots)
+        values, row_start = _flatten(inputs)
+        leaves = (self._path(root, values, row_start)[-1] for root in self._roots)
+        return sum(self._estimate[leaf] for leaf in leaves) / len(self._roots)
 
     def contributions(self, inputs: np.ndarray) -> np.ndarray:
         """How far each feature moved each prediction from the baseline; NaN if never tested."""
-        credit = np.zeros(inputs.size)
-        was_tested = np.zeros(inputs.size, bool)
-        row_start = np.arange(len(inputs)) * len(self.features)
-        for path in self._paths(inputs):
-            for node, child in zip(path, path[1:]):
-                cell = row_start + self._column.take(node)
-                credit[cell] += self._estimate.take(child) - self._estimate.take(node)
+        values, row_start = _flatten(inputs)
+        credit, was_tested = np.zeros(inputs.size), np.zeros(inputs.size, bool)
+        for root in self._roots:
+            for node, child in pairwise(self._path(root, values, row_start)):
+                cell = row_start + self._column[node]
+                credit[cell] += self._estimate[child] - self._estimate[node]
                 was_tested[cell[child != node]] = True
         return np.where(was_tested, credit / len(self._roots), np.nan).reshape(inputs.shape)
 
-    def _paths(self, inputs: np.ndarray) -> Iterator[list[np.ndarray]]:
-        """For each tree, the node that every row stands on after each step."""
-        values = inputs.ravel()
-        row_start = np.arange(len(inputs)) * len(self.features)
+    def changes(self, inputs: np.ndarray, substitutes: np.ndarray) -> np.ndarray:
+        """How each prediction moves if one input alone is replaced by its substitute.
+
+        A row leaves its path only at a node where the substitute would turn the other way, so only
+        such rows are walked again, and only from there.
+        """
+        values, row_start = _flatten(inputs)
+        others, change = substitutes.ravel(), np.zeros(inputs.size)
         for root in self._roots:
-            path = [np.full(len(inputs), root)]
-            for _ in range(self._depth):
-                node = path[-1]
-                value = values.take(row_start + self._column.take(node))
-                path.append(self._left.take(node) + (value > self._threshold.take(node)))
-            yield path
+            path = self._path(root, values, row_start)
+            fork = np.full(inputs.size, -1)
+            for node, child in reversed(list(pairwise(path))):
+                cell = row_start + self._column[node]
+                detour = self._child(node, others[cell])
+                strays = np.flatnonzero(detour != child)
+                fork[cell[strays]] = detour[strays]
+
+            replaced = np.flatnonzero(fork >= 0)
+            node, row = fork[replaced], replaced // max(len(self.features), 1)
+            start = row_start[row]
+            for _ in range(self._depth - 1):
+                cell = start + self._column[node]
+                value = np.where(cell == replaced, others[cell], values[cell])
+                node = self._child(node, value)
+            change[replaced] += self._estimate[node] - self._estimate[path[-1][row]]
+        return change.reshape(inputs.shape) / len(self._roots)
+
+    def _path(self, root: int, values: np.ndarray, row_start: np.ndarray) -> list[np.ndarray]:
+        """The node of one tree that every row stands on after each step."""
+        path = [np.full(len(row_start), root)]
+        for _ in range(self._depth):
+            node = path[-1]
+            path.append(self._child(node, values[row_start + self._column[node]]))
+        return path
+
+    def _child(self, node: np.ndarray, value: np.ndarray) -> np.ndarray:
+        return self._left[node] + (value > self._threshold[node])
+
+
+def _flatten(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.functions.accuracy import accuracy
+from hoopmill.functions.batches import as_matrix
 from hoopmill.functions.columns import numeric_columns, or_zero
 from hoopmill.ml.features import LABEL
 from hoopmill.ml.forest import Forest
@@ -106,14 +107,11 @@ def permutation_errors(lines: DataFrame, model: ImpactModel, seed: int = SEED) -
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             inputs, labels = as_matrix(batch["inputs"]), batch[LABEL].to_numpy()
-            error = np.abs(forest.predict(inputs) - labels)
-            added = np.zeros(len(forest.features))
-            for column, shift in np.ndindex(len(added), repeats):
-                shuffled = inputs.copy()
-                shuffled[:, column] = np.roll(inputs[:, column], shift + 1)
-                added[column] += (np.abs(forest.predict(shuffled) - labels) - error).sum()
+            miss = (forest.predict(inputs) - labels)[:, None]
+            moves = (forest.changes(inputs, np.roll(inputs, n + 1, axis=0)) for n in range(repeats))
+            added = sum((np.abs(miss + move) - np.abs(miss)).sum(axis=0) for move in moves)
             sums = pa.array([added / repeats], pa.list_(pa.float64()))
-            yield pa.record_batch({"error": [error.sum()], "added": sums})
+            yield pa.record_batch({"error": [np.abs(miss).sum()], "added": sums})
 
     batch_sums = (
         lines.select(
@@ -140,11 +138,3 @@ def permutation_errors(lines: DataFrame, model: ImpactModel, seed: int = SEED) -
         .select("base_mae", F.explode("shuffled").alias("feature", "shuffled_mae"))
         .select("feature", "base_mae", "shuffled_mae")
     )
-
-
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """An Arrow column of equally long arrays, with one matrix row for each."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    values = vectors.flatten().to_numpy()
-    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))

@@ -11,13 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopmill.functions.batches import as_matrix
 from hoopmill.functions.columns import quoted
 from hoopmill.ml.features import LABEL
 from hoopmill.ml.fitting import MAX_BINS
 from hoopmill.ml.forest import Forest, node_table
 from hoopmill.ml.model import ForestSettings, ImpactModel
 from hoopmill.ml.scaler import Scaler
-from hoopmill.ml.scoring import PREDICTION, as_matrix
+from hoopmill.ml.scoring import PREDICTION
 from hoopmill.ml.splits import TEST
 from hoopmill.operators.lines import LINE_KEY
 from hoopmill.runtime import shuffle_width
@@ -147,17 +148,17 @@ def _best_splits(
         n_bins = bin_no.max() + 1
         if n_bins == 1:
             continue
-        cell = node * n_bins + bin_no.take(row)
+        cell = node * n_bins + bin_no[row]
         cell_size = np.bincount(cell, weight)
         filled = np.flatnonzero(cell_size > 0)
         owner = filled // n_bins
-        left_size = cell_size.take(filled).cumsum() - size_before.take(owner)
-        left_sum = np.bincount(cell, residual).take(filled).cumsum()
-        balance = left_size * (size.take(owner) - left_size)
+        left_size = cell_size[filled].cumsum() - size_before[owner]
+        left_sum = np.bincount(cell, residual)[filled].cumsum()
+        balance = left_size * (size[owner] - left_size)
         gain = left_sum**2 / np.where(balance > 0, balance, np.inf)
 
         np.maximum.at(best, owner, gain)
-        wins = np.flatnonzero(gain == best.take(owner))
+        wins = np.flatnonzero(gain == best[owner])
         feature_no[owner[wins]], last_left_bin[owner[wins]] = feature, filled[wins] % n_bins
     return feature_no, last_left_bin, np.where(feature_no >= 0, best * size, 0.0)
 

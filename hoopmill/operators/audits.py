@@ -10,13 +10,14 @@ from hoopmill.functions.columns import numeric_columns, or_zero, quoted, statist
 from hoopmill.operators.lines import (
     LINE_KEY,
     TEAM_ROW_POS,
+    drop_copies,
     first_line_per_player,
     player_statistics,
     rated_rows,
 )
 
 _SHOT_KINDS = ("sFieldGoals", "sThreePointers", "sFreeThrows")
-_SPACES = "  "
+_SPACES = " \N{NO-BREAK SPACE}"
 
 
 def line_violations(box_scores: DataFrame) -> DataFrame:
@@ -50,10 +51,10 @@ def unreconciled_totals(box_scores: DataFrame) -> DataFrame:
     numeric = numeric_columns(box_scores)
     stats = [name for name in player_statistics(box_scores) if f"tot_{name}" in numeric]
     is_team = F.col("row_pos") == TEAM_ROW_POS
-    lines = box_scores.select(
+    rows = box_scores.select(
         *LINE_KEY,
         *(F.when(is_team, quoted(f"tot_{s}")).otherwise(quoted(s)).alias(s) for s in stats),
-    ).distinct()
+    )
 
     def comparison(name: str) -> Column:
         of_player = F.when(~is_team, quoted(name))
@@ -65,7 +66,8 @@ def unreconciled_totals(box_scores: DataFrame) -> DataFrame:
         )
 
     return (
-        lines.groupBy("match_id", "team_key")
+        drop_copies(rows)
+        .groupBy("match_id", "team_key")
         .agg(F.count_if(~is_team).alias("n_players"), F.array(*map(comparison, stats)).alias("all"))
         .select("match_id", "team_key", "n_players", F.inline("all"))
         .where(F.col("team_value") != F.col("player_sum"))

@@ -181,12 +181,11 @@ def _has_name(fields: Column) -> Column:
 def _statistics(fields: Column, prefix: str) -> Column:
     """The numbers and booleans whose keys start with ``prefix``. Quoted numbers don't count."""
 
-    def is_statistic(key: Column, value: Column) -> Column:
-        converts = value.try_cast("double").isNotNull()
-        return key.startswith(prefix) & (F.schema_of_variant(value) != "STRING") & converts
+    def as_number(key: Column, value: Column) -> Column:
+        is_candidate = key.startswith(prefix) & (F.schema_of_variant(value) != "STRING")
+        return F.when(is_candidate, value.try_cast("double"))
 
-    numbers = F.map_filter(fields, is_statistic)
-    return F.transform_values(numbers, lambda key, value: value.cast("double"))
+    return F.map_filter(F.transform_values(fields, as_number), lambda key, value: value.isNotNull())
 
 
 def _first_fault(is_json: Column, sides: Column) -> Column:

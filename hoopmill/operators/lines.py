@@ -41,7 +41,12 @@ def rated_rows(box_scores: DataFrame, *columns: str) -> DataFrame:
 
 def rated_lines(box_scores: DataFrame, *columns: str) -> DataFrame:
     """``rated_rows``, each once."""
-    return rated_rows(box_scores, *columns).distinct()
+    return drop_copies(rated_rows(box_scores, *columns))
+
+
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """Each row once. Rows with the same key are copies, so their numbers need not be compared."""
+    return rows.dropDuplicates([name for name, kind in rows.dtypes if kind != "double"])
 
 
 def team_rows(box_scores: DataFrame, *columns: str) -> DataFrame:

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopmill.functions.batches import as_matrix
 from hoopmill.functions.columns import array_sum
-from hoopmill.ml.scoring import as_matrix
 from hoopmill.operators.joins import look_up
 from hoopmill.operators.ranking import top_k
 from hoopmill.runtime import materialize, shuffle_width

@@ -68,19 +68,17 @@ def fact_check(reports: DataFrame, box_scores: DataFrame) -> DataFrame:
     value, and otherwise ``misquoted``, with the nearest true value in ``actual``. A claim is
     ``unverifiable`` if the box scores hold nothing to compare it with.
     """
-    claims = _claims(reports)
-    is_name, is_team = F.col("stat") == NAME_CLAIM, F.col("is_team")
-    on_line = ~is_team & F.contains("words", "player")
+    is_name, is_team, on_line = F.col("stat") == NAME_CLAIM, F.col("is_team"), F.col("on_line")
     same_person = F.contains("player", "named") | (on_line & F.contains("named", "player"))
-    miss = F.struct(F.abs(F.col("value") - F.col("claimed")), "value")
 
     def nearest(candidates: Column) -> Column:
-        return F.min(F.when(candidates & F.col("value").isNotNull(), miss))["value"]
+        return F.min_by("value", F.when(candidates, F.abs(F.col("value") - F.col("claimed"))))
 
     about_players = F.bool_or("names_someone") | (F.count_if(on_line) > 0)
     shown = ["report_id", "match_id", "line_no", "claim_no", "stat", "quote", "claimed"]
     checked = (
-        look_up(claims, _facts(box_scores, reports), ["match_id", "stat"])
+        look_up(_claims(reports), _facts(box_scores, reports), ["match_id", "stat"])
+        .withColumn("on_line", ~is_team & F.contains("words", "player"))
         .groupBy(*shown)
         .agg(
             F.when(about_players, nearest(on_line)).otherwise(nearest(is_team)).alias("actual"),

@@ -36,11 +36,14 @@ def widen(rows: DataFrame, statistics: Sequence[str] | None = None) -> DataFrame
 
     fixed = [name for name in rows.columns if name != "stats"]
 
-    def statistic_column(name: str) -> Column:
-        column_name = f"{name}_stat" if name.lower() in [*fixed, "split", ""] else name
-        return F.col("stats")[name].alias(column_name, metadata={_KEY_METADATA: name})
-
-    return rows.select(*fixed, *map(statistic_column, names))
+    def statistic_column(place: int, name: str) -> Column:
+        column_name = f"{name}_stat" if name.lower() in [*fixed, "split"] else name
+        return F.col("_values")[place].alias(column_name, metadata={_KEY_METADATA: name})
+
+    # One loop of lookups runs several times faster than a generated lookup for each column.
+    values = F.transform(F.lit(names).cast("array<string>"), lambda name: F.col("stats")[name])
+    columns = [statistic_column(place, name) for place, name in enumerate(names)]
+    return rows.withColumn("_values", values).select(*fixed, *columns)
 
 
 def statistic_columns(wide: DataFrame) -> dict[str, str]:

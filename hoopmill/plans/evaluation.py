@@ -7,7 +7,7 @@ from hoopmill.jobs.workspace import Workspace
 from hoopmill.ml.features import LABEL
 from hoopmill.ml.model import load_model
 from hoopmill.ml.scoring import input_columns, permutation_errors
-from hoopmill.operators import prediction_log
+from hoopmill.operators import bootstrap, prediction_log
 from hoopmill.operators.lines import rated_lines
 from hoopmill.plans.shared_sql import LOGGED, RATED, RUNS, accuracy, scored
 from hoopmill.sources.tables import read_table, read_tables
@@ -154,4 +154,4 @@ FROM compared GROUP BY run_id
 def r2_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's test R-squared clears the promotion threshold by more than chance."""
     log, box_scores = read_tables(spark, data_dir, "prediction_log", "box_scores")
-    return prediction_log.r2_intervals(log, box_scores)
+    return bootstrap.r2_intervals(log, box_scores)

@@ -1,5 +1,7 @@
 """Queries that turn delivered match documents into box scores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,10 +153,15 @@ WHERE old_value IS DISTINCT FROM new_value
 """
 
 
-def process_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def process_matches(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sides: Sequence[str] = documents.HOME_SIDE,
+) -> DataFrame:
     """The enriched box-score table, stored along with CSV exports and a quarantine."""
     files = read_table(spark, data_dir, "match_files")
-    rows = ingest.process_matches(files, Workspace(spark, output_dir)).rows
+    rows = ingest.process_matches(files, Workspace(spark, output_dir), sides=sides).rows
     return rows.select(*DOCUMENT_ROW, points(rows).alias("points"), *METRICS)
 
 

@@ -8,7 +8,7 @@ from hoopmill.jobs import player_models
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.ml.profiles import PROFILE_STATISTICS, season_profiles
 from hoopmill.operators import players, ratings, teams
-from hoopmill.operators.lines import LINE_KEY, with_metrics
+from hoopmill.operators.lines import LINE_KEY, drop_copies, with_metrics
 from hoopmill.operators.neighbours import nearest_neighbours
 from hoopmill.plans.shared_sql import RATED
 from hoopmill.sources.tables import read_table
@@ -17,7 +17,7 @@ from hoopmill.sources.tables import read_table
 def box_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possessions, offensive efficiency and player impact for every team and player row."""
     enriched = with_metrics(read_table(spark, data_dir, "box_scores"))
-    return enriched.select(*LINE_KEY, *METRICS).distinct()
+    return drop_copies(enriched.select(*LINE_KEY, *METRICS))
 
 
 BOX_SCORE_METRICS_SQL = f"""

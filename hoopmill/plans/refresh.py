@@ -1,8 +1,11 @@
 """Queries that run the whole chain, from match files to reports and a verdict on the model."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopmill.functions.grading import DEFAULT_GATES, Gates
 from hoopmill.jobs import refresh
 from hoopmill.jobs.training import RunSpec
 from hoopmill.jobs.workspace import Workspace
@@ -35,19 +38,32 @@ def ingest_train_report(
 
 
 def daily_quality_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    gates: Gates = DEFAULT_GATES,
 ) -> DataFrame:
-    """The refresh for the day of the last delivery, ending in a grade for the new model."""
-    return _latest_day(spark, data_dir, output_dir).refresh_and_grade()
+    """A day's refresh, by default the last delivery's, ending in a grade for the new model."""
+    return _day(spark, data_dir, output_dir, run_date, gates).refresh_and_grade()
 
 
-def daily_drift_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The refresh for the day of the last delivery, raising an alert if the new model drifts."""
-    return _latest_day(spark, data_dir, output_dir).refresh_and_monitor()
+def daily_drift_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    gates: Gates = DEFAULT_GATES,
+) -> DataFrame:
+    """A day's refresh, by default the last delivery's, with an alert if the new model drifts."""
+    return _day(spark, data_dir, output_dir, run_date, gates).refresh_and_monitor()
 
 
-def _latest_day(spark: SparkSession, data_dir: str, output_dir: str | None) -> refresh.DailyRun:
+def _day(
+    spark: SparkSession, data_dir: str, output_dir: str | None, run_date: date | None, gates: Gates
+) -> refresh.DailyRun:
     files = read_table(spark, data_dir, "match_files")
     require_match_files(files)
-    run_date = files.agg(F.to_date(F.max("arrived_at"))).first()[0]
-    return refresh.DailyRun(files, Workspace(spark, output_dir), run_date)
+    run_date = run_date or files.agg(F.to_date(F.max("arrived_at"))).first()[0]
+    workspace = Workspace(spark, output_dir)
+    return refresh.DailyRun(files, workspace, run_date, spec=RunSpec(gates=gates))

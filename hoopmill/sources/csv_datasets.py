@@ -1,7 +1,6 @@
 """CSV datasets that come back as they were written: ids as text, names to the character."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hoopmill.functions.columns import quoted
 from hoopmill.functions.text import to_number

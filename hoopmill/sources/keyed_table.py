@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoopmill.operators.joins import look_up
 from hoopmill.runtime import small_table
 from hoopmill.sources.filesystem import finished_folders, literal_path
 
@@ -40,20 +41,27 @@ class KeyedTable:
         """Replace the whole table. Returns ``rows`` as stored."""
         return self._write(rows, _SNAPSHOT)
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
+    def read(self, schema: StructType | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows. Columns that a later write added are null on older rows.
 
         With a ``schema``, only its columns are read, and a table not yet written is empty.
+        ``only`` holds values of some key columns; other rows are dropped before versions are
+        compared.
         """
         versions = self.live_versions()
         if not versions:
             if schema is None:
                 raise FileNotFoundError(f"No table has been stored at {self.path}")
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.option("mergeSchema", True)
-        if schema is not None:
-            reader = reader.schema(StructType(list(schema)).add(_VERSION, "string"))
-        rows = reader.parquet(*(literal_path(f"{self.path}/{name}") for name in versions))
+
+        folders = [literal_path(f"{self.path}/{name}") for name in versions]
+        if schema is None:
+            first_files = (f"{folder}/part-00000-*" for folder in folders)
+            schema = self.spark.read.parquet(*first_files, mergeSchema=True).drop(_VERSION).schema
+        stored_schema = StructType(list(schema)).add(_VERSION, "string")
+        rows = self.spark.read.schema(stored_schema).parquet(*folders)
+        if only is not None:
+            rows = look_up(rows, only, only.columns, "left_semi")
         if len(versions) > 1:
             rows = self._without_replaced(rows, oldest=versions[0])
         return rows.drop(_VERSION)

@@ -13,8 +13,7 @@ from hoopmill.ml.model import ImpactModel
 from hoopmill.ml.scoring import PREDICTION, input_columns, score
 from hoopmill.operators import teams
 from hoopmill.operators.insights import LINE_COLUMNS, match_lines, ranked_insights
-from hoopmill.operators.joins import look_up
-from hoopmill.operators.lines import LINE_KEY, first_line_per_player, rated_rows
+from hoopmill.operators.lines import LINE_KEY, drop_copies, first_line_per_player, rated_rows
 from hoopmill.operators.players import PLAYER_SEASON, season_totals
 from hoopmill.runtime import concurrently
 from hoopmill.sources.keyed_table import KeyedTable
@@ -30,7 +29,7 @@ def score_arrivals(box_scores: DataFrame, model: ImpactModel, workspace: Workspa
 
     def scored(batch: DataFrame) -> DataFrame:
         run_id = F.lit(model.run_id).alias("run_id")
-        return score(batch.distinct(), model).select(*LINE_KEY, *METRICS, run_id, PREDICTION)
+        return score(drop_copies(batch), model).select(*LINE_KEY, *METRICS, run_id, PREDICTION)
 
     catch_up(rated_rows(box_scores, *METRICS, *input_columns(box_scores, model)), table, scored)
     return table
@@ -48,8 +47,7 @@ def update_insights(box_scores: DataFrame, model: ImpactModel, workspace: Worksp
     def refreshed_matches(batch: DataFrame) -> DataFrame:
         scored = score(match_lines(batch, model), model)
         arrived = seen.upsert(scored.select(*LINE_KEY, *LINE_COLUMNS, PREDICTION))
-        touched = arrived.select("match_id").distinct()
-        lines = look_up(seen.read(arrived.schema), touched, ["match_id"], "left_semi")
+        lines = seen.read(arrived.schema, only=arrived.select("match_id").distinct())
         return ranked_insights(first_line_per_player(lines))
 
     catch_up(box_scores, table, refreshed_matches)
@@ -73,7 +71,7 @@ def update_team_weeks(box_scores: DataFrame, workspace: Workspace) -> KeyedTable
         workspace.spark,
         [
             lambda: catch_up(teams.weekly_totals(sides.dropDuplicates(late.keys)), weeks),
-            lambda: catch_up(sides.where("is_late"), late, lambda batch: batch.distinct()),
+            lambda: catch_up(sides.where("is_late"), late, drop_copies),
         ],
     )
     return weeks

@@ -15,7 +15,7 @@ from hoopmill.operators.documents import (
     parse_documents,
     rejected,
 )
-from hoopmill.operators.lines import TEAM_ROW_POS, with_metrics
+from hoopmill.operators.lines import with_metrics
 from hoopmill.operators.widening import widen
 from hoopmill.runtime import materialize
 from hoopmill.sources.keyed_table import KeyedTable
@@ -36,13 +36,14 @@ def ingest_arrivals(
     def newer_matches(batch: DataFrame) -> DataFrame:
         documents = materialize(parse_documents(list_match_files(batch), sides))
         workspace.quarantine.upsert(rejected(documents))
-        arrived = latest_versions(documents)
-        if table.exists():
-            is_first_row = (F.col("row_pos") == TEAM_ROW_POS) & (F.col("team_key") == sides[0])
-            held = table.read().where(is_first_row).select("match_id", recency.alias("_held"))
-            is_newer = F.col("_held").isNull() | (recency > F.col("_held"))
-            arrived = arrived.join(held, "match_id", "left").where(is_newer)
-        return with_metrics(widen(box_rows(arrived)))
+        versions = documents.select("match_id", *DELIVERY_ORDER)
+        held = table.read(versions.schema, only=versions.select("match_id").distinct())
+        newer = (
+            latest_versions(documents)
+            .join(held.distinct().select("match_id", recency.alias("_held")), "match_id", "left")
+            .where(F.col("_held").isNull() | (recency > F.col("_held")))
+        )
+        return with_metrics(widen(box_rows(newer)))
 
     catch_up(deliveries, table, newer_matches)
     return table

@@ -29,7 +29,7 @@ def await_match_data(
 
     def changed_answers(batch: DataFrame) -> DataFrame:
         loaded = _earliest(batch.where(F.col("request_id").isNull()))
-        known = ready_times.read(loaded.schema).join(loaded, "match_id", "left_semi")
+        known = ready_times.read(loaded.schema, only=loaded.select("match_id"))
         touched = ready_times.upsert(_earliest(loaded.unionByName(known))).select("match_id")
 
         asked = batch.where(F.col("request_id").isNotNull()).select(*_REQUEST)

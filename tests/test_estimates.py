@@ -5,8 +5,8 @@ import pytest
 
 from hoopmill.ml.scoring import permutation_errors
 from hoopmill.operators import profiling
+from hoopmill.operators.bootstrap import r2_intervals
 from hoopmill.operators.lines import rated_lines
-from hoopmill.operators.prediction_log import r2_intervals
 from tests.builders import day, line, logged, points_model, table
 
 
@@ -14,14 +14,15 @@ def test_quantiles_are_own_values_within_one_percent_in_rank(spark):
     points = np.random.default_rng(4).exponential(8, 6_000).round(2)
     rows = [line(str(n), 0, "A", value) for n, value in enumerate(points)]
     rows += [line("x", 0, "B", 2, team="Alone")] * 3 + [line("y", 0, "C", 2, team=None)]
-    found = {r.team: r for r in profiling.metric_quantiles(table(spark, "box_scores", rows)).collect()}
+    quantiles = profiling.metric_quantiles(table(spark, "box_scores", rows))
+    found, impact = {row.team: row for row in quantiles.collect()}, points / 2
 
     assert set(found) == {"Home", "Alone"}
     assert (found["Alone"].n_values, found["Alone"].p10, found["Alone"].p99) == (1, 1.0, 1.0)
     for name, share in profiling.QUANTILES.items():
         estimate = found["Home"][name]
-        assert estimate in points / 2
-        assert (points / 2 < estimate).mean() - 0.01 <= share <= (points / 2 <= estimate).mean() + 0.01
+        assert estimate in impact
+        assert (impact < estimate).mean() - 0.01 <= share <= (impact <= estimate).mean() + 0.01
 
 
 def test_growth_counts_a_returning_player_once(spark):

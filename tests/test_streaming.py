@@ -135,7 +135,9 @@ def test_late_team_rows_are_set_aside_once(arrive, workspace):
 def test_a_late_run_corrects_its_successor(arrive, workspace, crash_then_restart):
     monitoring.monitor_drift(arrive("model_runs", run("a", 0.9), run("c", 0.6, 2)), workspace)
     later = arrive("model_runs", run("b", 0.6, 1))
-    stored = crash_then_restart("drift_verdicts", lambda: monitoring.monitor_drift(later, workspace))
+    stored = crash_then_restart(
+        "drift_verdicts", lambda: monitoring.monitor_drift(later, workspace)
+    )
     expected = [("a", None, False), ("b", "a", True), ("c", "b", False)]
     assert shown(stored, "run_id", "previous_run_id", "relative_drift") == expected
 
