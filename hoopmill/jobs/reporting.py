@@ -10,7 +10,7 @@ from hoopmill.functions.file_names import safe_name_part
 from hoopmill.functions.report_text import draft_review
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.ml.model import ImpactModel
-from hoopmill.ml.scoring import PREDICTION, input_columns, score
+from hoopmill.ml.scoring import PREDICTION, scored_rows
 from hoopmill.operators.generation import (
     DRY_RUN,
     ReportWriter,
@@ -20,7 +20,7 @@ from hoopmill.operators.generation import (
 )
 from hoopmill.operators.insights import data_status, match_briefs
 from hoopmill.operators.joins import look_up
-from hoopmill.operators.lines import LINE_KEY, rated_lines
+from hoopmill.operators.lines import LINE_KEY, drop_copies
 from hoopmill.runtime import materialize
 from hoopmill.sources.keyed_table import KeyedTable
 from hoopmill.sources.whole_files import read_files, write_files
@@ -32,7 +32,7 @@ _LINE_ENDS = "\r\n"
 
 def store_scores(box_scores: DataFrame, model: ImpactModel, workspace: Workspace) -> DataFrame:
     """Score every rated line, store the predictions under the model's run, and return them."""
-    scored = score(rated_lines(box_scores, *input_columns(box_scores, model)), model)
+    scored = drop_copies(scored_rows(box_scores, model))
     return workspace.table("predictions", "run_id", *LINE_KEY).upsert(
         scored.select(*LINE_KEY, F.lit(model.run_id).alias("run_id"), PREDICTION)
     )

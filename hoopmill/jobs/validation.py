@@ -33,7 +33,6 @@ from hoopmill.operators.lines import LINE_KEY
 from hoopmill.runtime import concurrently, materialize, small_table
 
 VALIDATION_PERCENT = 20
-_MOST_FITS_AT_ONCE = 3
 _TUNING_SCHEMA = (
     "n_trees int, max_depth int, n_fit bigint, n_validation bigint, validation_r2 double,"
     " chosen boolean, test_r2 double"
@@ -159,12 +158,9 @@ def _predict_held_out(
     examples: DataFrame, parts: Sequence[tuple[Column, Column]], settings: ForestSettings
 ) -> DataFrame:
     """For each pair of conditions, fit on the rows of the first and score those of the second."""
-    features, at_once = feature_names(examples), min(max(len(parts), 1), _MOST_FITS_AT_ONCE)
-    fits = [
-        partial(fit_impact_model, examples.where(seen), features, settings, fits_at_once=at_once)
-        for seen, _ in parts
-    ]
-    models = concurrently(examples.sparkSession, fits, at_once)
+    fit = partial(fit_impact_model, features=feature_names(examples), settings=settings)
+    fits = [partial(fit, examples.where(seen)) for seen, _ in parts]
+    models = concurrently(examples.sparkSession, fits, at_once=2)
     scored = [score(examples.where(held), model) for (_, held), model in zip(parts, models)]
     nothing = examples.where(F.lit(False)).withColumn(PREDICTION, F.lit(0.0))
     return reduce(DataFrame.unionByName, scored, nothing)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,18 @@ from hoopmill.ml.features import LABEL
 from hoopmill.ml.forest import node_table
 from hoopmill.ml.model import DEFAULT_SETTINGS, ForestSettings, ImpactModel, new_run_id
 from hoopmill.ml.scaler import Scaler
-from hoopmill.runtime import new_folder, task_slots
+from hoopmill.runtime import cached, concurrently, heap_mb_per_task, new_folder, task_slots
 
 # A feature is split at one of at most this many places.
 MAX_BINS = 64
-_ROWS_PER_TASK = 1_000_000
+
+_ROWS_PER_TASK = 500_000
+_MOST_TREE_GROUPS = 4
+# Every running task holds the histograms of one pass. A smaller budget only means more passes.
+_MOST_HISTOGRAM_MB = 256
+_HEAP_PER_HISTOGRAM_MB = 6
+# MLlib adds a partition's number to the seed, so the seeds of tree groups must lie far apart.
+_SEED_SPACING = 2**32
 
 
 def fit_impact_model(
@@ -27,13 +35,10 @@ def fit_impact_model(
     features: Sequence[str],
     settings: ForestSettings = DEFAULT_SETTINGS,
     run_id: str | None = None,
-    fits_at_once: int = 1,
 ) -> ImpactModel:
     """Fit a scaler and a random forest on all the given rows of a training matrix.
 
     Constant features can't be split on, so they are left out of the fit and get importance 0.
-    Every task sends a histogram for every node, so a fit takes no more tasks than its rows need or
-    than its share of the cores, which is smaller when several ``fits_at_once`` are running.
     """
     spark = training.sparkSession
     scaler = Scaler.fit(training, features)
@@ -41,35 +46,64 @@ def fit_impact_model(
         raise ValueError("There are no training rows or no features to fit a model on")
     inputs = [name for name in features if name not in scaler.constant] or list(features)
 
-    n_tasks = math.ceil(max(task_slots(spark) / fits_at_once, scaler.n_rows / _ROWS_PER_TASK))
-    # Placing and ordering rows by a hash of their content makes the bootstrap samples repeatable.
+    n_groups, n_tasks = _divide_work(task_slots(spark), scaler.n_rows, settings.n_trees)
+    tree_groups = np.array_split(np.arange(settings.n_trees), n_groups)
+    with cached(_labelled_points(training, scaler, inputs, n_tasks)) as points:
+        fits = [partial(_fit_trees, points, inputs, trees, settings) for trees in tree_groups]
+        nodes, credits = zip(*concurrently(spark, fits, n_groups))
+
+    credit = np.sum(credits, axis=0)
+    shares = dict(zip(inputs, (credit / (credit.sum() or 1.0)).tolist()))
+    importances = {name: shares.get(name, 0.0) for name in features}
+    return ImpactModel(scaler, pa.concat_tables(nodes), importances, run_id or new_run_id())
+
+
+def _divide_work(slots: int, n_rows: int, n_trees: int) -> tuple[int, int]:
+    """How many groups of trees to fit side by side, and into how many tasks to cut the rows.
+
+    Every task sends a histogram for every node of its trees, however few rows it has. So cores
+    that the rows don't need do more good on other trees than on smaller shares of the rows.
+    """
+    needed = max(2, math.ceil(n_rows / _ROWS_PER_TASK))
+    n_groups = max(1, min(slots // needed, n_trees, _MOST_TREE_GROUPS))
+    return n_groups, max(needed, min(slots // n_groups, needed * _MOST_TREE_GROUPS))
+
+
+def _labelled_points(
+    training: DataFrame, scaler: Scaler, inputs: list[str], n_tasks: int
+) -> DataFrame:
+    """The scaled rows, placed and ordered by their content so that samples are repeatable."""
     lot = F.xxhash64(*map(quoted, training.columns)).alias("_lot")
     arranged = (
         training.select(lot, LABEL, *map(quoted, inputs))
         .repartition(n_tasks, "_lot")
         .sortWithinPartitions(LABEL, "_lot")
     )
-    points = arranged.select(
+    return arranged.select(
         array_to_vector(scaler.vector(arranged, inputs)).alias("features"),
         F.col(LABEL).cast("double").alias("label"),
     )
+
+
+def _fit_trees(
+    points: DataFrame, inputs: list[str], trees: np.ndarray, settings: ForestSettings
+) -> tuple[pa.Table, np.ndarray]:
+    """The nodes of the trees with the given numbers, and each input's summed importance."""
+    spark = points.sparkSession
     fitted = RandomForestRegressor(
-        numTrees=settings.n_trees,
+        numTrees=len(trees),
         maxDepth=settings.max_depth,
-        seed=settings.seed,
+        seed=settings.seed + int(trees[0]) * _SEED_SPACING,
         featureSubsetStrategy="all",
         maxBins=MAX_BINS,
+        maxMemoryInMB=min(_MOST_HISTOGRAM_MB, heap_mb_per_task(spark) // _HEAP_PER_HISTOGRAM_MB),
         cacheNodeIds=True,
     ).fit(points)
-
-    weights = dict(zip(inputs, fitted.featureImportances.toArray().tolist()))
-    importances = {name: weights.get(name, 0.0) for name in features}
-    nodes = _nodes_of(spark, fitted, inputs)
-    return ImpactModel(scaler, nodes, importances, run_id or new_run_id())
+    return _nodes_of(spark, fitted, inputs, trees), fitted.featureImportances.toArray() * len(trees)
 
 
 def _nodes_of(
-    spark: SparkSession, fitted: RandomForestRegressionModel, inputs: list[str]
+    spark: SparkSession, fitted: RandomForestRegressionModel, inputs: list[str], trees: np.ndarray
 ) -> pa.Table:
     """Read the nodes from MLlib's saved form, the only one in which Python can see them all.
 
@@ -77,19 +111,21 @@ def _nodes_of(
     """
     path = new_folder(spark, "forest")
     fitted.save(path)
-    has_rows = F.col("nodeData.impurityStats")[0] > 0
-    nodes = spark.read.parquet(f"{path}/data").where(has_rows)
-    saved = nodes.select(
-        "treeID",
-        "nodeData.id",
-        "nodeData.leftChild",
-        "nodeData.rightChild",
-        "nodeData.split.featureIndex",
-        F.get("nodeData.split.leftCategoriesOrThreshold", 0),
-        "nodeData.prediction",
+    saved = (
+        spark.read.parquet(f"{path}/data")
+        .where(F.col("nodeData.impurityStats")[0] > 0)
+        .select(
+            "treeID",
+            "nodeData.id",
+            "nodeData.leftChild",
+            "nodeData.rightChild",
+            "nodeData.split.featureIndex",
+            F.get("nodeData.split.leftCategoriesOrThreshold", 0),
+            "nodeData.prediction",
+        )
     )
     ordered = saved.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-    tree_no, place, left, right, feature_no, threshold, estimate = (
+    tree, place, left, right, feature_no, threshold, estimate = (
         column.to_numpy() for column in ordered.columns
     )
 
@@ -99,4 +135,4 @@ def _nodes_of(
     while (parents := level[left[level] >= 0]).size:
         level = np.concatenate([tree_start[parents] + side[parents] for side in (left, right)])
         node_no[level] = np.concatenate([2 * node_no[parents], 2 * node_no[parents] + 1])
-    return node_table(inputs, tree_no, node_no, feature_no, threshold, estimate)
+    return node_table(inputs, trees[tree], node_no, feature_no, threshold, estimate)

@@ -56,6 +56,13 @@ class ImpactModel:
     def __post_init__(self):
         if not 0 < len(self.nodes) <= MAX_NODES:
             raise ValueError(f"Model {self.run_id} must have between 1 and {MAX_NODES} nodes")
+        if unscaled := self.tested_features - set(self.scaler.features):
+            raise ValueError(f"Model {self.run_id} tests features it does not list: {unscaled}")
+
+    @property
+    def tested_features(self) -> set[str]:
+        """The features that at least one node splits on."""
+        return set(self.nodes["feature"].drop_null().unique().to_pylist())
 
     def cut_to(self, settings: ForestSettings) -> "ImpactModel":
         """The smaller forest inside this one, as a model of its own.

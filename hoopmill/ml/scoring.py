@@ -15,26 +15,24 @@ from pyspark.sql import functions as F
 from hoopmill.functions.accuracy import accuracy
 from hoopmill.functions.batches import as_matrix
 from hoopmill.functions.columns import numeric_columns, or_zero
+from hoopmill.functions.metrics import METRICS
 from hoopmill.ml.features import LABEL
 from hoopmill.ml.forest import Forest
 from hoopmill.ml.model import ImpactModel
 from hoopmill.ml.splits import SEED
-from hoopmill.operators.lines import LINE_KEY, with_metrics
-from hoopmill.runtime import shuffle_width
+from hoopmill.operators.lines import LINE_KEY, drop_copies, rated_rows
+from hoopmill.runtime import shuffle_width, spread
 
 PREDICTION = "impact_pred"
 _LEAST_DRAWS = 20_000
 _LEAST_ROWS_PER_TASK = 2_000
 
 
-def input_columns(box_scores: DataFrame, *models: ImpactModel) -> list[str]:
-    """The statistics and metrics of the table that some node of the models tests."""
-    tested = {
-        name.lower()
-        for model in models
-        for name in model.nodes["feature"].drop_null().unique().to_pylist()
-    }
-    return [name for name in numeric_columns(with_metrics(box_scores)) if name.lower() in tested]
+def model_rows(box_scores: DataFrame, model: ImpactModel, *columns: str) -> DataFrame:
+    """``rated_rows`` with the given columns, and with those that some node of the model tests."""
+    missing = {name.lower() for name in model.tested_features} - {name.lower() for name in columns}
+    inputs = [name for name in [*numeric_columns(box_scores), *METRICS] if name.lower() in missing]
+    return rated_rows(box_scores, *columns, *inputs)
 
 
 def prediction(lines: DataFrame, model: ImpactModel) -> Column:
@@ -53,6 +51,15 @@ def score(lines: DataFrame, model: ImpactModel) -> DataFrame:
     return lines.withColumn(PREDICTION, prediction(lines, model))
 
 
+def scored_rows(box_scores: DataFrame, model: ImpactModel, *columns: str) -> DataFrame:
+    """``rated_rows`` with ``impact_pred``, in a batch or as a stream.
+
+    Rows are scored where they are read, copies too, so the model's inputs never enter a shuffle.
+    """
+    rows = spread(model_rows(box_scores, model, *columns))
+    return score(rows, model).select(*LINE_KEY, *columns, PREDICTION)
+
+
 def accuracy_of(lines: DataFrame, models: Sequence[ImpactModel], *per: str) -> DataFrame:
     """``n_rows``, ``r2`` and ``mae`` for each model's ``run_id``, from one pass over the lines."""
     predictions = F.map_from_arrays(
@@ -92,7 +99,7 @@ def explain(lines: DataFrame, model: ImpactModel) -> DataFrame:
     )
 
 
-def permutation_errors(lines: DataFrame, model: ImpactModel, seed: int = SEED) -> DataFrame:
+def permutation_errors(box_scores: DataFrame, model: ImpactModel, seed: int = SEED) -> DataFrame:
     """The model's mean absolute error as it is, and with each input shuffled among the lines.
 
     One random sort makes every batch a random sample in random order. Taking an input from the
@@ -100,6 +107,7 @@ def permutation_errors(lines: DataFrame, model: ImpactModel, seed: int = SEED) -
     tables are shuffled several times to steady the estimate.
     """
     forest = Forest(model.nodes)
+    lines = drop_copies(model_rows(box_scores, model, LABEL))
     n_lines = lines.count()
     repeats = max(1, min(n_lines - 1, math.ceil(_LEAST_DRAWS / max(n_lines, 1))))
     n_tasks = max(1, min(shuffle_width(lines.sparkSession), n_lines // _LEAST_ROWS_PER_TASK))

@@ -1,7 +1,8 @@
 """Confidence intervals for the test scores of runs, by resampling their logged predictions.
 
-In a Poisson bootstrap every row counts a random number of times, independently of the others. So
-a run of any size can be resampled in blocks, each of which yields four sums per resample.
+A run is resampled in blocks of bounded size, each of which yields four sums per resample. A run of
+one block draws exactly as many rows as it has. In a larger run every row counts a Poisson number
+of times, which comes to the same and lets the blocks draw independently.
 """
 
 import numpy as np
@@ -41,6 +42,7 @@ def r2_intervals(
     rows = look_up(tested, runs, ["run_id"], "inner").select(
         "run_id",
         F.pmod(lot, F.ceil(F.col("n_rows") / block_rows)).alias("block"),
+        (F.col("n_rows") <= block_rows).alias("is_whole_run"),
         lot.alias("lot"),
         (F.col("player_impact") - F.col("origin")).alias("label"),
         (F.col("logged_pred") - F.col("player_impact")).alias("error"),
@@ -70,8 +72,12 @@ def _resampled_scores(rows: DataFrame, resamples: int) -> DataFrame:
         block = block.sort_by("lot")
         label, error = block["label"].to_numpy(), block["error"].to_numpy()
         random = np.random.default_rng(abs(block["lot"][0].as_py()))
-        draws = random.poisson(size=(len(block), resamples))
-        sums = np.stack([np.ones(len(block)), label, label**2, error**2]) @ draws
+        ones = np.ones(len(block))
+        if block["is_whole_run"][0].as_py():
+            draws = random.multinomial(len(block), ones / len(block), resamples)
+        else:
+            draws = random.poisson(size=(resamples, len(block)))
+        sums = np.stack([ones, label, label**2, error**2]) @ draws.T
         run_id = pa.repeat(block["run_id"][0], resamples)
         return pa.table([run_id, np.arange(resamples), *sums], ["run_id", "resample", *_SUMS])
 

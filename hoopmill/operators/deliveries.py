@@ -93,3 +93,21 @@ def revision_changes(deliveries: DataFrame, side: str = "1") -> DataFrame:
         .select("file_id", "player_id", "stat", "match_id", "previous_file_id", "values.*")
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
+
+
+def unresolved_rejections(deliveries: DataFrame) -> DataFrame:
+    """The matches whose last delivery was rejected, and which must therefore be asked for again.
+
+    A match is ``missing`` if no file of it was ever accepted, and ``outdated`` if an earlier one
+    still stands in for the broken correction.
+    """
+    last = F.max(F.struct(*DELIVERY_ORDER, "file_name", "reason"))
+    n_rejected = F.count("reason")
+    state = F.when(n_rejected == F.count("*"), "missing").otherwise("outdated")
+    return (
+        parse_documents(list_match_files(deliveries))
+        .groupBy("match_id")
+        .agg(state.alias("state"), n_rejected.alias("n_rejected"), last.alias("last"))
+        .where(F.col("last.reason").isNotNull())
+        .select("match_id", "state", "n_rejected", "last.*")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hoopmill.functions.columns import or_zero
 from hoopmill.functions.report_text import key_stats_text, players_as_json
 from hoopmill.ml.model import ImpactModel
-from hoopmill.ml.scoring import PREDICTION, explain, input_columns, score
+from hoopmill.ml.scoring import PREDICTION, explain, model_rows, score, scored_rows
 from hoopmill.operators.joins import look_up
 from hoopmill.operators.lines import (
     DOCUMENT_ORDER,
@@ -26,11 +26,14 @@ KEY_FIGURES = ["n_players", "turnovers_avg", "off_eff_avg"]
 NO_DATA_MESSAGE = "No statistics are available for this match."
 
 
-def match_lines(box_scores: DataFrame, model: ImpactModel | None = None) -> DataFrame:
-    """The first rated line of each name in a match, with what the insights and the model need."""
-    inputs = input_columns(box_scores, model) if model else []
-    further = [name for name in inputs if name.lower() not in LINE_COLUMNS]
-    return first_line_per_player(rated_rows(box_scores, *LINE_COLUMNS, *further)).drop("n_dropped")
+def match_lines(box_scores: DataFrame) -> DataFrame:
+    """The first rated line of each name in a match, with the columns that the insights show."""
+    return first_line_per_player(rated_rows(box_scores, *LINE_COLUMNS))
+
+
+def scored_match_lines(box_scores: DataFrame, model: ImpactModel) -> DataFrame:
+    """``match_lines`` with their predicted impact."""
+    return first_line_per_player(scored_rows(box_scores, model, *LINE_COLUMNS))
 
 
 def key_figures(lines: DataFrame) -> DataFrame:
@@ -58,13 +61,13 @@ def match_insights(
     """Score the given matches, or all, and return their ``ranked_insights``."""
     if match_ids is not None:
         box_scores = box_scores.where(F.col("match_id").isin([str(one) for one in match_ids]))
-    return ranked_insights(score(match_lines(box_scores, model), model))
+    return ranked_insights(scored_match_lines(box_scores, model))
 
 
 def match_briefs(box_scores: DataFrame, model: ImpactModel) -> DataFrame:
     """One row per match with rated lines: ``top3``, the same as JSON, and the key figures."""
-    lines = match_lines(box_scores, model)
-    best = best_of_match(score(lines, model), PREDICTION, TOP_PLAYERS)
+    lines = scored_match_lines(box_scores, model)
+    best = best_of_match(lines, PREDICTION, TOP_PLAYERS)
     return (
         best.groupBy("match_id")
         .agg(_players_by_rank().alias("top3"))
@@ -75,8 +78,8 @@ def match_briefs(box_scores: DataFrame, model: ImpactModel) -> DataFrame:
 
 def top_player_reasons(box_scores: DataFrame, model: ImpactModel) -> DataFrame:
     """For each match's top three, how much each statistic moved the prediction."""
-    best = best_of_match(score(match_lines(box_scores, model), model), PREDICTION, TOP_PLAYERS)
-    reasons = explain(best, model)
+    lines = score(first_line_per_player(model_rows(box_scores, model, "name")), model)
+    reasons = explain(best_of_match(lines, PREDICTION, TOP_PLAYERS), model)
     shown = ["feature", "name", "contribution", "baseline", PREDICTION, "reason_no"]
     return reasons.select("match_id", "rank_no", *shown)
 

@@ -24,7 +24,7 @@ _ROUNDING_MARGIN = 1 + 1e-9
 
 
 def nearest_neighbours(
-    points: DataFrame, dimensions: int, k: int, cell_size: int = 2_048
+    points: DataFrame, dimensions: int, k: int, cell_size: int = 4_096
 ) -> DataFrame:
     """The ``k`` nearest other points of each point's group, by Euclidean distance and then id.
 
@@ -72,10 +72,9 @@ def _cut_into_cells(
     levels = []
     while True:
         sites = materialize(sites)
-        cuts = _choose_cuts(sites, dimensions, cell_size)
-        if cuts.isEmpty():
+        if sites.groupBy(*_CELL).count().where(F.col("count") > cell_size).isEmpty():
             return sites, levels
-        levels.append(materialize(cuts))
+        levels.append(materialize(_choose_cuts(sites, dimensions, cell_size)))
         slab = F.size(F.filter("cuts", lambda cut: cut < F.col("vector")[F.col("axis")]))
         narrower = F.when(F.col("cuts").isNotNull(), F.concat("cell", slab.cast("string")))
         sites = (

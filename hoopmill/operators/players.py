@@ -83,7 +83,9 @@ def season_totals(lines: DataFrame) -> DataFrame:
 def impact_leaders(box_scores: DataFrame, k: int = 10) -> DataFrame:
     """Each season's ``k`` best regular players by mean impact, and their places in a top five."""
     lines = rated_lines(box_scores, *PLAYER_SEASON, "player_impact")
-    games = lines.select(*PLAYER_SEASON, "player_impact")
+    # A filter would reach the scan of this branch alone, and the two could not share a shuffle.
+    is_attributed = F.col("season").isNotNull() & F.col("player_id").isNotNull()
+    games = lines.withColumn("player_impact", F.when(is_attributed, F.col("player_impact")))
     honours = best_of_match(lines, "player_impact", 5).select(*PLAYER_SEASON, "rank_no")
     regulars = (
         games.unionByName(honours, allowMissingColumns=True)
@@ -94,7 +96,6 @@ def impact_leaders(box_scores: DataFrame, k: int = 10) -> DataFrame:
             F.count("rank_no").alias("n_top5"),
         )
         .where(F.col("n_games") >= LEAST_GAMES)
-        .dropna(subset=PLAYER_SEASON)
     )
     order = [F.desc("mean_impact"), F.desc("n_games"), "player_id"]
     return top_k(regulars, ["season"], order, k).select(

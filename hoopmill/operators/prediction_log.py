@@ -1,4 +1,7 @@
-"""Judge runs by the predictions that they logged, against the impact that players really had."""
+"""Judge runs by the predictions that they logged, against the impact that players really had.
+
+Copies are dropped before the log meets the archive, so a line then occurs at most once per run.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,3 +111,23 @@ def top_agreement(log: DataFrame, box_scores: DataFrame, k: int = 3) -> DataFram
             F.avg(overlap).alias("mean_overlap"),
         )
     )
+
+
+def calibration(log: DataFrame, box_scores: DataFrame, band_width: float = 5.0) -> DataFrame:
+    """Per run and band of predicted impact: how far predictions on unseen lines were off.
+
+    A forest pulls its extremes toward the middle, and reports are about the extremes. ``bias`` is
+    the mean of prediction minus impact, so it shows what a single R-squared hides.
+    """
+    prediction, error = F.col("logged_pred"), F.col("logged_pred") - F.col("player_impact")
+    band = (F.floor(prediction / band_width) * float(band_width)).alias("band_from")
+    return (
+        usable_predictions(log.where(F.col("split") != TRAIN), box_scores)
+        .groupBy("run_id", band)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg(prediction).alias("mean_prediction"),
+            F.avg(error).alias("bias"),
+            F.avg(F.abs(error)).alias("mae"),
+        )
+    )

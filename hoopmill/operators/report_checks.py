@@ -1,4 +1,4 @@
-"""Hold generated reports against the box scores of their matches."""
+"""Hold generated reports against their requests and the box scores of their matches."""
 
 import unicodedata
 
@@ -32,6 +32,31 @@ _LATIN_LETTERS = "".join(map(chr, range(0xC0, 0x180)))
 _WITHOUT_ACCENTS = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _LATIN_LETTERS)
 
 
+def turnaround(requests: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per day of asking: the requests answered, failed and still open, and how long answers took.
+
+    A request has failed if it got replies but none with any text.
+    """
+    first_answer = F.min(F.when(F.col("body") != "", F.col("created_at")))
+    replies = reports.groupBy("request_id").agg(
+        first_answer.alias("answered_at"), F.count("*").alias("n_replies")
+    )
+    wait = F.timestamp_diff("MICROSECOND", "requested_at", "answered_at") / 1e6
+    return (
+        requests.select("request_id", "requested_at")
+        .dropDuplicates(["request_id"])
+        .join(replies, "request_id", "left")
+        .groupBy(F.to_date("requested_at").alias("request_date"))
+        .agg(
+            F.count("answered_at").alias("n_answered"),
+            (F.count("n_replies") - F.count("answered_at")).alias("n_failed"),
+            F.count_if(F.col("n_replies").isNull()).alias("n_open"),
+            F.avg(wait).alias("mean_wait_seconds"),
+            F.max(wait).alias("longest_wait_seconds"),
+        )
+    )
+
+
 def grounding(reports: DataFrame, box_scores: DataFrame) -> DataFrame:
     """Per report: how many of its match's names it mentions, whatever their case, and a verdict."""
     roster = (

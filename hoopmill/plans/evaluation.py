@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmill.jobs import monitoring, reporting, serving
 from hoopmill.jobs.workspace import Workspace
-from hoopmill.ml.features import LABEL
 from hoopmill.ml.model import load_model
-from hoopmill.ml.scoring import input_columns, permutation_errors
+from hoopmill.ml.scoring import permutation_errors
 from hoopmill.operators import bootstrap, prediction_log
-from hoopmill.operators.lines import rated_lines
 from hoopmill.plans.shared_sql import LOGGED, RATED, RUNS, accuracy, scored
 from hoopmill.sources.tables import read_table, read_tables
 
@@ -59,9 +57,7 @@ def permutation_importance(
 ) -> DataFrame:
     """How much worse a saved model predicts when one input is shuffled among the players."""
     box_scores, saved_models = read_tables(spark, data_dir, "box_scores", "saved_models")
-    model = load_model(saved_models, run_id)
-    lines = rated_lines(box_scores, LABEL, *input_columns(box_scores, model))
-    return permutation_errors(lines, model)
+    return permutation_errors(box_scores, load_model(saved_models, run_id))
 
 
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +147,20 @@ FROM compared GROUP BY run_id
 """
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run over- or underrates unseen players, by how highly it rates them."""
+    return prediction_log.calibration(*read_tables(spark, data_dir, "prediction_log", "box_scores"))
+
+
+PREDICTION_CALIBRATION_SQL = f"""
+WITH {RATED}, {LOGGED}
+SELECT run_id, floor(logged_pred / 5) * 5 AS band_from, count(*) AS n_rows,
+    avg(logged_pred) AS mean_prediction, avg(logged_pred - player_impact) AS bias,
+    avg(abs(logged_pred - player_impact)) AS mae
+FROM usable WHERE split <> 'train' GROUP BY ALL
+"""
+
+
 def r2_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's test R-squared clears the promotion threshold by more than chance."""
     log, box_scores = read_tables(spark, data_dir, "prediction_log", "box_scores")

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmill.functions.columns import array_sum, numeric_columns, quoted, statistic
-from hoopmill.functions.metrics import METRICS
+from hoopmill.functions.metrics import METRICS, points
 from hoopmill.jobs import ingest
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.operators.csv_files import TEXT_COLUMNS
 from hoopmill.operators.lines import LINE_KEY
 from hoopmill.plans import shared_sql
+from hoopmill.plans.ingest import DOCUMENT_ROW, PROCESS_MATCHES_SQL
 from hoopmill.sources.tables import read_table
 
 _SHOWN_STATISTICS = ["tot_sPoints", "sPoints", "sPlusMinusPoints", "sBlocks", "sFoulsOn"]
@@ -58,6 +59,22 @@ FROM named GROUP BY file_name, line_no
 """
 
 
+def write_merged_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The delivered matches as one CSV dataset, read back as training from CSV would read it."""
+    workspace = Workspace(spark, output_dir)
+    stored = ingest.store_matches(read_table(spark, data_dir, "match_files"), workspace).rows
+    rows = ingest.export_archive(stored, workspace)
+    return rows.select(*DOCUMENT_ROW, points(rows).alias("points"), *METRICS)
+
+
+WRITE_MERGED_CSV_SQL = f"""
+SELECT * REPLACE ({", ".join(f"nullif({n}, '') AS {n}" for n in ["match_id", *_EXPORTED_TEXT])})
+FROM ({PROCESS_MATCHES_SQL})
+"""
+
+
 def export_merged_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -52,6 +52,22 @@ SELECT file_id, file_name, reason FROM judged WHERE reason IS NOT NULL
 """
 
 
+def unresolved_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches to ask for again, because the last file delivered for them was rejected."""
+    return deliveries.unresolved_rejections(read_table(spark, data_dir, "match_files"))
+
+
+UNRESOLVED_REJECTIONS_SQL = f"""
+WITH {shared_sql.documents()}
+SELECT match_id,
+    CASE WHEN match_id IN (SELECT match_id FROM latest) THEN 'outdated' ELSE 'missing' END AS state,
+    count(reason) OVER versions AS n_rejected, arrived_at, file_id, file_name, reason
+FROM judged WINDOW versions AS (PARTITION BY match_id)
+QUALIFY row_number() OVER (versions ORDER BY arrived_at DESC, file_id DESC) = 1
+    AND reason IS NOT NULL
+"""
+
+
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's delivered, ignored, rejected and accepted files, and the matches they brought."""
     return deliveries.daily_summary(read_table(spark, data_dir, "match_files"))

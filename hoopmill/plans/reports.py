@@ -173,6 +173,26 @@ QUALIFY row_number() OVER (
 """
 
 
+def report_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's report requests that were answered, failed or are open, and how long they took."""
+    requests, texts = read_tables(spark, data_dir, "report_requests", "report_texts")
+    return report_checks.turnaround(requests, texts)
+
+
+REPORT_TURNAROUND_SQL = """
+SELECT requested_at::DATE AS request_date, count(seconds) AS n_answered,
+    count(*) FILTER (n_replies > 0 AND seconds IS NULL) AS n_failed,
+    count(*) FILTER (n_replies = 0) AS n_open,
+    avg(seconds) AS mean_wait_seconds, max(seconds) AS longest_wait_seconds
+FROM (
+    SELECT request_id, requested_at, count(report_id) AS n_replies,
+        min(epoch(created_at - requested_at)) FILTER (body <> '') AS seconds
+    FROM report_requests LEFT JOIN report_texts USING (request_id) GROUP BY ALL
+)
+GROUP BY 1
+"""
+
+
 def report_grounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each generated report names players who really were in its match."""
     return report_checks.grounding(*read_tables(spark, data_dir, "report_texts", "box_scores"))

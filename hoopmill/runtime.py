@@ -13,8 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hoopmill.sources.filesystem import count_input_files, input_bytes
+
 T = TypeVar("T")
 
+_ASSUMED_EXECUTOR_CORES = 8
+_SMALLEST_SPLIT = 4 * 2**20
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -47,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hoopmill-"))
     return context.getCheckpointDir()
@@ -86,15 +91,26 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def heap_mb_per_task(spark: SparkSession) -> int:
+    """The megabytes of JVM heap that each of an executor's running tasks can count on."""
+    if _is_local(spark):
+        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2**20 // task_slots(spark)
+    cores = int(spark.conf.get("spark.executor.cores", str(_ASSUMED_EXECUTOR_CORES)))
+    return spark._jsc.sc().executorMemory() // cores
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle that feeds heavy work, and so must not be merged by its size."""
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large scans are not shuffled."""
-    slots = task_slots(scan.sparkSession)
-    return scan.repartition(slots) if scan.rdd.getNumPartitions() < slots / 2 else scan
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of rows that come from a few small files. Others are not shuffled."""
+    slots = task_slots(rows.sparkSession)
+    few_splits = slots / 2
+    if rows.isStreaming or not 0 < count_input_files(rows) < few_splits:
+        return rows
+    return rows.repartition(slots) if input_bytes(rows) < few_splits * _SMALLEST_SPLIT else rows
 
 
 def concurrently(
@@ -104,3 +120,7 @@ def concurrently(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -1,8 +1,9 @@
 """Small questions to the file system that Spark itself reads and writes through."""
 
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -10,10 +11,15 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.exists(location)
+def count_input_files(rows: DataFrame) -> int:
+    """How many files ``rows`` is read from. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` is read from. Each takes a call, so keep them few."""
+    files = (_locate(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+    return sum(filesystem.getFileStatus(path).getLen() for filesystem, path in files)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

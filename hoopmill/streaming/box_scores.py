@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from hoopmill.functions.metrics import METRICS
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.ml.model import ImpactModel
-from hoopmill.ml.scoring import PREDICTION, input_columns, score
+from hoopmill.ml.scoring import PREDICTION, scored_rows
 from hoopmill.operators import teams
-from hoopmill.operators.insights import LINE_COLUMNS, match_lines, ranked_insights
+from hoopmill.operators.insights import LINE_COLUMNS, ranked_insights
 from hoopmill.operators.lines import LINE_KEY, drop_copies, first_line_per_player, rated_rows
 from hoopmill.operators.players import PLAYER_SEASON, season_totals
 from hoopmill.runtime import concurrently
 from hoopmill.sources.keyed_table import KeyedTable
-from hoopmill.streaming.runner import catch_up
+from hoopmill.streaming.runner import catch_up, each_once
 
 
 def score_arrivals(box_scores: DataFrame, model: ImpactModel, workspace: Workspace) -> KeyedTable:
@@ -26,12 +26,10 @@ def score_arrivals(box_scores: DataFrame, model: ImpactModel, workspace: Workspa
     A copy in a later batch just replaces its equal, so the stream needs no state.
     """
     table = workspace.table("scored_lines", *LINE_KEY)
-
-    def scored(batch: DataFrame) -> DataFrame:
-        run_id = F.lit(model.run_id).alias("run_id")
-        return score(drop_copies(batch), model).select(*LINE_KEY, *METRICS, run_id, PREDICTION)
-
-    catch_up(rated_rows(box_scores, *METRICS, *input_columns(box_scores, model)), table, scored)
+    lines = scored_rows(box_scores, model, *METRICS).select(
+        *LINE_KEY, *METRICS, F.lit(model.run_id).alias("run_id"), PREDICTION
+    )
+    catch_up(lines, table, drop_copies)
     return table
 
 
@@ -45,12 +43,11 @@ def update_insights(box_scores: DataFrame, model: ImpactModel, workspace: Worksp
     table = workspace.table("match_insights", "match_id")
 
     def refreshed_matches(batch: DataFrame) -> DataFrame:
-        scored = score(match_lines(batch, model), model)
-        arrived = seen.upsert(scored.select(*LINE_KEY, *LINE_COLUMNS, PREDICTION))
+        arrived = seen.upsert(drop_copies(batch))
         lines = seen.read(arrived.schema, only=arrived.select("match_id").distinct())
         return ranked_insights(first_line_per_player(lines))
 
-    catch_up(box_scores, table, refreshed_matches)
+    catch_up(scored_rows(box_scores, model, *LINE_COLUMNS), table, refreshed_matches)
     return table
 
 
@@ -58,7 +55,7 @@ def update_player_totals(box_scores: DataFrame, workspace: Workspace) -> KeyedTa
     """Keep every player's season totals. Only the totals that a batch changes are written."""
     table = workspace.table("player_totals", *PLAYER_SEASON)
     lines = rated_rows(box_scores, *PLAYER_SEASON, "played_at", "spoints", "player_impact")
-    catch_up(season_totals(lines.dropDuplicates(LINE_KEY)), table)
+    catch_up(season_totals(each_once(lines, LINE_KEY)), table)
     return table
 
 
@@ -70,7 +67,7 @@ def update_team_weeks(box_scores: DataFrame, workspace: Workspace) -> KeyedTable
     concurrently(
         workspace.spark,
         [
-            lambda: catch_up(teams.weekly_totals(sides.dropDuplicates(late.keys)), weeks),
+            lambda: catch_up(teams.weekly_totals(each_once(sides, late.keys)), weeks),
             lambda: catch_up(sides.where("is_late"), late, drop_copies),
         ],
     )

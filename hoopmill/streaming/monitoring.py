@@ -10,7 +10,7 @@ from hoopmill.operators.prediction_log import daily_errors, logged_rows
 from hoopmill.operators.run_history import drift_verdicts
 from hoopmill.runtime import materialize
 from hoopmill.sources.keyed_table import KeyedTable
-from hoopmill.streaming.runner import catch_up
+from hoopmill.streaming.runner import catch_up, each_once
 
 
 def monitor_drift(
@@ -43,6 +43,6 @@ def monitor_prediction_error(
     """Keep each run's daily error, judging a stream of predictions by the archive as it is now."""
     table = workspace.table("daily_prediction_errors", "run_id", "score_date")
     labels = materialize(rated_lines(box_scores, "player_impact"))
-    predictions = logged_rows(log, "scored_at").dropDuplicates(["run_id", *LINE_KEY])
+    predictions = each_once(logged_rows(log, "scored_at"), ["run_id", *LINE_KEY])
     catch_up(daily_errors(predictions.join(labels, LINE_KEY, "left")), table)
     return table

@@ -5,9 +5,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmill.runtime import new_folder
+from hoopmill.sources.filesystem import count_input_files
 from hoopmill.sources.keyed_table import KeyedTable
 from hoopmill.sources.tables import SCHEMAS, table_path
 
@@ -20,25 +22,43 @@ _STATE_SETTINGS = {
 }
 _SETTINGS_LOCK = Lock()
 _VERSIONS_BEFORE_COMPACTION = 64
+_CUT_FILES_PER_BATCH = 4
+_MOST_FILES_PER_BATCH = 10_000
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """An input table as a stream of about so many ``batches``, to backfill a streaming job.
+    """An input table as a stream in several batches, to backfill a streaming job.
 
     A table of several files is streamed where it lies. A stream reads whole files, so a table of
     one file is first cut into several, its rows unchanged.
     """
     path, reader = table_path(data_dir, name), spark.read.schema(SCHEMAS[name])
     table = reader.parquet(path)
-    if len(table.inputFiles()) < 2:
+    if count_input_files(table) < 2:
         path = new_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        rows_per_file = math.ceil(table.count() / (batches * _CUT_FILES_PER_BATCH))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = reader.parquet(path)
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    files_per_batch = min(math.ceil(count_input_files(table) / batches), _MOST_FILES_PER_BATCH)
     stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return stream.parquet(path)
 
 
+def each_once(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the copies of rows, also across batches.
+
+    Spark's stateful step shuffles every copy to the one task that holds its key. So copies that
+    lie together are merged first, and a row that makes up much of a batch overloads no task.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            equal_rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from equal_rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(keys)
+
+
 def catch_up(
     stream: DataFrame,
     table: KeyedTable,

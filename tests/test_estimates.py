@@ -6,7 +6,6 @@ import pytest
 from hoopmill.ml.scoring import permutation_errors
 from hoopmill.operators import profiling
 from hoopmill.operators.bootstrap import r2_intervals
-from hoopmill.operators.lines import rated_lines
 from tests.builders import day, line, logged, points_model, table
 
 
@@ -52,9 +51,9 @@ def test_intervals_agree_with_resampling_by_brute_force(spark):
         for n, error in enumerate(run_errors)
     ]
     log += [*log[-19:], logged("short", "19", 0, None), logged("short", "20", 0, 1, split="live")]
-    found = r2_intervals(table(spark, "prediction_log", log), table(spark, "box_scores", lines))
+    tables = table(spark, "prediction_log", log), table(spark, "box_scores", lines)
 
-    intervals = found.collect()
+    intervals = r2_intervals(*tables, block_rows=200).collect()
     assert sorted(row.run_id for row in intervals) == ["above", "below", "unclear"]
     for row in intervals:
         drawn = chance.integers(0, row.n_rows, (20_000, row.n_rows))
@@ -73,8 +72,8 @@ def test_shuffled_error_is_near_its_mean_over_all_donors(spark):
     ]
     model = points_model(spark)
     model.scaler.means["untested"], model.scaler.scales["untested"] = 0.0, 1.0
-    lines = rated_lines(table(spark, "box_scores", rows), "spoints", "player_impact")
-    found = {row.feature: row for row in permutation_errors(lines, model).collect()}
+    errors = permutation_errors(table(spark, "box_scores", rows), model)
+    found = {row.feature: row for row in errors.collect()}
 
     expected = np.abs(predicted[:, None] - (predicted + 0.25)).mean()
     assert found["spoints"].shuffled_mae == pytest.approx(expected, rel=0.05)
