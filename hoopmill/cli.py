@@ -1,4 +1,7 @@
-"""Run the jobs and named queries. The exit code is 1 if a run fails its gate or a model drifts."""
+"""Run the jobs and named queries.
+
+The exit code is 1 if a run fails its gate or a model drifts, and 2 after an error.
+"""
 
 import argparse
 import logging
@@ -21,6 +24,8 @@ from hoopmill.sources.csv_datasets import read_csv_dataset
 from hoopmill.sources.whole_files import read_files, read_landing_folder, stream_landing_folder
 from hoopmill.streaming.match_files import ingest_arrivals
 
+log = logging.getLogger("hoopmill")
+
 Options = argparse.Namespace
 
 
@@ -28,8 +33,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command, and return its exit code."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("hoopmill").setLevel(logging.INFO)
-    return options.command(spark or build_session(options.master), options) or 0
+    log.setLevel(logging.INFO)
+    try:
+        return options.command(spark or build_session(options.master), options) or 0
+    except Exception:
+        log.exception("The command failed")
+        return 2
 
 
 def _ingest(spark: SparkSession, options: Options) -> None:

@@ -27,7 +27,7 @@ from hoopmill.sources.whole_files import read_files, write_files
 
 _PLACES = ["best_player", "second_player", "third_player"]
 _FILED_UNDER = ["report_name", "match_id"]
-_LINE_ENDS = "\r\n"
+_FINAL_LINE_ENDS = r"(?<![\r\n])[\r\n]++\z"
 
 
 def store_scores(box_scores: DataFrame, model: ImpactModel, workspace: Workspace) -> DataFrame:
@@ -135,10 +135,14 @@ def file_reports(texts: DataFrame, workspace: Workspace) -> DataFrame:
     write_files(saved.withColumn("body", _as_file_text(F.col("body"))), folder)
 
     files = read_files(workspace.spark, folder, ".txt")
-    read_back = files.select("file_name", F.rtrim("body", F.lit(_LINE_ENDS)).alias("body"))
+    read_back = files.select("file_name", _without_final_line_ends(F.col("body")).alias("body"))
     return table.read(latest.schema).drop("body").join(read_back, "file_name")
 
 
 def _as_file_text(text: Column) -> Column:
     """The text with exactly one line end after it, so that even an empty report has content."""
-    return F.concat(F.rtrim(text, F.lit(_LINE_ENDS)), F.lit("\n"))
+    return F.concat(_without_final_line_ends(text), F.lit("\n"))
+
+
+def _without_final_line_ends(text: Column) -> Column:
+    return F.regexp_replace(text, _FINAL_LINE_ENDS, "")

@@ -23,12 +23,12 @@ EXPORT_PREFIX = "match_"
 # A field may open with a quoted part, which can hold commas, line breaks and doubled quotes.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _LINE = rf"({_FIELD}(?:,{_FIELD})*+)\r?\n?"
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = r"\A\uFEFF"
 
 
 def parse_csv_files(files: DataFrame) -> DataFrame:
     """One row per data line: its ``file_name``, and its ``cells`` by column, null if empty."""
-    lines = F.regexp_extract_all(F.ltrim("body", F.lit(_BYTE_ORDER_MARK)), F.lit(_LINE))
+    lines = F.regexp_extract_all(F.regexp_replace("body", _BYTE_ORDER_MARK, ""), F.lit(_LINE))
     cells = F.filter(
         F.arrays_zip("header", _fields(F.col("line"))), lambda pair: pair["header"].isNotNull()
     )

@@ -134,7 +134,7 @@ def box_rows(documents: DataFrame) -> DataFrame:
 def _row(position: Column, player_id: Column, name: Column, shirt: Column, stats: Column) -> Column:
     return F.struct(
         position.alias("row_pos"),
-        F.when(position == TEAM_ROW_POS, "team").otherwise("player").alias("row_kind"),
+        F.when(position > TEAM_ROW_POS, "player").otherwise("team").alias("row_kind"),
         player_id.alias("player_id"),
         name.alias("name"),
         shirt.alias("shirt"),

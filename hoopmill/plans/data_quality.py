@@ -68,8 +68,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_DRIFT_SQL = f"""
 WITH {MATRIX},
 cells AS (
-    SELECT season AS seen_in, feature, x
-    FROM matrix UNPIVOT (x FOR feature IN ({", ".join(PLAYER_FEATURES)}))
+    SELECT season AS seen_in, feature, x, count(*) AS n
+    FROM matrix UNPIVOT (x FOR feature IN ({", ".join(PLAYER_FEATURES)})) GROUP BY ALL
 ),
 seasons AS (
     SELECT season, lag(season) OVER (ORDER BY season) AS previous_season, count(*) AS n_rows,
@@ -78,8 +78,8 @@ seasons AS (
 ),
 gaps AS (
     SELECT season, feature, previous_season, n_rows, n_previous,
-        abs(count(*) FILTER (seen_in = season) OVER up_to * n_previous
-            - count(*) FILTER (seen_in <> season) OVER up_to * n_rows)
+        abs(sum(if(seen_in = season, n, 0)) OVER up_to * n_previous
+            - sum(if(seen_in = season, 0, n)) OVER up_to * n_rows)
             / (n_rows * n_previous) AS gap
     FROM (SELECT *, unnest([season, previous_season]) AS seen_in FROM seasons)
     JOIN cells USING (seen_in)

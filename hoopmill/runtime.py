@@ -101,6 +101,8 @@ def heap_mb_per_task(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle that feeds heavy work, and so must not be merged by its size."""
+    if _is_local(spark):
+        return task_slots(spark)
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 

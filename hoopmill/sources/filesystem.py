@@ -16,9 +16,15 @@ def count_input_files(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """The URIs of the files that ``rows`` is read from, fetched from the JVM in one call."""
+    strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return [uri for uri in strings.join(" ", rows._jdf.inputFiles()).split(" ") if uri]
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that ``rows`` is read from. Each takes a call, so keep them few."""
-    files = (_locate(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+    files = (_locate(rows.sparkSession, unquote(uri)) for uri in input_files(rows))
     return sum(filesystem.getFileStatus(path).getLen() for filesystem, path in files)
 
 
@@ -30,9 +36,18 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the subfolders whose write Spark has committed."""
-    filesystem, markers = _locate(spark, f"{literal_path(parent)}/*/_SUCCESS")
-    found = filesystem.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
+    markers = _glob(spark, parent, "*/_SUCCESS")
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
+
+
+def first_part(spark: SparkSession, folder: str) -> str:
+    """The first file of a folder that Spark wrote. It is there even if there were no rows."""
+    return _glob(spark, folder, "part-00000-*")[0].getPath().toString()
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    filesystem, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    return filesystem.globStatus(location) or []
 
 
 def _locate(spark: SparkSession, path: str):

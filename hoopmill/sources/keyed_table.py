@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from hoopmill.operators.joins import look_up
 from hoopmill.runtime import small_table
-from hoopmill.sources.filesystem import finished_folders, literal_path
+from hoopmill.sources.filesystem import finished_folders, first_part, literal_path
 
 _VERSION = "_version"
 _SNAPSHOT = "snapshot"
@@ -54,12 +54,12 @@ class KeyedTable:
                 raise FileNotFoundError(f"No table has been stored at {self.path}")
             return small_table(self.spark, [], schema)
 
-        folders = [literal_path(f"{self.path}/{name}") for name in versions]
+        folders = [f"{self.path}/{name}" for name in versions]
         if schema is None:
-            first_files = (f"{folder}/part-00000-*" for folder in folders)
+            first_files = (literal_path(first_part(self.spark, folder)) for folder in folders)
             schema = self.spark.read.parquet(*first_files, mergeSchema=True).drop(_VERSION).schema
         stored_schema = StructType(list(schema)).add(_VERSION, "string")
-        rows = self.spark.read.schema(stored_schema).parquet(*folders)
+        rows = self.spark.read.schema(stored_schema).parquet(*map(literal_path, folders))
         if only is not None:
             rows = look_up(rows, only, only.columns, "left_semi")
         if len(versions) > 1:

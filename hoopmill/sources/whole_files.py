@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmill.functions.file_names import name_in_uri
-from hoopmill.sources.filesystem import literal_path, qualified
+from hoopmill.sources.filesystem import input_files, literal_path, qualified
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -27,7 +27,7 @@ def read_files(spark: SparkSession, path: str, ending: str) -> DataFrame:
 def read_landing_folder(spark: SparkSession, path: str, ending: str = ".json") -> DataFrame:
     """Like ``read_files``, but empty files get a row too, so that they can be quarantined."""
     scan = _scan(spark, path, ending)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(scan), pa.string())}))
     scanned = scan.select(name_in_uri(F.col("_metadata.file_name")).alias("file_name"))
     empty = (
         listed.select(name_in_uri(F.col("uri")).alias("file_name"))
@@ -45,7 +45,8 @@ def stream_landing_folder(
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .load(f"{literal_path(path)}/*{ending}")
+        .option("pathGlobFilter", f"*{ending}")
+        .load(literal_path(path))
     )
     return _as_deliveries(scan)
 

@@ -8,7 +8,7 @@ from threading import Lock
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmill.runtime import new_folder
+from hoopmill.runtime import new_folder, shuffle_width
 from hoopmill.sources.filesystem import count_input_files
 from hoopmill.sources.keyed_table import KeyedTable
 from hoopmill.sources.tables import SCHEMAS, table_path
@@ -76,19 +76,20 @@ def catch_up(
         .trigger(availableNow=True)
         .foreachBatch(lambda batch, batch_id: table.upsert(changes(batch)))
     )
-    with _state_on_disk(stream.sparkSession):
+    with _stream_defaults(stream.sparkSession):
         query = writer.start()
     query.awaitTermination()
     table.compact(beyond=_VERSIONS_BEFORE_COMPACTION)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in the block use RocksDB, unless the session has chosen a store itself."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started in the block the settings that the session has not chosen itself."""
     with _SETTINGS_LOCK:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": shuffle_width(spark)}
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:

@@ -45,8 +45,7 @@ def test_a_run_that_fails_its_gate_still_saves_its_reports(spark, data_dir, work
 
 
 def test_an_unreadable_history_is_an_error_and_no_verdict(spark, workspace):
-    with pytest.raises(FileNotFoundError):
-        cli.main(["check-drift", workspace.root], spark)
+    assert cli.main(["check-drift", workspace.root], spark) == 2
 
 
 def test_a_failed_step_stops_the_later_ones(spark, workspace):
