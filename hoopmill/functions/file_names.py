@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 MATCH_FILE_ENDING = ".json"
 _ID_AND_SEASON = r"\Adata_([^_]+)_([0-9]{4})\z"
-_LONGEST_NAME_PART = 110
+# Two such parts still fit a name of 255 bytes after Spark has escaped their percent signs.
+_LONGEST_NAME_PART = 70
 
 
 def is_match_file(file_name: Column) -> Column:

@@ -22,6 +22,7 @@ from hoopmill.operators.lines import drop_copies, with_metrics
 from hoopmill.operators.widening import widen
 from hoopmill.runtime import cached, concurrently, spread
 from hoopmill.sources.csv_datasets import read_csv_dataset, write_csv_dataset
+from hoopmill.sources.keyed_table import KeyedTable
 from hoopmill.sources.whole_files import write_files
 
 log = logging.getLogger(__name__)
@@ -54,11 +55,11 @@ def store_matches(
 ) -> IngestResult:
     """Store the box scores of the delivered matches, with metrics, and quarantine bad files.
 
-    Without a ``selection`` the table is built anew. With one, only the files whose names contain
-    it are read, and only their matches are replaced.
+    Without a ``selection`` both tables are built anew. With one, only the files whose names
+    contain it are read, and only their matches are replaced.
     """
     require_match_files(deliveries)
-    store = workspace.box_scores.upsert if selection else workspace.box_scores.replace
+    store = KeyedTable.upsert if selection else KeyedTable.replace
     with cached(parse_documents(list_match_files(deliveries, selection), sides)) as documents:
         accepted_match = F.when(F.col("reason").isNull(), F.col("match_id"))
         counts = documents.agg(F.count_distinct(accepted_match), F.count("reason"))
@@ -66,8 +67,8 @@ def store_matches(
         stored, _, (n_matches, n_rejected) = concurrently(
             workspace.spark,
             [
-                lambda: store(with_metrics(widen(rows, statistics))),
-                lambda: workspace.quarantine.upsert(rejected(documents)),
+                lambda: store(workspace.box_scores, with_metrics(widen(rows, statistics))),
+                lambda: store(workspace.quarantine, rejected(documents)),
                 counts.first,
             ],
         )

@@ -104,9 +104,10 @@ def report_on_matches(
     reports = table.replace(generate_reports(with_prompt(briefs, writer.template), writer))
     file_name = F.concat(F.lit("match_"), safe_name_part(F.col("match_id")), F.lit(".txt"))
     files = reports.where(F.col("report").isNotNull()).select(
-        file_name.alias("file_name"), _as_file_text(F.col("report")).alias("body")
+        file_name.alias("file_name"), _without_final_line_ends(F.col("report")).alias("body")
     )
-    return write_files(files, f"{table.path}/text")
+    write_files(files, f"{table.path}/text")
+    return files.count()
 
 
 def file_reports(texts: DataFrame, workspace: Workspace) -> DataFrame:
@@ -132,17 +133,12 @@ def file_reports(texts: DataFrame, workspace: Workspace) -> DataFrame:
     filed = table.read(latest.schema).select(*_FILED_UNDER, recency.alias("_filed"))
     is_current = F.col("_filed").isNull() | (recency >= F.col("_filed"))
     saved = table.upsert(latest.join(filed, _FILED_UNDER, "left").where(is_current).drop("_filed"))
-    write_files(saved.withColumn("body", _as_file_text(F.col("body"))), folder)
+    write_files(saved.withColumn("body", _without_final_line_ends(F.col("body"))), folder)
 
     files = read_files(workspace.spark, folder, ".txt")
     read_back = files.select("file_name", _without_final_line_ends(F.col("body")).alias("body"))
     return table.read(latest.schema).drop("body").join(read_back, "file_name")
 
 
-def _as_file_text(text: Column) -> Column:
-    """The text with exactly one line end after it, so that even an empty report has content."""
-    return F.concat(_without_final_line_ends(text), F.lit("\n"))
-
-
 def _without_final_line_ends(text: Column) -> Column:
     return F.regexp_replace(text, _FINAL_LINE_ENDS, "")

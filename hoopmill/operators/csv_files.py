@@ -67,7 +67,7 @@ def render_match_csvs(box_scores: DataFrame) -> DataFrame:
     csv.writer(header, lineterminator="\n").writerow(box_scores.columns)
     line = F.to_csv(F.struct(*map(quoted, box_scores.columns)), WRITE_OPTIONS).alias("line")
     lines = F.sort_array(F.collect_list(F.struct("team_key", "row_pos", "line")))["line"]
-    body = F.concat(F.lit(header.getvalue()), F.array_join(lines, "\n"), F.lit("\n"))
+    body = F.concat(F.lit(header.getvalue()), F.array_join(lines, "\n"))
     return (
         box_scores.repartition(shuffle_width(box_scores.sparkSession), "match_id")
         .select("match_id", "team_key", "row_pos", line)

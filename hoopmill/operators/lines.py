@@ -51,8 +51,8 @@ def drop_copies(rows: DataFrame) -> DataFrame:
 
 def team_rows(box_scores: DataFrame, *columns: str) -> DataFrame:
     """The match, the side and the given columns or metrics of the team rows, copies included."""
-    totals = with_metrics(box_scores).where(F.col("row_pos") == TEAM_ROW_POS)
-    return totals.select("match_id", "team_key", *columns)
+    totals = box_scores.where(F.col("row_pos") == TEAM_ROW_POS).drop(*player_statistics(box_scores))
+    return with_metrics(totals).select("match_id", "team_key", *columns)
 
 
 def first_line_per_player(rows: DataFrame, identity: Sequence[str] = ("name",)) -> DataFrame:

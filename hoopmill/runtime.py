@@ -30,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams run in copies of the session, which can then share generated code and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

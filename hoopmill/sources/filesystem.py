@@ -28,10 +28,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(filesystem.getFileStatus(path).getLen() for filesystem, path in files)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme and root, so that it means the same on every executor."""
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system names it, or None if it lies on HDFS, S3 or the like."""
     filesystem, location = _locate(spark, path)
-    return filesystem.makeQualified(location).toString()
+    uri = filesystem.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:

@@ -76,7 +76,7 @@ class KeyedTable:
 
     def live_versions(self) -> list[str]:
         """The subfolders that make up the table, oldest first. Older ones may be cleared away."""
-        names = finished_folders(self.spark, self.path)
+        names = [name for name in finished_folders(self.spark, self.path) if name[0].isdigit()]
         snapshots = [place for place, name in enumerate(names) if _SNAPSHOT in name]
         return names[max(snapshots, default=0) :]
 

@@ -2,92 +2,90 @@
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmill.functions.file_names import name_in_uri
-from hoopmill.sources.filesystem import input_files, literal_path, qualified
+from hoopmill.sources.filesystem import input_files, literal_path, mounted_path
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_files(spark: SparkSession, path: str, ending: str) -> DataFrame:
+def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """One file, or a folder without its subfolders, as rows like those of ``match_files``.
 
-    A file arrives when it was last changed. Spark passes over files that are empty or whose names
-    start with ``_`` or ``.``.
+    A file arrives when it was last changed. Spark's scan passes over empty files, so these are
+    added from its listing, to be quarantined like any other broken file.
     """
-    return _as_deliveries(_scan(spark, path, ending))
-
-
-def read_landing_folder(spark: SparkSession, path: str, ending: str = ".json") -> DataFrame:
-    """Like ``read_files``, but empty files get a row too, so that they can be quarantined."""
-    scan = _scan(spark, path, ending)
+    scan = spark.read.format("binaryFile").load(literal_path(path))
     listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(scan), pa.string())}))
-    scanned = scan.select(name_in_uri(F.col("_metadata.file_name")).alias("file_name"))
     empty = (
         listed.select(name_in_uri(F.col("uri")).alias("file_name"))
-        .join(scanned, "file_name", "left_anti")
+        .join(scan.select(_scanned_name()), "file_name", "left_anti")
         .select(F.xxhash64("file_name").alias("file_id"), "file_name", F.lit("").alias("body"))
     )
     return _as_deliveries(scan).unionByName(empty, allowMissingColumns=True)
 
 
 def stream_landing_folder(
-    spark: SparkSession, path: str, files_per_batch: int = 100_000, ending: str = ".json"
+    spark: SparkSession, path: str, files_per_batch: int = 100_000
 ) -> DataFrame:
     """The files of a folder as a stream. Each name is read once, so corrections need a new one."""
     scan = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"*{ending}")
         .load(literal_path(path))
     )
     return _as_deliveries(scan)
 
 
-def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``body`` to its ``file_name`` as UTF-8, and return the number written.
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row's ``body`` and a line end as UTF-8, replacing only that ``file_name``.
 
-    Other files in the folder stay. Tasks write under a hidden name and then rename, so readers
-    never see half a file and a repeated task is harmless. ``partitionBy`` would make a folder for
-    every file and commit them one by one in a single process.
+    Spark's writer gives every file a folder ``file_name=<name>``. Where tasks can reach the folder
+    as a mounted path, they write plain files instead, which is many times faster.
     """
-    location = quote(qualified(files.sparkSession, folder), safe=":/@")
-    uri = location.replace("s3a://", "s3://", 1)
+    files = files.select("file_name", "body")
+    if mounted := mounted_path(files.sparkSession, folder):
+        _write_plain_files(files, Path(mounted))
+    else:
+        writer = files.write.partitionBy("file_name").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").text(folder)
+
+
+def read_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
+    """The ``file_name`` and ``body`` of a folder's files, in either layout of ``write_files``."""
+    files = _as_deliveries(spark.read.format("binaryFile").load(literal_path(folder)))
+    return files.select("file_name", "body").where(F.col("file_name").endswith(ending))
+
+
+def _write_plain_files(files: DataFrame, folder: Path) -> None:
+    """Write under a hidden name and rename, so that no reader or retried task sees half a file."""
 
-    def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(uri)
-        draft = f"{root}/.draft-{uuid.uuid4().hex}"
-        for batch in batches:
-            for name, body in zip(batch["file_name"].to_pylist(), batch["body"].to_pylist()):
-                with filesystem.open_output_stream(draft, compression=None) as stream:
-                    stream.write(body)
-                filesystem.move(draft, f"{root}/{name}")
-            yield pa.record_batch({"n_files": [batch.num_rows]})
+    def write_partition(rows: Iterator[Row]) -> None:
+        draft = folder / f".draft-{uuid.uuid4().hex}"
+        for file_name, body in rows:
+            draft.write_bytes(f"{body}\n".encode())
+            draft.replace(folder / file_name)
 
-    filesystem, root = FileSystem.from_uri(uri)
-    filesystem.create_dir(root)
-    encoded = files.select("file_name", F.col("body").cast("binary").alias("body"))
-    return encoded.mapInArrow(write_batches, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
+    folder.mkdir(parents=True, exist_ok=True)
+    files.foreachPartition(write_partition)
 
 
-def _scan(spark: SparkSession, path: str, ending: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{ending}")
-    return reader.load(literal_path(path))
+def _scanned_name() -> Column:
+    return name_in_uri(F.col("_metadata.file_name")).alias("file_name")
 
 
 def _as_deliveries(scan: DataFrame) -> DataFrame:
-    file_name = name_in_uri(F.col("_metadata.file_name"))
+    name = F.col("file_name") if "file_name" in scan.columns else _scanned_name()
     changed_at = F.col("modificationTime")
     return scan.select(
-        F.xxhash64(file_name, changed_at, "length").alias("file_id"),
-        file_name.alias("file_name"),
+        F.xxhash64(name, changed_at, "length").alias("file_id"),
+        name,
         F.convert_timezone(None, F.lit("UTC"), changed_at).alias("arrived_at"),
         F.col("content").cast("string").alias("body"),
     )

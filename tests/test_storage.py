@@ -1,4 +1,4 @@
-"""Upsertable tables, and the choice of the shared folder."""
+"""Upsertable tables, named files, and the choice of the shared folder."""
 
 from types import SimpleNamespace
 
@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopmill.runtime import materialize, shared_folder, small_table
+from hoopmill.sources.whole_files import read_files, write_files
 
 
 def rows(spark, *pairs):
@@ -50,6 +51,22 @@ def test_an_unwritten_table_is_empty_only_for_a_reader_who_expects_that(spark, w
         stored.read()
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_named_files_are_replaced_one_by_one(spark, tmp_path, is_mounted):
+    # Through this scheme only Hadoop can reach the folder, as with HDFS or an object store.
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./tmp", tmp_path.as_uri())
+    folder = str(tmp_path / "files") if is_mounted else "viewfs://far/tmp/files"
+
+    def write(**bodies):
+        files = [{"file_name": f"{name}%2F+.txt", "body": body} for name, body in bodies.items()]
+        write_files(small_table(spark, files, "file_name string, body string"), folder)
+        return dict(read_files(spark, folder, ".txt").collect())
+
+    assert write() == {}
+    assert write(a="old", b="") == {"a%2F+.txt": "old\n", "b%2F+.txt": "\n"}
+    assert write(a="é\r\n🏀") == {"a%2F+.txt": "é\r\n🏀\n", "b%2F+.txt": "\n"}
+
+
 def test_intermediate_rows_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
