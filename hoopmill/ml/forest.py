@@ -4,6 +4,8 @@ Each tree starts at node 1. A node with a feature leads from ``n`` to ``2n`` if
 at most its threshold, and else to ``2n + 1``. ``estimate`` is a node's mean training label.
 """
 
+from collections import deque
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -63,7 +65,7 @@ class Forest:
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The mean of the leaves reached. Trees are added in order, so equal rows tie exactly."""
         values, row_start = _flatten(inputs)
-        leaves = (self._path(root, values, row_start)[-1] for root in self._roots)
+        leaves = (deque(self._path(root, values, row_start), maxlen=1)[0] for root in self._roots)
         return sum(self._estimate[leaf] for leaf in leaves) / len(self._roots)
 
     def contributions(self, inputs: np.ndarray) -> np.ndarray:
@@ -86,7 +88,7 @@ class Forest:
         values, row_start = _flatten(inputs)
         others, change = substitutes.ravel(), np.zeros(inputs.size)
         for root in self._roots:
-            path = self._path(root, values, row_start)
+            path = list(self._path(root, values, row_start))
             fork = np.full(inputs.size, -1)
             for node, child in reversed(list(pairwise(path))):
                 cell = row_start + self._column[node]
@@ -98,22 +100,27 @@ class Forest:
             node, row = fork[replaced], replaced // max(len(self.features), 1)
             start = row_start[row]
             for _ in range(self._depth - 1):
-                cell = start + self._column[node]
-                value = np.where(cell == replaced, others[cell], values[cell])
+                cell = start + _at(self._column, node)
+                value = np.where(cell == replaced, _at(others, cell), _at(values, cell))
                 node = self._child(node, value)
             change[replaced] += self._estimate[node] - self._estimate[path[-1][row]]
         return change.reshape(inputs.shape) / len(self._roots)
 
-    def _path(self, root: int, values: np.ndarray, row_start: np.ndarray) -> list[np.ndarray]:
-        """The node of one tree that every row stands on after each step."""
-        path = [np.full(len(row_start), root)]
+    def _path(self, root: int, values: np.ndarray, row_start: np.ndarray) -> Iterator[np.ndarray]:
+        """The node of one tree that every row stands on, at the start and after each step."""
+        node = np.full(len(row_start), root)
+        yield node
         for _ in range(self._depth):
-            node = path[-1]
-            path.append(self._child(node, values[row_start + self._column[node]]))
-        return path
+            node = self._child(node, _at(values, row_start + _at(self._column, node)))
+            yield node
 
     def _child(self, node: np.ndarray, value: np.ndarray) -> np.ndarray:
-        return self._left[node] + (value > self._threshold[node])
+        return _at(self._left, node) + (value > _at(self._threshold, node))
+
+
+def _at(array: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``array[places]`` for places known to be in range; this mode skips a slow bounds check."""
+    return array.take(places, mode="wrap")
 
 
 def _flatten(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
