@@ -74,7 +74,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions inside the block. Lost blocks are computed again."""
+    """Cache ``rows`` for the actions inside the block. Lost blocks are computed again.
+
+    Spark never merges the partitions of a cache, so a local session gets at most one per core.
+    """
+    if _is_local(rows.sparkSession):
+        rows = rows.coalesce(task_slots(rows.sparkSession))
     rows.persist()
     try:
         yield rows
