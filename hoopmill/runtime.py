@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hoopmill.sources.filesystem import count_input_files, input_bytes
+from hoopmill.sources.filesystem import count_input_files, input_bytes, locate
 
 T = TypeVar("T")
 
 _ASSUMED_EXECUTOR_CORES = 8
 _SMALLEST_SPLIT = 4 * 2**20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -67,9 +68,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor loses nothing."""
-    path = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, "scratch"))
+
+
+class Scratch:
+    """The intermediate tables of a job of many steps, which last as long as a ``with`` block.
+
+    They lie in a new folder inside the shared one. While the block runs, Spark also drops each
+    step's shuffle files as soon as its table is written, so the steps' disk needs do not add up.
+    A result that must outlive the block goes through ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "steps")
+
+    def __enter__(self) -> "Scratch":
+        self._earlier_cleanup = self._spark.conf.get(_SHUFFLE_CLEANUP, "false")
+        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._spark.conf.set(_SHUFFLE_CLEANUP, self._earlier_cleanup)
+        filesystem, own_folder = locate(self._spark, self._folder)
+        filesystem.delete(own_folder, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, and read them back without their lineage."""
+        return _written(rows, f"{self._folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -131,5 +157,10 @@ def concurrently(
         return [future.result() for future in futures]
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -24,13 +24,13 @@ def input_files(rows: DataFrame) -> list[str]:
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that ``rows`` is read from. Each takes a call, so keep them few."""
-    files = (_locate(rows.sparkSession, unquote(uri)) for uri in input_files(rows))
+    files = (locate(rows.sparkSession, unquote(uri)) for uri in input_files(rows))
     return sum(filesystem.getFileStatus(path).getLen() for filesystem, path in files)
 
 
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """``path`` as the operating system names it, or None if it lies on HDFS, S3 or the like."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     uri = filesystem.makeQualified(location).toUri()
     return uri.getPath() if uri.getScheme() == "file" else None
 
@@ -47,10 +47,11 @@ def first_part(spark: SparkSession, folder: str) -> str:
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str):
-    filesystem, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    filesystem, location = locate(spark, f"{literal_path(folder)}/{pattern}")
     return filesystem.globStatus(location) or []
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
