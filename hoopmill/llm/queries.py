@@ -9,7 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmill.llm import line_dedup, personal_data, sharding
+from hoopmill.llm import (
+    jaccard_join,
+    language_id,
+    line_dedup,
+    personal_data,
+    quality,
+    sharding,
+    substring_dedup,
+)
 from hoopmill.llm.expressions import format_spans
 from hoopmill.llm.tables import read_corpus_table
 
@@ -64,6 +72,44 @@ FROM judged GROUP BY doc_id
 """
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 85% of their 4-word shingles."""
+    settings = jaccard_join.JoinSettings(shingle_words=4, min_percent=85)
+    return jaccard_join.similarity_components(read_corpus_table(spark, data_dir), settings)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without every copy of any 400 bytes that occur twice."""
+    settings = substring_dedup.RepeatSettings(min_bytes=400, keep_first=False)
+    cleaned = substring_dedup.remove_repeats(read_corpus_table(spark, data_dir), settings)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality counts, and whether it passes the cutoffs of its language."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdicts = quality.judge_quality(docs, labels)
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "worst_rule")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out quarter of them."""
+    docs = read_corpus_table(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.fit_language_model(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous"
+    )
+
+
 def _span_report(found: DataFrame, rule_kinds: Sequence[str], learned_kind: str) -> DataFrame:
     """Counts and a digest of the spans that rules found, then all spans as text."""
 
