@@ -10,19 +10,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmill.llm import (
+    decontamination,
     jaccard_join,
     language_id,
     line_dedup,
+    packing,
     personal_data,
     quality,
+    secret_scan,
     sharding,
     substring_dedup,
+    tokenizing,
 )
 from hoopmill.llm.expressions import format_spans
 from hoopmill.llm.tables import read_corpus_table
 
 SHARDS = 24
 BOILERPLATE_DOCUMENTS = 10
+TOKENIZER = "word_bpe_49k.json"
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +45,33 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens."""
+    docs = read_corpus_table(spark, data_dir)
+    found = secret_scan.scan_secrets(docs, secret_scan.fit_tagger_for(docs))
+    return _span_report(found, list(secret_scan.RULES), secret_scan.LEARNED_KIND)
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds addresses, card and phone numbers, and identifiers like them."""
     found = personal_data.find_personal_data(read_corpus_table(spark, data_dir))
     return _span_report(found, list(personal_data.RULE_PATTERNS), personal_data.LEARNED_KIND)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether benchmark items leaked into it, which, and how much of them."""
+    docs = read_corpus_table(spark, data_dir)
+    items = decontamination.as_completion_items(read_corpus_table(spark, data_dir, "benchmark"))
+    leaks = decontamination.find_leaks(docs, items)
+    evidence = F.sort_array(F.collect_list(F.struct(*leaks.columns[1:])))
+    n_items = F.coalesce(F.array_size("leaks"), F.lit(0)).cast("bigint")
+    return (
+        docs.select("doc_id")
+        .join(leaks.groupBy("doc_id").agg(evidence.alias("leaks")), "doc_id", "left")
+        .select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), "leaks")
+    )
+
+
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share."""
     cleaned = line_dedup.dedup_lines(
@@ -100,6 +126,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "worst_rule")
 
 
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    docs, settings = read_corpus_table(spark, data_dir), packing.PackSettings(2048, end_id=0)
+    tokenizer_file = tokenizing.tokenizer_path(TOKENIZER, tokenizer_dir)
+    pieces = tokenizing.cut_into_pieces(docs, tokenizer_file, settings.capacity, settings.end_id)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(digests, packing.count_pools(docs, settings), settings)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out quarter of them."""
     docs = read_corpus_table(spark, data_dir)
