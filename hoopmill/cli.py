@@ -18,11 +18,12 @@ from hoopmill.ml.model import ForestSettings, load_model, utc_now
 from hoopmill.operators.documents import HOME_SIDE
 from hoopmill.operators.generation import DRY_RUN, ReportWriter
 from hoopmill.plans.catalog import named_queries
-from hoopmill.runtime import build_session
+from hoopmill.runtime import build_session, small_table
 from hoopmill.sources.chat_endpoint import ChatEndpoint
 from hoopmill.sources.csv_datasets import read_csv_dataset
-from hoopmill.sources.whole_files import read_files, read_landing_folder, stream_landing_folder
-from hoopmill.streaming.match_files import ingest_arrivals
+from hoopmill.sources.whole_files import read_files, read_landing_folder
+from hoopmill.streaming.match_files import ingest_arrivals, report_on_arrivals
+from hoopmill.streaming.sources import replay_table, stream_landing_folder
 
 log = logging.getLogger("hoopmill")
 
@@ -44,14 +45,23 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Turn match files into the box-score table and its CSV exports."""
     files, workspace = _match_files(spark, options.input), Workspace(spark, options.output)
-    result = ingest.process_matches(files, workspace, selection=options.select, sides=options.sides)
+    result = ingest.process_matches(files, workspace, _intake(options))
     print(f"{result.n_matches} matches processed, {result.n_rejected} files rejected")
 
 
 def _ingest_new(spark: SparkSession, options: Options) -> None:
     """Add only the files that reached a folder since the last call."""
-    arrivals = stream_landing_folder(spark, options.input)
-    ingest_arrivals(arrivals, Workspace(spark, options.output), options.sides)
+    workspace = Workspace(spark, options.output)
+    ingest_arrivals(_arrivals(workspace, options.input), workspace, options.sides)
+
+
+def _report_new(spark: SparkSession, options: Options) -> None:
+    """Report only on the matches delivered or corrected since the last call."""
+    workspace = Workspace(spark, options.output)
+    model = load_model(workspace.models.read(), options.run_id)
+    arrivals = _arrivals(workspace, options.input)
+    table = report_on_arrivals(arrivals, model, workspace, _writer(options), options.sides)
+    print(f"Reports saved in {table.path}")
 
 
 def _merge_csv(spark: SparkSession, options: Options) -> None:
@@ -74,10 +84,12 @@ def _report(spark: SparkSession, options: Options) -> None:
     box_scores = _box_scores(workspace, options)
     if options.season:
         box_scores = box_scores.where(F.col("season") == options.season)
+    asked = None
     if options.match:
         box_scores = box_scores.where(F.col("match_id").isin(options.match))
+        asked = small_table(spark, [{"match_id": m} for m in set(options.match)], "match_id string")
     table = reporting.reports_of_run(workspace, options.name or f"{utc_now():%Y%m%d_%H%M%S}")
-    n_reports = reporting.report_on_matches(box_scores, model, table, _writer(options))
+    n_reports = reporting.report_on_matches(box_scores, model, table, _writer(options), asked)
     print(f"{n_reports} reports saved in {table.path}")
 
 
@@ -85,7 +97,7 @@ def _run(spark: SparkSession, options: Options) -> int:
     """Ingest, train, report on a season, and pass or fail."""
     files, workspace = _match_files(spark, options.input), Workspace(spark, options.output)
     result = refresh.ingest_train_report(
-        files, workspace, options.season, _spec(options), _writer(options)
+        files, workspace, options.season, _spec(options), _writer(options), _intake(options)
     )
     print(f"Test R-squared {result.run.test_r2}; reports saved in {result.reports.path}")
     return 0 if result.passed else 1
@@ -101,6 +113,7 @@ def _daily(spark: SparkSession, options: Options) -> None:
         _spec(options),
         _writer(options),
         options.retry_delay,
+        _intake(options),
     )
     result = day.refresh_and_monitor() if options.check == "drift" else day.refresh_and_grade()
     result.show(truncate=False, vertical=True)
@@ -123,14 +136,28 @@ def _query(spark: SparkSession, options: Options) -> None:
         result.show()
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _table_or(spark: SparkSession, path: str, otherwise: Callable[[], DataFrame]) -> DataFrame:
-    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else otherwise()
+    return spark.read.parquet(path) if _is_table(path) else otherwise()
 
 
 def _match_files(spark: SparkSession, path: str) -> DataFrame:
     return _table_or(spark, path, lambda: read_landing_folder(spark, path))
 
 
+def _arrivals(workspace: Workspace, path: str) -> DataFrame:
+    if _is_table(path):
+        return replay_table(workspace, path, "match_files")
+    return stream_landing_folder(workspace, path)
+
+
+def _intake(options: Options) -> ingest.Intake:
+    return ingest.Intake(options.select, options.sides, options.rebuild, options.max_statistics)
+
+
 def _box_scores(workspace: Workspace, options: Options) -> DataFrame:
     spark, path = workspace.spark, options.box_scores
     if not path:
@@ -156,12 +183,16 @@ def _writer(options: Options) -> ReportWriter:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, output, sides, table, season, run, chat = (
-        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    source, output, sides, intake, table, season, run, model, chat = (
+        argparse.ArgumentParser(add_help=False) for _ in range(9)
     )
     source.add_argument("input", help="a file, a folder of files, or a .parquet table of files")
     output.add_argument("output", help="the workspace folder")
     sides.add_argument("--sides", nargs="+", default=HOME_SIDE, help="side keys (default: 1)")
+    intake.add_argument("--select", help="only the files whose name contains this text")
+    intake.add_argument("--rebuild", action="store_true", help="forget all other stored matches")
+    intake.add_argument("--max-statistics", type=int, default=ingest.Intake.max_statistics)
+    model.add_argument("--run-id", help="the model to use (default: the newest)")
     table.add_argument("--box-scores", help="a .parquet table or CSV dataset to use instead")
     season.add_argument("--season", default=refresh.DEFAULT_SEASON, help="the season to report on")
     run.add_argument("--experiment", default=training.RunSpec.experiment)
@@ -185,21 +216,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=action)
         return added
 
-    command(_ingest, source, output, sides).add_argument(
-        "--select", help="only the files whose name contains this text"
-    )
+    command(_ingest, source, output, sides, intake)
     command(_ingest_new, source, output, sides)
+    command(_report_new, source, output, sides, model, chat)
     command(_merge_csv, source, output)
     command(_train, output, table, run)
-    command(_run, source, output, season, run, chat)
+    command(_run, source, output, sides, intake, season, run, chat)
 
-    report = command(_report, output, table, chat)
-    report.add_argument("--run-id", help="the model to use (default: the newest)")
+    report = command(_report, output, table, model, chat)
     report.add_argument("--season", help="only this season")
     report.add_argument("--match", nargs="+", help="only these match ids")
     report.add_argument("--name", help="the name to file the reports under (default: the time)")
 
-    daily = command(_daily, source, output, season, run, chat)
+    daily = command(_daily, source, output, sides, intake, season, run, chat)
     daily.add_argument("--date", type=date.fromisoformat, default=utc_now().date())
     daily.add_argument("--check", choices=["quality", "drift"], default="quality")
     daily.add_argument("--retry-delay", type=float, default=300, help="seconds before a retry")

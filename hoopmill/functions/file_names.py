@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 MATCH_FILE_ENDING = ".json"
 _ID_AND_SEASON = r"\Adata_([^_]+)_([0-9]{4})\z"
-# Two such parts still fit a name of 255 bytes after Spark has escaped their percent signs.
-_LONGEST_NAME_PART = 70
+# Two such parts still fit the 255 bytes that file systems allow a name.
+_LONGEST_NAME_PART = 124
 
 
 def is_match_file(file_name: Column) -> Column:
@@ -36,11 +36,6 @@ def safe_name_part(text: Column) -> Column:
     return F.when(F.length(encoded) <= _LONGEST_NAME_PART, encoded).otherwise(digest)
 
 
-def name_in_uri(uri: Column) -> Column:
-    """The plain file name at the end of a URI. There, unlike in a form, ``+`` is no space."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-
-
 def _stem(file_name: Column) -> Column:
     return F.left(file_name, F.length(file_name) - len(MATCH_FILE_ENDING))
 

@@ -1,4 +1,7 @@
-"""The texts of a coaching report: the facts, the prompt around them, and a rule-based draft."""
+"""The texts of a coaching report: the facts, the prompt around them, and an offline review."""
+
+import json
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,11 +19,14 @@ N'inventez aucun fait, aucun nom et aucun chiffre. Si une donnée manque, dites-
 Meilleurs joueurs : {ml_insights}
 Chiffres clés : {key_stats}"""
 
+FACTS_TEMPLATE = "{key_stats}\n{ml_insights}\n{match_id}"
+OFFLINE_LABEL = "rédigé par des règles fixes, sans modèle de langage"
+
 NO_DATA = "aucune donnée disponible pour ce match"
 UNKNOWN_MATCH = "(identifiant inconnu)"
 
-# The draft calls a match careless from this many turnovers per player, and efficient from this
-# many points per possession.
+# The offline review calls a match careless from this many turnovers per player, and efficient from
+# this many points per possession.
 _MANY_TURNOVERS = 1.5
 _GOOD_EFFICIENCY = 1.0
 
@@ -54,49 +60,42 @@ def prompt(
     )
 
 
-def draft_review(
-    match_id: Column, players: Column, turnovers_avg: Column, off_eff_avg: Column
-) -> Column:
-    """A French review in the prompt's three parts, written by fixed rules from the facts alone."""
-
-    def figure(value: Column, decimals: int) -> Column:
-        return F.when(value.isNull(), "non disponible").otherwise(fixed_point(value, decimals))
-
-    def introduce(player: Column, place: Column) -> Column:
-        return fill_template(
-            "{place}. {name} : impact prédit de {impact} (points : {points}, rebonds : {rebounds})",
-            place=(place + 1).cast("string"),
-            name=F.when(player["name"] != "", player["name"]).otherwise("Nom inconnu"),
-            impact=figure(player["impact_pred"], 1),
-            points=figure(player["spoints"], 0),
-            rebounds=figure(player["sreboundstotal"], 0),
-        )
-
-    is_careless, is_efficient = turnovers_avg >= _MANY_TURNOVERS, off_eff_avg >= _GOOD_EFFICIENCY
-    review = fill_template(
-        "Joueurs clés\n{players}\n\n"
-        "Analyse collective\n"
-        "Pertes de balle par joueur : {turnovers}. {on_turnovers}\n"
-        "Points par possession : {efficiency}. {on_efficiency}\n\n"
-        "Recommandations d'entraînement\n- {passing_drill}\n- {shooting_drill}",
-        players=F.array_join(F.transform(players, introduce), "\n"),
-        turnovers=figure(turnovers_avg, 1),
-        efficiency=figure(off_eff_avg, 2),
-        on_turnovers=_remark(is_careless, "Le ballon a été mal protégé.", "C'est maîtrisé."),
-        on_efficiency=_remark(is_efficient, "L'attaque a été efficace.", "L'attaque a peiné."),
-        passing_drill=F.when(
-            is_careless, "Réussir 20 sorties de presse de suite, trois fois par semaine."
-        ).otherwise("Réussir 50 passes sous pression à chaque séance."),
-        shooting_drill=F.when(
-            is_efficient, "Marquer 8 lancers francs sur 10 en fin de séance."
-        ).otherwise("Prendre 100 tirs en situation de match par séance, dont 45 réussis."),
-    )
-    return fill_template(
-        "Bilan du match {match_id}\n\n{review}",
-        match_id=F.coalesce(match_id, F.lit(UNKNOWN_MATCH)),
-        review=F.coalesce(review, F.lit(f"Pas de bilan : {NO_DATA}.")),
-    )
+def offline_review(facts: str, **options) -> str:
+    """A generator that needs no language model: fixed French sentences around the facts.
 
+    It reads a prompt made from ``FACTS_TEMPLATE``, and its first line says how it was written.
+    """
+    key_stats, players, match_id = facts.split("\n", 2)
+    title = f"Bilan du match {match_id} ({OFFLINE_LABEL})"
+    if players == NO_DATA:
+        return f"{title}\n\nPas de bilan : {NO_DATA}."
 
-def _remark(condition: Column, if_true: str, if_false: str) -> Column:
-    return F.when(condition, if_true).when(~condition, if_false).otherwise("Aucune conclusion.")
+    lines = [title, "", "Joueurs clés"]
+    for place, player in enumerate(json.loads(players), 1):
+        points, rebounds = _figure(player["sPoints"], 0), _figure(player["sReboundsTotal"], 0)
+        lines.append(
+            f"{place}. {player['name'] or 'Nom inconnu'} : impact prédit de"
+            f" {_figure(player['impact_pred'], 1)} (points : {points}, rebonds : {rebounds})"
+        )
+    turnovers, efficiency = (float(part.split(": ")[1]) for part in key_stats.split(", "))
+    lines += [
+        "",
+        "Analyse collective",
+        f"Pertes de balle par joueur : {_figure(turnovers, 1)}.",
+        f"Points par possession : {_figure(efficiency, 2)}.",
+        "",
+        "Recommandations d'entraînement",
+    ]
+    if turnovers >= _MANY_TURNOVERS:
+        lines.append("- Le ballon a été mal protégé : réussir 20 sorties de presse de suite.")
+    else:
+        lines.append("- Réussir 50 passes sous pression à chaque séance.")
+    if efficiency < _GOOD_EFFICIENCY:
+        lines.append("- L'attaque a peiné : prendre 100 tirs par séance, dont 45 réussis.")
+    else:
+        lines.append("- Marquer 8 lancers francs sur 10 en fin de séance.")
+    return "\n".join(lines)
+
+
+def _figure(value: float | None, decimals: int) -> str:
+    return "non disponible" if value is None or math.isnan(value) else f"{value:.{decimals}f}"

@@ -1,12 +1,14 @@
 """Jobs that bring delivered match documents and CSV exports into stored tables."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopmill.functions.text import to_number
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.operators import csv_files
 from hoopmill.operators.documents import (
@@ -19,22 +21,45 @@ from hoopmill.operators.documents import (
     require_match_files,
 )
 from hoopmill.operators.lines import drop_copies, with_metrics
-from hoopmill.operators.widening import widen
-from hoopmill.runtime import cached, concurrently, spread
+from hoopmill.operators.widening import MAX_STATISTICS, admit_statistics, widen
+from hoopmill.runtime import cached, concurrently, materialize, spread
 from hoopmill.sources.csv_datasets import read_csv_dataset, write_csv_dataset
 from hoopmill.sources.keyed_table import KeyedTable
-from hoopmill.sources.whole_files import write_files
+from hoopmill.sources.whole_files import with_bodies, write_files
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Intake:
+    """Which deliveries an ingest takes, and what it does to the stored tables.
+
+    A ``selection`` keeps only the files whose names contain it. The delivered matches replace
+    their stored versions and all others stay, unless ``rebuild`` asks to start the tables anew.
+    Up to ``max_statistics`` statistics are discovered, unless a list of ``statistics`` is given.
+    """
+
+    selection: str | None = None
+    sides: Sequence[str] = HOME_SIDE
+    rebuild: bool = False
+    max_statistics: int = MAX_STATISTICS
+    statistics: Sequence[str] | None = None
+
+
+EVERYTHING = Intake()
+
+
 @dataclass(frozen=True)
 class IngestResult:
-    """The rows that an ingest stored, and how many matches and rejected files it met."""
+    """The rows that an ingest stored, and how many matches and rejected files it met.
+
+    ``exports`` lists the per-match CSV files that it wrote, if any; see ``export_matches``.
+    """
 
     rows: DataFrame
     n_matches: int
     n_rejected: int
+    exports: DataFrame | None = None
 
 
 def quarantine(
@@ -46,21 +71,12 @@ def quarantine(
 
 
 def store_matches(
-    deliveries: DataFrame,
-    workspace: Workspace,
-    *,
-    selection: str | None = None,
-    sides: Sequence[str] = HOME_SIDE,
-    statistics: Sequence[str] | None = None,
+    deliveries: DataFrame, workspace: Workspace, intake: Intake = EVERYTHING
 ) -> IngestResult:
-    """Store the box scores of the delivered matches, with metrics, and quarantine bad files.
-
-    Without a ``selection`` both tables are built anew. With one, only the files whose names
-    contain it are read, and only their matches are replaced.
-    """
+    """Store the box scores of the delivered matches, with metrics, and quarantine bad files."""
     require_match_files(deliveries)
-    store = KeyedTable.upsert if selection else KeyedTable.replace
-    with cached(parse_documents(list_match_files(deliveries, selection), sides)) as documents:
+    store = KeyedTable.replace if intake.rebuild else KeyedTable.upsert
+    with _judged(deliveries, intake) as (documents, statistics):
         accepted_match = F.when(F.col("reason").isNull(), F.col("match_id"))
         counts = documents.agg(F.count_distinct(accepted_match), F.count("reason"))
         rows = box_rows(latest_versions(documents))
@@ -77,23 +93,39 @@ def store_matches(
 
 
 def process_matches(
-    deliveries: DataFrame,
-    workspace: Workspace,
-    *,
-    selection: str | None = None,
-    sides: Sequence[str] = HOME_SIDE,
-    merge: bool = True,
+    deliveries: DataFrame, workspace: Workspace, intake: Intake = EVERYTHING, *, merge: bool = True
 ) -> IngestResult:
     """``store_matches``, then a CSV file for each processed match.
 
     With ``merge``, the whole stored table is also written as one CSV dataset.
     """
-    result = store_matches(deliveries, workspace, selection=selection, sides=sides)
-    exports = [lambda: write_files(csv_files.render_match_csvs(result.rows), workspace.match_csvs)]
+    result = store_matches(deliveries, workspace, intake)
+    writes = [lambda: export_matches(result.rows, workspace)]
     if merge:
-        exports.append(lambda: write_csv_dataset(workspace.box_scores.read(), workspace.merged_csv))
-    concurrently(workspace.spark, exports)
-    return result
+        writes.append(lambda: write_csv_dataset(workspace.box_scores.read(), workspace.merged_csv))
+    return replace(result, exports=concurrently(workspace.spark, writes)[0])
+
+
+def export_matches(box_scores: DataFrame, workspace: Workspace) -> DataFrame:
+    """Replace each match's CSV file. Returns their ``match_id``, ``file_name`` and ``location``."""
+    write_files(csv_files.render_match_csvs(box_scores), workspace.match_csvs)
+    file_name = csv_files.export_file_name(F.col("match_id"))
+    location = F.concat(F.lit(f"{workspace.match_csvs}/"), file_name)
+    matches = box_scores.select("match_id").distinct()
+    return matches.withColumns({"file_name": file_name, "location": location})
+
+
+def describe_exports(exports: DataFrame, workspace: Workspace) -> DataFrame:
+    """Read back the files that ``export_matches`` listed, and count and sum their rows."""
+    lines = csv_files.parse_csv_files(with_bodies(exports, workspace.match_csvs))
+    impact = to_number(F.col("cells")["player_impact"])
+    contents = lines.groupBy("file_name").agg(
+        F.count("*").alias("n_rows"),
+        F.count(impact).alias("n_rated"),
+        F.sum(impact).alias("total_impact"),
+    )
+    export_name = F.concat(F.lit(csv_files.EXPORT_PREFIX), "match_id")
+    return exports.withColumn("export_name", export_name).join(contents, "file_name")
 
 
 def merge_csv_files(
@@ -120,21 +152,25 @@ def start_archive(box_scores: DataFrame, workspace: Workspace) -> None:
 
 
 def merge_into_archive(
-    deliveries: DataFrame, workspace: Workspace, sides: Sequence[str] = HOME_SIDE
-) -> None:
+    deliveries: DataFrame, workspace: Workspace, intake: Intake = EVERYTHING
+) -> DataFrame:
     """Add new matches to the archive and replace corrected sides whole.
 
     Only the changed sides are written. ``origin`` tells whether a side was ``inserted`` or
     ``replaced``; a replaced side keeps its tip-off, which documents don't give. A side that
-    already comes from the same file is left alone, so merging again changes nothing.
+    already comes from the same file is left alone, so merging again changes nothing. Returns the
+    ``match_id`` and ``file_id`` of every match that has an accepted file.
     """
     archive = workspace.archive
-    with cached(parse_documents(list_match_files(deliveries), sides)) as documents:
+    with _judged(deliveries, intake) as (documents, statistics):
         workspace.quarantine.upsert(rejected(documents))
-        wide = widen(box_rows(latest_versions(documents)))
+        latest = latest_versions(documents)
+        used_files = materialize(latest.select("match_id", "file_id"))
+        wide = widen(box_rows(latest), statistics)
         changes = wide.toDF(*(name.lower() for name in wide.columns))
         stored = F.struct(F.max("file_id").alias("file_id"), F.min("played_at").alias("played_at"))
-        stored_sides = archive.read().groupBy(*archive.keys).agg(stored.alias("_stored"))
+        touched = archive.read(only=used_files.select("match_id"))
+        stored_sides = touched.groupBy(*archive.keys).agg(stored.alias("_stored"))
         origin = F.when(F.col("_stored").isNull(), "inserted").otherwise("replaced")
         archive.upsert(
             changes.join(stored_sides, archive.keys, "left")
@@ -143,3 +179,15 @@ def merge_into_archive(
             .withColumnRenamed("arrived_at", "loaded_at")
             .drop("_stored", "n_stats")
         )
+    return used_files
+
+
+@contextmanager
+def _judged(deliveries: DataFrame, intake: Intake) -> Iterator[tuple[DataFrame, list[str]]]:
+    """The selected documents, parsed once and judged, and the statistics that get a column."""
+    files = list_match_files(deliveries, intake.selection)
+    with cached(parse_documents(files, intake.sides)) as parsed:
+        if intake.statistics is None:
+            yield admit_statistics(parsed, intake.max_statistics)
+        else:
+            yield parsed, list(intake.statistics)

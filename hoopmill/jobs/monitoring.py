@@ -40,7 +40,9 @@ def record_logged_metrics(
     A score that can't be recomputed keeps its old value, as do a run's other columns.
     """
     recomputed = prediction_log.run_metrics(log, box_scores)
-    stored = workspace.runs.read().withColumn("origin", F.lit("updated"))
+    stored = workspace.runs.read()
+    was_inserted = F.col("origin") == "inserted" if "origin" in stored.columns else F.lit(False)
+    stored = stored.withColumn("origin", F.when(was_inserted, "inserted").otherwise("updated"))
     workspace.runs.upsert(
         recomputed.select("run_id", F.struct(*_SCORES).alias("_new"))
         .join(stored, "run_id", "left")

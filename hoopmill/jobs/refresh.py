@@ -12,15 +12,24 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hoopmill.functions import labels
-from hoopmill.jobs.ingest import store_matches
+from hoopmill.jobs.ingest import (
+    EVERYTHING,
+    Intake,
+    export_matches,
+    merge_into_archive,
+    process_matches,
+)
 from hoopmill.jobs.monitoring import store_new_alerts
 from hoopmill.jobs.reporting import report_on_matches, reports_of_run
 from hoopmill.jobs.training import DEFAULT_RUN, RunSpec, train_impact_model
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.ml.model import load_model
+from hoopmill.operators.documents import list_match_files
 from hoopmill.operators.generation import DRY_RUN, ReportWriter
+from hoopmill.operators.lines import with_metrics
 from hoopmill.operators.run_history import drift_alerts, quality_gates
-from hoopmill.runtime import small_table
+from hoopmill.runtime import concurrently, small_table
+from hoopmill.sources.csv_datasets import write_csv_dataset
 from hoopmill.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -39,12 +48,13 @@ _DRIFT_SCHEMA = (
 
 @dataclass(frozen=True)
 class RefreshResult:
-    """Whether the new model passed, the table of its reports, and the run that was recorded."""
+    """Whether the new model passed, its reports and recorded run, and the CSV files written."""
 
     passed: bool
     reports: KeyedTable
     n_matches: int
     run: Row
+    exports: DataFrame
 
 
 def ingest_train_report(
@@ -53,18 +63,53 @@ def ingest_train_report(
     season: str = DEFAULT_SEASON,
     spec: RunSpec = DEFAULT_RUN,
     writer: ReportWriter = DRY_RUN,
+    intake: Intake = EVERYTHING,
 ) -> RefreshResult:
-    """Process the match files, train on them, report on a season, and only then apply the gate.
+    """Process and export the match files, train on all stored matches, report on a season, and
+    only then apply the gate.
 
     A step that fails raises, and the later ones don't start.
     """
-    ingested = store_matches(deliveries, workspace)
-    run = train_impact_model(ingested.rows, workspace, spec)
+    ingested = process_matches(deliveries, workspace, intake)
+    box_scores = workspace.box_scores.read()
+    run = train_impact_model(box_scores, workspace, spec)
     model = load_model(workspace.models.read(), run.run_id)
     reports = reports_of_run(workspace, run.run_name)
-    report_on_matches(ingested.rows.where(F.col("season") == season), model, reports, writer)
+    report_on_matches(box_scores.where(F.col("season") == season), model, reports, writer)
     verdict = _verdict(workspace, run.run_id, spec)
-    return RefreshResult(verdict.passed, reports, ingested.n_matches, run)
+    return RefreshResult(verdict.passed, reports, ingested.n_matches, run, ingested.exports)
+
+
+def refresh_archive(
+    deliveries: DataFrame,
+    workspace: Workspace,
+    spec: RunSpec = DEFAULT_RUN,
+    writer: ReportWriter = DRY_RUN,
+    intake: Intake = EVERYTHING,
+) -> RefreshResult:
+    """Merge deliveries into the stored archive, export it, retrain, report, and apply the gate.
+
+    Each processed match is exported with all its stored sides, and ``exports`` also names the
+    ``file_id`` used. Every delivered match gets a report, which may say that there is no data.
+    """
+    used_files = merge_into_archive(deliveries, workspace, intake)
+    archive = workspace.archive.read()
+    processed = with_metrics(workspace.archive.read(only=used_files.select("match_id")))
+    exports, _ = concurrently(
+        workspace.spark,
+        [
+            lambda: export_matches(processed, workspace),
+            lambda: write_csv_dataset(with_metrics(archive), workspace.merged_csv),
+        ],
+    )
+    run = train_impact_model(archive, workspace, spec)
+    model = load_model(workspace.models.read(), run.run_id)
+    delivered = list_match_files(deliveries, intake.selection).select("match_id").distinct()
+    reports = reports_of_run(workspace, run.run_name)
+    report_on_matches(workspace.archive.read(only=delivered), model, reports, writer, delivered)
+    passed = _verdict(workspace, run.run_id, spec).passed
+    exports = used_files.join(exports, "match_id")
+    return RefreshResult(passed, reports, used_files.count(), run, exports)
 
 
 @dataclass(frozen=True)
@@ -83,6 +128,7 @@ class DailyRun:
     spec: RunSpec = DEFAULT_RUN
     writer: ReportWriter = DRY_RUN
     retry_delay_seconds: float = 0.0
+    intake: Intake = EVERYTHING
 
     @property
     def run_name(self) -> str:
@@ -115,8 +161,8 @@ class DailyRun:
         return completion
 
     def process(self) -> dict:
-        """Build the box-score table from all delivered files."""
-        ingested = store_matches(self.deliveries, self.workspace)
+        """Bring the box-score table and its CSV exports up to date with the delivered files."""
+        ingested = process_matches(self.deliveries, self.workspace, self.intake)
         return {"n_matches": ingested.n_matches, "n_rejected": ingested.n_rejected}
 
     def train(self) -> dict:

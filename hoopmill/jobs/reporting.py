@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from hoopmill.functions import labels
 from hoopmill.functions.file_names import safe_name_part
-from hoopmill.functions.report_text import draft_review
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.ml.model import ImpactModel
 from hoopmill.ml.scoring import PREDICTION, scored_rows
 from hoopmill.operators.generation import (
     DRY_RUN,
+    OFFLINE,
     ReportWriter,
     build_prompts,
     generate_reports,
@@ -23,7 +23,7 @@ from hoopmill.operators.joins import look_up
 from hoopmill.operators.lines import LINE_KEY, drop_copies
 from hoopmill.runtime import materialize
 from hoopmill.sources.keyed_table import KeyedTable
-from hoopmill.sources.whole_files import read_files, write_files
+from hoopmill.sources.whole_files import with_bodies, write_files
 
 _PLACES = ["best_player", "second_player", "third_player"]
 _FILED_UNDER = ["report_name", "match_id"]
@@ -65,27 +65,19 @@ def answer_report_requests(
 
 
 def review_matches(
-    box_scores: DataFrame, model: ImpactModel, workspace: Workspace, writer: ReportWriter | None
+    box_scores: DataFrame, model: ImpactModel, workspace: Workspace, writer: ReportWriter = OFFLINE
 ) -> DataFrame:
-    """Store and return a French review of every match.
+    """Store and return a French review of every match; ``written_by`` names the writer.
 
-    The writer's language model writes it. Without a writer, or where a call fails, a draft made by
-    fixed rules stands in; ``written_by`` tells which.
+    Where a call fails, the row has an ``error`` and no ``report``.
     """
-    briefs = match_briefs(box_scores, model)
-    if writer:
-        reviews = generate_reports(build_prompts(box_scores, briefs, writer.template), writer)
-    else:
-        unwritten = dict.fromkeys(["report", "error"], F.lit(None).cast("string"))
-        reviews = build_prompts(box_scores, briefs).withColumns(unwritten)
-    draft = draft_review(*map(F.col, ["match_id", "top3", "turnovers_avg", "off_eff_avg"]))
-    author = F.when(F.col("report").isNotNull(), "language_model").otherwise("rules")
+    prompts = build_prompts(box_scores, match_briefs(box_scores, model), writer.template)
     return workspace.table("match_reviews", "match_id").upsert(
-        reviews.select(
+        generate_reports(prompts, writer).select(
             "match_id",
             data_status().alias("status"),
-            F.coalesce("report", draft).alias("report"),
-            author.alias("written_by"),
+            "report",
+            F.lit(writer.name).alias("written_by"),
             "error",
         )
     )
@@ -97,10 +89,19 @@ def reports_of_run(workspace: Workspace, run_name: str) -> KeyedTable:
 
 
 def report_on_matches(
-    box_scores: DataFrame, model: ImpactModel, table: KeyedTable, writer: ReportWriter = DRY_RUN
+    box_scores: DataFrame,
+    model: ImpactModel,
+    table: KeyedTable,
+    writer: ReportWriter = DRY_RUN,
+    matches: DataFrame | None = None,
 ) -> int:
-    """Save a report on each match that has rated lines, and return their number."""
+    """Save a report on each match that has rated lines, and return their number.
+
+    Given distinct ids as ``matches``, exactly these get one, which may say that there is no data.
+    """
     briefs = match_briefs(box_scores, model)
+    if matches is not None:
+        briefs = matches.join(briefs, "match_id", "left")
     reports = table.replace(generate_reports(with_prompt(briefs, writer.template), writer))
     file_name = F.concat(F.lit("match_"), safe_name_part(F.col("match_id")), F.lit(".txt"))
     files = reports.where(F.col("report").isNotNull()).select(
@@ -135,9 +136,8 @@ def file_reports(texts: DataFrame, workspace: Workspace) -> DataFrame:
     saved = table.upsert(latest.join(filed, _FILED_UNDER, "left").where(is_current).drop("_filed"))
     write_files(saved.withColumn("body", _without_final_line_ends(F.col("body"))), folder)
 
-    files = read_files(workspace.spark, folder, ".txt")
-    read_back = files.select("file_name", _without_final_line_ends(F.col("body")).alias("body"))
-    return table.read(latest.schema).drop("body").join(read_back, "file_name")
+    read_back = with_bodies(table.read(latest.schema), folder)
+    return read_back.withColumn("body", _without_final_line_ends(F.col("body")))
 
 
 def _without_final_line_ends(text: Column) -> Column:

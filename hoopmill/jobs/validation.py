@@ -33,6 +33,7 @@ from hoopmill.operators.lines import LINE_KEY
 from hoopmill.runtime import concurrently, materialize, small_table
 
 VALIDATION_PERCENT = 20
+TUNING_SUFFIX = "_tuning"
 _TUNING_SCHEMA = (
     "n_trees int, max_depth int, n_fit bigint, n_validation bigint, validation_r2 double,"
     " chosen boolean, test_r2 double"
@@ -52,8 +53,9 @@ def tune_forest(
 ) -> DataFrame:
     """Try each size and depth on validation rows, then refit the best on all training rows.
 
-    Every setting is recorded as a run, and the chosen model is saved. The largest forest contains
-    all the smaller ones, so the search takes a single fit. Ties go to the simpler setting.
+    Every setting is recorded as a run of an experiment of its own, ending in ``_tuning``, so that
+    trials never count in the drift of the real one. The chosen model is saved. Ties go to the
+    simpler setting.
     """
     spark, started = workspace.spark, utc_now()
     grid = [
@@ -63,8 +65,9 @@ def tune_forest(
     with split_examples(box_scores) as examples:
         features, training = feature_names(examples), training_part(examples)
         validates = F.col("bucket_no") < TEST_PERCENT + VALIDATION_PERCENT
-        largest = fit_impact_model(training.where(~validates), features, grid[-1])
-        models = [largest.cut_to(settings) for settings in grid]
+        fit = partial(fit_impact_model, training.where(~validates), features)
+        models = concurrently(spark, [partial(fit, settings) for settings in grid], at_once=2)
+        n_fit = models[0].scaler.n_rows
         trials = _measure(training.where(validates), models)
         scores = [-math.inf if trial.r2 is None else trial.r2 for trial in trials]
         best = scores.index(max(scores))
@@ -77,8 +80,9 @@ def tune_forest(
         outcome = model_outcome(model, tested if place == best else UNMEASURED)
         outcome["validation_r2"] = trial.r2
         outcomes = small_table(spark, [outcome], f"{OUTCOME_SCHEMA}, validation_r2 double")
-        runs.append(as_runs(outcomes, replace(spec, settings=settings), started))
-        sizes = {"n_fit": largest.scaler.n_rows, "n_validation": trial.n_rows}
+        trial_spec = replace(spec, settings=settings, experiment=spec.experiment + TUNING_SUFFIX)
+        runs.append(as_runs(outcomes, trial_spec, started))
+        sizes = {"n_fit": n_fit, "n_validation": trial.n_rows}
         summary.append(vars(settings) | outcome | sizes | {"chosen": place == best})
     workspace.runs.upsert(reduce(DataFrame.unionByName, runs))
     return small_table(spark, summary, _TUNING_SCHEMA)

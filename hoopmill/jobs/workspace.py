@@ -1,5 +1,7 @@
 """The output folder that jobs share, and where each of their outputs lies in it."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from hoopmill.runtime import new_folder
@@ -13,8 +15,10 @@ class Workspace:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "output")
 
-        self.box_scores = self.table("box_scores", "match_id")
-        self.archive = self.table("archive", "match_id", "team_key")
+        self.box_scores = self.table(
+            "box_scores", "match_id", bucket_by="match_id", partition_by=["season"]
+        )
+        self.archive = self.table("archive", "match_id", "team_key", bucket_by="match_id")
         self.quarantine = self.table("quarantine", "file_id")
         self.match_csvs = self.path("match_csvs")
         self.merged_csv = self.path("all_matches_merged")
@@ -28,6 +32,10 @@ class Workspace:
         """The path of an output."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, *keys: str) -> KeyedTable:
+    def new_path(self, parent: str) -> str:
+        """An unused path in one of the workspace's folders."""
+        return self.path(f"{parent}/{uuid.uuid4().hex}")
+
+    def table(self, name: str, *keys: str, **layout) -> KeyedTable:
         """An output table whose writes replace the rows of the same ``keys``."""
-        return KeyedTable(self.spark, self.path(name), keys)
+        return KeyedTable(self.spark, self.path(name), keys, **layout)

@@ -2,13 +2,12 @@
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.functions.columns import quoted
@@ -16,18 +15,14 @@ from hoopmill.ml.features import LABEL
 from hoopmill.ml.forest import node_table
 from hoopmill.ml.model import DEFAULT_SETTINGS, ForestSettings, ImpactModel, new_run_id
 from hoopmill.ml.scaler import Scaler
-from hoopmill.runtime import cached, concurrently, heap_mb_per_task, new_folder, task_slots
-
-# A feature is split at one of at most this many places.
-MAX_BINS = 64
+from hoopmill.runtime import cached, heap_mb_per_task, new_folder
 
+# Every task sends a histogram for every node, so few rows are better off in few tasks.
+_FIRST_TASKS, _ROWS_PER_FIRST_TASK = 8, 20_000
 _ROWS_PER_TASK = 500_000
-_MOST_TREE_GROUPS = 4
 # Every running task holds the histograms of one pass. A smaller budget only means more passes.
 _MOST_HISTOGRAM_MB = 256
 _HEAP_PER_HISTOGRAM_MB = 6
-# MLlib adds a partition's number to the seed, so the seeds of tree groups must lie far apart.
-_SEED_SPACING = 2**32
 
 
 def fit_impact_model(
@@ -39,6 +34,7 @@ def fit_impact_model(
     """Fit a scaler and a random forest on all the given rows of a training matrix.
 
     Constant features can't be split on, so they are left out of the fit and get importance 0.
+    The same rows and settings give the same trees on any number of cores.
     """
     spark = training.sparkSession
     scaler = Scaler.fit(training, features)
@@ -46,27 +42,29 @@ def fit_impact_model(
         raise ValueError("There are no training rows or no features to fit a model on")
     inputs = [name for name in features if name not in scaler.constant] or list(features)
 
-    n_groups, n_tasks = _divide_work(task_slots(spark), scaler.n_rows, settings.n_trees)
-    tree_groups = np.array_split(np.arange(settings.n_trees), n_groups)
-    with cached(_labelled_points(training, scaler, inputs, n_tasks)) as points:
-        fits = [partial(_fit_trees, points, inputs, trees, settings) for trees in tree_groups]
-        nodes, credits = zip(*concurrently(spark, fits, n_groups))
+    forest = RandomForestRegressor(
+        numTrees=settings.n_trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        seed=settings.seed,
+        featureSubsetStrategy="all",
+        maxMemoryInMB=min(_MOST_HISTOGRAM_MB, heap_mb_per_task(spark) // _HEAP_PER_HISTOGRAM_MB),
+        cacheNodeIds=True,
+    )
+    arranged = _labelled_points(training, scaler, inputs, _count_tasks(scaler.n_rows))
+    with cached(arranged, merge=False) as points:
+        fitted = forest.fit(points)
+        nodes = _nodes_of(fitted, inputs, points)
 
-    credit = np.sum(credits, axis=0)
-    shares = dict(zip(inputs, (credit / (credit.sum() or 1.0)).tolist()))
+    shares = dict(zip(inputs, fitted.featureImportances.toArray().tolist()))
     importances = {name: shares.get(name, 0.0) for name in features}
-    return ImpactModel(scaler, pa.concat_tables(nodes), importances, run_id or new_run_id())
-
+    return ImpactModel(scaler, nodes, importances, run_id or new_run_id())
 
-def _divide_work(slots: int, n_rows: int, n_trees: int) -> tuple[int, int]:
-    """How many groups of trees to fit side by side, and into how many tasks to cut the rows.
 
-    Every task sends a histogram for every node of its trees, however few rows it has. So cores
-    that the rows don't need do more good on other trees than on smaller shares of the rows.
-    """
-    needed = max(2, math.ceil(n_rows / _ROWS_PER_TASK))
-    n_groups = max(1, min(slots // needed, n_trees, _MOST_TREE_GROUPS))
-    return n_groups, max(needed, min(slots // n_groups, needed * _MOST_TREE_GROUPS))
+def _count_tasks(n_rows: int) -> int:
+    """MLlib draws its samples per partition, so their number must follow from the rows alone."""
+    first = min(math.ceil(n_rows / _ROWS_PER_FIRST_TASK) + 1, _FIRST_TASKS)
+    return max(first, math.ceil(n_rows / _ROWS_PER_TASK))
 
 
 def _labelled_points(
@@ -85,49 +83,30 @@ def _labelled_points(
     )
 
 
-def _fit_trees(
-    points: DataFrame, inputs: list[str], trees: np.ndarray, settings: ForestSettings
-) -> tuple[pa.Table, np.ndarray]:
-    """The nodes of the trees with the given numbers, and each input's summed importance."""
-    spark = points.sparkSession
-    fitted = RandomForestRegressor(
-        numTrees=len(trees),
-        maxDepth=settings.max_depth,
-        seed=settings.seed + int(trees[0]) * _SEED_SPACING,
-        featureSubsetStrategy="all",
-        maxBins=MAX_BINS,
-        maxMemoryInMB=min(_MOST_HISTOGRAM_MB, heap_mb_per_task(spark) // _HEAP_PER_HISTOGRAM_MB),
-        cacheNodeIds=True,
-    ).fit(points)
-    return _nodes_of(spark, fitted, inputs, trees), fitted.featureImportances.toArray() * len(trees)
-
-
 def _nodes_of(
-    spark: SparkSession, fitted: RandomForestRegressionModel, inputs: list[str], trees: np.ndarray
+    fitted: RandomForestRegressionModel, inputs: list[str], points: DataFrame
 ) -> pa.Table:
     """Read the nodes from MLlib's saved form, the only one in which Python can see them all.
 
-    From a handful of rows a tree may draw none. It would predict 0, and is left out.
+    From a handful of rows a tree may draw none. It then predicts the mean of all.
     """
-    path = new_folder(spark, "forest")
+    path = new_folder(points.sparkSession, "forest")
     fitted.save(path)
-    saved = (
-        spark.read.parquet(f"{path}/data")
-        .where(F.col("nodeData.impurityStats")[0] > 0)
-        .select(
-            "treeID",
-            "nodeData.id",
-            "nodeData.leftChild",
-            "nodeData.rightChild",
-            "nodeData.split.featureIndex",
-            F.get("nodeData.split.leftCategoriesOrThreshold", 0),
-            "nodeData.prediction",
-        )
+    saved = points.sparkSession.read.parquet(f"{path}/data").select(
+        "treeID",
+        "nodeData.id",
+        "nodeData.leftChild",
+        "nodeData.rightChild",
+        "nodeData.split.featureIndex",
+        F.get("nodeData.split.leftCategoriesOrThreshold", 0),
+        F.when(F.col("nodeData.impurityStats")[0] > 0, F.col("nodeData.prediction")),
     )
     ordered = saved.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
     tree, place, left, right, feature_no, threshold, estimate = (
         column.to_numpy() for column in ordered.columns
     )
+    if np.isnan(estimate).any():
+        estimate = np.nan_to_num(estimate, nan=points.agg(F.avg("label")).first()[0])
 
     tree_start = np.arange(len(place)) - place
     node_no = np.ones(len(place), np.int64)
@@ -135,4 +114,4 @@ def _nodes_of(
     while (parents := level[left[level] >= 0]).size:
         level = np.concatenate([tree_start[parents] + side[parents] for side in (left, right)])
         node_no[level] = np.concatenate([2 * node_no[parents], 2 * node_no[parents] + 1])
-    return node_table(inputs, trees[tree], node_no, feature_no, threshold, estimate)
+    return node_table(inputs, tree, node_no, feature_no, threshold, estimate)

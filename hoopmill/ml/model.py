@@ -2,13 +2,12 @@
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +33,15 @@ def utc_now() -> datetime:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The forest's size. Trees always use bootstrap samples, squared error and all features."""
+    """The forest's size. Trees always use bootstrap samples, squared error and all features.
+
+    A feature's values fall into at most ``max_bins`` bins, between which it can be split.
+    """
 
     n_trees: int = 100
     max_depth: int = 10
     seed: int = SEED
+    max_bins: int = 128
 
 
 DEFAULT_SETTINGS = ForestSettings()
@@ -64,21 +67,6 @@ class ImpactModel:
         """The features that at least one node splits on."""
         return set(self.nodes["feature"].drop_null().unique().to_pylist())
 
-    def cut_to(self, settings: ForestSettings) -> "ImpactModel":
-        """The smaller forest inside this one, as a model of its own.
-
-        Trees are independent and grow greedily from the top. So the first trees, cut at a depth,
-        are what fitting that many trees of that depth on the same samples gives.
-        """
-        last_level = 2**settings.max_depth
-        kept = self.nodes.filter(
-            (pc.field("tree_no") < settings.n_trees) & (pc.field("node_no") < 2 * last_level)
-        )
-        columns = dict(zip(kept.column_names, kept.columns))
-        for name in ("feature", "threshold"):
-            columns[name] = pc.if_else(pc.less(kept["node_no"], last_level), kept[name], None)
-        return replace(self, nodes=pa.table(columns), importances={}, run_id=new_run_id())
-
     def importance_records(self) -> list[dict]:
         """The importances as the run history keeps them, in the order of the features."""
         return [{"feature": name, "weight": weight} for name, weight in self.importances.items()]

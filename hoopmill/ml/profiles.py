@@ -55,7 +55,7 @@ def find_archetypes(profiles: DataFrame, n_groups: int = 4, seed: int = SEED) ->
         clustered = profiles.withColumn("cluster", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        kmeans = KMeans(k=n_groups, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
+        kmeans = KMeans(k=n_groups, seed=seed, maxIter=100, predictionCol="cluster")
         clustered = kmeans.fit(vectors).transform(vectors).drop("features")
 
     axes = range(len(PROFILE_STATISTICS))

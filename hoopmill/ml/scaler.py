@@ -4,6 +4,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,23 +25,22 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
-        """Measure the features in one pass. A constant feature is divided by 1."""
+        """Measure the features in one aggregate. A constant feature is divided by 1."""
         values = F.array(*map(quoted, features)).cast("array<double>")
-        summaries = (
-            rows.select(F.posexplode(values).alias("place", "value"))
-            .groupBy("place")
-            .agg(*(measure("value") for measure in (F.count, F.avg, F.var_pop, F.min, F.max)))
-            .collect()
-        )
+        summarizer = Summarizer.metrics("mean", "variance", "min", "max", "count")
+        # Grouped, so that no rows give no summary instead of an error.
+        summaries = rows.groupBy(F.lit(True)).agg(summarizer.summary(array_to_vector(values)))
         means, scales = dict.fromkeys(features), dict.fromkeys(features, 1.0)
-        constant, n_rows = set(), 0
-        for place, n_rows, mean, variance, least, greatest in summaries:
-            name = features[place]
+        if not features or not (found := summaries.collect()):
+            return cls(means, scales, n_rows=0)
+        *measures, n_rows = found[0][1]
+        constant = set()
+        for name, mean, variance, least, greatest in zip(features, *(m.tolist() for m in measures)):
             if least == greatest or not variance:
                 constant.add(name)
                 means[name] = least
             else:
-                means[name], scales[name] = mean, math.sqrt(variance)
+                means[name], scales[name] = mean, math.sqrt(variance * (n_rows - 1) / n_rows)
         return cls(means, scales, frozenset(constant), n_rows)
 
     @classmethod

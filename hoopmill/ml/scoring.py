@@ -4,7 +4,6 @@ Inputs are filled and scaled in the JVM and cross to Python as one Arrow array p
 broadcasts the forest with the function; ``MAX_NODES`` bounds its size.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -24,7 +23,6 @@ from hoopmill.operators.lines import LINE_KEY, drop_copies, rated_rows
 from hoopmill.runtime import shuffle_width, spread
 
 PREDICTION = "impact_pred"
-_LEAST_DRAWS = 20_000
 _LEAST_ROWS_PER_TASK = 2_000
 
 
@@ -99,26 +97,28 @@ def explain(lines: DataFrame, model: ImpactModel) -> DataFrame:
     )
 
 
-def permutation_errors(box_scores: DataFrame, model: ImpactModel, seed: int = SEED) -> DataFrame:
+def permutation_errors(
+    box_scores: DataFrame, model: ImpactModel, shuffles: int = 4, seed: int = SEED
+) -> DataFrame:
     """The model's mean absolute error as it is, and with each input shuffled among the lines.
 
     One random sort makes every batch a random sample in random order. Taking an input from the
-    neighbouring row then equals taking it from any other line, for all features in one pass. Small
-    tables are shuffled several times to steady the estimate.
+    neighbouring row then equals taking it from any other line, for all features in one pass. The
+    estimate is the mean over ``shuffles`` different neighbours.
     """
     forest = Forest(model.nodes)
     lines = drop_copies(model_rows(box_scores, model, LABEL))
     n_lines = lines.count()
-    repeats = max(1, min(n_lines - 1, math.ceil(_LEAST_DRAWS / max(n_lines, 1))))
     n_tasks = max(1, min(shuffle_width(lines.sparkSession), n_lines // _LEAST_ROWS_PER_TASK))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             inputs, labels = as_matrix(batch["inputs"]), batch[LABEL].to_numpy()
             miss = (forest.predict(inputs) - labels)[:, None]
-            moves = (forest.changes(inputs, np.roll(inputs, n + 1, axis=0)) for n in range(repeats))
+            donors = (np.roll(inputs, distance + 1, axis=0) for distance in range(shuffles))
+            moves = (forest.changes(inputs, substitutes) for substitutes in donors)
             added = sum((np.abs(miss + move) - np.abs(miss)).sum(axis=0) for move in moves)
-            sums = pa.array([added / repeats], pa.list_(pa.float64()))
+            sums = pa.array([added / shuffles], pa.list_(pa.float64()))
             yield pa.record_batch({"error": [np.abs(miss).sum()], "added": sums})
 
     batch_sums = (

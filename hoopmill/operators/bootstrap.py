@@ -1,8 +1,9 @@
 """Confidence intervals for the test scores of runs, by resampling their logged predictions.
 
-A run is resampled in blocks of bounded size, each of which yields four sums per resample. A run of
-one block draws exactly as many rows as it has. In a larger run every row counts a Poisson number
-of times, which comes to the same and lets the blocks draw independently.
+A run is resampled in blocks of bounded size, each of which yields four sums per resample. Every
+resample draws exactly as many rows as the run has. These draws are dealt to the blocks down a
+binary tree, one binomial split at each fork. A fork's seed is the same for all blocks below it, so
+each block works out its own share alone, and the shares make up one multinomial draw.
 """
 
 import numpy as np
@@ -39,16 +40,17 @@ def r2_intervals(
         .where(F.col("n_rows") >= least_rows)
     )
     lot = F.xxhash64(F.lit(SEED), "run_id", *LINE_KEY)
+    n_blocks = F.ceil(F.col("n_rows") / block_rows)
     rows = look_up(tested, runs, ["run_id"], "inner").select(
         "run_id",
-        F.pmod(lot, F.ceil(F.col("n_rows") / block_rows)).alias("block"),
-        (F.col("n_rows") <= block_rows).alias("is_whole_run"),
+        F.pmod(lot, n_blocks).alias("block"),
+        F.ceil(F.log2(n_blocks)).cast("int").alias("n_forks"),
         lot.alias("lot"),
         (F.col("player_impact") - F.col("origin")).alias("label"),
         (F.col("logged_pred") - F.col("player_impact")).alias("error"),
     )
     bounds = (
-        _resampled_scores(rows, resamples)
+        _resampled_scores(materialize(rows), resamples)
         .groupBy("run_id")
         .agg(F.percentile("r2", [0.025, 0.975]).alias("bounds"))
     )
@@ -65,18 +67,50 @@ def r2_intervals(
     )
 
 
+def block_draws(path: list[dict], n_rows: int, resamples: int) -> np.ndarray:
+    """How many of each resample's draws fall to a block of ``n_rows``, given the forks above it."""
+    draws = np.full(resamples, path[0]["n_rows"] if path else n_rows)
+    for fork in path:
+        random = np.random.default_rng(abs(fork["seed"]))
+        to_the_left = random.binomial(draws, fork["n_left"] / fork["n_rows"])
+        draws = to_the_left if fork["goes_left"] else draws - to_the_left
+    return draws
+
+
+def _paths(rows: DataFrame) -> DataFrame:
+    """For each block below a fork: its forks from the root down, by the bits of its number."""
+    level, block = F.col("level"), F.col("block")
+    turns_so_far = block % F.pow(F.lit(2), level)
+    steps = (
+        rows.where(F.col("n_forks") > 0)
+        .groupBy("run_id", "block", "n_forks")
+        .count()
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.col("n_forks") - 1)))
+        .withColumn("seed", F.xxhash64(F.lit(SEED), "run_id", level, turns_so_far))
+        .withColumn("goes_left", F.bit_get(block, level) == 0)
+    )
+    forks = steps.groupBy("run_id", "seed").agg(
+        F.sum("count").alias("n_rows"),
+        F.sum(F.when(F.col("goes_left"), F.col("count")).otherwise(0)).alias("n_left"),
+    )
+    fork = F.struct("level", "seed", "goes_left", "n_rows", "n_left")
+    return (
+        steps.join(forks, ["run_id", "seed"])
+        .groupBy(F.col("run_id").alias("path_run"), block.alias("path_block"))
+        .agg(F.sort_array(F.collect_list(fork)).alias("path"))
+    )
+
+
 def _resampled_scores(rows: DataFrame, resamples: int) -> DataFrame:
-    """The ``r2`` of each run and resample. A block's draws depend on its rows alone."""
+    """The ``r2`` of each run and resample. The draws depend on the run's rows alone."""
 
-    def resample_block(block: pa.Table) -> pa.Table:
+    def resample_block(block: pa.Table, paths: pa.Table) -> pa.Table:
         block = block.sort_by("lot")
         label, error = block["label"].to_numpy(), block["error"].to_numpy()
         random = np.random.default_rng(abs(block["lot"][0].as_py()))
         ones = np.ones(len(block))
-        if block["is_whole_run"][0].as_py():
-            draws = random.multinomial(len(block), ones / len(block), resamples)
-        else:
-            draws = random.poisson(size=(resamples, len(block)))
+        path = paths["path"][0].as_py() if len(paths) else []
+        draws = random.multinomial(block_draws(path, len(block), resamples), ones / len(block))
         sums = np.stack([ones, label, label**2, error**2]) @ draws.T
         run_id = pa.repeat(block["run_id"][0], resamples)
         return pa.table([run_id, np.arange(resamples), *sums], ["run_id", "resample", *_SUMS])
@@ -91,6 +125,7 @@ def _resampled_scores(rows: DataFrame, resamples: int) -> DataFrame:
     return (
         rows.repartition(shuffle_width(rows.sparkSession), "run_id", "block")
         .groupBy("run_id", "block")
+        .cogroup(_paths(rows).groupBy("path_run", "path_block"))
         .applyInArrow(resample_block, _SUMS_SCHEMA)
         .groupBy("run_id", "resample")
         .agg(r2.alias("r2"))

@@ -67,7 +67,7 @@ def parse_documents(match_files: DataFrame, sides: Sequence[str] = HOME_SIDE) ->
     """Read the given sides of each match file, judging every file alone.
 
     Adds ``reason``, the file's first fault or null; ``sides``, each side's name and statistics;
-    and ``rosters``, each side's players in document order. Only faulty files keep their ``body``.
+    and ``rosters``, each side's players in document order.
 
     A variant keeps the JSON types, which decide what is a statistic, but it sorts the keys. So the
     players' order takes a second, narrow parse.
@@ -85,13 +85,14 @@ def parse_documents(match_files: DataFrame, sides: Sequence[str] = HOME_SIDE) ->
     )
     # Filters are not pushed through a generator. Pushed down, each would parse the body again.
     judged = parsed.select(*match_files.columns, F.inline(F.array(verdict)))
-    is_sound = F.col("reason").isNull()
-    in_order = F.when(is_sound, F.from_json("body", _roster_schema(sides))["tm"])
-    return (
-        judged.withColumn("rosters", in_order)
-        .withColumn("rosters", F.array(*(F.col("rosters")[key]["pl"] for key in sides)))
-        .withColumn("body", F.when(~is_sound, F.col("body")))
-    )
+    in_order = F.when(F.col("reason").isNull(), F.from_json("body", _roster_schema(sides))["tm"])
+    rosters = F.array(*(F.col("rosters")[key]["pl"] for key in sides))
+    return judged.withColumn("rosters", in_order).withColumn("rosters", rosters)
+
+
+def statistic_keys() -> Column:
+    """The distinct keys of the statistics on the sides that ``parse_documents`` has read."""
+    return F.array_distinct(F.flatten(F.transform("sides", _keys_of_side)))
 
 
 def accepted(documents: DataFrame) -> DataFrame:
@@ -188,6 +189,11 @@ def _statistics(fields: Column, prefix: str) -> Column:
     return F.map_filter(F.transform_values(fields, as_number), lambda key, value: value.isNotNull())
 
 
+def _keys_of_side(side: Column) -> Column:
+    of_players = F.transform(F.map_values(side["players"]), lambda p: F.map_keys(p["stats"]))
+    return F.concat(F.map_keys(side["totals"]), F.flatten(of_players))
+
+
 def _first_fault(is_json: Column, sides: Column) -> Column:
     def on_any_side(fault: Callable[[Column], Column]) -> Column:
         return F.exists(sides, fault)
@@ -199,9 +205,8 @@ def _first_fault(is_json: Column, sides: Column) -> Column:
         return F.exists(F.map_values(side["players"]), lambda player: ~player["has_name"])
 
     def lacks_statistic(side: Column) -> Column:
-        of_players = F.transform(F.map_values(side["players"]), lambda p: F.map_keys(p["stats"]))
-        found = F.concat(F.map_keys(side["totals"]), F.flatten(of_players))
-        return F.size(F.array_except(F.lit(REQUIRED_OF_TEAM + REQUIRED_OF_PLAYERS), found)) > 0
+        required = F.lit(REQUIRED_OF_TEAM + REQUIRED_OF_PLAYERS)
+        return F.size(F.array_except(required, _keys_of_side(side))) > 0
 
     return (
         F.when(~is_json, "malformed_json")

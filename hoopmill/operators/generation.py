@@ -31,6 +31,7 @@ class ReportWriter:
     temperature: float = 0.3
     max_tokens: int = 800
     calls_per_task: int = 1
+    name: str = "language_model"
 
     def reply(self, prompt: str) -> dict[str, str | None]:
         """The ``report`` for a prompt, or the ``error`` that the generator ran into."""
@@ -44,7 +45,8 @@ class ReportWriter:
         return {"report": text, "error": None}
 
 
-DRY_RUN = ReportWriter()
+DRY_RUN = ReportWriter(name="dry_run")
+OFFLINE = ReportWriter(report_text.offline_review, report_text.FACTS_TEMPLATE, name="offline_rules")
 
 
 def with_prompt(briefs: DataFrame, template: str = report_text.PROMPT_TEMPLATE) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hoopmill.functions.columns import quoted
 from hoopmill.functions.metrics import TEAM_PREFIX
+from hoopmill.operators import documents
 
 MAX_STATISTICS = 2_000
 _KEY_METADATA = "statistic"
@@ -19,7 +20,38 @@ def discover_statistics(rows: DataFrame) -> list[str]:
     names = [row[0] for row in keys.take(MAX_STATISTICS + 1)]
     if len(names) > MAX_STATISTICS:
         raise ValueError(f"More than {MAX_STATISTICS} statistics can't each have a column")
-    return sorted(names, key=lambda name: (not name.startswith(TEAM_PREFIX), name))
+    return _in_table_order(names)
+
+
+def admit_statistics(parsed: DataFrame, limit: int = MAX_STATISTICS) -> tuple[DataFrame, list[str]]:
+    """Choose the statistics that get a column, and reject the documents that have any other.
+
+    Usually all do. Otherwise those in the most documents go first, up to ``limit`` and in one
+    spelling each, so a document with thousands of keys or a clash of case cannot stop the others.
+    It gets the reason ``unfit_statistics``. Returns the documents and the names.
+    """
+    keys, reason = documents.statistic_keys(), F.col("reason")
+    required = documents.REQUIRED_OF_TEAM + documents.REQUIRED_OF_PLAYERS
+    limit = max(limit, len(required))
+    while True:
+        listed = parsed.select("match_id", *documents.DELIVERY_ORDER, reason, keys.alias("keys"))
+        by_spread = (
+            documents.latest_versions(listed)
+            .select(F.explode("keys").alias("name"), F.size("keys").alias("width"))
+            .groupBy("name")
+            .agg(F.count("*").alias("n_documents"), F.min("width").alias("width"))
+            .orderBy(F.desc("n_documents"), "width", "name")
+        )
+        found = [row.name for row in by_spread.take(limit + 1)]
+        spellings: dict[str, str] = {}
+        for name in required + found:
+            spellings.setdefault(name.lower(), name)
+        admitted = list(spellings.values())[:limit]
+        if set(found) <= set(admitted):
+            return parsed, _in_table_order(admitted)
+        is_unfit = F.size(F.array_except(keys, F.lit(admitted))) > 0
+        verdict = F.coalesce(reason, F.when(is_unfit, "unfit_statistics"))
+        parsed = parsed.withColumn("reason", verdict)
 
 
 def widen(rows: DataFrame, statistics: Sequence[str] | None = None) -> DataFrame:
@@ -74,3 +106,7 @@ def statistic_coverage(wide: DataFrame) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
+
+
+def _in_table_order(names: list[str]) -> list[str]:
+    return sorted(names, key=lambda name: (not name.startswith(TEAM_PREFIX), name))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmill.jobs import monitoring, reporting, serving
+from hoopmill.jobs.training import DEFAULT_RUN, RunSpec
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.ml.model import load_model
 from hoopmill.ml.scoring import permutation_errors
@@ -44,11 +45,12 @@ FROM measured JOIN saved_models USING (run_id)
 
 
 def retrain_on_drift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: RunSpec = DEFAULT_RUN
 ) -> DataFrame:
     """Test the saved models on the latest season, and train a successor for those that drifted."""
     box_scores, saved_models = read_tables(spark, data_dir, "box_scores", "saved_models")
-    decisions = serving.retrain_on_drift(box_scores, saved_models, Workspace(spark, output_dir))
+    workspace = Workspace(spark, output_dir)
+    decisions = serving.retrain_on_drift(box_scores, saved_models, workspace, spec)
     return decisions.drop("serving_run_id")
 
 

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from hoopmill.functions.columns import array_sum
 from hoopmill.functions.metrics import METRICS, points
-from hoopmill.functions.text import to_number
 from hoopmill.jobs import ingest
 from hoopmill.jobs.workspace import Workspace
-from hoopmill.operators import csv_files, deliveries, documents
+from hoopmill.operators import deliveries, documents
 from hoopmill.operators.lines import LINE_KEY, with_metrics
 from hoopmill.operators.widening import statistic_coverage
 from hoopmill.plans import shared_sql
 from hoopmill.sources.tables import read_table
-from hoopmill.sources.whole_files import read_files
 
 DOCUMENT_ROW = (
     "match_id season team_key row_pos row_kind file_id team player_id name shirt n_stats".split()
@@ -176,8 +174,8 @@ def process_matches(
     sides: Sequence[str] = documents.HOME_SIDE,
 ) -> DataFrame:
     """The enriched box-score table, stored along with CSV exports and a quarantine."""
-    files = read_table(spark, data_dir, "match_files")
-    rows = ingest.process_matches(files, Workspace(spark, output_dir), sides=sides).rows
+    files, workspace = read_table(spark, data_dir, "match_files"), Workspace(spark, output_dir)
+    rows = ingest.process_matches(files, workspace, ingest.Intake(sides=sides)).rows
     return rows.select(*DOCUMENT_ROW, points(rows).alias("points"), *METRICS)
 
 
@@ -193,20 +191,10 @@ def process_selected_matches(
     """Redo the files whose name holds ``selection``, and describe their CSVs as read back."""
     workspace = Workspace(spark, output_dir)
     files = read_table(spark, data_dir, "match_files")
-    rows = ingest.process_matches(files, workspace, selection=selection, merge=False).rows
-    written = rows.where(F.col("row_kind") == "team").select(
-        "match_id", "file_id", csv_files.export_file_name(F.col("match_id")).alias("file_name")
-    )
-    lines = csv_files.parse_csv_files(read_files(spark, workspace.match_csvs, ".csv"))
-    impact = to_number(F.col("cells")["player_impact"])
-    contents = lines.groupBy("file_name").agg(
-        F.count("*").alias("n_rows"),
-        F.count(impact).alias("n_rated"),
-        F.sum(impact).alias("total_impact"),
-    )
-    export_name = F.concat(F.lit(csv_files.EXPORT_PREFIX), "match_id").alias("export_name")
-    return written.join(contents, "file_name").select(
-        "match_id", "file_id", export_name, "n_rows", "n_rated", "total_impact"
+    result = ingest.process_matches(files, workspace, ingest.Intake(selection), merge=False)
+    used_files = result.rows.select("match_id", "file_id").distinct()
+    return used_files.join(ingest.describe_exports(result.exports, workspace), "match_id").select(
+        "match_id", "file_id", "export_name", "n_rows", "n_rated", "total_impact"
     )
 
 

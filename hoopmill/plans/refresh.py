@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmill.functions.grading import DEFAULT_GATES, Gates
-from hoopmill.jobs import refresh
-from hoopmill.jobs.training import RunSpec
+from hoopmill.jobs import ingest, refresh
+from hoopmill.jobs.training import DEFAULT_RUN, RunSpec
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.operators.documents import require_match_files
-from hoopmill.operators.insights import KEY_FIGURES
+from hoopmill.operators.insights import KEY_FIGURES, data_status
+from hoopmill.sources.csv_datasets import read_csv_dataset
 from hoopmill.sources.tables import read_table
 
 
@@ -19,21 +19,45 @@ def ingest_train_report(
     data_dir: str,
     output_dir: str | None = None,
     season: str = refresh.DEFAULT_SEASON,
-    run_name: str | None = None,
+    spec: RunSpec = DEFAULT_RUN,
 ) -> DataFrame:
     """Ingest, train and report on a season. Each report comes with the figures of the run."""
     files, workspace = read_table(spark, data_dir, "match_files"), Workspace(spark, output_dir)
-    result = refresh.ingest_train_report(files, workspace, season, RunSpec(run_name=run_name))
+    result = refresh.ingest_train_report(files, workspace, season, spec)
     return result.reports.read().select(
         "match_id",
         *KEY_FIGURES,
         F.col("top3")[0]["name"].alias("top_name"),
         "report",
         F.lit(result.n_matches).cast("bigint").alias("n_matches"),
-        F.lit(result.run.n_train).cast("bigint").alias("n_train"),
-        F.lit(result.run.n_test).cast("bigint").alias("n_test"),
-        F.lit(result.run.test_r2).cast("double").alias("test_r2"),
-        F.lit(result.passed).alias("passed"),
+        *_run_figures(result),
+    )
+
+
+def refresh_archive_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    intake: ingest.Intake = ingest.EVERYTHING,
+    spec: RunSpec = DEFAULT_RUN,
+) -> DataFrame:
+    """Merge the deliveries into the archive, export, retrain and report on each delivered match.
+
+    Each report comes with its match's CSV file as read back, and with the figures of the run.
+    """
+    files, workspace = read_table(spark, data_dir, "match_files"), Workspace(spark, output_dir)
+    ingest.start_archive(read_table(spark, data_dir, "box_scores"), workspace)
+    result = refresh.refresh_archive(files, workspace, spec, intake=intake)
+    exports = ingest.describe_exports(result.exports, workspace)
+    n_merged = read_csv_dataset(spark, workspace.merged_csv).count()
+    reports = result.reports.read().join(exports, "match_id", "left")
+    return reports.select(
+        *("match_id", "file_id", "export_name", "n_rows", "total_impact"),
+        data_status().alias("status"),
+        "key_stats",
+        "report",
+        F.lit(n_merged).cast("bigint").alias("n_merged"),
+        *_run_figures(result),
     )
 
 
@@ -42,10 +66,10 @@ def daily_quality_run(
     data_dir: str,
     output_dir: str | None = None,
     run_date: date | None = None,
-    gates: Gates = DEFAULT_GATES,
+    spec: RunSpec = DEFAULT_RUN,
 ) -> DataFrame:
     """A day's refresh, by default the last delivery's, ending in a grade for the new model."""
-    return _day(spark, data_dir, output_dir, run_date, gates).refresh_and_grade()
+    return _day(spark, data_dir, output_dir, run_date, spec).refresh_and_grade()
 
 
 def daily_drift_run(
@@ -53,17 +77,26 @@ def daily_drift_run(
     data_dir: str,
     output_dir: str | None = None,
     run_date: date | None = None,
-    gates: Gates = DEFAULT_GATES,
+    spec: RunSpec = DEFAULT_RUN,
 ) -> DataFrame:
     """A day's refresh, by default the last delivery's, with an alert if the new model drifts."""
-    return _day(spark, data_dir, output_dir, run_date, gates).refresh_and_monitor()
+    return _day(spark, data_dir, output_dir, run_date, spec).refresh_and_monitor()
+
+
+def _run_figures(result: refresh.RefreshResult) -> list[Column]:
+    return [
+        F.lit(result.run.n_train).cast("bigint").alias("n_train"),
+        F.lit(result.run.n_test).cast("bigint").alias("n_test"),
+        F.lit(result.run.test_r2).cast("double").alias("test_r2"),
+        F.lit(result.passed).alias("passed"),
+    ]
 
 
 def _day(
-    spark: SparkSession, data_dir: str, output_dir: str | None, run_date: date | None, gates: Gates
+    spark: SparkSession, data_dir: str, output_dir: str | None, run_date: date | None, spec: RunSpec
 ) -> refresh.DailyRun:
     files = read_table(spark, data_dir, "match_files")
     require_match_files(files)
     run_date = run_date or files.agg(F.to_date(F.max("arrived_at"))).first()[0]
     workspace = Workspace(spark, output_dir)
-    return refresh.DailyRun(files, workspace, run_date, spec=RunSpec(gates=gates))
+    return refresh.DailyRun(files, workspace, run_date, spec=spec)

@@ -8,7 +8,7 @@ from hoopmill.jobs import reporting
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.ml.model import load_model
 from hoopmill.operators import insights, report_checks
-from hoopmill.operators.generation import DRY_RUN, ReportWriter, build_prompts
+from hoopmill.operators.generation import DRY_RUN, OFFLINE, ReportWriter, build_prompts
 from hoopmill.operators.lines import first_line_per_player, rated_rows
 from hoopmill.plans.shared_sql import INSIGHTS, KEPT, LOGGED
 from hoopmill.sources.tables import read_table, read_tables
@@ -147,9 +147,9 @@ def generate_report_text(
     data_dir: str,
     output_dir: str | None = None,
     run_id: str | None = None,
-    writer: ReportWriter | None = None,
+    writer: ReportWriter = OFFLINE,
 ) -> DataFrame:
-    """A French review of every match: by the writer's language model, or else by fixed rules."""
+    """A French review of every match. The default generator works offline, and says so."""
     box_scores, saved_models = read_tables(spark, data_dir, "box_scores", "saved_models")
     model = load_model(saved_models, run_id)
     return reporting.review_matches(box_scores, model, Workspace(spark, output_dir), writer)

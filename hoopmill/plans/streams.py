@@ -5,21 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmill.functions.metrics import points
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.ml.model import load_model
+from hoopmill.operators.generation import DRY_RUN, ReportWriter
 from hoopmill.plans.ingest import DOCUMENT_ROW
 from hoopmill.plans.monitoring import RELATIVE_DRIFT_SQL
 from hoopmill.plans.reports import MATCH_INSIGHTS_SQL
 from hoopmill.plans.shared_sql import LOGGED, RATED, processed, scored
-from hoopmill.sources.tables import read_table
+from hoopmill.sources.tables import read_table, table_path
 from hoopmill.streaming import box_scores, match_files, monitoring, requests
-from hoopmill.streaming.runner import replay_table
+from hoopmill.streaming.sources import replay_table
 
 
 def incremental_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The box-score table built file by file, corrections replacing earlier versions."""
-    arrivals = replay_table(spark, data_dir, "match_files")
-    rows = match_files.ingest_arrivals(arrivals, Workspace(spark, output_dir)).read()
+    workspace = Workspace(spark, output_dir)
+    arrivals = _replay(workspace, data_dir, "match_files")
+    rows = match_files.ingest_arrivals(arrivals, workspace).read()
     return rows.select(*DOCUMENT_ROW, points(rows).alias("points"))
 
 
@@ -28,13 +30,29 @@ WITH {processed()} SELECT {", ".join(DOCUMENT_ROW)}, points FROM processed
 """
 
 
+def stream_match_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    writer: ReportWriter = DRY_RUN,
+) -> DataFrame:
+    """A coaching report on each arriving match, written anew when a correction arrives."""
+    model = load_model(read_table(spark, data_dir, "saved_models"), run_id)
+    workspace = Workspace(spark, output_dir)
+    arrivals = _replay(workspace, data_dir, "match_files")
+    reports = match_files.report_on_arrivals(arrivals, model, workspace, writer).read()
+    return reports.select("match_id", "file_id", "run_id", "top3", "key_stats", "report", "error")
+
+
 def stream_score_players(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every rated line once, scored on arrival with the newest saved model."""
     model = load_model(read_table(spark, data_dir, "saved_models"))
-    arrivals = replay_table(spark, data_dir, "box_scores")
-    return box_scores.score_arrivals(arrivals, model, Workspace(spark, output_dir)).read()
+    workspace = Workspace(spark, output_dir)
+    arrivals = _replay(workspace, data_dir, "box_scores")
+    return box_scores.score_arrivals(arrivals, model, workspace).read()
 
 
 STREAM_SCORE_PLAYERS_SQL = f"""
@@ -49,8 +67,9 @@ def stream_match_insights(
 ) -> DataFrame:
     """Each match's top three and key figures, kept current while its lines arrive."""
     model = load_model(read_table(spark, data_dir, "saved_models"))
-    arrivals = replay_table(spark, data_dir, "box_scores")
-    return box_scores.update_insights(arrivals, model, Workspace(spark, output_dir)).read()
+    workspace = Workspace(spark, output_dir)
+    arrivals = _replay(workspace, data_dir, "box_scores")
+    return box_scores.update_insights(arrivals, model, workspace).read()
 
 
 STREAM_MATCH_INSIGHTS_SQL = MATCH_INSIGHTS_SQL
@@ -60,8 +79,9 @@ def stream_player_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every player's season totals, kept current while box scores arrive."""
-    arrivals = replay_table(spark, data_dir, "box_scores")
-    return box_scores.update_player_totals(arrivals, Workspace(spark, output_dir)).read()
+    workspace = Workspace(spark, output_dir)
+    arrivals = _replay(workspace, data_dir, "box_scores")
+    return box_scores.update_player_totals(arrivals, workspace).read()
 
 
 STREAM_PLAYER_TOTALS_SQL = f"""
@@ -77,8 +97,9 @@ def stream_team_weekly_efficiency(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each team's totals by week of play, with rows loaded over a week late set aside."""
-    arrivals = replay_table(spark, data_dir, "box_scores")
-    return box_scores.update_team_weeks(arrivals, Workspace(spark, output_dir)).read()
+    workspace = Workspace(spark, output_dir)
+    arrivals = _replay(workspace, data_dir, "box_scores")
+    return box_scores.update_team_weeks(arrivals, workspace).read()
 
 
 STREAM_TEAM_WEEKLY_EFFICIENCY_SQL = f"""
@@ -102,8 +123,9 @@ def stream_drift_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every run judged against its predecessor, corrected when an older run turns up."""
-    arrivals = replay_table(spark, data_dir, "model_runs")
-    verdicts = monitoring.monitor_drift(arrivals, Workspace(spark, output_dir))
+    workspace = Workspace(spark, output_dir)
+    arrivals = _replay(workspace, data_dir, "model_runs")
+    verdicts = monitoring.monitor_drift(arrivals, workspace)
     return verdicts.read().drop("start_time")
 
 
@@ -114,8 +136,9 @@ def stream_prediction_error(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each run's daily prediction error, kept current while its logged predictions arrive."""
-    arrivals = replay_table(spark, data_dir, "prediction_log")
-    archive, workspace = read_table(spark, data_dir, "box_scores"), Workspace(spark, output_dir)
+    workspace = Workspace(spark, output_dir)
+    arrivals = _replay(workspace, data_dir, "prediction_log")
+    archive = read_table(spark, data_dir, "box_scores")
     return monitoring.monitor_prediction_error(arrivals, archive, workspace).read()
 
 
@@ -132,9 +155,10 @@ def stream_requests_await_data(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each report request, held for up to a day until its match's box score is there."""
-    asked, loaded = (replay_table(spark, data_dir, t) for t in ("report_requests", "box_scores"))
-    answers = requests.await_match_data(asked, loaded, Workspace(spark, output_dir))
-    return answers.read().drop("requested_at")
+    workspace = Workspace(spark, output_dir)
+    asked, loaded = (_replay(workspace, data_dir, t) for t in ("report_requests", "box_scores"))
+    answers = requests.await_match_data(asked, loaded, workspace)
+    return answers.read().drop("requested_at", "waiting")
 
 
 STREAM_REQUESTS_AWAIT_DATA_SQL = f"""
@@ -147,3 +171,7 @@ SELECT request_id, match_id,
         ELSE requested_at + INTERVAL 24 HOURS END AS answered_at
 FROM (SELECT DISTINCT * FROM report_requests) LEFT JOIN ready USING (match_id)
 """
+
+
+def _replay(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
+    return replay_table(workspace, table_path(data_dir, name), name)

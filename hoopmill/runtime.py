@@ -55,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not _is_local(spark):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hoopmill-"))
     return context.getCheckpointDir()
@@ -99,12 +99,13 @@ class Scratch:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, merge: bool = True) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are computed again.
 
-    Spark never merges the partitions of a cache, so a local session gets at most one per core.
+    Spark never merges the partitions of a cache, so a local session gets at most one per core,
+    unless ``merge`` is off because the partitions matter.
     """
-    if _is_local(rows.sparkSession):
+    if merge and is_local(rows.sparkSession):
         rows = rows.coalesce(task_slots(rows.sparkSession))
     rows.persist()
     try:
@@ -126,7 +127,7 @@ def task_slots(spark: SparkSession) -> int:
 
 def heap_mb_per_task(spark: SparkSession) -> int:
     """The megabytes of JVM heap that each of an executor's running tasks can count on."""
-    if _is_local(spark):
+    if is_local(spark):
         return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2**20 // task_slots(spark)
     cores = int(spark.conf.get("spark.executor.cores", str(_ASSUMED_EXECUTOR_CORES)))
     return spark._jsc.sc().executorMemory() // cores
@@ -134,7 +135,7 @@ def heap_mb_per_task(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle that feeds heavy work, and so must not be merged by its size."""
-    if _is_local(spark):
+    if is_local(spark):
         return task_slots(spark)
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -143,9 +144,9 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of rows that come from a few small files. Others are not shuffled."""
     slots = task_slots(rows.sparkSession)
     few_splits = slots / 2
-    if rows.isStreaming or not 0 < count_input_files(rows) < few_splits:
+    if rows.isStreaming or not 0 < input_bytes(rows) < few_splits * _SMALLEST_SPLIT:
         return rows
-    return rows.repartition(slots) if input_bytes(rows) < few_splits * _SMALLEST_SPLIT else rows
+    return rows.repartition(slots) if count_input_files(rows) < few_splits else rows
 
 
 def concurrently(
@@ -162,5 +163,6 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -1,10 +1,14 @@
-"""Small questions to the file system that Spark itself reads and writes through."""
+"""Small requests to the file system that Spark itself reads and writes through."""
 
 import re
-from urllib.parse import unquote
+from contextlib import closing
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Hadoop's names for the stores that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets and stars for a pattern."""
@@ -16,42 +20,62 @@ def count_input_files(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """The URIs of the files that ``rows`` is read from, fetched from the JVM in one call."""
-    strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    return [uri for uri in strings.join(" ", rows._jdf.inputFiles()).split(" ") if uri]
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` is read from, as Spark's planner already knows it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(s.relation().sizeInBytes() for s in scans if s.nodeName() == "LogicalRelation")
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` is read from. Each takes a call, so keep them few."""
-    files = (locate(rows.sparkSession, unquote(uri)) for uri in input_files(rows))
-    return sum(filesystem.getFileStatus(path).getLen() for filesystem, path in files)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    filesystem, location = locate(spark, path)
+    return filesystem.exists(location)
+
+
+def file_stamp(spark: SparkSession, path: str) -> str | None:
+    """A text that changes whenever the file at ``path`` does, or None if that is a folder."""
+    filesystem, location = locate(spark, path)
+    status = filesystem.getFileStatus(location)
+    return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below ``path``."""
+    filesystem, location = locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """``path`` as the operating system names it, or None if it lies on HDFS, S3 or the like."""
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which ``pyarrow.fs`` reaches an existing path, with mount tables resolved."""
     filesystem, location = locate(spark, path)
-    uri = filesystem.makeQualified(location).toUri()
-    return uri.getPath() if uri.getScheme() == "file" else None
+    uri = filesystem.resolvePath(location).toUri()
+    scheme = _ARROW_SCHEMES.get(uri.getScheme(), uri.getScheme())
+    return f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the subfolders whose write Spark has committed."""
-    markers = _glob(spark, parent, "*/_SUCCESS")
+    filesystem, pattern = locate(spark, f"{literal_path(parent)}/*/_SUCCESS")
+    markers = filesystem.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
-def first_part(spark: SparkSession, folder: str) -> str:
-    """The first file of a folder that Spark wrote. It is there even if there were no rows."""
-    return _glob(spark, folder, "part-00000-*")[0].getPath().toString()
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file."""
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
-def _glob(spark: SparkSession, folder: str, pattern: str):
-    filesystem, location = locate(spark, f"{literal_path(folder)}/{pattern}")
-    return filesystem.globStatus(location) or []
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small file."""
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system for ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

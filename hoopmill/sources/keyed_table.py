@@ -1,19 +1,23 @@
 """Upserts on plain Parquet, for clusters that have no table format installed."""
 
+import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopmill.operators.joins import look_up
-from hoopmill.runtime import small_table
-from hoopmill.sources.filesystem import finished_folders, first_part, literal_path
+from hoopmill.runtime import is_local, small_table
+from hoopmill.sources import filesystem
+
+BUCKETS_SETTING = "spark.hoopmill.keyBuckets"
 
 _VERSION = "_version"
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+_BUCKET = "_bucket"
+_LAYOUT = "_layout.json"
+_MOST_VERSIONS = 12
 
 
 class KeyedTable:
@@ -21,13 +25,26 @@ class KeyedTable:
 
     Every write goes to a new subfolder, and counts only once Spark has committed it. So an upsert
     costs what it changes, a stopped write leaves the table as it was, a repeated write is
-    harmless, and a job may read the table that it is writing. Nothing is ever deleted.
+    harmless, and a job may read the table that it is writing. Nothing is ever deleted. Only one
+    job may write a table at a time.
+
+    Files are partitioned by the ``partition_by`` columns and by a hash of the ``bucket_by`` column,
+    which must not change for a key. A read of a few of its values opens only their buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        bucket_by: str | None = None,
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.bucket_by = bucket_by
+        self.partition_by = list(partition_by)
 
     def exists(self) -> bool:
         """Whether anything has been written, even if it had no rows."""
@@ -35,58 +52,84 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace the rows of the keys in ``rows``. Returns ``rows`` as stored."""
-        return self._write(rows, _CHANGES)
+        versions = self.live_versions()
+        if len(versions) >= _MOST_VERSIONS:
+            self._fold_small_versions(versions)
+            versions = self.live_versions()
+        return self._write(rows, versions, n_kept=len(versions))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table. Returns ``rows`` as stored."""
-        return self._write(rows, _SNAPSHOT)
+        return self._write(rows, self.live_versions(), n_kept=0)
 
     def read(self, schema: StructType | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows. Columns that a later write added are null on older rows.
 
         With a ``schema``, only its columns are read, and a table not yet written is empty.
-        ``only`` holds values of some key columns; other rows are dropped before versions are
-        compared.
+        ``only`` holds values of columns that do not change for a key; other rows are dropped
+        before versions are compared.
         """
-        versions = self.live_versions()
-        if not versions:
-            if schema is None:
-                raise FileNotFoundError(f"No table has been stored at {self.path}")
-            return small_table(self.spark, [], schema)
-
-        folders = [f"{self.path}/{name}" for name in versions]
+        if versions := self.live_versions():
+            return self._read(versions, schema, only)
         if schema is None:
-            first_files = (literal_path(first_part(self.spark, folder)) for folder in folders)
-            schema = self.spark.read.parquet(*first_files, mergeSchema=True).drop(_VERSION).schema
-        stored_schema = StructType(list(schema)).add(_VERSION, "string")
-        rows = self.spark.read.schema(stored_schema).parquet(*map(literal_path, folders))
-        if only is not None:
-            rows = look_up(rows, only, only.columns, "left_semi")
-        if len(versions) > 1:
-            rows = self._without_replaced(rows, oldest=versions[0])
-        return rows.drop(_VERSION)
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        return small_table(self.spark, [], schema)
 
-    def compact(self, beyond: int = 1) -> None:
-        """Fold the table into one snapshot if reading it takes more than ``beyond`` versions.
-
-        No other job may write the table meanwhile.
-        """
-        if len(self.live_versions()) > beyond:
-            self.replace(self.read())
+    def compact(self) -> None:
+        """Fold the table into one version, which takes the session's number of buckets."""
+        self.replace(self.read())
 
     def live_versions(self) -> list[str]:
-        """The subfolders that make up the table, oldest first. Older ones may be cleared away."""
-        names = [name for name in finished_folders(self.spark, self.path) if name[0].isdigit()]
-        snapshots = [place for place, name in enumerate(names) if _SNAPSHOT in name]
-        return names[max(snapshots, default=0) :]
-
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        number = max((int(name.split("-")[0]) for name in self.live_versions()), default=0) + 1
-        version = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.path}/{version}"
-        writer = rows.withColumn(_VERSION, F.lit(version)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(literal_path(folder))
+        """The subfolders that make up the table, oldest first. Others may be cleared away.
+
+        A subfolder's name holds its number, and how many of the versions before it stay in force.
+        """
+        live: list[str] = []
+        for name in filesystem.finished_folders(self.spark, self.path):
+            if name.startswith(f"{_VERSION}="):
+                live[int(name.split("-")[1]) :] = [name]
+        return live
+
+    def _fold_small_versions(self, versions: list[str]) -> None:
+        """Merge from the oldest version that its successors outweigh, so that a row is rewritten
+        only logarithmically often."""
+        sizes = [filesystem.folder_bytes(self.spark, f"{self.path}/{name}") for name in versions]
+        outweighed = (at for at in range(len(sizes)) if sizes[at] <= sum(sizes[at + 1 :]))
+        first = next(outweighed, len(versions) - 2)
+        self._write(self._read(versions[first:]), versions, n_kept=first)
+
+    def _write(self, rows: DataFrame, versions: list[str], n_kept: int) -> DataFrame:
+        number = int(_label(versions[-1]).split("-")[0]) + 1 if versions else 1
+        name = f"{_VERSION}={number:010d}-{n_kept}-{uuid.uuid4().hex[:8]}"
+        n_buckets = self._layout(versions[0])["buckets"] if n_kept else self._configured_buckets()
+        layout = {"schema": rows.schema.jsonValue(), "buckets": n_buckets}
+        filesystem.write_text(self.spark, f"{self.path}/{name}/{_LAYOUT}", json.dumps(layout))
+
+        placed, partitions = rows, self.partition_by
+        if self.bucket_by:
+            placed = rows.withColumn(_BUCKET, self._bucket(n_buckets))
+            partitions = [*partitions, _BUCKET]
+        if partitions:
+            placed = placed.hint("rebalance", *map(F.col, partitions))
+        writer = placed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{name}", mode="append", partitionBy=partitions)
+        return self._read([name], rows.schema)
+
+    def _read(
+        self, versions: list[str], schema: StructType | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
+        schema = (schema or self._all_columns(versions)).toNullable()
+        stored = StructType(list(schema)).add(_VERSION, "string").add(_BUCKET, "integer")
+        folders = (filesystem.literal_path(f"{self.path}/{name}") for name in versions)
+        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+        if only is not None:
+            if self.bucket_by in only.columns:
+                touched = only.select(self._bucket(self._layout(versions[0])["buckets"])).distinct()
+                rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in touched.collect()]))
+            rows = look_up(rows, only, only.columns, "left_semi")
+        if len(versions) > 1:
+            rows = self._without_replaced(rows, oldest=_label(versions[0]))
+        return rows.to(schema)
 
     def _without_replaced(self, rows: DataFrame, oldest: str) -> DataFrame:
         """Only later writes are aggregated, so few changes never shuffle a large first version."""
@@ -97,3 +140,24 @@ class KeyedTable:
         )
         same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
         return rows.join(changed, [*same_key, F.col(_VERSION) < F.col("_newest")], "left_anti")
+
+    def _all_columns(self, versions: list[str]) -> StructType:
+        fields = {}
+        for name in versions:
+            for field in StructType.fromJson(self._layout(name)["schema"]):
+                fields.setdefault(field.name.lower(), field)
+        return StructType(list(fields.values()))
+
+    def _layout(self, version: str) -> dict:
+        return json.loads(filesystem.read_text(self.spark, f"{self.path}/{version}/{_LAYOUT}"))
+
+    def _configured_buckets(self) -> int:
+        return int(self.spark.conf.get(BUCKETS_SETTING, "4" if is_local(self.spark) else "256"))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(n_buckets)).cast("int")
+
+
+def _label(version: str) -> str:
+    """The value that a version's rows have in the version column."""
+    return version.removeprefix(f"{_VERSION}=")

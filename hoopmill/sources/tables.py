@@ -77,9 +77,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table from the folder of tables."""
+    return read_table_at(spark, table_path(data_dir, name), name)
+
+
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read an input table. The archive's set of statistics is open, so its files say which."""
-    reader = spark.read if name == "box_scores" else spark.read.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    if name == "box_scores":
+        return spark.read.parquet(path, mergeSchema=True)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

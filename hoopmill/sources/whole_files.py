@@ -1,91 +1,107 @@
-"""Folders in which one file is one row: match documents, per-match CSVs and report texts."""
+"""Folders in which one file is one row: match documents, per-match CSVs and report texts.
 
+Spark's own sources pass over empty files and names that start with ``_`` or ``.``, and its writer
+cannot name a file. So tasks list, read and write these files through Arrow's file systems, in the
+same way on a mounted folder, HDFS or an object store.
+"""
+
+import math
+import posixpath
 import uuid
 from collections.abc import Iterator
-from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmill.functions.file_names import name_in_uri
-from hoopmill.sources.filesystem import input_files, literal_path, mounted_path
+from hoopmill.runtime import materialize, shuffle_width
+from hoopmill.sources.filesystem import arrow_uri, locate
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = pa.schema({"file_name": pa.string(), "changed_ns": pa.int64(), "length": pa.int64()})
+_FILES_PER_TASK = 500
 
 
-def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One file, or a folder without its subfolders, as rows like those of ``match_files``.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_id``, ``file_name`` and ``arrived_at`` of one file, or of a folder's own files.
 
-    A file arrives when it was last changed. Spark's scan passes over empty files, so these are
-    added from its listing, to be quarantined like any other broken file.
+    A file arrives when it was last changed, and gets a new id each time. The listing is taken once
+    and stored, and never reaches the application's own process.
     """
-    scan = spark.read.format("binaryFile").load(literal_path(path))
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(scan), pa.string())}))
-    empty = (
-        listed.select(name_in_uri(F.col("uri")).alias("file_name"))
-        .join(scan.select(_scanned_name()), "file_name", "left_anti")
-        .select(F.xxhash64("file_name").alias("file_id"), "file_name", F.lit("").alias("body"))
+    uri = arrow_uri(spark, path)
+
+    def scan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(uri)
+        itself = store.get_file_info(root)
+        entries = [itself] if itself.is_file else store.get_file_info(fs.FileSelector(root))
+        files = [(e.base_name, e.mtime_ns, e.size) for e in entries if e.is_file]
+        table = pa.Table.from_struct_array(pa.array(files, pa.struct(_LISTING)))
+        yield from table.to_batches(10_000)
+
+    schema = "file_name string, changed_ns bigint, length bigint"
+    changed_at = F.timestamp_micros(F.expr("changed_ns div 1000"))
+    listing = spark.range(1, numPartitions=1).mapInArrow(scan, schema)
+    return materialize(
+        listing.select(
+            F.xxhash64(*listing.columns).alias("file_id"),
+            "file_name",
+            F.convert_timezone(None, F.lit("UTC"), changed_at).alias("arrived_at"),
+        )
     )
-    return _as_deliveries(scan).unionByName(empty, allowMissingColumns=True)
-
-
-def stream_landing_folder(
-    spark: SparkSession, path: str, files_per_batch: int = 100_000
-) -> DataFrame:
-    """The files of a folder as a stream. Each name is read once, so corrections need a new one."""
-    scan = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(literal_path(path))
-    )
-    return _as_deliveries(scan)
-
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``body`` and a line end as UTF-8, replacing only that ``file_name``.
 
-    Spark's writer gives every file a folder ``file_name=<name>``. Where tasks can reach the folder
-    as a mounted path, they write plain files instead, which is many times faster.
-    """
-    files = files.select("file_name", "body")
-    if mounted := mounted_path(files.sparkSession, folder):
-        _write_plain_files(files, Path(mounted))
-    else:
-        writer = files.write.partitionBy("file_name").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").text(folder)
+def with_bodies(files: DataFrame, path: str) -> DataFrame:
+    """Add the ``body`` of each row's ``file_name`` in a folder. No other file is opened."""
+    uri = arrow_uri(files.sparkSession, path)
 
+    @F.arrow_udf("binary")
+    def read_file(names: pa.Array) -> pa.Array:
+        store, root = fs.FileSystem.from_uri(uri)
+        folder = posixpath.dirname(root) if store.get_file_info(root).is_file else root
+        bodies = []
+        for name in names.to_pylist():
+            with store.open_input_file(posixpath.join(folder, name)) as file:
+                bodies.append(file.read())
+        return pa.array(bodies, pa.binary())
 
-def read_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
-    """The ``file_name`` and ``body`` of a folder's files, in either layout of ``write_files``."""
-    files = _as_deliveries(spark.read.format("binaryFile").load(literal_path(folder)))
-    return files.select("file_name", "body").where(F.col("file_name").endswith(ending))
+    n_tasks = max(shuffle_width(files.sparkSession), math.ceil(files.count() / _FILES_PER_TASK))
+    return files.repartition(n_tasks).withColumn("body", read_file("file_name").cast("string"))
 
 
-def _write_plain_files(files: DataFrame, folder: Path) -> None:
-    """Write under a hidden name and rename, so that no reader or retried task sees half a file."""
-
-    def write_partition(rows: Iterator[Row]) -> None:
-        draft = folder / f".draft-{uuid.uuid4().hex}"
-        for file_name, body in rows:
-            draft.write_bytes(f"{body}\n".encode())
-            draft.replace(folder / file_name)
+def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
+    """One file, or a folder without its subfolders, as rows like those of ``match_files``."""
+    return with_bodies(list_files(spark, path), path)
 
-    folder.mkdir(parents=True, exist_ok=True)
-    files.foreachPartition(write_partition)
 
+def read_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
+    """The ``file_name`` and ``body`` of a folder's files with the given ending."""
+    names = list_files(spark, folder).select("file_name")
+    return with_bodies(names.where(F.col("file_name").endswith(ending)), folder)
 
-def _scanned_name() -> Column:
-    return name_in_uri(F.col("_metadata.file_name")).alias("file_name")
 
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row's ``body`` and a line end as UTF-8, replacing only that ``file_name``.
 
-def _as_deliveries(scan: DataFrame) -> DataFrame:
-    name = F.col("file_name") if "file_name" in scan.columns else _scanned_name()
-    changed_at = F.col("modificationTime")
-    return scan.select(
-        F.xxhash64(name, changed_at, "length").alias("file_id"),
-        name,
-        F.convert_timezone(None, F.lit("UTC"), changed_at).alias("arrived_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+    No reader and no retried task sees half a file. Tasks never create the folder, so a path that
+    the executors do not share fails instead of scattering files over their disks.
+    """
+    filesystem, location = locate(files.sparkSession, folder)
+    filesystem.mkdirs(location)
+    uri = arrow_uri(files.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(uri)
+        # An upload to an object store appears at once; elsewhere a rename does.
+        renames = store.type_name in ("local", "hdfs")
+        draft = posixpath.join(root, f".draft-{uuid.uuid4().hex}")
+        for batch in batches:
+            for name, body in zip(batch["file_name"].to_pylist(), batch["body"].to_pylist()):
+                target = posixpath.join(root, name)
+                with store.open_output_stream(draft if renames else target, None) as file:
+                    file.write(body + b"\n")
+                if renames:
+                    store.move(draft, target)
+            yield batch.select(["file_name"])
+
+    named_bodies = files.select("file_name", F.col("body").cast("binary"))
+    named_bodies.mapInArrow(write, "file_name string").write.save(format="noop", mode="append")

@@ -39,7 +39,7 @@ def update_insights(box_scores: DataFrame, model: ImpactModel, workspace: Worksp
     Lines are scored when they arrive and kept in a table of their own, since a later line can
     displace a namesake and bring any other player into the top three.
     """
-    seen = workspace.table("insight_lines", *LINE_KEY)
+    seen = workspace.table("insight_lines", *LINE_KEY, bucket_by="match_id")
     table = workspace.table("match_insights", "match_id")
 
     def refreshed_matches(batch: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Bring match files into a stored table as they arrive."""
+"""Keep box scores and coaching reports current while match files arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.jobs.workspace import Workspace
+from hoopmill.ml.model import ImpactModel
 from hoopmill.operators.documents import (
     DELIVERY_ORDER,
     HOME_SIDE,
@@ -15,15 +16,20 @@ from hoopmill.operators.documents import (
     parse_documents,
     rejected,
 )
+from hoopmill.operators.generation import DRY_RUN, ReportWriter, generate_reports, with_prompt
+from hoopmill.operators.insights import match_briefs
 from hoopmill.operators.lines import with_metrics
-from hoopmill.operators.widening import widen
-from hoopmill.runtime import materialize
+from hoopmill.operators.widening import MAX_STATISTICS, admit_statistics, widen
+from hoopmill.runtime import cached, concurrently
 from hoopmill.sources.keyed_table import KeyedTable
-from hoopmill.streaming.runner import catch_up
+from hoopmill.streaming.runner import for_each_batch
 
 
 def ingest_arrivals(
-    deliveries: DataFrame, workspace: Workspace, sides: Sequence[str] = HOME_SIDE
+    deliveries: DataFrame,
+    workspace: Workspace,
+    sides: Sequence[str] = HOME_SIDE,
+    max_statistics: int = MAX_STATISTICS,
 ) -> KeyedTable:
     """Keep each match's latest accepted version in the box-score table that batch jobs use.
 
@@ -31,19 +37,69 @@ def ingest_arrivals(
     statistic that first turns up in a later batch becomes a new column.
     """
     table = workspace.box_scores
+
+    def store(rows: DataFrame) -> None:
+        table.upsert(with_metrics(rows))
+
+    _follow_versions(deliveries, workspace, table, store, sides, max_statistics)
+    return table
+
+
+def report_on_arrivals(
+    deliveries: DataFrame,
+    model: ImpactModel,
+    workspace: Workspace,
+    writer: ReportWriter = DRY_RUN,
+    sides: Sequence[str] = HOME_SIDE,
+) -> KeyedTable:
+    """Keep a coaching report on each match's latest accepted version.
+
+    The generator is called only for new and corrected matches. Where it fails, the row has an
+    ``error`` and no ``report``. A match without rated lines has an empty ``top3``.
+    """
+    table = workspace.table("match_reports", "match_id", bucket_by="match_id")
+
+    def store(rows: DataFrame) -> None:
+        with cached(rows) as box_scores:
+            versions = box_scores.select("match_id", *DELIVERY_ORDER).distinct()
+            briefs = versions.join(match_briefs(box_scores, model), "match_id", "left")
+            reports = generate_reports(with_prompt(briefs, writer.template), writer)
+            completed = {"run_id": F.lit(model.run_id), "top3": F.coalesce("top3", F.array())}
+            table.upsert(reports.withColumns(completed))
+
+    _follow_versions(deliveries, workspace, table, store, sides, MAX_STATISTICS)
+    return table
+
+
+def _follow_versions(
+    deliveries: DataFrame,
+    workspace: Workspace,
+    table: KeyedTable,
+    store: Callable[[DataFrame], None],
+    sides: Sequence[str],
+    max_statistics: int,
+) -> None:
+    """Quarantine bad files, and ``store`` the rows of matches newer than those in ``table``."""
     recency = F.struct(*DELIVERY_ORDER)
 
-    def newer_matches(batch: DataFrame) -> DataFrame:
-        documents = materialize(parse_documents(list_match_files(batch), sides))
-        workspace.quarantine.upsert(rejected(documents))
+    def newer_matches(documents: DataFrame) -> DataFrame:
         versions = documents.select("match_id", *DELIVERY_ORDER)
-        held = table.read(versions.schema, only=versions.select("match_id").distinct())
-        newer = (
+        held = table.read(versions.schema, only=versions.select("match_id"))
+        return (
             latest_versions(documents)
             .join(held.distinct().select("match_id", recency.alias("_held")), "match_id", "left")
             .where(F.col("_held").isNull() | (recency > F.col("_held")))
         )
-        return with_metrics(widen(box_rows(newer)))
 
-    catch_up(deliveries, table, newer_matches)
-    return table
+    def process(batch: DataFrame) -> None:
+        with cached(parse_documents(list_match_files(batch), sides)) as parsed:
+            documents, statistics = admit_statistics(parsed, max_statistics)
+            concurrently(
+                batch.sparkSession,
+                [
+                    lambda: workspace.quarantine.upsert(rejected(documents)),
+                    lambda: store(widen(box_rows(newer_matches(documents)), statistics)),
+                ],
+            )
+
+    for_each_batch(deliveries, table, process)

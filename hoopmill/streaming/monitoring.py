@@ -1,6 +1,7 @@
 """Watch training runs and their logged predictions as the records arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from hoopmill.functions.grading import DEFAULT_GATES, Gates
 from hoopmill.jobs.workspace import Workspace
@@ -8,9 +9,9 @@ from hoopmill.operators.joins import look_up
 from hoopmill.operators.lines import LINE_KEY, rated_lines
 from hoopmill.operators.prediction_log import daily_errors, logged_rows
 from hoopmill.operators.run_history import drift_verdicts
-from hoopmill.runtime import materialize
+from hoopmill.runtime import cached, materialize
 from hoopmill.sources.keyed_table import KeyedTable
-from hoopmill.streaming.runner import catch_up, each_once
+from hoopmill.streaming.runner import catch_up, each_once, for_each_batch
 
 
 def monitor_drift(
@@ -21,19 +22,17 @@ def monitor_drift(
     The stored verdicts are the memory of earlier runs. A batch is judged together with those of
     its experiments, and only new verdicts and the ones that a late run changed are written.
     """
-    table = workspace.table("drift_verdicts", "run_id")
-
-    def changed_verdicts(batch: DataFrame) -> DataFrame:
-        if not table.exists():
-            return drift_verdicts(batch, gates)
-        experiments = batch.select("experiment").distinct()
-        judged = materialize(look_up(table.read(), experiments, ["experiment"], "left_semi"))
-        unjudged = batch.join(judged, "run_id", "left_anti")
-        verdicts = drift_verdicts(judged.select(*batch.columns).unionByName(unjudged), gates)
-        pair = ["run_id", "previous_run_id"]
-        return look_up(verdicts, judged.select(*pair), pair, "left_anti")
-
-    catch_up(runs.select("run_id", "experiment", "start_time", "test_r2"), table, changed_verdicts)
+    table = workspace.table("drift_verdicts", "run_id", bucket_by="experiment")
+
+    def judge(batch: DataFrame) -> None:
+        schema = StructType(list(batch.schema)).add("previous_run_id", "string")
+        with cached(table.read(schema, only=batch.select("experiment").distinct())) as judged:
+            unjudged = batch.join(judged, "run_id", "left_anti")
+            verdicts = drift_verdicts(judged.select(*batch.columns).unionByName(unjudged), gates)
+            pair = ["run_id", "previous_run_id"]
+            table.upsert(look_up(verdicts, judged.select(*pair), pair, "left_anti"))
+
+    for_each_batch(runs.select("run_id", "experiment", "start_time", "test_r2"), table, judge)
     return table
 
 

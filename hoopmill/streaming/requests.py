@@ -17,12 +17,12 @@ def await_match_data(
 ) -> KeyedTable:
     """Keep one answer per request: ``immediate``, ``waited``, or ``no_data`` after the patience.
 
-    Only the rows' own timestamps decide. A request whose match has not been read yet stands as
-    ``no_data`` at its deadline, and is answered anew when the match turns up. A watermarked join
-    of the streams would lose rows read late, and would never answer the last requests.
+    Only the rows' own timestamps decide. A request whose match has not been read yet is marked
+    ``waiting``. It stands as ``no_data`` at its deadline, and is answered anew when the match turns
+    up. A watermarked join would lose rows read late, and would never answer the last requests.
     """
-    ready_times = workspace.table("match_ready_times", "match_id")
-    answers = workspace.table("request_answers", "request_id")
+    ready_times = workspace.table("match_ready_times", "match_id", bucket_by="match_id")
+    answers = workspace.table("request_answers", "request_id", bucket_by="match_id")
     loads = rated_rows(box_scores, "loaded_at").select(
         "match_id", F.col("loaded_at").alias("ready_at")
     )
@@ -33,9 +33,9 @@ def await_match_data(
         touched = ready_times.upsert(_earliest(loaded.unionByName(known))).select("match_id")
 
         asked = batch.where(F.col("request_id").isNotNull()).select(*_REQUEST)
-        waiting = look_up(answers.read(asked.schema), touched, ["match_id"], "left_semi")
-        due = asked.unionByName(waiting).distinct()
-        return _answer(look_up(due, ready_times.read(loaded.schema), ["match_id"]), patience_hours)
+        due = asked.unionByName(answers.read(asked.schema, only=touched)).distinct()
+        ready = ready_times.read(loaded.schema, only=batch.select("match_id").distinct())
+        return _answer(look_up(due, ready, ["match_id"]), patience_hours)
 
     arrivals = requests.select(*_REQUEST).unionByName(loads, allowMissingColumns=True)
     catch_up(arrivals, answers, changed_answers)
@@ -54,4 +54,5 @@ def _answer(requests: DataFrame, patience_hours: int) -> DataFrame:
         *_REQUEST,
         outcome.otherwise("no_data").alias("outcome"),
         F.greatest(asked_at, F.least(ready_at, deadline)).alias("answered_at"),
+        (ready_at.isNull() & F.col("match_id").isNotNull()).alias("waiting"),
     )

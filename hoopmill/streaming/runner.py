@@ -1,6 +1,5 @@
-"""Read stored tables as streams, and run a stream until it has caught up."""
+"""Run a stream until it has caught up, keeping its progress for the next start."""
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
@@ -8,10 +7,8 @@ from threading import Lock
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmill.runtime import new_folder, shuffle_width
-from hoopmill.sources.filesystem import count_input_files
+from hoopmill.runtime import shuffle_width
 from hoopmill.sources.keyed_table import KeyedTable
-from hoopmill.sources.tables import SCHEMAS, table_path
 
 # No row is ever dropped for being late, so state is kept for good and must not live on the heap.
 _STATE_SETTINGS = {
@@ -21,27 +18,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _SETTINGS_LOCK = Lock()
-_VERSIONS_BEFORE_COMPACTION = 64
-_CUT_FILES_PER_BATCH = 4
-_MOST_FILES_PER_BATCH = 10_000
-
-
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """An input table as a stream in several batches, to backfill a streaming job.
-
-    A table of several files is streamed where it lies. A stream reads whole files, so a table of
-    one file is first cut into several, its rows unchanged.
-    """
-    path, reader = table_path(data_dir, name), spark.read.schema(SCHEMAS[name])
-    table = reader.parquet(path)
-    if count_input_files(table) < 2:
-        path = new_folder(spark, "replay")
-        rows_per_file = math.ceil(table.count() / (batches * _CUT_FILES_PER_BATCH))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        table = reader.parquet(path)
-    files_per_batch = min(math.ceil(count_input_files(table) / batches), _MOST_FILES_PER_BATCH)
-    stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return stream.parquet(path)
 
 
 def each_once(stream: DataFrame, keys: list[str]) -> DataFrame:
@@ -64,22 +40,27 @@ def catch_up(
     table: KeyedTable,
     changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> None:
-    """Upsert all that has arrived into ``table``, batch by batch, and then stop.
+    """Upsert all that has arrived into ``table``. ``changes`` turns a batch into its rows."""
+    for_each_batch(stream, table, lambda batch: table.upsert(changes(batch)))
+
+
+def for_each_batch(
+    stream: DataFrame, table: KeyedTable, process: Callable[[DataFrame], object]
+) -> None:
+    """Process all that has arrived, batch by batch, and then stop.
 
-    ``changes`` turns a batch into the rows to upsert, where these differ. Progress and state are
-    kept in the table's folder, so the next call goes on from there. After a stop, the last batch
-    may run twice; an upsert makes that harmless.
+    Progress and state are kept in the folder of the table that is being built, so the next call
+    goes on from there. After a stop, the last batch may run twice; upserts make that harmless.
     """
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}/_progress")
         .trigger(availableNow=True)
-        .foreachBatch(lambda batch, batch_id: table.upsert(changes(batch)))
+        .foreachBatch(lambda batch, batch_id: process(batch))
     )
     with _stream_defaults(stream.sparkSession):
         query = writer.start()
     query.awaitTermination()
-    table.compact(beyond=_VERSIONS_BEFORE_COMPACTION)
 
 
 @contextmanager

@@ -5,7 +5,7 @@ import pytest
 
 from hoopmill.ml.scoring import permutation_errors
 from hoopmill.operators import profiling
-from hoopmill.operators.bootstrap import r2_intervals
+from hoopmill.operators.bootstrap import block_draws, r2_intervals
 from tests.builders import day, line, logged, points_model, table
 
 
@@ -63,6 +63,18 @@ def test_intervals_agree_with_resampling_by_brute_force(spark):
         assert row.verdict == row.run_id
 
 
+def test_the_blocks_of_a_run_together_draw_exactly_its_rows():
+    root, left = {"seed": 1, "n_rows": 60, "n_left": 40}, {"seed": -2, "n_rows": 40, "n_left": 10}
+    paths = {
+        10: [root | {"goes_left": True}, left | {"goes_left": True}],
+        30: [root | {"goes_left": True}, left | {"goes_left": False}],
+        20: [root | {"goes_left": False}],
+    }
+    draws = np.array([block_draws(path, n_rows, 4_000) for n_rows, path in paths.items()])
+    assert set(draws.sum(axis=0)) == {60} == set(block_draws([], 60, 5))
+    assert draws.mean(axis=1) == pytest.approx(list(paths), rel=0.03)
+
+
 def test_shuffled_error_is_near_its_mean_over_all_donors(spark):
     points = np.sort(np.random.default_rng(6).integers(0, 20, 4_500)).astype(float)
     predicted = 1.0 + (points > 5) + (points > 15)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from hoopmill import cli
 from hoopmill.jobs import ingest
 from hoopmill.plans.ingest import process_selected_matches
 from hoopmill.sources.csv_datasets import read_csv_dataset
@@ -33,7 +34,10 @@ def test_a_selection_replaces_its_own_matches_and_no_others(spark, workspace):
         delivery(4, "data_8_2024.json", corrected, on=1),
         delivery(5, "data_007_2023.json", "cut off on purpose", on=2),
     ]
-    second = ingest.process_matches(table(spark, "match_files", files), workspace, selection="2023")
+    only_2023 = ingest.Intake(selection="2023")
+    second = ingest.process_matches(table(spark, "match_files", files), workspace, only_2023)
+    [written] = second.exports.collect()
+    assert written.match_id == "007" and "player_impact" in Path(written.location).read_text()
 
     assert (second.n_matches, second.n_rejected) == (1, 1)
     assert exported_names(workspace) == {
@@ -66,6 +70,41 @@ def test_a_folder_is_read_whole_file_by_file_without_its_subfolders(spark, works
     assert read_landing_folder(spark, str(landing / "old" / "data_1_2024.json")).count() == 1
 
 
+def test_one_file_replaces_only_its_match_unless_a_rebuild_is_asked_for(spark, workspace, tmp_path):
+    def ingest_path(path, *options):
+        assert cli.main(["ingest", str(path), workspace.root, *options], spark) == 0
+        return dict(
+            read_csv_dataset(spark, workspace.merged_csv).groupBy("match_id").count().collect()
+        )
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ("data_1_2024.json", "_2.json", ".copy_3.json"):
+        (landing / name).write_text(document())
+    assert ingest_path(landing) == {"1": 7, "2": 7, "3": 7}
+    (landing / "_2.json").write_text(document(side(pl=roster("1"))))
+    assert ingest_path(landing / "_2.json") == {"1": 7, "2": 2, "3": 7}
+    assert ingest_path(landing / "_2.json", "--rebuild") == {"2": 2}
+
+
+def test_a_document_whose_statistics_fit_no_table_stops_no_other(spark, workspace):
+    too_wide = document(side(pl=roster("1", **{f"sExtra{n}": n for n in range(2_001)})))
+    files = [
+        delivery(1, "a.json", document(side(pl=roster("1", sZone=1)))),
+        delivery(2, "b.json"),
+        delivery(3, "b.json", too_wide, on=1),
+        delivery(4, "c.json", document(side(pl=roster("1", spoints=1)))),
+    ]
+    result = ingest.store_matches(table(spark, "match_files", files), workspace)
+    assert {row.file_id for row in result.rows.collect()} == {1, 2}
+    assert "sZone" in result.rows.columns and "sExtra0" not in result.rows.columns
+    held = sorted(workspace.quarantine.read().collect())
+    assert [(row.file_id, row.reason) for row in held] == [
+        (3, "unfit_statistics"), (4, "unfit_statistics")
+    ]
+    assert held[0].body == too_wide
+
+
 def test_merging_replaces_sides_whole_and_adds_columns(spark, workspace):
     stored = [
         totals("7", "1", "Home", 1),

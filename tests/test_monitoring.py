@@ -74,3 +74,13 @@ def test_recomputed_scores_keep_the_rest_of_a_run(spark, workspace):
     assert (merged["max_depth"], merged["status"]) == ("None", "production_ready")
     assert merged["importances"] == [{"feature": "spoints", "weight": 1.0}]
     assert_same_rows(merge(), [merged])
+
+
+def test_a_run_known_only_from_the_log_stays_inserted(spark, workspace):
+    monitoring.start_history(table(spark, "model_runs", [run("old", 0.5)]), workspace)
+    log = table(spark, "prediction_log", [logged(name, "m", 0, 1.0) for name in ("old", "new")])
+    for _ in range(2):
+        box_scores = table(spark, "box_scores", [line("m", 0, "A", 2)])
+        monitoring.record_logged_metrics(log, box_scores, workspace)
+    origins = dict(workspace.runs.read().select("run_id", "origin").collect())
+    assert origins == {"old": "updated", "new": "inserted"}

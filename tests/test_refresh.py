@@ -1,6 +1,7 @@
 """The whole chain: gates, retries, resuming after a stop, and the command line."""
 
 from datetime import date
+from itertools import product
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,11 +9,14 @@ import pytest
 
 from hoopmill import cli
 from hoopmill.functions.grading import Gates
+from hoopmill.functions.report_text import NO_DATA
 from hoopmill.jobs import refresh
+from hoopmill.jobs.ingest import Intake
 from hoopmill.jobs.reporting import reports_of_run
 from hoopmill.jobs.training import RunSpec
+from hoopmill.sources.csv_datasets import read_csv_dataset
 from hoopmill.sources.tables import read_table, table_path
-from tests.builders import SMALL_FOREST, SMALL_RUN, delivery, table
+from tests.builders import SMALL_FOREST, SMALL_RUN, delivery, document, side, table
 
 TODAY = date(2024, 1, 31)
 
@@ -39,9 +43,27 @@ def test_a_run_that_fails_its_gate_still_saves_its_reports(spark, data_dir, work
     assert cli.main(["train", workspace.root, *from_nothing], spark) == 0
     assert cli.main(["check-drift", workspace.root], spark) == 1
 
-    one_match = ["--match", reports[0].match_id, "--name", "one"]
-    assert cli.main(["report", workspace.root, *one_match], spark) == 0
-    assert reports_of_run(workspace, "one").read().count() == 1
+    two_matches = ["--match", reports[0].match_id, "unknown", "--name", "two"]
+    assert cli.main(["report", workspace.root, *two_matches], spark) == 0
+    answers = reports_of_run(workspace, "two").read().collect()
+    has_no_data = {row.match_id: NO_DATA in row.report for row in answers}
+    assert has_no_data == {reports[0].match_id: False, "unknown": True}
+
+
+def test_the_chain_takes_a_selection_and_sides_and_refreshes_the_exports(spark, workspace):
+    both_sides = document(away=side(name="Away"))
+    files = [delivery(n, f"data_{n}_{2021 + n % 2}.json", both_sides) for n in range(4)]
+    intake = Intake(selection="2021", sides=("1", "2"))
+    result = refresh.ingest_train_report(
+        table(spark, "match_files", files), workspace, spec=SMALL_RUN, intake=intake
+    )
+    assert sorted(row.match_id for row in result.exports.collect()) == ["0", "2"]
+
+    later = Intake(selection="data_1", sides=("1", "2"))
+    refresh.DailyRun(table(spark, "match_files", files), workspace, TODAY, intake=later).process()
+    merged = read_csv_dataset(spark, workspace.merged_csv).where("row_pos = -1").collect()
+    assert sorted((row.match_id, row.team_key) for row in merged) == list(product("012", "12"))
+    assert len(list(Path(workspace.match_csvs).iterdir())) == 3
 
 
 def test_an_unreadable_history_is_an_error_and_no_verdict(spark, workspace):
@@ -62,7 +84,7 @@ def test_a_stopped_day_resumes_at_its_first_unfinished_stage(deliveries, workspa
         with pytest.raises(KeyboardInterrupt):
             day.refresh_and_grade()
 
-    for finished in ("store_matches", "train_impact_model"):
+    for finished in ("process_matches", "train_impact_model"):
         monkeypatch.setattr(refresh, finished, Mock(side_effect=AssertionError))
     [result] = day.refresh_and_grade().collect()
     [recorded] = workspace.runs.read().collect()

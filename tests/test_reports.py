@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from hoopmill.functions.report_text import NO_DATA
+from hoopmill.functions.report_text import NO_DATA, OFFLINE_LABEL
 from hoopmill.functions.text import fixed_point
 from hoopmill.jobs import reporting
 from hoopmill.operators.generation import ReportWriter, build_prompts
@@ -89,18 +89,20 @@ def test_each_match_is_generated_once_and_a_failure_stays_on_its_rows(spark, box
     assert all(row.status == "no_data" and row.report and NO_DATA in row.prompt for row in unknown)
 
 
-def test_a_draft_stands_in_where_no_language_model_answers(spark, box_scores, workspace):
+def test_the_offline_generator_says_what_it_is_and_a_failure_gets_no_text(
+    spark, box_scores, workspace
+):
     model = points_model(spark)
-    drafts = reporting.review_matches(box_scores, model, workspace, None).collect()
+    drafts = reporting.review_matches(box_scores, model, workspace).collect()
     texts = {row.match_id: row.report for row in drafts}
-    assert {row.written_by for row in drafts} == {"rules"}
+    assert all(row.written_by == "offline_rules" and OFFLINE_LABEL in row.report for row in drafts)
     assert f"1. {AWKWARD_NAME} : " in texts["007"] and "mal protégé" in texts["007"]
     assert NO_DATA in texts["totals only"]
 
     moody = ReportWriter(lambda prompt, **options: "Bravo" if "Elsewhere" in prompt else None)
     reviews = reporting.review_matches(box_scores, model, workspace, moody).collect()
-    assert {row.match_id: row.report for row in reviews} == texts | {"7": "Bravo"}
-    assert all((row.written_by == "rules") == bool(row.error) for row in reviews)
+    assert {row.match_id: row.report for row in reviews} == dict.fromkeys(texts) | {"7": "Bravo"}
+    assert all((row.report is None) == bool(row.error) for row in reviews)
 
 
 def test_the_chat_endpoint_sends_the_prompt_and_its_options(monkeypatch):

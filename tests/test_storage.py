@@ -1,12 +1,16 @@
 """Upsertable tables, named files, and the choice of the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from hoopmill.runtime import materialize, shared_folder, small_table
+from hoopmill.runtime import Scratch, materialize, shared_folder, small_table
+from hoopmill.sources import keyed_table
 from hoopmill.sources.whole_files import read_files, write_files
+from tests.builders import line, table
 
 
 def rows(spark, *pairs):
@@ -65,6 +69,48 @@ def test_named_files_are_replaced_one_by_one(spark, tmp_path, is_mounted):
     assert write() == {}
     assert write(a="old", b="") == {"a%2F+.txt": "old\n", "b%2F+.txt": "\n"}
     assert write(a="é\r\n🏀") == {"a%2F+.txt": "é\r\n🏀\n", "b%2F+.txt": "\n"}
+    assert sorted(
+        path.name for path in (tmp_path / "files").rglob("*")
+    ) == ["a%2F+.txt", "b%2F+.txt"]
+
+
+def test_many_small_writes_are_folded_without_rewriting_the_large_one(
+    spark, workspace, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "_MOST_VERSIONS", 3)
+    stored = workspace.table("t", "key", bucket_by="key")
+    stored.upsert(rows(spark, *((str(n), n) for n in range(5_000))))
+    [large] = stored.live_versions()
+    for n in range(5):
+        stored.upsert(rows(spark, (str(n), -1), ("latest", -n - 1)))
+    assert stored.live_versions()[0] == large and len(stored.live_versions()) <= 3
+    changed = dict(stored.read().where("value < 0").collect())
+    assert changed == dict.fromkeys("01234", -1) | {"latest": -5} and stored.read().count() == 5_001
+
+
+def test_a_read_of_one_match_or_one_season_opens_only_its_files(spark, workspace, set_conf):
+    set_conf(keyed_table.BUCKETS_SETTING, "8")
+    lines = [line(str(n), 0, "A", 1, season=f"0{n % 2}") for n in range(200)]
+    workspace.box_scores.upsert(table(spark, "box_scores", lines))
+    assert len(list(Path(workspace.box_scores.path).rglob("*.parquet"))) == 16
+
+    def files_read(rows, expected_rows):
+        assert len(rows.collect()) == expected_rows
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numFiles").value()
+
+    set_conf(keyed_table.BUCKETS_SETTING, "3")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    one_match = small_table(spark, [{"match_id": "7"}], "match_id string")
+    assert files_read(workspace.box_scores.read(only=one_match), 1) == 2
+    assert files_read(workspace.box_scores.read().where("season = '01'"), 100) == 8
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with Scratch(spark) as scratch:
+        file = Path(urlparse(scratch.table(spark.range(3)).inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists() and Path(spark.conf.get("spark.checkpoint.dir")).exists()
 
 
 def test_intermediate_rows_go_to_the_checkpoint_folder(spark):

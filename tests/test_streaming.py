@@ -1,13 +1,18 @@
 """Streams remember across restarts, and a batch that runs twice changes nothing."""
 
+import os
+import time
+import uuid
+from itertools import product
 from pathlib import Path
 
 import pytest
 
+from hoopmill.operators.generation import ReportWriter
 from hoopmill.sources.keyed_table import KeyedTable
 from hoopmill.sources.tables import SCHEMAS
-from hoopmill.sources.whole_files import stream_landing_folder
 from hoopmill.streaming import box_scores, match_files, monitoring, requests
+from hoopmill.streaming.sources import stream_landing_folder
 from tests.builders import (
     day,
     delivery,
@@ -81,16 +86,59 @@ def test_corrections_replace_a_match_and_older_files_do_not(arrive, workspace, c
     assert shown(workspace.quarantine, "file_id", "reason") == [(5, "malformed_json")]
 
 
-def test_a_landing_folder_is_streamed_once(spark, workspace, tmp_path):
+def test_a_landing_folder_is_streamed_once_and_loses_no_delivery(workspace, tmp_path):
+    def ingest_new():
+        return match_files.ingest_arrivals(
+            stream_landing_folder(workspace, str(landing)), workspace
+        )
+
     landing = tmp_path / "landing"
     (landing / "old").mkdir(parents=True)
     for name in ("data_1_2024.json", "notes.txt", "old/data_2_2024.json"):
         (landing / name).write_text(document())
     for _ in range(2):
-        stored = match_files.ingest_arrivals(stream_landing_folder(spark, str(landing)), workspace)
+        stored = ingest_new()
         assert shown(stored, "match_id") == [("1",)] * 7
     assert len(stored.live_versions()) == 1
 
+    for name in ("data_1_2024.json", "data_3_2024.json", "_4.json"):
+        (landing / name).write_text(document(side(pl=roster("1"))))
+    month_ago = time.time() - 30 * 86_400
+    os.utime(landing / "data_3_2024.json", (month_ago, month_ago))
+    (landing / "data_5_2024.json").write_text("")
+    assert shown(ingest_new(), "match_id", "row_pos") == list(product("134", (-1, 0)))
+    assert shown(workspace.quarantine, "file_name") == [("data_5_2024.json",)]
+
+
+def test_only_new_and_corrected_matches_get_a_new_report(
+    spark, arrive, workspace, crash_then_restart
+):
+    def generator(prompt, **options):
+        if "Unlucky" in prompt:
+            raise TimeoutError("no reply")
+        return uuid.uuid4().hex
+
+    def report_on(arrivals):
+        stored = match_files.report_on_arrivals(
+            arrivals, points_model(spark), workspace, ReportWriter(generator)
+        )
+        return {row.match_id: row for row in stored.read().collect()}
+
+    assert report_on(arrive("match_files", delivery(0, "a.json", "broken on purpose"))) == {}
+    first = report_on(arrive("match_files", delivery(1, "a.json"), delivery(2, "b.json", on=5)))
+    later = arrive(
+        "match_files",
+        delivery(3, "a.json", document(side(pl=roster("1"))), on=1),
+        delivery(4, "b.json", on=4),
+        delivery(5, "c.json", document(side(pl=roster("1", name="Unlucky")))),
+        delivery(6, "d.json", document(side(pl=roster("1", name="tot_s")))),
+    )
+    second = crash_then_restart("match_reports", lambda: report_on(later))
+    assert second["b"] == first["b"] and second["a"].report != first["a"].report
+    assert (second["a"].file_id, list(map(tuple, second["a"].top3))) == (3, [("P1", 3, 18, 6)])
+    assert second["c"].report is None and "no reply" in second["c"].error
+    assert (second["d"].top3, second["d"].key_stats) == ([], None)
+
 
 def test_a_late_line_displaces_its_namesake(spark, arrive, workspace, crash_then_restart):
     model = points_model(spark)
@@ -154,7 +202,7 @@ def test_prediction_errors_add_up_across_restarts(spark, arrive, workspace):
 def test_a_waiting_request_is_released_after_a_restart(arrive, workspace, crash_then_restart):
     asked = arrive("report_requests", request(1, "m"), request(2, "m", 3), request(3, "m", -1))
     stored = requests.await_match_data(asked, arrive("box_scores"), workspace)
-    assert shown(stored, "outcome") == [("no_data",)] * 3
+    assert shown(stored, "outcome", "waiting") == [("no_data", True)] * 3
 
     loaded = arrive("box_scores", line("m", 0, "A", 1, loaded_at=day(0.5)), line("m", 1, "B", 1))
     stored = crash_then_restart(
@@ -162,3 +210,4 @@ def test_a_waiting_request_is_released_after_a_restart(arrive, workspace, crash_
     )
     expected = [(1, "waited", day(0.5)), (2, "immediate", day(3)), (3, "no_data", day(0))]
     assert shown(stored, "request_id", "outcome", "answered_at") == expected
+    assert shown(stored, "waiting") == [(False,)] * 3

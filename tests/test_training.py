@@ -6,16 +6,18 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from hoopmill import runtime
 from hoopmill.functions.accuracy import accuracy
 from hoopmill.jobs.training import RunSpec, train_impact_model
+from hoopmill.ml import fitting
 from hoopmill.ml.features import feature_names, training_matrix
-from hoopmill.ml.fitting import fit_impact_model
 from hoopmill.ml.model import DEFAULT_SETTINGS, ForestSettings, load_model
 from hoopmill.ml.scaler import Scaler
-from hoopmill.ml.scoring import explain, prediction, score
+from hoopmill.ml.scoring import explain, score
 from hoopmill.ml.splits import bucket, with_exact_split, with_split
 from hoopmill.runtime import small_table
-from tests.builders import SMALL_FOREST, SMALL_RUN, line, table
+from tests.builders import SMALL_RUN, line, table
+from tests.comparison import assert_same_rows
 
 LABEL_TERMS = ["splusminuspoints", "spoints", "sreboundstotal", "sassists", "sturnovers"]
 
@@ -52,7 +54,7 @@ def test_the_exact_split_takes_the_least_digests(spark, n_rows):
 
 def test_the_default_forest_predicts_held_out_rows_and_reloads_the_same(archive, workspace):
     run = train_impact_model(archive, workspace, RunSpec("trial", "first"))
-    assert DEFAULT_SETTINGS == ForestSettings(n_trees=100, max_depth=10, seed=42)
+    assert DEFAULT_SETTINGS == ForestSettings(n_trees=100, max_depth=10, seed=42, max_bins=128)
     assert (run.experiment, run.run_name, run.n_estimators) == ("trial", "first", "100")
     assert run.test_r2 > 0.9 and run.status == "production_ready"
 
@@ -87,12 +89,14 @@ def test_neither_held_out_rows_nor_row_order_change_the_fit(archive, workspace):
     assert workspace.runs.read().count() == workspace.models.read().count() == 2
 
 
-def test_a_forest_cut_to_a_depth_predicts_like_one_fitted_to_it(archive):
-    rows, shallow = training_matrix(archive), ForestSettings(SMALL_FOREST.n_trees, max_depth=2)
-    cut = fit_impact_model(rows, LABEL_TERMS, SMALL_FOREST).cut_to(shallow)
-    fitted = fit_impact_model(rows, LABEL_TERMS, shallow)
-    gaps = rows.select(prediction(rows, cut) - prediction(rows, fitted)).collect()
-    assert max(abs(gap) for (gap,) in gaps) < 1e-9
+def test_two_and_eight_cores_grow_the_same_trees(archive, workspace, monkeypatch):
+    forests = []
+    for slots in (2, 8):
+        monkeypatch.setattr(runtime, "task_slots", lambda spark, slots=slots: slots)
+        monkeypatch.setattr(fitting, "_ROWS_PER_FIRST_TASK", 400)
+        run = train_impact_model(archive.repartition(slots), workspace, SMALL_RUN)
+        forests.append(load_model(workspace.models.read(), run.run_id).nodes)
+    assert_same_rows(*forests)
 
 
 def test_one_training_row_gives_a_constant_model_without_a_score(spark, workspace):
@@ -100,4 +104,6 @@ def test_one_training_row_gives_a_constant_model_without_a_score(spark, workspac
     run = train_impact_model(box_scores, workspace, SMALL_RUN)
     assert (run.n_train, run.n_test, run.test_r2, run.status) == (1, 0, None, "needs_tuning")
     assert {weight for _, weight in run.importances} == {0.0}
-    assert score(box_scores, load_model(workspace.models.read())).first().impact_pred == 4.0
+    model = load_model(workspace.models.read())
+    assert score(box_scores, model).first().impact_pred == 4.0
+    assert len(model.nodes) == SMALL_RUN.settings.n_trees
