@@ -131,8 +131,8 @@ def report(report_id: int, match_id: str | None, body: str | None, on: float = 0
     return ids | {"created_at": day(on), "body": body} | others
 
 
-def points_model(spark: SparkSession) -> ImpactModel:
-    """One tree that predicts 1 up to 5 points, 2 up to 15, and 3 beyond."""
+def saved_points_model(run_id: str = "m", on: float = 0) -> dict:
+    """A row of ``saved_models``: one tree that predicts 1 up to 5 points, 2 up to 15, 3 beyond."""
     nodes = [
         (0, 1, "spoints", 0.0, 2.0),
         (0, 2, None, None, 1.0),
@@ -140,5 +140,10 @@ def points_model(spark: SparkSession) -> ImpactModel:
         (0, 6, None, None, 2.0),
         (0, 7, None, None, 3.0),
     ]
-    row = {"run_id": "m", "saved_at": day(0), "features": [("spoints", 5.0, 2.0)], "nodes": nodes}
-    return load_model(table(spark, "saved_models", [row]))
+    scaler = [("spoints", 5.0, 2.0)]
+    return {"run_id": run_id, "saved_at": day(on), "features": scaler, "nodes": nodes}
+
+
+def points_model(spark: SparkSession) -> ImpactModel:
+    """``saved_points_model``, loaded."""
+    return load_model(table(spark, "saved_models", [saved_points_model()]))

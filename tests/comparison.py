@@ -36,6 +36,14 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert _alike(got, wanted, tolerance), f"\n{got}\ninstead of\n{wanted}"
 
 
+def assert_rows(result: DataFrame, columns: str, *expected: tuple) -> None:
+    """The result has exactly these rows, as far as the named columns go."""
+    names = columns.split()
+    assert_same_rows(
+        result.select(*names), [dict(zip(names, row, strict=True)) for row in expected]
+    )
+
+
 def _sort_key(row: dict) -> tuple:
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row.values() if isinstance(value, float)]

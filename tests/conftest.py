@@ -2,12 +2,16 @@
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.operators.sequences import GROUP_ROWS_SETTING
 from hoopmill.runtime import build_session
-from hoopmill.sources.tables import read_table
+from hoopmill.sources.tables import SCHEMAS, read_table, table_path
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +50,19 @@ def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "work space"))
 
 
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Run a named query on tables with the given rows, and return its result."""
+
+    def run_query(query, **tables):
+        for name, rows in tables.items():
+            schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+            pq.write_table(pa.Table.from_pylist(rows, schema), table_path(str(tmp_path), name))
+        return query(spark, str(tmp_path))
+
+    return run_query
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings until the test ends."""
