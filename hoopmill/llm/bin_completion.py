@@ -18,7 +18,8 @@ def pack_sizes(sizes: Sequence[int], capacity: int, max_steps: int) -> Bins:
     wasted so far still allows a bin fewer. If the steps run out, best fit completes the deepest
     branch, which replaces the incumbent if it is better.
     """
-    best, fewest, total = best_fit_decreasing(sizes, capacity), lower_bound(sizes, capacity), sum(sizes)
+    best = best_fit_decreasing(sizes, capacity)
+    fewest, total = lower_bound(sizes, capacity), sum(sizes)
     stock = _Stock(sizes, capacity, max_steps)
     bins, deepest, waste = [], [], 0
     levels = [stock.completions((len(best) - 1) * capacity - total)]

@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from hoopmill.llm.tables import ids_and_texts, without_ids
 from hoopmill.llm.text_blocks import (
@@ -89,29 +91,29 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     items = items.toDF("item_id", "question", "text").distinct()
     n_parts = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / rules.index_bytes)
     texts = spread(ids_and_texts(docs))
-    leaks = [
-        _search(texts, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part), rules)
-        for part in range(n_parts)
-    ]
+    part_no = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+    leaks = [_search(texts, items.where(part_no == part), rules) for part in range(n_parts)]
     return reduce(DataFrame.union, leaks, small_table(docs.sparkSession, [], LEAKS))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
     """``docs`` without the ids that an item has leaked into. Rows without an id stay."""
     return without_ids(docs, materialize(find_leaks(docs, items, rules)))
 
 
 def _search(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     benchmark = _Benchmark(items.toArrow(), rules)
+    leak_type = to_arrow_type(StructType.fromDDL(LEAKS))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            if leaks := benchmark.leaks(_words(block["text"])):
-                rows, items = map(list, zip(*leaks))
-                evidence = zip(zip(*leaks.values()), [pa.float64()] * 2 + [pa.bool_(), pa.float64()])
-                columns = [block["doc_id"].take(rows), benchmark.item_ids.take(items)]
-                columns += [pa.array(values, kind, from_pandas=True) for values, kind in evidence]
-                yield pa.record_batch(columns, [field.split()[0] for field in LEAKS.split(",")])
+            leaks = [
+                (block["doc_id"][row].as_py(), benchmark.item_ids[item], *evidence)
+                for (row, item), evidence in benchmark.leaks(_words(block["text"])).items()
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(leaks, leak_type, from_pandas=True))
 
     return texts.mapInArrow(search, LEAKS)
 
@@ -126,7 +128,7 @@ class _Benchmark:
     def __init__(self, items: pa.Table, rules: LeakRules):
         lengths = np.bincount(_words(items["text"]).text_no, minlength=len(items))
         items = items.filter(lengths >= rules.min_item_words)
-        self.item_ids = items["item_id"].combine_chunks()
+        self.item_ids = items["item_id"].to_pylist()
         self._rules = rules
         self._words = _words(items["text"])
         self._starts = np.searchsorted(self._words.text_no, np.arange(len(items) + 1))
@@ -148,7 +150,8 @@ class _Benchmark:
             own = self._words.hashes[self._starts[item] : self._starts[item + 1]]
             around = slice(max(start - len(own), 0), start + self._rules.passage_words + len(own))
             context = words.hashes[around][words.text_no[around] == text_no]
-            overlaps = [_overlap(part, context) for part in np.split(own, [self._question_words[item]])]
+            question_and_answer = np.split(own, [self._question_words[item]])
+            overlaps = [_overlap(part, context) for part in question_and_answer]
             verbatim = bool(_shared_phrases(own, context, self._rules.run_words).any())
             if verbatim or np.nanmin(overlaps) >= self._rules.min_overlap:
                 found[text_no, item] = (*overlaps, verbatim, score * self._thresholds[item])
@@ -171,7 +174,8 @@ class _Benchmark:
         queries = np.unique(np.stack([earlier, later]) * len(vocabulary) + term)
         start, item, score = self._index.search(*np.divmod(queries, len(vocabulary)), 1 - 1e-9)
         best_first = np.lexsort((start, -score.round(9)))
-        return zip(*(column[best_first].tolist() for column in (words.text_no[start], start, item, score)))
+        hits = words.text_no[start], start, item, score
+        return zip(*(column[best_first].tolist() for column in hits))
 
     def _threshold(self, postings: np.ndarray, weights: np.ndarray) -> float:
         """The score that retrieves an item, given its postings in the order of its text."""

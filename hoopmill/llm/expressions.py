@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hoopmill.functions.columns import or_zero
+
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
@@ -36,7 +38,7 @@ def running_sums(numbers: Column) -> Column:
 
     def widen(sums: Column, level: Column) -> Column:
         reach = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + or_zero(F.get(sums, at - reach)))
 
     def scan(values: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
@@ -46,7 +48,7 @@ def running_sums(numbers: Column) -> Column:
 
 
 def format_spans(spans: Column, kinds: Sequence[str]) -> Column:
-    """Spans as ``kind:start:end``, joined by commas, by start and then by the order of ``kinds``."""
+    """Spans as ``kind:start:end`` with commas between, by start and then as ``kinds`` lists."""
     listed = F.array(*map(F.lit, kinds))
 
     def sortable(span: Column) -> Column:

@@ -88,7 +88,8 @@ def _describe_documents(texts: DataFrame, settings: JoinSettings, scratch: Scrat
     documents at a fraction of the cost. All others go on with their whole sets.
     """
     spare_percent = 100 - settings.min_percent
-    described = scratch.table(shingle_sets(texts, settings.shingle_words, 1.5 * spare_percent / 100))
+    hash_share = 1.5 * spare_percent / 100
+    described = scratch.table(shingle_sets(texts, settings.shingle_words, hash_share))
     private = (
         described.select("doc_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
@@ -97,10 +98,11 @@ def _describe_documents(texts: DataFrame, settings: JoinSettings, scratch: Scrat
         .groupBy("doc_id")
         .agg(F.count("*").alias("n_private"))
     )
+    largest_set = F.max(F.struct("n_shingles", "fingerprint"))
     too_private = 100 * F.coalesce("n_private", F.lit(0)) > spare_percent * F.col("set.n_shingles")
     return (
         described.groupBy("doc_id")
-        .agg(F.max(F.struct("n_shingles", "fingerprint")).alias("set"), F.count("*").alias("n_rows"))
+        .agg(largest_set.alias("set"), F.count("*").alias("n_rows"))
         .join(private, "doc_id", "left")
         .select("doc_id", "set.*", ((F.col("n_rows") > 1) | ~too_private).alias("may_link"))
     )
@@ -196,8 +198,9 @@ def _split_by_pivots(members: DataFrame, settings: JoinSettings) -> DataFrame:
     radius = 1 - settings.min_percent / 100
 
     def assign(lane: pa.Table, candidates: pa.Table) -> pa.Table:
-        partition = voronoi.Partition(candidates.sort_by("pivot_no")["pivot"].combine_chunks(), radius)
-        row, part, side = partition.assign(lane["shingles"].combine_chunks(), lane["side"].to_numpy())
+        in_order = candidates.sort_by("pivot_no")["pivot"].combine_chunks()
+        sets, sides = lane["shingles"].combine_chunks(), lane["side"].to_numpy()
+        row, part, side = voronoi.Partition(in_order, radius).assign(sets, sides)
         return lane.take(row).append_column("part", [part]).append_column("new_side", [side])
 
     lanes = members.select(*_MEMBER, "lane", F.col("n_pairs").alias("parent_pairs"))
@@ -216,7 +219,8 @@ def _split_evenly(members: DataFrame) -> DataFrame:
     """Split regions so tight that all lies on a boundary: lanes are cells, each pair a window."""
     own, other, side = F.col("lane"), F.col("other_lane"), F.col("side")
     new_side = F.when(side != BOTH, side).when(own < other, LEFT).when(own > other, RIGHT)
-    lanes = F.when(side == RIGHT, F.concat_ws("x", other, own)).otherwise(F.concat_ws("x", own, other))
+    own_first, other_first = F.concat_ws("x", own, other), F.concat_ws("x", other, own)
+    lanes = F.when(side == RIGHT, other_first).otherwise(own_first)
     return (
         members.withColumn("other_lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
         .withColumn("side", new_side.otherwise(BOTH))
@@ -242,7 +246,9 @@ def _join_regions(members: DataFrame, settings: JoinSettings) -> DataFrame:
     return regions.applyInArrow(join, "node bigint, other bigint, n_links bigint")
 
 
-def _report(documents: DataFrame, classes: DataFrame, forest: DataFrame, roots: DataFrame) -> DataFrame:
+def _report(
+    documents: DataFrame, classes: DataFrame, forest: DataFrame, roots: DataFrame
+) -> DataFrame:
     """Hand each class's component and links to its documents, which also link with each other."""
     outer_links = forest.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     verdicts = (

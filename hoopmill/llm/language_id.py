@@ -79,7 +79,7 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, examples_per_language: int = 5_000) -> LanguageModel:
     """Learn from the whole texts of about ``examples_per_language`` rows of each ``lang``.
 
-    Rows without a ``lang`` or a text teach nothing. If no row is left, the model knows only ``und``.
+    Rows without a ``lang`` or a text teach nothing. Without any, the model knows only ``und``.
     """
     labelled = docs.where(F.col("lang").isNotNull())
     counts = sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())

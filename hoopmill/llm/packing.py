@@ -31,7 +31,9 @@ class PackSettings:
     search_steps: int = 60
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, settings: PackSettings = PackSettings()) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, settings: PackSettings = PackSettings()
+) -> DataFrame:
     """The rows of ``cut_into_pieces``, each with its ``sequence_id`` and gapless ``offset`` there.
 
     Every row is packed, with a null or repeated id too, and a null text as an empty one. Pieces of
@@ -49,8 +51,10 @@ def count_pools(docs: DataFrame, settings: PackSettings = PackSettings()) -> int
     return max(ceil((n_documents + (n_full or 0)) / settings.pool_pieces), 1)
 
 
-def pack_pieces(pieces: DataFrame, n_pools: int, settings: PackSettings = PackSettings()) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, a ``piece`` and a ``length``."""
+def pack_pieces(
+    pieces: DataFrame, n_pools: int, settings: PackSettings = PackSettings()
+) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``."""
     capacity, search_steps = settings.capacity, settings.search_steps
 
     def pack(pool: pa.Table) -> pa.Table:

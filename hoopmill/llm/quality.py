@@ -66,7 +66,9 @@ class RiskPolicy:
     rules: Mapping[str, tuple[str, str, float]] = field(default_factory=RULES.copy)
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()
+) -> DataFrame:
     """Per row: the columns of ``measure_texts``, its stratum's ``max_level``, and ``kept``.
 
     A row is kept unless it fails a fixed rule or its ``level`` is above ``max_level``. A stratum
@@ -99,7 +101,8 @@ def measure_texts(docs: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFra
     schema = ", ".join(["doc_id bigint, stratum string", *(f"{name} bigint" for name in _COUNTS)])
     n_words, worst = F.col("n_words"), _worst_rule(policy)
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    level = F.greatest(F.ceil(_LEVELS_PER_DOUBLING * F.log2(worst["excess"])), F.lit(_STRICTEST_LEVEL))
+    doublings = F.log2(worst["excess"])
+    level = F.greatest(F.ceil(_LEVELS_PER_DOUBLING * doublings), F.lit(_STRICTEST_LEVEL))
     return texts.mapInArrow(measure, schema).withColumns(
         {
             "base_failed": (n_words < MIN_WORDS) | repetitive,
@@ -109,7 +112,9 @@ def measure_texts(docs: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFra
     )
 
 
-def calibrate(measured: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
+def calibrate(
+    measured: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()
+) -> DataFrame:
     """Per labelled stratum: ``n_good``, the chosen ``max_level`` and the ``cutoffs`` it stands for.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null labels are ignored,

@@ -83,7 +83,8 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BOILERPLATE_LINES_SQL = r"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
-lines AS (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no FROM split),
+lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no FROM split),
 keyed AS (
     SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
@@ -126,7 +127,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "worst_rule")
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     docs, settings = read_corpus_table(spark, data_dir), packing.PackSettings(2048, end_id=0)
     tokenizer_file = tokenizing.tokenizer_path(TOKENIZER, tokenizer_dir)

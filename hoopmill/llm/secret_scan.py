@@ -92,9 +92,10 @@ def fit_tagger_for(docs: DataFrame, n_examples: int = 2_000) -> crf.ChainModel:
     """
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(2**40))
     start = F.pmod(chance, F.greatest(F.length("text") - _EXAMPLE_CHARS, F.lit(1))).cast("int")
+    excerpt = F.substring("text", start + 1, _EXAMPLE_CHARS)
     excerpts = (
         ids_and_texts(docs.where(chance / 2**40 < 2 * n_examples / max(docs.count(), 1)))
-        .select(chance.alias("chance"), F.substring("text", start + 1, _EXAMPLE_CHARS).alias("text"))
+        .select(chance.alias("chance"), excerpt.alias("text"))
         .orderBy("chance", "text")
         .limit(n_examples)
         .toArrow()["text"]
@@ -110,7 +111,8 @@ def fit_tagger(examples: Sequence[tuple[str, Sequence[tuple[int, int]]]]) -> crf
     tags = np.zeros(len(tokens.starts), np.int8)
     for offset, (text, spans) in zip(tokens.block.offsets, examples):
         for span in spans:
-            first, end = np.searchsorted(tokens.starts, [offset + len(text[:n].encode()) for n in span])
+            in_bytes = [offset + len(text[:place].encode()) for place in span]
+            first, end = np.searchsorted(tokens.starts, in_bytes)
             tags[first:end] = crf.INSIDE
             tags[first:end][:1] = crf.BEGIN
     offsets = np.searchsorted(tokens.starts, tokens.block.offsets)
@@ -179,12 +181,14 @@ class _Tokens:
     def _shapes(self) -> np.ndarray:
         """Which classes of characters a token has, how long it is, and how often they alternate."""
         classes = np.frombuffer(self.block.raw.translate(_CLASS_BITS), np.uint8)
-        changes = np.flatnonzero((classes[1:] != classes[:-1]) & (classes[1:] > 0) & (classes[:-1] > 0))
+        before, after = classes[:-1], classes[1:]
+        changes = np.flatnonzero((before != after) & (before > 0) & (after > 0))
         owners = np.searchsorted(self.starts, changes, "right") - 1
         lengths = self.ends - self.starts
         restlessness = np.minimum(5 * np.bincount(owners, minlength=len(lengths)) // lengths, 2)
         present = np.bitwise_or.reduceat(classes, self.starts)
-        return (present | _LENGTH_BANDS.take(lengths, mode="clip") << 5 | restlessness << 8).view(np.uint64)
+        length_band = _LENGTH_BANDS.take(lengths, mode="clip")
+        return (present | length_band << 5 | restlessness << 8).view(np.uint64)
 
 
 def _beside(known: list[Span], found: list[Span]) -> list[Span]:

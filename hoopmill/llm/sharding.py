@@ -115,12 +115,12 @@ def _find_splitters(keys: DataFrame, shards: int, tolerance: float, range_bytes:
         nearest, probes, unmet = [], set(), Counter()
         for border in range(1, ranges):
             target = total * border // ranges
-            slack = total * (_INNER_TOLERANCE / ranges if border % per_shard else tolerance / shards)
+            leeway = _INNER_TOLERANCE / ranges if border % per_shard else tolerance / shards
             at = bisect_right(bytes_before, target) - 1
             short, over = target - bytes_before[at], bytes_before[at + 1] - target
             nearest.append(at if short <= over else at + 1)
             probes.update(first_keys[at : at + 2])
-            if min(short, over) > slack and cells[at].least_key < cells[at].greatest_key:
+            if min(short, over) > leeway * total and cells[at].least_key < cells[at].greatest_key:
                 unmet[cells[at]] += 1
         if not unmet:
             rows_before = [0, *accumulate(cell.n_rows for cell in cells)]

@@ -26,11 +26,12 @@ def shingle_sets(texts: DataFrame, shingle_words: int, hash_share: float = 1.0)
             sets = list(_sorted_sets(block["text"], shingle_words))
             listed = [hashes[: hashes.searchsorted(bound, "right")] for hashes in sets]
             offsets = np.cumsum([0, *map(len, listed)], dtype=np.int32)
+            values = np.concatenate(listed).view(np.int64)
             columns = {
                 "doc_id": block["doc_id"],
                 "n_shingles": [len(hashes) for hashes in sets],
                 "fingerprint": [xxhash.xxh3_128_digest(hashes) for hashes in sets],
-                "shingles": pa.ListArray.from_arrays(offsets, np.concatenate(listed).view(np.int64)),
+                "shingles": pa.ListArray.from_arrays(offsets, values),
             }
             yield pa.record_batch(columns)
 

@@ -54,7 +54,7 @@ class RepeatSettings:
 def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """Add ``removed_spans`` (maximal runs of UTF-8 bytes, end exclusive) and ``kept_bytes``.
 
-    Matches may overlap and lie in one document, but never cross documents. ``kept_bytes`` is binary,
+    Matches may overlap or lie in one document, but never cross documents. ``kept_bytes`` is binary,
     since a cut can fall inside a character.
 
     Every row comes back. A null text counts as empty. Rows equal in id and text are one document,
@@ -81,7 +81,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 
 
 def repeated_spans(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
-    """Per document that loses bytes: ``doc_id``, ``text_hash`` and its sorted, disjoint ``spans``."""
+    """Per document that loses bytes: ``doc_id``, ``text_hash`` and sorted, disjoint ``spans``."""
     window = settings.min_bytes
     pieces, found = _pieces(spread(docs.select("doc_id", "text")), window), []
     with Scratch(docs.sparkSession) as scratch:
@@ -103,6 +103,10 @@ def repeated_spans(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
         return materialize(_merged(spans))
 
 
+def _bigint_columns(names: list[str]) -> str:
+    return ", ".join(f"`{name}` bigint" for name in names)
+
+
 def _utf8() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
@@ -114,7 +118,8 @@ def _slice(data: Column, start: Column, end: Column) -> Column:
 def _pieces(docs: DataFrame, window: int) -> DataFrame:
     """Texts in pieces of bounded size, which overlap so that every window lies in exactly one."""
     offset = F.col("offset")
-    offsets = F.sequence(F.lit(0), F.greatest(F.length("data") - window, F.lit(0)), F.lit(_PIECE_BYTES))
+    last_window = F.greatest(F.length("data") - window, F.lit(0))
+    offsets = F.sequence(F.lit(0), last_window, F.lit(_PIECE_BYTES))
     return (
         docs.where(F.octet_length("text") >= window)
         .select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), _utf8())
@@ -154,7 +159,7 @@ def _cut(pieces: DataFrame, gram: int, settings: RepeatSettings) -> DataFrame:
             yield pa.record_batch(columns)
 
     numbers = [*_PIECE, "start", "end", "anchor", "bucket"]
-    return pieces.mapInArrow(cut, ", ".join(f"`{name}` bigint" for name in numbers) + ", digest binary")
+    return pieces.mapInArrow(cut, f"{_bigint_columns(numbers)}, digest binary")
 
 
 def _with_company(segments: DataFrame, scratch: Scratch) -> DataFrame:
@@ -183,35 +188,39 @@ def _whole_copies(segments: DataFrame, originals: DataFrame, settings: RepeatSet
 def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     """Add ``data`` to segments. Each piece meets all of its segments in one row."""
     segment = F.struct("bucket", "n_segments", "start", "end", "anchor")
-    wanted = segments.groupBy(F.struct(*_PIECE).alias("piece")).agg(F.collect_list(segment).alias("all"))
+    piece = F.struct(*_PIECE).alias("piece")
+    wanted = segments.groupBy(piece).agg(F.collect_list(segment).alias("segments"))
     offset = F.col("piece.offset")
 
     def load(data: Column) -> Column:
-        return F.transform(
-            "all", lambda s: s.withField("data", _slice(data, s["start"] - offset, s["end"] - offset))
-        )
+        def bytes_of(own: Column) -> Column:
+            return _slice(data, own["start"] - offset, own["end"] - offset)
+
+        return F.transform("segments", lambda own: own.withField("data", bytes_of(own)))
 
-    joined = pieces.select(F.struct(*_PIECE).alias("piece"), "data").join(wanted, "piece")
+    joined = pieces.select(piece, "data").join(wanted, "piece")
     return joined.select("piece.doc_id", "piece.text_hash", F.inline(let(F.col("data"), load)))
 
 
 def _factor_spans(segments: DataFrame, settings: RepeatSettings) -> DataFrame:
     """The spans of long previous factors, and of their sources unless first copies stay."""
     window, keep_first = settings.min_bytes, settings.keep_first
-    corpus_order = ["bucket", *_DOCUMENT, "start"]
+    corpus_order = [(name, "ascending") for name in ("bucket", *_DOCUMENT, "start")]
 
     def find(rows: pa.Table) -> pa.Table:
+        # A repeated row of the corpus brings its segments twice.
         rows = rows.group_by(rows.column_names, use_threads=False).aggregate([])
-        rows = rows.sort_by([(name, "ascending") for name in corpus_order], null_placement="at_start")
+        rows = rows.sort_by(corpus_order, null_placement="at_start")
         block = TextBlock(rows["data"].combine_chunks())
-        anchors = block.offsets[:-1] + rows["anchor"].to_numpy()
+        anchors, buckets = block.offsets[:-1] + rows["anchor"].to_numpy(), rows["bucket"].to_numpy()
         spans = [np.empty((2, 0), np.int64)]
-        for later, earlier, length in previous_factors(block, anchors, rows["bucket"].to_numpy(), window):
+        for later, earlier, length in previous_factors(block, anchors, buckets, window):
             spans += [(later, length)] if keep_first else [(later, length), (earlier, length)]
         positions, lengths = np.unique(np.hstack(spans), axis=1)
         row = block.text_numbers(positions)
         starts = rows["start"].to_numpy()[row] + positions - block.offsets[row]
-        return pa.table([*rows.select(_DOCUMENT).take(row).columns, starts, starts + lengths], _SPAN)
+        owners = rows.select(_DOCUMENT).take(row)
+        return pa.table([*owners.columns, starts, starts + lengths], _SPAN)
 
     width = shuffle_width(segments.sparkSession)
     n_batches = max(8 * width, segments.count() // settings.bucket_segments)
@@ -219,7 +228,7 @@ def _factor_spans(segments: DataFrame, settings: RepeatSettings) -> DataFrame:
         segments.withColumn("batch", F.pmod("bucket", F.lit(n_batches)))
         .repartition(width, "batch")
         .groupBy("batch")
-        .applyInArrow(find, ", ".join(f"`{name}` bigint" for name in _SPAN))
+        .applyInArrow(find, _bigint_columns(_SPAN))
     )
 
 

@@ -43,7 +43,8 @@ def previous_factors(
     """
     data = np.frombuffer(segments.raw, np.uint8)
     firsts, ends = segments.offsets[:-1], segments.offsets[1:] - 1
-    for member, depth, family in _match_starts(data, anchors, anchors - firsts, buckets, min_length):
+    parts = _match_starts(data, anchors, anchors - firsts, buckets, min_length)
+    for member, depth, family in parts:
         starts = anchors[member] - depth
         lengths = ends[member] - starts
         long_enough = lengths >= min_length
@@ -52,7 +53,8 @@ def previous_factors(
         starts, lengths, family = starts[long_enough], lengths[long_enough], family[long_enough]
         order, common = sort_suffixes(data, starts, lengths, family)
         suffix_array = starts[order]
-        forwards, backwards = (suffix_array, common), (suffix_array[::-1], np.roll(common, -1)[::-1])
+        forwards = suffix_array, common
+        backwards = suffix_array[::-1], np.roll(common, -1)[::-1]
         for positions, with_neighbour in (forwards, backwards):
             nearest, matched = previous_smaller(positions, with_neighbour)
             found = matched >= min_length
@@ -70,7 +72,8 @@ def sort_suffixes(
     rows, lengths = rows[order], lengths[order]
     differs = rows[1:] != rows[:-1]
     differs[:, -1] = True
-    common = np.append(-1, np.minimum(differs.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1])))
+    shorter = np.minimum(lengths[1:], lengths[:-1])
+    common = np.append(-1, np.minimum(differs.argmax(axis=1), shorter))
     common[opens_run(groups[order])] = -1
     return order, common
 

@@ -25,7 +25,7 @@ _LONGEST_VECTORIZED = 64
 def blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 2**20
 ) -> Iterator[pa.RecordBatch]:
-    """Non-empty slices of whole rows with about ``size`` bytes in ``column``, which has no nulls."""
+    """Non-empty slices of rows with about ``size`` bytes in ``column``, which has no nulls."""
     for batch in batches:
         for part in slices_by_weight(pc.binary_length(batch[column]).to_numpy() + 1, size):
             yield batch[part]

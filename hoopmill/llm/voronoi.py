@@ -69,10 +69,11 @@ def jaccard_distances(sets: pa.ListArray, pivots: pa.ListArray) -> np.ndarray:
 
 
 def find_links(sets: pa.ListArray, sides: np.ndarray, min_percent: int) -> Iterator[np.ndarray]:
-    """The linked rows of a region that fits in memory, each pair once, as arrays of shape (2, n)."""
+    """The linked rows of a region that fits in memory, each pair once, as 2-by-n arrays."""
     if len(sets) >= _SMALLEST_SPLIT_REGION:
         candidates = np.random.default_rng(len(sets)).choice(len(sets), PIVOTS, replace=False)
-        row, region, side = Partition(sets.take(candidates), 1 - min_percent / 100).assign(sets, sides)
+        partition = Partition(sets.take(candidates), radius=1 - min_percent / 100)
+        row, region, side = partition.assign(sets, sides)
         parts = [np.flatnonzero(region == number) for number in np.unique(region)]
         parts = [part for part in parts if _count_pairs(side[part])]
         if sum(_count_pairs(side[part]) for part in parts) <= STALLED_SHARE * _count_pairs(sides):

@@ -25,7 +25,9 @@ def bm25_postings(
 class BlockMaxIndex:
     """Posting lists end to end, with the greatest weight of every list and of every block."""
 
-    def __init__(self, terms: np.ndarray, items: np.ndarray, weights: np.ndarray, block_size: int = 32):
+    def __init__(
+        self, terms: np.ndarray, items: np.ndarray, weights: np.ndarray, block_size: int = 32
+    ):
         """The postings must be sorted by term and item, and there must be at least one."""
         opens_list = opens_run(terms)
         term_no = np.cumsum(opens_list) - 1
@@ -73,7 +75,8 @@ class BlockMaxIndex:
             found = scores >= threshold
             hits.append((query[firsts[found]], pivots[found], scores[found]))
 
-            next_change = np.where(leads, np.minimum(block_end, self._beyond) + 1, self._items[cursor])
+            after_block = np.minimum(block_end, self._beyond) + 1
+            next_change = np.where(leads, after_block, self._items[cursor])
             targets = np.where(promising, pivots + 1, np.minimum.reduceat(next_change, firsts))
             cursor[leads] = self._seek(term[leads], targets[own[leads]])
             unfinished = cursor < self._list_start[term + 1]
@@ -83,7 +86,7 @@ class BlockMaxIndex:
     def _pivots(
         self, query: np.ndarray, term: np.ndarray, cursor: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, ...]:
-        """The sorted cursors of the queries that can still succeed, and the first item that could."""
+        """The sorted cursors of the queries that can still succeed, and each query's pivot item."""
         order = np.argsort(query * self._beyond + self._items[cursor])
         query, term, cursor = query[order], term[order], cursor[order]
         opens = opens_run(query)

@@ -5,7 +5,12 @@ from math import log
 import numpy as np
 import pytest
 
-from hoopmill.llm.decontamination import LeakRules, as_completion_items, drop_contaminated, find_leaks
+from hoopmill.llm.decontamination import (
+    LeakRules,
+    as_completion_items,
+    drop_contaminated,
+    find_leaks,
+)
 from hoopmill.llm.wand import BlockMaxIndex, bm25_postings
 from hoopmill.runtime import small_table
 from tests.llm.corpora import documents, prose, with_clashing_columns
@@ -40,7 +45,9 @@ def test_the_search_finds_exactly_what_scoring_everything_finds(block_size, thre
 def test_planted_items_are_found_wherever_they_stand(spark, index_bytes):
     items = [(n, prose(n, 20, "fr") + "?", prose(-n - 100, 9, "fr")) for n in range(30)]
     whole = f"{items[0][1]} {items[0][2]}"
-    reworded = [word if at % 7 else "other" for at, word in enumerate(" ".join(items[2][1:]).split())]
+    reworded = [
+        word if at % 7 else "other" for at, word in enumerate(" ".join(items[2][1:]).split())
+    ]
     texts = [
         f"QUESTION: «{items[1][1].upper()}»\nAnswer: {items[1][2]}",
         " ".join(reworded),
@@ -50,17 +57,25 @@ def test_planted_items_are_found_wherever_they_stand(spark, index_bytes):
         prose(500, 3000, "fr"),
     ]
     texts += [f"{prose(n, n, 'de')} {whole} {prose(n, 99, 'es')}" for n in range(0, 200, 7)]
-    leaks = find_leaks(documents(spark, texts), item_table(spark, items), LeakRules(index_bytes=index_bytes))
+    leaks = find_leaks(
+        documents(spark, texts), item_table(spark, items), LeakRules(index_bytes=index_bytes)
+    )
     rows = sorted(leaks.collect())
-    assert [row[:2] for row in rows] == [(0, 1), (1, 2), (2, 3), *((n, 0) for n in range(6, len(texts)))]
+    assert [row[:2] for row in rows] == [
+        (0, 1), (1, 2), (2, 3), *((n, 0) for n in range(6, len(texts)))
+    ]
     assert rows[0][2:5] == (1, 1, True) and not rows[1].verbatim and rows[2][2:5] == (0.65, 0, True)
 
 
 def test_odd_rows(spark):
     item = prose(1, 15)
-    odd = [(1, None), (2, ""), (3, item), (3, item), (None, "yes"), (4, f"{prose(2, 200_000)} {item}")]
+    odd = [
+        (1, None), (2, ""), (3, item), (3, item), (None, "yes"), (4, f"{prose(2, 200_000)} {item}")
+    ]
     docs = with_clashing_columns(documents(spark, odd), "item_id", "bm25", "question")
-    items = item_table(spark, [(1, item, None), (1, item, None), (2, None, None), (None, "yes", "")])
+    items = item_table(
+        spark, [(1, item, None), (1, item, None), (2, None, None), (None, "yes", "")]
+    )
     assert sorted(row[:4] for row in find_leaks(docs, items).collect()) == [
         (3, 1, 1, None),
         (3, 1, 1, None),

@@ -63,9 +63,13 @@ def test_every_link_meets_in_exactly_one_cell_or_window(seed):
     draw, min_percent = random.Random(seed), (50, 80, 90, 100)[seed % 4]
     starts = [draw.randrange(300) for _ in range(250)]
     sets = [set(range(start, start + draw.randint(30, 45))) for start in starts]
-    sides = np.array(draw.choices([voronoi.LEFT, voronoi.RIGHT] if seed % 3 else [voronoi.BOTH], k=250))
+    sides = np.array(
+        draw.choices([voronoi.LEFT, voronoi.RIGHT] if seed % 3 else [voronoi.BOTH], k=250)
+    )
     found = voronoi.find_links(pa.array(list(map(sorted, sets))), sides, min_percent)
-    expected = [(i, j) for i, j in linked_pairs(sets, min_percent) if seed % 3 == 0 or sides[i] != sides[j]]
+    expected = [
+        (i, j) for i, j in linked_pairs(sets, min_percent) if seed % 3 == 0 or sides[i] != sides[j]
+    ]
     assert sorted(tuple(sorted(pair)) for links in found for pair in links.T.tolist()) == expected
 
 
@@ -74,7 +78,8 @@ def test_components_of_a_long_shuffled_path(spark):
     edges = [{"node": a, "other": b} for a, b in [*zip(nodes, nodes[1:]), (70, 71), (80, 80)]]
     with Scratch(spark) as scratch:
         roots = component_roots(small_table(spark, edges, "node bigint, other bigint"), scratch)
-        assert dict(roots.select("node", "root").collect()) == dict.fromkeys(range(1, 60), 0) | {71: 70}
+        found = dict(roots.select("node", "root").collect())
+        assert found == dict.fromkeys(range(1, 60), 0) | {71: 70}
 
 
 def test_odd_rows(spark):

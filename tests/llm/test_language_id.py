@@ -15,7 +15,9 @@ from tests.llm.corpora import SYLLABLES, documents, prose, with_clashing_columns
 
 def labelled(seeds, n_words):
     languages = list(SYLLABLES)
-    return [(seed, prose(seed, n_words, languages[seed % 5]), languages[seed % 5]) for seed in seeds]
+    return [
+        (seed, prose(seed, n_words, languages[seed % 5]), languages[seed % 5]) for seed in seeds
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +57,8 @@ def test_odd_rows(spark, model):
     rows = sorted(identify_languages(docs.coalesce(1), model).collect(), key=str)
     assert [(row.lang_pred, row.score) for row in rows[:3]] == [("und", 0)] * 3
     assert len({(row.lang_pred, round(row.score, 9)) for row in rows[3:]}) == 1
-    assert sorted((row.doc_id for row in drop_unidentified(docs, model).collect()), key=str) == [4, 4, None]
+    kept = drop_unidentified(docs, model).collect()
+    assert sorted((row.doc_id for row in kept), key=str) == [4, 4, None]
     assert identify_languages(docs.limit(0), model).count() == 0
     for teacher, answer in ((docs, "fr"), (docs.limit(0), "und")):
         answers = identify_languages(docs, fit_language_model(teacher)).where("doc_id = 4")

@@ -36,7 +36,9 @@ def test_agrees_with_brute_force_when_one_line_is_everywhere(spark, min_document
     lines = [f"line {n}" for n in range(120)] + ["Subscribe", " SUBSCRIBE\r"] * 30
     lines += ["", " \t", "É", "é", "Éa", "ÉA", " line 1", "\x0bline 2\x0c"]
     texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 15))) for _ in range(80)]
-    result = dedup_lines(documents(spark, texts), min_documents=min_documents, keep_first=keep_first)
+    result = dedup_lines(
+        documents(spark, texts), min_documents=min_documents, keep_first=keep_first
+    )
     assert [row.text for row in sorted(result.collect())] == brute_force(
         texts, min_documents, keep_first
     )

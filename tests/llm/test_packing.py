@@ -17,8 +17,12 @@ def fewest_bins(sizes, capacity):
     """The optimum, by the least (bins, load of the last bin) for every subset."""
     best = [(1, 0)]
     for subset in range(1, 2 ** len(sizes)):
-        before = [(*best[subset ^ 1 << at], size) for at, size in enumerate(sizes) if subset >> at & 1]
-        best.append(min((n, load + s) if load + s <= capacity else (n + 1, s) for n, load, s in before))
+        before = [
+            (*best[subset ^ 1 << at], size) for at, size in enumerate(sizes) if subset >> at & 1
+        ]
+        best.append(
+            min((n, load + s) if load + s <= capacity else (n + 1, s) for n, load, s in before)
+        )
     return best[-1][0]
 
 
@@ -29,13 +33,17 @@ def assert_packs(bins, sizes, capacity):
 
 def assert_near_optimal(n_bins, sizes, capacity):
     """The lower bound is not always attainable, so one bin more is allowed."""
-    assert n_bins <= min(lower_bound(sizes, capacity) + 1, len(best_fit_decreasing(sizes, capacity)))
+    assert n_bins <= min(
+        lower_bound(sizes, capacity) + 1, len(best_fit_decreasing(sizes, capacity))
+    )
 
 
 def test_the_search_reaches_the_optimum_where_best_fit_does_not():
     draw, improved = random.Random(7), 0
     for _ in range(400):
-        sizes = [draw.randint(draw.choice([1, 12, 12]), draw.choice([28, 28, 60])) for _ in range(10)]
+        sizes = [
+            draw.randint(draw.choice([1, 12, 12]), draw.choice([28, 28, 60])) for _ in range(10)
+        ]
         bins = pack_sizes(sizes, 60, 10**6)
         assert_packs(bins, sizes, 60)
         assert lower_bound(sizes, 60) <= len(bins) == fewest_bins(sizes, 60)
@@ -58,7 +66,10 @@ def test_sequences_give_back_every_document(spark, name):
     texts += ["  It's 12\r\nΟΔΟΣ\xa0e ́x\x1c<|endoftext|>y 's\0", " ", "x" * 3000]
     settings = PackSettings(capacity=64, pool_pieces=100)
     packed = pack_documents(documents(spark, texts), tokenizer_path(name), settings)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, ID_TYPE)
+        for row in assemble_sequences(packed).collect()
+    }
     restored, pools = defaultdict(list), defaultdict(list)
     n_pools = count_pools(documents(spark, texts), settings)
     for row in sorted(packed.collect()):

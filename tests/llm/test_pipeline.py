@@ -37,8 +37,11 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, folder, monkeypatch
 
     assert all(docs.dtypes == inputs[0].dtypes for docs in inputs)
     ids = [{row.doc_id for row in docs.collect()} for docs in inputs]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [{30, 31, 32}, set(), {40}, {50}]
-    assert all(FOOTER not in row.text and row.n_chars == len(row.text) for row in inputs[2].collect())
+    dropped = [before - after for before, after in zip(ids, ids[1:])]
+    assert dropped == [{30, 31, 32}, set(), {40}, {50}]
+    assert all(
+        FOOTER not in row.text and row.n_chars == len(row.text) for row in inputs[2].collect()
+    )
     assert {row.doc_id for row in packed} == {*range(12), 20, None}
     assert all(row.offset + row.length <= 2048 and len(row.ids) == 4 * row.length for row in packed)
 

@@ -11,7 +11,9 @@ from hoopmill.llm.quality import allowed_rejections, judge_quality, measure_text
 from hoopmill.runtime import small_table
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
-BASE_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE_COLUMNS = [
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+]
 
 
 def plain_counts(text):
@@ -55,7 +57,9 @@ def test_allowed_rejections_follow_the_exact_binomial_tail(n_good):
 def test_each_stratum_gets_cutoffs_that_spare_its_own_good_documents(spark):
     draw, rows, truth = random.Random(6), [], []
     # Good code has as many symbols as bad prose, and the rare stratum has too few labels.
-    symbols = {"prose": ((0, 4), (12, 25)), "code": ((10, 30), (70, 99)), "rare": ((0, 4), (12, 25))}
+    symbols = {
+        "prose": ((0, 4), (12, 25)), "code": ((10, 30), (70, 99)), "rare": ((0, 4), (12, 25))
+    }
     for doc_id in range(2000):
         stratum = "rare" if doc_id < 40 else draw.choice(["prose", "code"])
         is_good = draw.random() < 0.8
@@ -72,7 +76,9 @@ def test_each_stratum_gets_cutoffs_that_spare_its_own_good_documents(spark):
 
 
 def test_the_bound_holds_even_where_rejecting_more_would_pay(spark):
-    rows = [(doc_id, prose(doc_id, 50) + "#" * (30 if doc_id >= 160 else 0)) for doc_id in range(500)]
+    rows = [
+        (doc_id, prose(doc_id, 50) + "#" * (30 if doc_id >= 160 else 0)) for doc_id in range(500)
+    ]
     labels = label_table(spark, [(doc_id, int(doc_id < 200)) for doc_id in range(500)])
     assert judge_quality(documents(spark, rows), labels).where("NOT kept").count() == 0
 

@@ -27,13 +27,16 @@ def test_viterbi_and_posteriors_agree_with_enumeration(seed):
     emissions = np.pad(random.normal(-2, 4, size=(7, 2)), ((0, 0), (1, 0)))
     paths = np.array(list(product(range(3), repeat=7)))
     framed = np.pad(paths, ((0, 0), (1, 1)))
-    scores = emissions[range(7), paths].sum(1) + model.transitions[framed[:, :-1], framed[:, 1:]].sum(1)
+    moves = model.transitions[framed[:, :-1], framed[:, 1:]]
+    scores = emissions[range(7), paths].sum(axis=1) + moves.sum(axis=1)
     assert model.decode(emissions).tolist() == paths[scores.argmax()].tolist()
 
     odds, one_hot = np.exp(scores) / np.exp(scores).sum(), np.eye(3)[framed]
     token_odds, pair_counts = crf.posteriors(model, emissions, np.array([0, 7]))
     assert np.allclose(token_odds, np.einsum("p,pts->ts", odds, one_hot[:, 1:-1]))
-    assert np.allclose(pair_counts, np.einsum("p,pta,ptb->ab", odds, one_hot[:, :-1], one_hot[:, 1:]))
+    assert np.allclose(
+        pair_counts, np.einsum("p,pta,ptb->ab", odds, one_hot[:, :-1], one_hot[:, 1:])
+    )
 
 
 def test_rules_drop_short_values_and_count_code_points():

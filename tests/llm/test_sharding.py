@@ -29,7 +29,8 @@ def test_borders_meet_the_tolerance_although_a_third_of_the_rows_are_copies(spar
     ideal = sum(len(text.encode()) + 8 for text in texts) / 7
     assert sorted(row.doc_id for row in rows) == list(range(3000))
     for border in range(1, 8):
-        assert abs(sum(sizes[shard] for shard in range(border)) - border * ideal) <= 0.01 * ideal + 1
+        below = sum(sizes[shard] for shard in range(border))
+        assert abs(below - border * ideal) <= 0.01 * ideal + 1
 
 
 def test_small_groups_stay_together_however_the_input_is_partitioned(spark):

@@ -28,12 +28,16 @@ def brute_force(texts: list[bytes], window: int, keep_first: bool) -> list[bytea
 
 
 @pytest.mark.parametrize(
-    "settings", [RepeatSettings(50, True, 4), RepeatSettings(50, False, 4), RepeatSettings()], ids=str
+    "settings", [
+        RepeatSettings(50, True, 4), RepeatSettings(50, False, 4), RepeatSettings()
+    ], ids=str
 )
 def test_agrees_with_brute_force(spark, settings):
     passage, draw = prose(1, 120, "fr"), random.Random(4)
     texts = [edited(passage, seed, seed % 3) for seed in range(12)]
-    texts += [prose(seed, 9) + passage[draw.randrange(99) :] + prose(-seed, 9) for seed in range(2, 30)]
+    texts += [
+        prose(seed, 9) + passage[draw.randrange(99) :] + prose(-seed, 9) for seed in range(2, 30)
+    ]
     texts += ["ab" * 300, "x" * 401, "\0" * 500 + "y", prose(40, 90) * 2, prose(41, 200), "q" * 50]
     encoded = [text.encode() for text in texts]
     gone = brute_force(encoded, settings.min_bytes, settings.keep_first)
@@ -47,7 +51,9 @@ def test_agrees_with_brute_force(spark, settings):
 
 def test_the_suffix_and_lcp_arrays_of_a_word():
     starts = np.arange(6)
-    order, common = sort_suffixes(np.frombuffer(b"banana", np.uint8), starts, 6 - starts, starts * 0)
+    order, common = sort_suffixes(
+        np.frombuffer(b"banana", np.uint8), starts, 6 - starts, starts * 0
+    )
     assert (order.tolist(), common.tolist()) == ([5, 3, 1, 0, 4, 2], [-1, 1, 3, 0, 0, 2])
 
 
@@ -64,7 +70,9 @@ def test_previous_factors_alone_cover_exactly_the_repeats(seed):
     later_copies, all_copies = bytearray(600), bytearray(600)
     for factors in previous_factors(segments, anchors[order] - shift, buckets[order], window):
         for later, earlier, length in zip(*factors):
-            for marks, position in ((later_copies, later), (all_copies, later), (all_copies, earlier)):
+            for marks, position in (
+                (later_copies, later), (all_copies, later), (all_copies, earlier)
+            ):
                 start = position + shift[np.searchsorted(segments.offsets, position, "right") - 1]
                 marks[start : start + length] = b"\1" * length
     assert [later_copies] == brute_force([text], window, keep_first=True)
