@@ -24,7 +24,9 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and count ``n_chars`` again."""
     whole_rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
-    cleaned = line_dedup.dedup_lines(whole_rows, min_documents=BOILERPLATE_DOCUMENTS, keep_first=False)
+    cleaned = line_dedup.dedup_lines(
+        whole_rows, min_documents=BOILERPLATE_DOCUMENTS, keep_first=False
+    )
     counted = cleaned.select("row.*", "text").withColumn("n_chars", F.length("text").cast("bigint"))
     return counted.to(docs.schema.toNullable())
 
