@@ -5,6 +5,8 @@ are tables, so they may be as many as the data needs. A first search inside a po
 gives a radius, and a second one visits only the other cells that this radius reaches.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -145,13 +147,24 @@ def _visit_other_cells(seekers: DataFrame, levels: list[DataFrame], dimensions:
 
 
 def _search(seekers: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
-    """Give each seeker the ``wanted`` nearest sites of its cell, and the radius that holds them."""
+    """Give each seeker the ``wanted`` nearest sites of its cell, and the radius that holds them.
+
+    A cell's sites are few and sort first. Its seekers, of any number, then stream past them.
+    """
 
-    def search_cell(visiting: pa.Table, resident: pa.Table) -> pa.Table:
-        resident = resident.sort_by("id")
+    def search_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        residents = []
+        for batch in batches:
+            n_sites = len(batch) - batch["id"].null_count
+            if n_sites:
+                residents.append(batch[:n_sites])
+            if n_sites < len(batch):
+                yield search_batch(batch[n_sites:], pa.Table.from_batches(residents, batch.schema))
+
+    def search_batch(visiting: pa.RecordBatch, resident: pa.Table) -> pa.RecordBatch:
         count = min(wanted, len(resident))
         places, distances = _closest(
-            as_matrix(visiting["vector"]), as_matrix(resident["place"]), count
+            as_matrix(visiting["vector"]), as_matrix(resident["vector"]), count
         )
         others = pa.StructArray.from_arrays(
             [pa.array(distances.ravel()), resident["id"].combine_chunks().take(places.ravel())],
@@ -160,18 +173,20 @@ def _search(seekers: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
         radius = distances[:, -1] if count == wanted else visiting["radius"]
         found = pa.ListArray.from_arrays(np.arange(len(visiting) + 1) * count, others)
         kept = {name: visiting[name] for name in [*_CELL, "vector"]}
-        return pa.table(kept | {"radius": radius, "found": found})
+        return pa.record_batch(kept | {"radius": radius, "found": found})
 
-    width = shuffle_width(sites.sparkSession)
-    visiting = seekers.select(*_CELL, "vector", "radius").repartition(width, *_CELL)
-    site_cell = [f"site_{name}" for name in _CELL]
-    resident = sites.select(*_CELL, "id", "vector").toDF(*site_cell, "id", "place")
+    visiting = seekers.select(*_CELL, "vector", F.col("radius").cast("double"))
     schema = (
         "group string, cell string, vector array<double>, radius double,"
         " found array<struct<distance: double, id: string>>"
     )
-    residents = resident.repartition(width, *site_cell).groupBy(*site_cell)
-    return visiting.groupBy(*_CELL).cogroup(residents).applyInArrow(search_cell, schema)
+    return (
+        visiting.unionByName(sites.select(*_CELL, "vector", "id"), allowMissingColumns=True)
+        .repartition(shuffle_width(sites.sparkSession), *_CELL)
+        .sortWithinPartitions(*_CELL, F.asc_nulls_last("id"))
+        .groupBy(*_CELL)
+        .applyInArrow(search_cell, schema)
+    )
 
 
 def _closest(seekers: np.ndarray, sites: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
