@@ -12,7 +12,7 @@ from hoopmill.llm import decontamination, jaccard_join, language_id, line_dedup,
 from hoopmill.llm.queries import BOILERPLATE_DOCUMENTS, TOKENIZER
 from hoopmill.llm.tables import read_corpus_table
 from hoopmill.llm.tokenizing import tokenizer_path
-from hoopmill.runtime import materialize
+from hoopmill.runtime import Scratch, materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +61,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each written as Parquet and read again."""
     rows = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
-    return rows
+    *earlier_stages, last_stage = (stage for _, stage in STAGES)
+    with Scratch(spark) as scratch:
+        for stage in earlier_stages:
+            rows = scratch.table(stage(spark, rows, sf_dir))
+        return materialize(last_stage(spark, rows, sf_dir))
