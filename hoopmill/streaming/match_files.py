@@ -1,6 +1,7 @@
 """Keep box scores and coaching reports current while match files arrive."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from hoopmill.ml.model import ImpactModel
 from hoopmill.operators.documents import (
     DELIVERY_ORDER,
     HOME_SIDE,
+    accepted,
     box_rows,
-    latest_versions,
     list_match_files,
     parse_documents,
     rejected,
@@ -19,6 +20,7 @@ from hoopmill.operators.documents import (
 from hoopmill.operators.generation import DRY_RUN, ReportWriter, generate_reports, with_prompt
 from hoopmill.operators.insights import match_briefs
 from hoopmill.operators.lines import with_metrics
+from hoopmill.operators.ranking import newest
 from hoopmill.operators.widening import MAX_STATISTICS, admit_statistics, widen
 from hoopmill.runtime import cached, concurrently
 from hoopmill.sources.keyed_table import KeyedTable
@@ -80,26 +82,27 @@ def _follow_versions(
     max_statistics: int,
 ) -> None:
     """Quarantine bad files, and ``store`` the rows of matches newer than those in ``table``."""
-    recency = F.struct(*DELIVERY_ORDER)
+    spark = workspace.spark
 
-    def newer_matches(documents: DataFrame) -> DataFrame:
-        versions = documents.select("match_id", *DELIVERY_ORDER)
+    def held_versions(files: DataFrame) -> DataFrame:
+        versions = files.select("match_id", *DELIVERY_ORDER)
         held = table.read(versions.schema, only=versions.select("match_id"))
-        return (
-            latest_versions(documents)
-            .join(held.distinct().select("match_id", recency.alias("_held")), "match_id", "left")
-            .where(F.col("_held").isNull() | (recency > F.col("_held")))
-        )
+        return held.withColumn("is_held", F.lit(True))
+
+    def store_newer(documents: DataFrame, held: DataFrame, statistics: list[str]) -> None:
+        rivals = accepted(documents).unionByName(held, allowMissingColumns=True)
+        latest = newest(rivals, ["match_id"], [*DELIVERY_ORDER, "is_held"])
+        store(widen(box_rows(latest.where(F.col("is_held").isNull())), statistics))
 
     def process(batch: DataFrame) -> None:
-        with cached(parse_documents(list_match_files(batch), sides)) as parsed:
-            documents, statistics = admit_statistics(parsed, max_statistics)
-            concurrently(
-                batch.sparkSession,
-                [
-                    lambda: workspace.quarantine.upsert(rejected(documents)),
-                    lambda: store(widen(box_rows(newer_matches(documents)), statistics)),
-                ],
+        files = list_match_files(batch)
+        with cached(parse_documents(files, sides)) as parsed:
+            (documents, statistics), held = concurrently(
+                spark, [
+                    partial(admit_statistics, parsed, max_statistics), partial(held_versions, files)
+                ]
             )
+            quarantine = partial(workspace.quarantine.upsert, rejected(documents))
+            concurrently(spark, [quarantine, partial(store_newer, documents, held, statistics)])
 
     for_each_batch(deliveries, table, process)
