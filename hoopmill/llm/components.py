@@ -9,9 +9,9 @@ from hoopmill.runtime import Scratch
 def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node that is no root.
 
-    ``edges`` has the columns ``node`` and ``other``. Each round hooks every node to its least
+    ``edges`` has the columns ``node`` and ``other``. Each pass hooks every node to its least
     smaller neighbour, flattens the trees and contracts them, which takes logarithmically many
-    rounds. Minima are aggregated before the shuffle and joins are between stored tables, so Spark
+    passes. Minima are aggregated before the shuffle and joins are between stored tables, so Spark
     can split the partition of a node with very many neighbours.
     """
     edges = scratch.table(_downward(edges))

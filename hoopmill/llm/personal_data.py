@@ -3,7 +3,7 @@
 Addresses, card numbers and phone numbers that pass their checks are the seeds. The words around
 any identifier-like token are its lexical patterns. On the graph of patterns and identifiers, a
 pattern is trusted as far as the identifiers it surrounds are, and an identifier as far as its
-trusted patterns are. A few rounds of this reach identifiers that no rule describes, such as a
+trusted patterns are. A few iterations reach identifiers that no rule describes, such as a
 local phone number after "call me at".
 
 Everything is a Spark SQL expression, join or aggregation, and the texts are read once.
@@ -46,10 +46,10 @@ class Bootstrap:
     A pattern's confidence is the summed trust of its distinct identifiers, divided by their number
     plus ``doubt``. It counts from ``min_confidence``, if at least ``min_support`` of them are
     trusted. An identifier's trust is the chance that one of its counting patterns is right, times
-    ``decay``, which keeps the rounds from drifting. It is reported from ``min_trust``.
+    ``decay``, which keeps the search from drifting. It is reported from ``min_trust``.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_support: int = 3
     min_confidence: float = 0.6
     min_trust: float = 0.5
@@ -183,7 +183,7 @@ def _discover(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
             values.where(F.size(rule_spans(F.col("value"))) > 0).withColumn("trust", F.lit(1.0))
         )
         found = seeds.limit(0)
-        for _ in range(settings.rounds):
+        for _ in range(settings.iterations):
             patterns = scratch.table(_score_patterns(edges, seeds.union(found), settings))
             # Rounding keeps the order of summation from deciding a comparison.
             trust = F.round(settings.decay * (1 - F.product(1 - F.col("confidence"))), 9)

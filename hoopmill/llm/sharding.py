@@ -1,6 +1,6 @@
 """Cut a corpus into shards of nearly equal bytes, by histogram sort.
 
-Every row gets a pseudo-random sort key. Rounds of counting, over keys and sizes alone, find the
+Every row gets a pseudo-random sort key. Passes of counting, over keys and sizes alone, find the
 exact bytes below candidate borders and probe more finely wherever no border is close enough to
 its target yet. The rows themselves are then exchanged once.
 

@@ -48,15 +48,15 @@ def test_rules_agree_with_the_plain_patterns(spark):
     assert "Python" not in physical_plan(spans)
 
 
-def test_trust_spreads_from_seeds_through_patterns_round_by_round(spark):
+def test_trust_spreads_from_seeds_through_patterns_step_by_step(spark):
     local = ["555-0171", "555-0172", "555-0173", "555-0174"]
     texts = [f"Please call me at +1 020 555 01{n:02}" for n in range(30)]
     texts += [f"So call me at {number}" for number in local]
     texts += [f"Pager: {number}" for number in [*local, "PG-77410"]]
     texts += [f"The match drew {n}0000 fans" for n in range(1, 9)] + ["The match drew 1.2.3.4"] * 9
 
-    def learned(rounds):
-        settings = Bootstrap(rounds=rounds, min_confidence=0.5, min_trust=0.4)
+    def learned(iterations):
+        settings = Bootstrap(iterations=iterations, min_confidence=0.5, min_trust=0.4)
         rows = find_personal_data(documents(spark, texts), settings).collect()
         return {texts[row.doc_id][s.start : s.end] for row in rows for s in row.learned_spans}
 
