@@ -31,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams repeat more plans than the 100 whose generated code Spark would keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams run in copies of the session, which can then share generated code and Python workers.
     "spark.sql.artifact.isolation.enabled": "false",
 }
@@ -120,6 +122,11 @@ def small_table(spark: SparkSession, records: list[dict], schema: StructType | s
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -146,7 +153,8 @@ def spread(rows: DataFrame) -> DataFrame:
     few_splits = slots / 2
     if rows.isStreaming or not 0 < input_bytes(rows) < few_splits * _SMALLEST_SPLIT:
         return rows
-    return rows.repartition(slots) if count_input_files(rows) < few_splits else rows
+    is_spread = count_input_files(rows) >= few_splits or _is_repartitioned(rows)
+    return rows if is_spread else rows.repartition(slots)
 
 
 def concurrently(
@@ -158,11 +166,11 @@ def concurrently(
         return [future.result() for future in futures]
 
 
+def _is_repartitioned(rows: DataFrame) -> bool:
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return rows._jdf.queryExecution().analyzed().containsPattern(patterns.REPARTITION_OPERATION())
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs in a single process."""
-    return spark.sparkContext.master.split("[")[0] == "local"

@@ -17,6 +17,7 @@ BUCKETS_SETTING = "spark.hoopmill.keyBuckets"
 _VERSION = "_version"
 _BUCKET = "_bucket"
 _LAYOUT = "_layout.json"
+_ALL = "all"
 _MOST_VERSIONS = 12
 
 
@@ -25,8 +26,8 @@ class KeyedTable:
 
     Every write goes to a new subfolder, and counts only once Spark has committed it. So an upsert
     costs what it changes, a stopped write leaves the table as it was, a repeated write is
-    harmless, and a job may read the table that it is writing. Nothing is ever deleted. Only one
-    job may write a table at a time.
+    harmless, and a job may read the table that it is writing. Nothing is ever deleted. Once
+    versions pile up, an upsert first folds some together; no other job may write meanwhile.
 
     Files are partitioned by the ``partition_by`` columns and by a hash of the ``bucket_by`` column,
     which must not change for a key. A read of a few of its values opens only their buckets.
@@ -56,7 +57,7 @@ class KeyedTable:
         if len(versions) >= _MOST_VERSIONS:
             self._fold_small_versions(versions)
             versions = self.live_versions()
-        return self._write(rows, versions, n_kept=len(versions))
+        return self._write(rows, versions)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table. Returns ``rows`` as stored."""
@@ -87,7 +88,8 @@ class KeyedTable:
         live: list[str] = []
         for name in filesystem.finished_folders(self.spark, self.path):
             if name.startswith(f"{_VERSION}="):
-                live[int(name.split("-")[1]) :] = [name]
+                n_kept = name.split("-")[1]
+                live[len(live) if n_kept == _ALL else int(n_kept) :] = [name]
         return live
 
     def _fold_small_versions(self, versions: list[str]) -> None:
@@ -98,10 +100,10 @@ class KeyedTable:
         first = next(outweighed, len(versions) - 2)
         self._write(self._read(versions[first:]), versions, n_kept=first)
 
-    def _write(self, rows: DataFrame, versions: list[str], n_kept: int) -> DataFrame:
+    def _write(self, rows: DataFrame, versions: list[str], n_kept: int | str = _ALL) -> DataFrame:
         number = int(_label(versions[-1]).split("-")[0]) + 1 if versions else 1
         name = f"{_VERSION}={number:010d}-{n_kept}-{uuid.uuid4().hex[:8]}"
-        n_buckets = self._layout(versions[0])["buckets"] if n_kept else self._configured_buckets()
+        n_buckets = self._count_buckets(versions if n_kept else [])
         layout = {"schema": rows.schema.jsonValue(), "buckets": n_buckets}
         filesystem.write_text(self.spark, f"{self.path}/{name}/{_LAYOUT}", json.dumps(layout))
 
@@ -124,7 +126,7 @@ class KeyedTable:
         rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
         if only is not None:
             if self.bucket_by in only.columns:
-                touched = only.select(self._bucket(self._layout(versions[0])["buckets"])).distinct()
+                touched = only.select(self._bucket(self._count_buckets(versions))).distinct()
                 rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in touched.collect()]))
             rows = look_up(rows, only, only.columns, "left_semi")
         if len(versions) > 1:
@@ -151,7 +153,10 @@ class KeyedTable:
     def _layout(self, version: str) -> dict:
         return json.loads(filesystem.read_text(self.spark, f"{self.path}/{version}/{_LAYOUT}"))
 
-    def _configured_buckets(self) -> int:
+    def _count_buckets(self, versions: list[str]) -> int:
+        """As many as the versions have, or without any, as the session says."""
+        if versions:
+            return self._layout(versions[0])["buckets"]
         return int(self.spark.conf.get(BUCKETS_SETTING, "4" if is_local(self.spark) else "256"))
 
     def _bucket(self, n_buckets: int) -> Column:

@@ -25,8 +25,10 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Europe/Paris",
         "spark.driver.memory": "3g",
         # Tests run many tiny jobs, for which the quick compiler alone is the faster one.
+        # Hadoop starts a process for every local file that it writes, which vfork makes cheaper.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            " -Djdk.lang.Process.launchMechanism=VFORK"
         ),
     }
     session = build_session("local[*]", settings)
