@@ -14,6 +14,8 @@ from hoopmill.llm.arrays import true_runs
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 IMPOSSIBLE = -1e4
 
+_LEARNING_RATE, _MOMENTUM = 0.3, 0.8
+
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -65,14 +67,14 @@ def fit_chain(
     steps: int = 60,
     penalty: float = 0.1,
 ) -> ChainModel:
-    """Maximize the penalized likelihood of tagged sequences, by AdaGrad on the whole sample.
+    """Maximize the penalized likelihood of tagged sequences, by AdaGrad with momentum.
 
     ``features`` has a row per template and a column per token. Sequence i starts at ``offsets[i]``.
     """
     seen, compact = np.unique(features, return_inverse=True)
     parameters = np.zeros(2 * len(seen) + 9)
     model = ChainModel(parameters[:-9].reshape(-1, 2), parameters[-9:].reshape(3, 3))
-    squares = np.ones(len(parameters))
+    squares, velocity = np.ones(len(parameters)), np.zeros(len(parameters))
     truth = np.eye(3)[tags]
     framed = np.insert(tags, offsets, OUTSIDE).astype(np.int64)
     true_pairs = np.bincount(3 * framed[:-1] + framed[1:], minlength=9)
@@ -84,7 +86,8 @@ def fit_chain(
         # Clipped, so that the huge first gradients of common features do not freeze them.
         gradient = np.clip(gradient, -50, 50)
         squares += gradient**2
-        parameters -= 0.5 * gradient / np.sqrt(squares)
+        velocity = _MOMENTUM * velocity + gradient / np.sqrt(squares)
+        parameters -= _LEARNING_RATE * velocity
         model.transitions[OUTSIDE, INSIDE] = IMPOSSIBLE
     weights = np.zeros((n_features, 2), np.float32)
     weights[seen] = model.weights

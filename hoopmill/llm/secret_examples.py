@@ -10,7 +10,7 @@ from random import Random
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _HEX = "0123456789abcdef"
 
-# Where credentials tend to stand, and where harmless values do.
+# Where credentials tend to stand, and places that say nothing either way.
 _SECRET_SETTINGS = (
     'token = "{}"',
     "password: {}",
@@ -25,8 +25,7 @@ _SECRET_SETTINGS = (
     "postgres://admin:{}@db.example.com/app",
     "my password is {}",
 )
-_HARMLESS_SETTINGS = (
-    "{}",
+_NEUTRAL_SETTINGS = (
     "see {}",
     "({})",
     'name = "{}"',
@@ -46,15 +45,16 @@ def plant(line: str, draw: Random) -> tuple[str, list[tuple[int, int]]]:
     cut = draw.randint(0, len(words))
     before = " ".join(words[:cut]) + draw.choice(" \n")
     after = draw.choice(" \n") + " ".join(words[cut:])
-    kind = draw.choices(["named", "bare", "placeholder", "harmless"], [7, 3, 2, 8])[0]
+    kind = draw.choices(["named", "bare", "placeholder", "harmless"], [7, 4, 2, 7])[0]
+    neutral = draw.choice(["{}", draw.choice(_NEUTRAL_SETTINGS)])
     if kind == "named":
         setting, value = draw.choice(_SECRET_SETTINGS), draw.choice([_token, _password])(draw)
     elif kind == "bare":
-        setting, value = draw.choice(["{}", '"{}"']), _token(draw)
+        setting, value = neutral, _token(draw)
     elif kind == "placeholder":
         setting, value = draw.choice(_SECRET_SETTINGS), draw.choice(_PLACEHOLDERS)
     else:
-        setting, value = draw.choice(_HARMLESS_SETTINGS), _look_alike(draw)
+        setting, value = neutral, _look_alike(draw)
     start = len(before) + setting.index("{}")
     spans = [(start, start + len(value))] if kind in ("named", "bare") else []
     return before + setting.format(value) + after, spans
