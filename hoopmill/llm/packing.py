@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopmill.llm.bin_completion import pack_sizes
+from hoopmill.llm.tables import unused_name
 from hoopmill.llm.tokenizing import cut_into_pieces
 from hoopmill.runtime import shuffle_width
 
@@ -56,6 +57,8 @@ def pack_pieces(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``."""
     capacity, search_steps = settings.capacity, settings.search_steps
+    pieces = pieces.drop("sequence_id", "offset")
+    pool_no = unused_name(pieces, "pool_no")
 
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
@@ -63,21 +66,20 @@ def pack_pieces(
         waiting = defaultdict(list)
         for row in reversed(range(len(pool))):
             waiting[lengths[row]].append(row)
-        sequence_ids, offsets = pool["sequence_id"].to_numpy().copy(), np.zeros(len(pool), np.int64)
+        numbers, offsets = np.zeros((2, len(pool)), np.int64)
         for number, sizes in enumerate(pack_sizes(lengths, capacity, search_steps * len(pool))):
             rows = [waiting[size].pop() for size in sizes]
-            sequence_ids[rows] += number * n_pools
-            offsets[rows[1:]] = np.cumsum(sizes[:-1])
-        placed = pool.drop_columns("sequence_id").append_column("sequence_id", [sequence_ids])
-        return placed.append_column("offset", [offsets]).take(np.lexsort((offsets, sequence_ids)))
-
-    # A pool goes by the id of its first sequence.
-    pool = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_pools))
-    pooled = pieces.drop("sequence_id", "offset").withColumn("sequence_id", pool)
-    schema = StructType(list(pooled.schema)).add("offset", "long")
+            numbers[rows], offsets[rows[1:]] = number, np.cumsum(sizes[:-1])
+        sequence_ids = numbers * n_pools + pool[pool_no].to_numpy()
+        placed = pool.drop_columns(pool_no).append_column("sequence_id", [sequence_ids])
+        return placed.append_column("offset", [offsets]).take(np.lexsort((offsets, numbers)))
+
+    by_chance = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_pools)).cast("int")
+    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     return (
-        pooled.repartition(shuffle_width(pieces.sparkSession), "sequence_id")
-        .groupBy("sequence_id")
+        pieces.withColumn(pool_no, by_chance)
+        .repartitionById(min(n_pools, shuffle_width(pieces.sparkSession)), pool_no)
+        .groupBy(pool_no)
         .applyInArrow(pack, schema)
     )
 
