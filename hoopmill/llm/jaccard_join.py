@@ -12,20 +12,20 @@ Regions report a spanning forest and each document's number of links, never the
 Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopmill.llm import voronoi
 from hoopmill.llm.components import component_roots
 from hoopmill.llm.shingles import shingle_sets
 from hoopmill.llm.tables import broadcast_if_few, ids_and_texts, without_ids
-from hoopmill.llm.voronoi import BOTH, LEFT, RIGHT
+from hoopmill.llm.voronoi import BOTH, CORE, LEFT, RIGHT
+from hoopmill.operators.joins import look_up
 from hoopmill.runtime import Scratch, materialize, shuffle_width, spread
 
 _MEMBER = ["region", "side", "doc_id", "n_copies", "n_shingles", "shingles"]
@@ -68,8 +68,7 @@ def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings
             )
         )
         sets = scratch.table(_sets_of(classes.where("may_link").drop("may_link"), texts, settings))
-        regions = _split_until_small(_islands(sets, settings, scratch), settings, scratch)
-        forest = scratch.table(_join_regions(reduce(DataFrame.union, regions), settings))
+        forest = _join_recursively(_islands(sets, settings, scratch), settings, scratch)
         roots = component_roots(forest, scratch)
         return materialize(_report(documents, classes, forest, roots))
 
@@ -146,53 +145,73 @@ def _islands(sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataF
     return members.withColumns({"region": island, "side": F.lit(BOTH)}).select(*_MEMBER)
 
 
-def _split_until_small(
-    members: DataFrame, settings: JoinSettings, scratch: Scratch
-) -> Iterator[DataFrame]:
-    """Yield, level by level, the members of regions that fit a task. No pair is in two of them."""
-    members = members.withColumn("parent_pairs", F.lit(float("inf")))
+def _join_recursively(members: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
+    """Split regions, level by level, until each fits a task or is a core, and join them all.
+
+    Per region and linked set, the result has a ``node``, an ``other`` that it reaches there, and
+    its ``n_links`` to documents there. No pair is in two regions.
+    """
+    members = scratch.table(members.withColumn("parent_pairs", F.lit(float("inf"))))
+    small, forests = [], []
     while True:
-        members = scratch.table(members)
         regions = scratch.table(_measure_regions(members, settings))
-        members = members.select(*_MEMBER)
-        fits = F.col("n_lanes") == 1
-        yield members.join(regions.where(fits), "region", "left_semi").select(*_MEMBER)
-        kinds = {row.stalled for row in regions.where(~fits).select("stalled").distinct().collect()}
-        lane = F.pmod(F.xxhash64("region", "doc_id"), F.col("n_lanes"))
-        large = members.join(regions.where(~fits), "region").withColumn("lane", lane)
+        small.append(members.join(regions.where("fits"), "region", "left_semi").select(*_MEMBER))
+        too_large = regions.where(~F.col("fits"))
+        kinds = {row.stalled for row in too_large.select("stalled").distinct().collect()}
+        large = look_up(members.select(*_MEMBER), too_large, ["region"], "inner")
         if True in kinds:
-            yield _split_evenly(large.where("stalled"))
+            small.append(_split_evenly(large.where("stalled")))
         if False not in kinds:
-            return
-        members = _split_by_pivots(large.where(~F.col("stalled")), settings)
+            forests.append(_join_regions(reduce(DataFrame.union, small), settings))
+            return scratch.table(reduce(DataFrame.unionByName, forests))
+        members = scratch.table(_split_by_pivots(large.where(~F.col("stalled")), settings))
+        forests.append(_join_cores(members.where(F.col("side") == CORE)))
 
 
 def _measure_regions(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per region with a pair: in how many lanes tasks can take it, and if its last split failed."""
-    both, left, right = (F.count_if(F.col("side") == side) * 1.0 for side in (BOTH, LEFT, RIGHT))
-    load = F.greatest(
-        F.count("*") / settings.region_documents, F.sum("n_shingles") / settings.region_shingles
-    )
+    """Per region with a pair to compare: if it fits a task, and if its last split failed.
+
+    Also the number of lanes, each of half a task's load, for all of it and for either side.
+    """
+    side = F.col("side")
+
+    def lanes(counted: Column) -> Column:
+        by_documents = F.count_if(counted) / settings.region_documents
+        by_shingles = F.sum(F.when(counted, F.col("n_shingles"))) / settings.region_shingles
+        return F.least(F.ceil(2 * F.greatest(by_documents, by_shingles)), F.count_if(counted))
+
+    both, left, right = (F.count_if(side == which) * 1.0 for which in (BOTH, LEFT, RIGHT))
     n_pairs = both * (both - 1) / 2 + left * right
     return (
         members.groupBy("region")
         .agg(
             n_pairs.alias("n_pairs"),
-            F.when((load > 1) & (F.count("*") > 2), F.ceil(2 * load)).otherwise(1).alias("n_lanes"),
             (n_pairs > voronoi.STALLED_SHARE * F.max("parent_pairs")).alias("stalled"),
+            lanes(F.lit(True)).alias("n_lanes"),
+            lanes(side != RIGHT).alias("left_lanes"),
+            lanes(side != LEFT).alias("right_lanes"),
         )
         .where(F.col("n_pairs") > 0)
+        .withColumn("fits", F.col("n_lanes") <= 2)
     )
 
 
+def _own_lane(n_lanes: Column) -> Column:
+    return F.pmod(F.xxhash64("region", "doc_id"), n_lanes)
+
+
+def _every_lane(n_lanes: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_lanes - 1))
+
+
 def _split_by_pivots(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """Replace regions by their cells and windows. Each lane gets a copy of its region's pivots."""
     by_chance = Window.partitionBy("region").orderBy(F.xxhash64("doc_id", "region"), "doc_id")
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)).alias("pivot_lane")
+    n_lanes = F.col("n_lanes")
     pivots = (
         members.withColumn("pivot_no", F.row_number().over(by_chance))
         .where(F.col("pivot_no") <= voronoi.PIVOTS)
-        .select("region", every_lane, "pivot_no", "shingles")
+        .select("region", _every_lane(n_lanes), "pivot_no", "shingles")
         .toDF("pivot_region", "pivot_lane", "pivot_no", "pivot")
     )
     radius = 1 - settings.min_percent / 100
@@ -203,7 +222,7 @@ def _split_by_pivots(members: DataFrame, settings: JoinSettings) -> DataFrame:
         row, part, side = voronoi.Partition(in_order, radius).assign(sets, sides)
         return lane.take(row).append_column("part", [part]).append_column("new_side", [side])
 
-    lanes = members.select(*_MEMBER, "lane", F.col("n_pairs").alias("parent_pairs"))
+    lanes = members.select(*_MEMBER, _own_lane(n_lanes).alias("lane"), "n_pairs")
     schema = ", ".join(f"{name} {kind}" for name, kind in lanes.dtypes)
     return (
         lanes.groupBy("region", "lane")
@@ -211,26 +230,38 @@ def _split_by_pivots(members: DataFrame, settings: JoinSettings) -> DataFrame:
         .applyInArrow(assign, f"{schema}, part bigint, new_side bigint")
         .withColumn("region", F.concat_ws("/", "region", "part"))
         .withColumn("side", F.col("new_side").cast("int"))
-        .select(*_MEMBER, "parent_pairs")
+        .select(*_MEMBER, F.col("n_pairs").alias("parent_pairs"))
     )
 
 
 def _split_evenly(members: DataFrame) -> DataFrame:
     """Split regions so tight that all lies on a boundary: lanes are cells, each pair a window."""
-    own, other, side = F.col("lane"), F.col("other_lane"), F.col("side")
+    side, left_lanes, right_lanes = F.col("side"), F.col("left_lanes"), F.col("right_lanes")
+    own = _own_lane(F.when(side == RIGHT, right_lanes).otherwise(left_lanes))
+    other, opposite = F.col("other_lane"), F.when(side == RIGHT, left_lanes).otherwise(right_lanes)
     new_side = F.when(side != BOTH, side).when(own < other, LEFT).when(own > other, RIGHT)
     own_first, other_first = F.concat_ws("x", own, other), F.concat_ws("x", other, own)
     lanes = F.when(side == RIGHT, other_first).otherwise(own_first)
     return (
-        members.withColumn("other_lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
+        members.withColumn("other_lane", _every_lane(opposite))
         .withColumn("side", new_side.otherwise(BOTH))
         .withColumn("region", F.concat_ws("/", "region", lanes))
         .select(*_MEMBER)
     )
 
 
+def _join_cores(members: DataFrame) -> DataFrame:
+    """In a core each set links with all the others, so two aggregates say everything."""
+    cores = members.groupBy("region").agg(
+        F.min("doc_id").alias("other"), F.sum("n_copies").alias("n_documents")
+    )
+    n_links = (F.col("n_documents") - F.col("n_copies")).alias("n_links")
+    linked = look_up(members, cores, ["region"], "inner")
+    return linked.select(F.col("doc_id").alias("node"), "other", n_links)
+
+
 def _join_regions(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per region and linked set: the least id it reaches there, and its links to documents."""
+    """Join each region in a task, which goes on splitting it for as long as that pays."""
     min_percent = settings.min_percent
 
     def join(region: pa.Table) -> pa.Table:

@@ -5,6 +5,9 @@ radius, the triangle inequality puts each of them within twice the radius of bei
 other's pivot. So every link lies inside one cell, or inside one window: the region that gets copies
 of two cells' boundary sets and pairs only its two sides. Cells and windows split in the same way,
 and every linked pair meets in exactly one final region.
+
+The inequality also works the other way. Sets within half the radius of a pivot, its core, all link
+with each other and need no comparison, however many they are.
 """
 
 from collections.abc import Iterator
@@ -13,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# In a cell every set meets every other. In a window, left sets meet right sets.
-BOTH, LEFT, RIGHT = 0, 1, 2
+# In a cell every set meets every other. In a window, left sets meet right sets. A core is linked.
+BOTH, LEFT, RIGHT, CORE = range(4)
 PIVOTS = 16
 # A split that leaves more than this share of a region's pairs is not worth repeating.
 STALLED_SHARE = 0.8
@@ -39,7 +42,8 @@ class Partition:
         for candidate in range(len(candidates)):
             if apart[candidate, chosen].all():
                 chosen.append(candidate)
-        self._pivots = candidates.take(chosen)
+        centres = [_centre(candidates[at], candidates.filter(~apart[at])) for at in chosen]
+        self._pivots = pa.array(centres, pa.list_(pa.int64()))
 
     def assign(self, sets: pa.ListArray, sides: np.ndarray) -> tuple[np.ndarray, ...]:
         """For every copy of a set: its row, the number of its new region, and its side there."""
@@ -53,7 +57,17 @@ class Partition:
         side_in_split_cell = np.select([own < other, own > other], [LEFT, RIGHT], BOTH)
         side = np.where(sides[row] == BOTH, side_in_split_cell, sides[row])
         cells = len(drift)
-        return row, np.where(side == RIGHT, other * cells + own, own * cells + other), side
+        region = np.where(side == RIGHT, other * cells + own, own * cells + other)
+
+        # A core leaves its cell, and meets those of the cell that are near enough in a window.
+        from_pivot = np.where((side == BOTH) & (own < cells - 1), distances[row, own], np.inf)
+        in_core = from_pivot <= self._radius / 2 - _ROUNDING
+        near_core = from_pivot <= 1.5 * self._radius + _ROUNDING
+        return (
+            np.append(row, row[near_core]),
+            np.append(region + in_core * cells**2, region[near_core] + 2 * cells**2),
+            np.append(np.where(in_core, CORE, side), np.where(in_core[near_core], LEFT, RIGHT)),
+        )
 
 
 def jaccard_distances(sets: pa.ListArray, pivots: pa.ListArray) -> np.ndarray:
@@ -70,12 +84,15 @@ def jaccard_distances(sets: pa.ListArray, pivots: pa.ListArray) -> np.ndarray:
 
 def find_links(sets: pa.ListArray, sides: np.ndarray, min_percent: int) -> Iterator[np.ndarray]:
     """The linked rows of a region that fits in memory, each pair once, as 2-by-n arrays."""
+    if sides[0] == CORE:
+        yield np.array(np.triu_indices(len(sets), 1))
+        return
     if len(sets) >= _SMALLEST_SPLIT_REGION:
         candidates = np.random.default_rng(len(sets)).choice(len(sets), PIVOTS, replace=False)
         partition = Partition(sets.take(candidates), radius=1 - min_percent / 100)
         row, region, side = partition.assign(sets, sides)
         parts = [np.flatnonzero(region == number) for number in np.unique(region)]
-        parts = [part for part in parts if _count_pairs(side[part])]
+        parts = [part for part in parts if _count_pairs(side[part]) or side[part[0]] == CORE]
         if sum(_count_pairs(side[part]) for part in parts) <= STALLED_SHARE * _count_pairs(sides):
             for part in parts:
                 for links in find_links(sets.take(row[part]), side[part], min_percent):
@@ -99,8 +116,16 @@ def least_reachable(n_rows: int, links: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _centre(pivot: pa.ListScalar, neighbours: pa.ListArray) -> np.ndarray:
+    """What most of a pivot's neighbours hold: for near copies, the text without anyone's edits."""
+    elements, holders = np.unique(neighbours.flatten().to_numpy(), return_counts=True)
+    common = elements[2 * holders > len(neighbours)]
+    return common if len(common) else pivot.values.to_numpy()
+
+
 def _count_pairs(sides: np.ndarray) -> int:
-    both, left, right = np.bincount(sides, minlength=3).tolist()
+    """How many pairs of a region would have to be compared."""
+    both, left, right, _ = np.bincount(sides, minlength=4).tolist()
     return both * (both - 1) // 2 + left * right
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hoopmill.llm import voronoi
+from hoopmill.llm import jaccard_join, voronoi
 from hoopmill.llm.components import component_roots
 from hoopmill.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_components
 from hoopmill.runtime import Scratch, small_table
@@ -73,6 +73,14 @@ def test_every_link_meets_in_exactly_one_cell_or_window(seed):
     assert sorted(tuple(sorted(pair)) for links in found for pair in links.T.tolist()) == expected
 
 
+def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    page, settings = prose(1, 200), JoinSettings(region_documents=16)
+    texts = [edited(page, seed, 1) for seed in range(150)] + [page] * 3
+    monkeypatch.setattr(jaccard_join, "_split_evenly", None)
+    result = similarity_components(documents(spark, texts), settings)
+    assert {(row.component_id, row.n_links) for row in result.collect()} == {(0, 152)}
+
+
 def test_components_of_a_long_shuffled_path(spark):
     nodes = random.Random(3).sample(range(60), 60)
     edges = [{"node": a, "other": b} for a, b in [*zip(nodes, nodes[1:]), (70, 71), (80, 80)]]
