@@ -22,13 +22,18 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that ten or more documents share, and count ``n_chars`` again."""
+    """Keep only the first of each line that ten or more documents share, and recount ``n_chars``.
+
+    So a much copied text survives once. A document that loses all its words goes.
+    """
     whole_rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
-    cleaned = line_dedup.dedup_lines(
-        whole_rows, min_documents=BOILERPLATE_DOCUMENTS, keep_first=False
+    return (
+        line_dedup.dedup_lines(whole_rows, min_documents=BOILERPLATE_DOCUMENTS, keep_first=True)
+        .where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+        .select("row.*", "text")
+        .withColumn("n_chars", F.length("text").cast("bigint"))
+        .to(docs.schema.toNullable())
     )
-    counted = cleaned.select("row.*", "text").withColumn("n_chars", F.length("text").cast("bigint"))
-    return counted.to(docs.schema.toNullable())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
