@@ -16,8 +16,8 @@ CLEAN = [(n, f"{prose(n, 80, lang)}\n{FOOTER}", lang) for n, lang in enumerate([
 def folder(spark, tmp_path_factory):
     path, item = str(tmp_path_factory.mktemp("corpus")), prose(901, 30)
     rows = [*CLEAN, CLEAN[1], (None, prose(902, 40), None), (20, prose(903, 30_000), "en")]
-    rows += [(30, None, "en"), (31, "", None), (32, "1234 !", "fr")]
-    rows += [(40, edited(prose(0, 80), 0, 1), "en"), (50, f"{prose(904, 50)} {item}", "en")]
+    rows += [(30, None, "en"), (31, "", None), (32, "1234 !", "fr"), (35, FOOTER, "en")]
+    rows += [(40, edited(prose(2, 80), 0, 1), "en"), (50, f"{prose(904, 50)} {item}", "en")]
     docs = with_clashing_columns(documents(spark, rows), "row", "n_lines", "ambiguous", "item_id")
     docs.write.parquet(table_path(path, "documents"))
     benchmark = small_table(spark, [{"item_id": 1, "text": item}], "item_id bigint, text string")
@@ -29,19 +29,23 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, folder, monkeypatch
     inputs = []
 
     def watched(stage):
-        return lambda spark, docs, sf_dir: inputs.append(docs) or stage(spark, docs, sf_dir)
+        def record_and_run(spark, docs, sf_dir):
+            assert docs.dtypes == read_corpus_table(spark, sf_dir).dtypes
+            inputs.append(docs.collect())
+            return stage(spark, docs, sf_dir)
+
+        return record_and_run
 
     stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     packed = corpus_pipeline.run(spark, folder).collect()
 
-    assert all(docs.dtypes == inputs[0].dtypes for docs in inputs)
-    ids = [{row.doc_id for row in docs.collect()} for docs in inputs]
+    ids = [{row.doc_id for row in rows} for rows in inputs]
     dropped = [before - after for before, after in zip(ids, ids[1:])]
-    assert dropped == [{30, 31, 32}, set(), {40}, {50}]
-    assert all(
-        FOOTER not in row.text and row.n_chars == len(row.text) for row in inputs[2].collect()
-    )
+    assert dropped == [{30, 31, 32}, {35}, {40}, {50}]
+    stripped = inputs[2]
+    assert [row.doc_id for row in stripped if FOOTER in row.text] == [0]
+    assert all(row.n_chars == len(row.text) for row in stripped)
     assert {row.doc_id for row in packed} == {*range(12), 20, None}
     assert all(row.offset + row.length <= 2048 and len(row.ids) == 4 * row.length for row in packed)
 
