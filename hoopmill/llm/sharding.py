@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hoopmill.llm.expressions import constant_array, count_at_most
 from hoopmill.llm.tables import unused_name
-from hoopmill.runtime import Scratch
+from hoopmill.runtime import Scratch, materialize
 
 ROW_OVERHEAD = 8
 
@@ -42,11 +42,15 @@ class _Cell(NamedTuple):
 
 
 class _Splitters(NamedTuple):
-    """The first key of every range but the first, and the number of rows before every range."""
+    """The first key of every range but the first, and the number of rows before every range.
+
+    ``tied_keys`` are held by several rows each, and kept a border from meeting its tolerance.
+    """
 
     keys: list[int]
     rows_before: list[int]
     ranges_per_shard: int
+    tied_keys: set[int]
 
 
 def assign_shards(
@@ -65,24 +69,32 @@ def assign_shards(
     lie side by side, and are parted only where the tolerance demands it, as for a huge group.
     No task sorts much more than ``range_bytes``.
 
-    Nulls are ordinary ids and groups. Repeated rows all stay, in neighbouring slots. An empty table
-    gives an empty result. Columns named like the three results are replaced; others are kept.
+    Nulls are ordinary ids and groups. Repeated rows all stay, and are parted like any other group.
+    An empty table gives an empty result. Columns named like the three results are replaced; others
+    are kept.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_OVERHEAD
-    with Scratch(docs.sparkSession) as scratch:
-        keys = scratch.table(docs.select(_sort_key(group_by).alias("key"), size.alias("size")))
-        splitters = _find_splitters(keys, shards, tolerance, range_bytes)
-
     key, range_no = unused_name(docs, "sort_key"), unused_name(docs, "range_no")
+
+    def splitters_of(rows: DataFrame) -> _Splitters:
+        with Scratch(rows.sparkSession) as scratch:
+            keys = scratch.table(rows.select(F.col(key).alias("key"), "size"))
+            return _find_splitters(keys, shards, tolerance, range_bytes)
+
+    keyed = docs.withColumns({"size": size, key: _sort_key(group_by)})
+    splitters = splitters_of(keyed)
+    if splitters.tied_keys:
+        keyed = _break_ties(keyed, key, splitters.tied_keys)
+        splitters = splitters_of(keyed)
+
     rows_before = constant_array(splitters.rows_before)
     shard = F.floor(F.col(range_no) / splitters.ranges_per_shard).cast("int")
     first_slot = rows_before[F.col(range_no)] - rows_before[shard * splitters.ranges_per_shard]
     place = F.row_number().over(Window.partitionBy(range_no).orderBy(key, "doc_id", "size")) - 1
     return (
-        docs.withColumns({"size": size, key: _sort_key(group_by)})
-        .withColumn(range_no, count_at_most(splitters.keys, F.col(key)))
+        keyed.withColumn(range_no, count_at_most(splitters.keys, F.col(key)))
         .repartitionById(len(splitters.rows_before), range_no)
         .withColumns({"shard": shard, "slot": first_slot + place})
         .drop(key, range_no)
@@ -96,15 +108,29 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 def _sort_key(group_by: str) -> Column:
     group = F.shiftrightunsigned(F.xxhash64(group_by), 64 - _GROUP_BITS)
-    member = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _MEMBER_BITS))
-    return F.shiftleft(group, _MEMBER_BITS) + member
+    return _key_in(group, F.col("doc_id"))
+
+
+def _key_in(group: Column, member: Column) -> Column:
+    return F.shiftleft(group, _MEMBER_BITS) + F.pmod(F.xxhash64(member), F.lit(1 << _MEMBER_BITS))
+
+
+def _break_ties(keyed: DataFrame, key: str, tied_keys: set[int]) -> DataFrame:
+    """Spread the rows of some keys over their group's keys.
+
+    Only their positions tell copies apart. They are stored, so that a retry sees the same keys.
+    """
+    is_tied = F.col(key).isin(tied_keys)
+    by_position = _key_in(F.shiftright(key, _MEMBER_BITS), F.monotonically_increasing_id())
+    copies = materialize(keyed.where(is_tied).withColumn(key, by_position))
+    return keyed.where(~is_tied).union(copies)
 
 
 def _find_splitters(keys: DataFrame, shards: int, tolerance: float, range_bytes: int) -> _Splitters:
     """Refine probes until every target has a border near enough, or falls on a single key."""
     cells = _histogram(keys, [])
     if not cells:
-        return _Splitters([], [0], 1)
+        return _Splitters([], [0], 1, set())
     total = cells[0].n_bytes
     per_shard = ceil(total / shards / range_bytes)
     ranges = shards * per_shard
@@ -112,7 +138,7 @@ def _find_splitters(keys: DataFrame, shards: int, tolerance: float, range_bytes:
     while True:
         bytes_before = [0, *accumulate(cell.n_bytes for cell in cells)]
         first_keys = [*(cell.least_key for cell in cells), _KEY_END]
-        nearest, probes, unmet = [], set(), Counter()
+        nearest, probes, tied_keys, unmet = [], set(), set(), Counter()
         for border in range(1, ranges):
             target = total * border // ranges
             leeway = _INNER_TOLERANCE / ranges if border % per_shard else tolerance / shards
@@ -120,12 +146,17 @@ def _find_splitters(keys: DataFrame, shards: int, tolerance: float, range_bytes:
             short, over = target - bytes_before[at], bytes_before[at + 1] - target
             nearest.append(at if short <= over else at + 1)
             probes.update(first_keys[at : at + 2])
-            if min(short, over) > leeway * total and cells[at].least_key < cells[at].greatest_key:
+            if min(short, over) <= leeway * total:
+                continue
+            if cells[at].least_key < cells[at].greatest_key:
                 unmet[cells[at]] += 1
+            elif cells[at].n_rows > 1:
+                tied_keys.add(cells[at].least_key)
         if not unmet:
             rows_before = [0, *accumulate(cell.n_rows for cell in cells)]
             before_ranges = [0, *(rows_before[at] for at in nearest)]
-            return _Splitters([first_keys[at] for at in nearest], before_ranges, per_shard)
+            borders = [first_keys[at] for at in nearest]
+            return _Splitters(borders, before_ranges, per_shard, tied_keys)
         for cell, targets in unmet.items():
             probes.update(_probes_inside(cell, targets * _PROBES_PER_TARGET))
         cells = _histogram(keys, sorted(probes))

@@ -64,3 +64,13 @@ def test_written_shards_hold_every_text(spark, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "shards")).collect()
     assert sorted(row.text for row in stored) == sorted(texts)
     assert set(shard_bytes(stored)) == {0, 1, 2, 3}
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_is_a_third_of_the_table_is_parted_between_shards(spark, doc_id):
+    rows = [(number, f"text {number:04d}") for number in range(1200)]
+    rows += [(doc_id, "same text")] * 600
+    placed = assign_shards(documents(spark, rows), 12, group_by="text").toPandas()
+    assert len(placed) == 1800 and (placed["text"] == "same text").sum() == 600
+    for _, slots in placed.groupby("shard")["slot"]:
+        assert abs(len(slots) - 150) <= 2 and sorted(slots) == list(range(len(slots)))
