@@ -7,19 +7,22 @@ lengths, and each pool is packed by bin completion. Pooling costs about half a s
 from collections import defaultdict
 from dataclasses import dataclass
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopmill.llm.bin_completion import pack_sizes
 from hoopmill.llm.tables import unused_name
 from hoopmill.llm.tokenizing import cut_into_pieces
-from hoopmill.runtime import shuffle_width
+from hoopmill.runtime import materialize, shuffle_width
 
 _ASSUMED_BYTES_PER_TOKEN = 4
+# The rows of one id may take up this share of a pool before they upset its mix of lengths.
+_CROWDED_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,13 @@ class PackSettings:
     search_steps: int = 60
 
 
+class Pools(NamedTuple):
+    """How many pools there are, and whether ids repeat too often to deal the pieces by."""
+
+    n_pools: int
+    by_position: bool
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, settings: PackSettings = PackSettings()
 ) -> DataFrame:
@@ -42,21 +52,28 @@ def pack_documents(
     are ignored.
     """
     pieces = cut_into_pieces(docs, tokenizer_file, settings.capacity, settings.end_id)
-    return pack_pieces(pieces, count_pools(docs, settings), settings)
+    return pack_pieces(pieces, plan_pools(docs, settings), settings)
 
 
-def count_pools(docs: DataFrame, settings: PackSettings = PackSettings()) -> int:
-    """How many pools the documents need, judged by their bytes so that none is tokenized twice."""
+def plan_pools(docs: DataFrame, settings: PackSettings = PackSettings()) -> Pools:
+    """The pools that the documents need, judged by their bytes so that none is tokenized twice."""
     full_pieces = F.octet_length("text") / (_ASSUMED_BYTES_PER_TOKEN * settings.capacity)
-    n_documents, n_full = docs.agg(F.count("*"), F.sum(F.floor(full_pieces))).first()
-    return max(ceil((n_documents + (n_full or 0)) / settings.pool_pieces), 1)
+    per_id = docs.groupBy("doc_id").agg(
+        F.count("*").alias("n_rows"), F.sum(F.floor(full_pieces)).alias("n_full")
+    )
+    totals = per_id.agg(F.sum("n_rows"), F.sum("n_full"), F.max("n_rows")).first()
+    n_rows, n_full, most_of_an_id = (total or 0 for total in totals)
+    return Pools(
+        n_pools=max(ceil((n_rows + n_full) / settings.pool_pieces), 1),
+        by_position=most_of_an_id > max(_CROWDED_SHARE * settings.pool_pieces, 1),
+    )
 
 
 def pack_pieces(
-    pieces: DataFrame, n_pools: int, settings: PackSettings = PackSettings()
+    pieces: DataFrame, pools: Pools, settings: PackSettings = PackSettings()
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``."""
-    capacity, search_steps = settings.capacity, settings.search_steps
+    capacity, search_steps, n_pools = settings.capacity, settings.search_steps, pools.n_pools
     pieces = pieces.drop("sequence_id", "offset")
     pool_no = unused_name(pieces, "pool_no")
 
@@ -74,10 +91,9 @@ def pack_pieces(
         placed = pool.drop_columns(pool_no).append_column("sequence_id", [sequence_ids])
         return placed.append_column("offset", [offsets]).take(np.lexsort((offsets, numbers)))
 
-    by_chance = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_pools)).cast("int")
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     return (
-        pieces.withColumn(pool_no, by_chance)
+        _deal(pieces, pools, pool_no)
         .repartitionById(min(n_pools, shuffle_width(pieces.sparkSession)), pool_no)
         .groupBy(pool_no)
         .applyInArrow(pack, schema)
@@ -92,3 +108,18 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         pieces["doc_id"].alias("doc_ids"),
         pieces["offset"].alias("offsets"),
     )
+
+
+def _deal(pieces: DataFrame, pools: Pools, pool_no: str) -> DataFrame:
+    """Draw each piece's pool from its id, which gives the same pools however the rows are split.
+
+    Only their positions tell copies apart. Such a draw is stored, so that a retry sees the same.
+    """
+
+    def drawn_from(*seed: Column | str) -> DataFrame:
+        pool = F.pmod(F.xxhash64(*seed), F.lit(pools.n_pools))
+        return pieces.withColumn(pool_no, pool.cast("int"))
+
+    if pools.by_position:
+        return materialize(drawn_from(F.monotonically_increasing_id()))
+    return drawn_from("doc_id", "piece", "length")

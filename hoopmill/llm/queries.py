@@ -135,7 +135,7 @@ def packed_sequences(
     tokenizer_file = tokenizing.tokenizer_path(TOKENIZER, tokenizer_dir)
     pieces = tokenizing.cut_into_pieces(docs, tokenizer_file, settings.capacity, settings.end_id)
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(digests, packing.count_pools(docs, settings), settings)
+    return packing.pack_pieces(digests, packing.plan_pools(docs, settings), settings)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Bin completion against exhaustive search, and packed sequences read back into documents."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from hoopmill.llm.bin_completion import best_fit_decreasing, lower_bound, pack_sizes
-from hoopmill.llm.packing import PackSettings, assemble_sequences, count_pools, pack_documents
+from hoopmill.llm.packing import PackSettings, assemble_sequences, pack_documents, plan_pools
 from hoopmill.llm.tokenizing import ID_TYPE, tokenizer_path
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
@@ -71,7 +71,7 @@ def test_sequences_give_back_every_document(spark, name):
         for row in assemble_sequences(packed).collect()
     }
     restored, pools = defaultdict(list), defaultdict(list)
-    n_pools = count_pools(documents(spark, texts), settings)
+    n_pools = plan_pools(documents(spark, texts), settings).n_pools
     for row in sorted(packed.collect()):
         assert row.start == 64 * row.piece == len(restored[row.doc_id])
         pools[row.sequence_id % n_pools].append(row.length)
@@ -93,3 +93,18 @@ def test_odd_rows(spark):
     assert sorted(row.length for row in rows) == [1, 1, 2, 3, 3] + [2048] * 100
     assert len({row.sequence_id for row in rows}) == 101
     assert pack_documents(docs.limit(0), tokenizer_file).count() == 0
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_is_a_third_of_the_table_overfills_no_pool(spark, doc_id):
+    rows = [(number, prose(number, number % 9)) for number in range(1200)]
+    docs = documents(spark, rows + [(doc_id, "a b c")] * 600)
+    settings = PackSettings(capacity=64, pool_pieces=100)
+    packed = pack_documents(docs, tokenizer_path("word_bpe_49k.json"), settings).collect()
+    n_pools = plan_pools(docs, settings).n_pools
+    assert sum(row.piece == 0 for row in packed) == 1800
+    assert max(Counter(row.sequence_id % n_pools for row in packed).values()) < 150
+    filled = Counter()
+    for row in sorted(packed, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id] <= 64 - row.length
+        filled[row.sequence_id] += row.length
