@@ -5,7 +5,7 @@ experiment holds much of a table. These operators give the same results from bou
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +19,6 @@ _DEFAULT_GROUP_ROWS = 50_000
 _SLICES_PER_LIMIT = 4
 _MAX_SLICES = 16_384
 _SLICE = "_slice"
-_IS_CUT = "_is_cut"
-_IS_ROW = "_is_row"
 
 
 @dataclass(frozen=True)
@@ -63,24 +61,32 @@ def look_back(
 
     ``order`` must tell the rows of a group apart. The groups are sized first. If one is too large
     for a task, groups are cut into consecutive slices, and each slice starts with an extra row
-    that sums up the slices before it.
+    that sums up the slices before it. A group too large to be cut finely enough at once has its
+    slices cut again in the same way.
     """
     valued = rows.withColumns({name: measure.value for name, measure in measures.items()})
-    slice_rows = _slice_size(rows, keys)
-    if slice_rows is None:
+    fine_rows = max(1, _group_limit(rows) / _SLICES_PER_LIMIT)
+    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest <= fine_rows * _SLICES_PER_LIMIT:
         return _accumulate(valued, keys, order, measures)
 
-    place = F.struct(*order)
-    sliced = _with_slices(valued, keys, place, slice_rows)
+    slice_no, is_cut, is_row = (f"_{name}_{len(keys)}" for name in ("slice", "is_cut", "is_row"))
+    place, slice_rows = F.struct(*order), max(fine_rows, largest / _MAX_SLICES)
+    sliced = _with_slices(valued, keys, place, slice_rows, slice_no, is_cut)
     summaries = (
-        sliced.where(F.col(_IS_CUT))
-        .groupBy(*keys, _SLICE)
+        sliced.where(F.col(is_cut))
+        .groupBy(*keys, slice_no)
         .agg(*(measure.of_slice(name, place).alias(name) for name, measure in measures.items()))
     )
-    carried = _accumulate(summaries, keys, [_SLICE], measures).withColumn(_IS_ROW, F.lit(False))
-    both = sliced.withColumn(_IS_ROW, F.lit(True)).unionByName(carried, allowMissingColumns=True)
-    result = _accumulate(both, [*keys, _SLICE], [_IS_ROW, *order], measures)
-    return result.where(F.col(_IS_ROW)).drop(_SLICE, _IS_CUT, _IS_ROW)
+    carried = _accumulate(summaries, keys, [slice_no], measures).withColumn(is_row, F.lit(False))
+    both = sliced.withColumn(is_row, F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    slice_keys, slice_order = [*keys, slice_no], [is_row, *order]
+    if slice_rows > fine_rows:
+        in_place = {name: replace(measure, value=F.col(name)) for name, measure in measures.items()}
+        result = look_back(materialize(both), slice_keys, slice_order, **in_place)
+    else:
+        result = _accumulate(both, slice_keys, slice_order, measures)
+    return result.where(F.col(is_row)).drop(slice_no, is_cut, is_row)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -128,36 +134,32 @@ def _group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
 
 
-def _slice_size(rows: DataFrame, keys: Sequence[str]) -> float | None:
-    """The mean size that slices should have, or None if every group fits a task."""
-    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    if not total:
-        return None
-    slice_rows = max(1, _group_limit(rows) / _SLICES_PER_LIMIT, total / _MAX_SLICES)
-    return slice_rows if largest > slice_rows * _SLICES_PER_LIMIT else None
-
-
 def _with_slices(
-    rows: DataFrame, keys: Sequence[str], place: Column, slice_rows: float
+    rows: DataFrame,
+    keys: Sequence[str],
+    place: Column,
+    slice_rows: float,
+    slice_no: str,
+    is_cut: str,
 ) -> DataFrame:
     """Number each group's slices in order, and mark the rows of the groups that are cut.
 
     Random rows serve as borders. Any borders give exact results as long as they stay the same,
-    which storing them ensures, and their number is bounded so that they can be broadcast.
+    which storing them ensures. They are broadcast if they are few, and otherwise joined.
     """
     borders = materialize(
         rows.select(*keys, place.alias("_border"))
         .sample(1 / slice_rows, seed=0)
-        .limit(2 * _MAX_SLICES - 1)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_border")).alias("_borders"))
     )
-    sliced = look_up(rows, F.broadcast(borders), keys)
-    sliced = sliced.withColumns({_IS_CUT: F.col("_borders").isNotNull(), _SLICE: F.lit(0)})
+    are_few = (borders.agg(F.sum(F.size("_borders"))).first()[0] or 0) < 2 * _MAX_SLICES
+    sliced = look_up(rows, F.broadcast(borders) if are_few else borders, keys)
+    sliced = sliced.withColumns({is_cut: F.col("_borders").isNotNull(), slice_no: F.lit(0)})
     # A binary search, unrolled so that it stays in generated code and the borders are not copied.
     # Never filter on its result: Spark would inline each step three times into the next one.
     for bit in reversed(range(_MAX_SLICES.bit_length())):
-        further = F.col(_SLICE) + 2**bit
+        further = F.col(slice_no) + 2**bit
         is_past = F.get("_borders", further - 1) <= place
-        sliced = sliced.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
+        sliced = sliced.withColumn(slice_no, F.when(is_past, further).otherwise(F.col(slice_no)))
     return sliced.drop("_borders")

@@ -20,8 +20,9 @@ def final_plan(result, capsys):
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("limit", ["12", "100000"])
-def test_looking_back_matches_a_plain_loop(spark, set_conf, limit):
+@pytest.mark.parametrize("limit, most_slices", [("12", 16_384), ("100000", 16_384), ("24", 16)])
+def test_looking_back_matches_a_plain_loop(spark, set_conf, monkeypatch, limit, most_slices):
+    monkeypatch.setattr(sequences, "_MAX_SLICES", most_slices)
     set_conf(sequences.GROUP_ROWS_SETTING, limit)
     chance = random.Random(3)
     rows = [
