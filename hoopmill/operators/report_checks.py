@@ -9,7 +9,8 @@ from hoopmill.functions.columns import statistic
 from hoopmill.operators.insights import TOP_PLAYERS
 from hoopmill.operators.joins import look_up
 from hoopmill.operators.lines import TEAM_ROW_POS
-from hoopmill.runtime import spread
+from hoopmill.operators.phrases import count_substrings, join_on_phrases
+from hoopmill.runtime import materialize, spread
 
 # The statistics that reports quote, each with the French words that follow such a number.
 QUOTED_STATISTICS = {
@@ -20,6 +21,7 @@ QUOTED_STATISTICS = {
 }
 NAME_CLAIM = "name"
 
+_LINE = ["report_id", "match_id", "line_no"]
 _NUMBER = r"(?<![\p{L}0-9.,])(-?[0-9]+(?:[.,][0-9]+)?)"
 _INITIAL = r"\p{Lu}\p{M}*\."
 _SURNAME = r"\p{Lu}[\p{L}\p{M}'’-]++"
@@ -59,24 +61,26 @@ def turnaround(requests: DataFrame, reports: DataFrame) -> DataFrame:
 
 def grounding(reports: DataFrame, box_scores: DataFrame) -> DataFrame:
     """Per report: how many of its match's names it mentions, whatever their case, and a verdict."""
-    roster = (
-        box_scores.select("match_id", F.lower(F.trim("name")).alias("name"))
+    roster = materialize(
+        _of_reported_matches(box_scores, reports)
+        .select("match_id", F.lower(F.trim("name")).alias("name"))
         .where(F.col("name") != "")
         .distinct()
     )
-    texts = spread(reports.select("report_id", "match_id", "body"))
+    texts = spread(reports.select("match_id", "report_id", "body"))
+    found = count_substrings(
+        texts.withColumn("body", F.lower("body")).toDF("key", "text_id", "text"),
+        roster.toDF("key", "needle"),
+    )
+    has_text = F.coalesce(F.col("body") != "", F.lit(False)).alias("has_text")
+    sizes = roster.groupBy("match_id").agg(F.count("*").alias("n_names"))
     mentions = (
-        texts.withColumn("body", F.lower("body"))
-        .join(roster, "match_id", "left")
-        .groupBy("report_id")
-        .agg(
-            F.count("name").alias("n_names"),
-            F.count_if(F.contains("body", "name")).alias("n_mentioned"),
-            F.count_if(F.col("body") != "").alias("n_with_text"),
-        )
+        look_up(reports.select("report_id", "match_id", has_text), sizes, ["match_id"])
+        .join(found.toDF("report_id", "n_mentioned"), "report_id", "left")
+        .fillna(0, ["n_names", "n_mentioned"])
     )
     verdict = (
-        F.when(F.col("n_with_text") == 0, "no_report")
+        F.when(~F.col("has_text"), "no_report")
         .when(F.col("n_names") == 0, "no_data")
         .when(F.col("n_mentioned") == 0, "ungrounded")
         .when(F.col("n_mentioned") < F.least("n_names", F.lit(TOP_PLAYERS)), "partial")
@@ -93,23 +97,16 @@ def fact_check(reports: DataFrame, box_scores: DataFrame) -> DataFrame:
     value, and otherwise ``misquoted``, with the nearest true value in ``actual``. A claim is
     ``unverifiable`` if the box scores hold nothing to compare it with.
     """
-    is_name, is_team, on_line = F.col("stat") == NAME_CLAIM, F.col("is_team"), F.col("on_line")
-    same_person = F.contains("player", "named") | (on_line & F.contains("named", "player"))
-
-    def nearest(candidates: Column) -> Column:
-        return F.min_by("value", F.when(candidates, F.abs(F.col("value") - F.col("claimed"))))
-
-    about_players = F.bool_or("names_someone") | (F.count_if(on_line) > 0)
-    shown = ["report_id", "match_id", "line_no", "claim_no", "stat", "quote", "claimed"]
-    checked = (
-        look_up(_claims(reports), _facts(box_scores, reports), ["match_id", "stat"])
-        .withColumn("on_line", ~is_team & F.contains("words", "player"))
-        .groupBy(*shown)
-        .agg(
-            F.when(about_players, nearest(on_line)).otherwise(nearest(is_team)).alias("actual"),
-            F.bool_or(F.when(is_name & ~is_team, same_person)).alias("is_on_roster"),
-        )
+    claims, facts = materialize(_claims(reports)), materialize(_facts(box_scores, reports))
+    players = facts.where(~F.col("is_team") & (F.col("stat") == NAME_CLAIM))
+    roster = players.select("match_id", "player")
+    lines = claims.where(F.col("claim_no") == 1).select(*_LINE, "words")
+    on_line = materialize(join_on_phrases(lines, "words", roster, "player", "match_id"))
+    is_name = F.col("stat") == NAME_CLAIM
+    checked = _check_names(claims.where(is_name), roster).unionByName(
+        _check_numbers(claims.where(~is_name), facts, on_line), allowMissingColumns=True
     )
+    shown = [*_LINE, "claim_no", "stat", "quote", "claimed"]
     verdict = (
         F.when(F.col("is_on_roster") | (F.col("claimed") == F.col("actual")), "confirmed")
         .when(~F.col("is_on_roster"), "invented_player")
@@ -119,6 +116,39 @@ def fact_check(reports: DataFrame, box_scores: DataFrame) -> DataFrame:
     return checked.select(*shown, "actual", verdict.alias("verdict"))
 
 
+def _check_names(claims: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add ``is_on_roster``: a player's name holds the quoted one, or the other way round."""
+    quoted = claims.select("match_id", "named").distinct()
+    shorter = join_on_phrases(roster, "player", quoted, "named", "match_id")
+    whole = quoted.withColumn("words", F.col("named"))
+    longer = join_on_phrases(whole, "words", roster, "player", "match_id").drop("player")
+    known = shorter.unionByName(longer).distinct().withColumn("is_known", F.lit(True))
+    rostered = roster.select("match_id").distinct().withColumn("has_roster", F.lit(True))
+    judged = look_up(look_up(claims, rostered, ["match_id"]), known, ["match_id", "named"])
+    return judged.withColumn("is_on_roster", F.coalesce("is_known", ~F.col("has_roster")))
+
+
+def _check_numbers(claims: DataFrame, facts: DataFrame, on_line: DataFrame) -> DataFrame:
+    """Add ``actual``: the nearest value, the lower of two, among those whom the line is about."""
+    of_teams = facts.where("is_team").groupBy("match_id", "stat")
+    named = look_up(on_line, facts.where(~F.col("is_team")), ["match_id", "player"], "inner")
+    of_players = named.groupBy(*_LINE, "stat").agg(F.collect_set("value").alias("of_players"))
+    compared = look_up(
+        look_up(claims, of_players, [*_LINE, "stat"]),
+        of_teams.agg(F.collect_set("value").alias("of_teams")),
+        ["match_id", "stat"],
+    )
+    values = F.coalesce("of_players", F.when(~F.col("names_someone"), F.col("of_teams")))
+    by_distance = F.transform(
+        values, lambda value: F.struct(F.abs(value - F.col("claimed")), value.alias("value"))
+    )
+    return compared.withColumn("actual", F.array_min(by_distance)["value"])
+
+
+def _of_reported_matches(box_scores: DataFrame, reports: DataFrame) -> DataFrame:
+    return look_up(box_scores, reports.select("match_id").distinct(), ["match_id"], "left_semi")
+
+
 def _claims(reports: DataFrame) -> DataFrame:
     def found(stat: str, pattern: str) -> Column:
         return F.transform(
@@ -162,7 +192,7 @@ def _facts(box_scores: DataFrame, reports: DataFrame) -> DataFrame:
         F.lit([NAME_CLAIM, *QUOTED_STATISTICS]), F.array(F.lit(None), *values)
     )
     return (
-        look_up(box_scores, reports.select("match_id").distinct(), ["match_id"], "left_semi")
+        _of_reported_matches(box_scores, reports)
         .where(is_team | F.col("name").rlike(r"\p{L}"))
         .withColumns({"is_team": is_team, "player": _plain_words(F.col("name"))})
         .select("match_id", "is_team", "player", F.explode(by_stat).alias("stat", "value"))
@@ -171,6 +201,6 @@ def _facts(box_scores: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def _plain_words(text: Column) -> Column:
-    """Lower-case words without accents, each between spaces, so that only whole words match."""
+    """Lower-case words without accents, parted by single spaces."""
     bare = F.translate(F.regexp_replace(text, r"\p{M}", ""), _LATIN_LETTERS, _WITHOUT_ACCENTS)
-    return F.regexp_replace(F.concat(F.lit(" "), F.lower(bare), F.lit(" ")), r"[^\p{L}0-9]+", " ")
+    return F.trim(F.regexp_replace(F.lower(bare), r"[^\p{L}0-9]+", " "))
