@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from hoopmill.llm.tables import ids_and_texts, without_ids
+from hoopmill.llm.tables import ids_and_texts, with_stand_in_ids, without_ids
 from hoopmill.llm.text_blocks import (
     NON_ASCII,
     TextBlock,
@@ -99,8 +99,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
-    """``docs`` without the ids that an item has leaked into. Rows without an id stay."""
-    return without_ids(docs, materialize(find_leaks(docs, items, rules)))
+    """``docs`` without the ids that an item has leaked into.
+
+    Rows that share an id go together. A row without an id is judged by its own text.
+    """
+    return without_ids(docs, materialize(find_leaks(with_stand_in_ids(docs), items, rules)))
 
 
 def _search(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:

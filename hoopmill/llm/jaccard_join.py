@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 from hoopmill.llm import voronoi
 from hoopmill.llm.components import component_roots
 from hoopmill.llm.shingles import shingle_sets
-from hoopmill.llm.tables import broadcast_if_few, ids_and_texts, without_ids
+from hoopmill.llm.tables import (
+    broadcast_if_few,
+    ids_and_texts,
+    with_stand_in_ids,
+    without_ids,
+    without_repeated_rows,
+)
 from hoopmill.llm.voronoi import BOTH, CORE, LEFT, RIGHT
 from hoopmill.operators.joins import look_up
 from hoopmill.runtime import Scratch, materialize, shuffle_width, spread
@@ -74,8 +80,12 @@ def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """``docs`` with only the least id of each component. Rows without an id or words stay."""
-    components = similarity_components(docs, settings)
+    """``docs`` with only the least id of each component, and each repeated row once.
+
+    Texts without words stay. A row without an id gives way to any copy that has one.
+    """
+    docs = without_repeated_rows(docs)
+    components = similarity_components(with_stand_in_ids(docs), settings)
     return without_ids(docs, components.where(F.col("doc_id") != F.col("component_id")))
 
 

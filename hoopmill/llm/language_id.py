@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmill.llm.tables import ids_and_texts, without_ids
+from hoopmill.llm.tables import ids_and_texts, with_stand_in_ids, without_ids
 from hoopmill.llm.text_blocks import (
     LOW_BYTES,
     MULTIPLIER,
@@ -126,9 +126,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the ids whose text is ambiguous or has no letter. Rows without id stay."""
-    rejected = identify_languages(docs, model).where("ambiguous").select("doc_id")
-    return without_ids(docs, materialize(rejected))
+    """``docs`` without the ids whose text is ambiguous or has no letter.
+
+    Rows that share an id go together. A row without an id is judged by its own text.
+    """
+    rejected = identify_languages(with_stand_in_ids(docs), model).where("ambiguous")
+    return without_ids(docs, materialize(rejected.select("doc_id")))
 
 
 def build_code(n_languages: int) -> np.ndarray:

@@ -1,8 +1,9 @@
 """The corpus tables, and ways to combine them with small per-document results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopmill.runtime import materialize
 from hoopmill.sources.tables import table_path
 
 # Rows of a few numbers each, so about 100 MB as a hash table.
@@ -28,10 +29,31 @@ def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
 
 
+def with_stand_in_ids(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, where a row without an id gets one from its text.
+
+    Such ids start at 2^62, so of two copies the one with an id of its own comes first.
+    """
+    return docs.select(_id_or_stand_in().alias("doc_id"), "text")
+
+
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, columns unchanged, whose ``doc_id`` is not in a stored table."""
-    ids = broadcast_if_few(unwanted.select("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    """The rows of ``docs``, columns unchanged, whose id or stand-in id is not in a stored table."""
+    name = unused_name(docs, "unwanted_id")
+    ids = broadcast_if_few(unwanted.select(F.col("doc_id").alias(name)))
+    return docs.join(ids, _id_or_stand_in() == F.col(name), "left_anti")
+
+
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with one of the rows equal in id and text. Only repeated ids are compared."""
+    name = unused_name(docs, "repeated_id")
+    counts = docs.groupBy(F.col("doc_id").alias(name)).count()
+    repeated = materialize(counts.where(F.col("count") > 1).select(name))
+    if repeated.isEmpty():
+        return docs
+    ids, is_repeated = broadcast_if_few(repeated), F.col("doc_id").eqNullSafe(F.col(name))
+    merged = docs.join(ids, is_repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(ids, is_repeated, "left_anti").union(merged)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -40,3 +62,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def _id_or_stand_in() -> Column:
+    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + 2**62
+    return F.coalesce(F.col("doc_id").cast("bigint"), stand_in)

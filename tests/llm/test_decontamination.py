@@ -86,6 +86,15 @@ def test_odd_rows(spark):
     assert find_leaks(docs, items.where("item_id = 2")).count() == 0
 
 
+def test_rows_without_an_id_are_judged_one_by_one(spark):
+    item, clean = prose(1, 15), prose(2, 40)
+    docs = documents(spark, [(None, f"{clean} {item}"), (None, clean), (None, None)])
+    docs = with_clashing_columns(docs, "unwanted_id")
+    kept = drop_contaminated(docs, item_table(spark, [(1, item, None)]))
+    assert kept.columns == docs.columns
+    assert {row.text for row in kept.collect()} == {clean, None}
+
+
 def test_plain_texts_are_halved(spark):
     benchmark = documents(spark, ["a b\nc", "a", None]).withColumnRenamed("doc_id", "item_id")
     halves = [row[1:] for row in as_completion_items(benchmark).collect()]

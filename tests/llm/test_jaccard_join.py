@@ -94,8 +94,9 @@ def test_odd_rows(spark):
     long_text, short = prose(1, 150_000), prose(2, 12)
     odd = [(1, None), (2, ""), (3, short), (3, short), (3, "other"), (None, short), (5, short)]
     odd += [(6, long_text), (7, edited(long_text, 0, 50)), (8, f"{short} tie here")]
+    odd += [(None, prose(3, 90)), (None, prose(3, 90)), (None, edited(prose(3, 90), 0, 1))]
     docs = with_clashing_columns(documents(spark, odd), "region", "n_shingles", "component_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((row.doc_id for row in kept.collect()), key=str) == [1, 2, 3, 3, 3, 6, None]
+    assert sorted((row.doc_id for row in kept.collect()), key=str) == [1, 2, 3, 3, 6, None]
     assert similarity_components(docs.limit(0)).count() == 0

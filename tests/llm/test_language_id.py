@@ -50,6 +50,12 @@ def test_decoding_corrects_wrong_bits(n_languages, wrong_bits):
     assert model.decode(received)[0].tolist() == list(range(n_languages))
 
 
+def test_rows_without_an_id_are_judged_one_by_one(spark, model):
+    german = prose(5, 20, "de")
+    docs = documents(spark, [(None, german), (None, "1234 !"), (None, None)])
+    assert [row.text for row in drop_unidentified(docs, model).collect()] == [german]
+
+
 def test_odd_rows(spark, model):
     german = prose(5, 20, "de")
     odd = [(1, None), (2, ""), (3, "12 € — 😀"), (4, german, "fr"), (4, german), (None, german)]

@@ -47,6 +47,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, folder, monkeypatch
     assert [row.doc_id for row in stripped if FOOTER in row.text] == [0]
     assert all(row.n_chars == len(row.text) for row in stripped)
     assert {row.doc_id for row in packed} == {*range(12), 20, None}
+    assert sum(row.piece == 0 for row in packed) == 14
     assert all(row.offset + row.length <= 2048 and len(row.ids) == 4 * row.length for row in packed)
 
 
