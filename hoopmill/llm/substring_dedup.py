@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hoopmill.llm.arrays import opens_run, true_runs
 from hoopmill.llm.expressions import let
 from hoopmill.llm.suffix_arrays import cut_at_minimizers, previous_factors
-from hoopmill.llm.tables import unused_name
+from hoopmill.llm.tables import unused_name, without_repeated_rows
 from hoopmill.llm.text_blocks import TextBlock, blocks
 from hoopmill.runtime import Scratch, materialize, shuffle_width, spread
 
@@ -83,7 +83,8 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 def repeated_spans(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """Per document that loses bytes: ``doc_id``, ``text_hash`` and sorted, disjoint ``spans``."""
     window = settings.min_bytes
-    pieces, found = _pieces(spread(docs.select("doc_id", "text")), window), []
+    texts = without_repeated_rows(docs.select("doc_id", "text"))
+    pieces, found = _pieces(spread(texts), window), []
     with Scratch(docs.sparkSession) as scratch:
         for gram in sorted({max(window // 4, 1), window - window // 25, window}):
             segments = scratch.table(_cut(pieces, gram, settings))
@@ -208,8 +209,6 @@ def _factor_spans(segments: DataFrame, settings: RepeatSettings) -> DataFrame:
     corpus_order = [(name, "ascending") for name in ("bucket", *_DOCUMENT, "start")]
 
     def find(rows: pa.Table) -> pa.Table:
-        # A repeated row of the corpus brings its segments twice.
-        rows = rows.group_by(rows.column_names, use_threads=False).aggregate([])
         rows = rows.sort_by(corpus_order, null_placement="at_start")
         block = TextBlock(rows["data"].combine_chunks())
         anchors, buckets = block.offsets[:-1] + rows["anchor"].to_numpy(), rows["bucket"].to_numpy()
