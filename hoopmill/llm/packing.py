@@ -11,12 +11,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopmill.llm.bin_completion import pack_sizes
 from hoopmill.llm.tables import unused_name
+from hoopmill.llm.text_blocks import release_freed_memory
 from hoopmill.llm.tokenizing import cut_into_pieces
 from hoopmill.runtime import materialize, shuffle_width
 
@@ -78,10 +80,11 @@ def pack_pieces(
     pool_no = unused_name(pieces, "pool_no")
 
     def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+        release_freed_memory()
+        by_id = pc.sort_indices(pool, [("doc_id", "ascending"), ("piece", "ascending")])
         lengths = pool["length"].to_pylist()
         waiting = defaultdict(list)
-        for row in reversed(range(len(pool))):
+        for row in reversed(by_id.to_pylist()):
             waiting[lengths[row]].append(row)
         numbers, offsets = np.zeros((2, len(pool)), np.int64)
         for number, sizes in enumerate(pack_sizes(lengths, capacity, search_steps * len(pool))):

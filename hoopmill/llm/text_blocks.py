@@ -27,8 +27,20 @@ def blocks(
 ) -> Iterator[pa.RecordBatch]:
     """Non-empty slices of rows with about ``size`` bytes in ``column``, which has no nulls."""
     for batch in batches:
+        release_freed_memory()
         for part in slices_by_weight(pc.binary_length(batch[column]).to_numpy() + 1, size):
             yield batch[part]
+    release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Hand back what Arrow's and the C library's allocators hold in reserve.
+
+    A Python worker lives through many stages, and neither allocator reuses what the other has
+    freed. Without this, their peaks in different stages add up.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def fold_case_and_signs(texts: pa.Array) -> pa.Array:

@@ -3,6 +3,7 @@
 import os
 from array import array
 from collections.abc import Iterator
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -14,13 +15,12 @@ from tokenizers import Tokenizer
 from hoopmill.llm.arrays import expand_ranges
 from hoopmill.llm.tables import ids_and_texts
 from hoopmill.llm.text_blocks import blocks
+from hoopmill.llm.word_cache import WordCache
 from hoopmill.runtime import spread
 
 ID_TYPE = np.dtype("<u4")
 
 _SPACING_PROBE = " It's 42,\tnot  é!\r\n\nA\x0bb\x0cc "
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 48
 _TEXTS_PER_CALL = 256
 
 
@@ -37,12 +37,12 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     numbers. A null or empty text gives a piece of one id. The file need only be on this machine.
     """
     # A Python worker keeps a broadcast value between tasks, and with it the words it has met.
-    shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text("utf-8"), {}))
+    definition = Path(tokenizer_file).read_bytes()
+    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(*shared.value)
-        for block in blocks(batches, size=2**22):
-            ids, counts = encoder.encode(block["text"])
+        for block in blocks(batches):
+            ids, counts = encoder.value.encode(block["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             n_pieces = -(-counts // capacity)
             row = np.repeat(np.arange(len(counts)), n_pieces)
@@ -64,43 +64,47 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
 
 class _Encoder:
-    """Tokenizes texts. If the tokenizer drops white space, each distinct word is tokenized once."""
+    """Tokenizes texts. If the tokenizer drops white space, it is only asked about new words.
 
-    def __init__(self, definition: str, known_words: dict[str, bytes]):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known = known_words
-        whole, *by_word = self._tokenize([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._drops_spacing = whole == b"".join(by_word)
+    The tokenizer and the cache are built at first use, so only the definition travels.
+    """
+
+    def __init__(self, definition: bytes):
+        self._definition = definition
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and how many each text has."""
-        if not self._drops_spacing:
-            each = [np.frombuffer(ids, ID_TYPE) for ids in self._tokenize(texts.to_pylist())]
-            return np.concatenate(each), np.array([len(ids) for ids in each])
-        words = pc.ascii_split_whitespace(texts)
-        distinct = words.flatten().dictionary_encode()
-        vocabulary = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
-        spellings = pa.array(self._look_up(vocabulary), pa.large_binary())
-        _, offsets, data = spellings.take(distinct.indices).buffers()
-        borders = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()] // ID_TYPE.itemsize
-        return np.frombuffer(data, ID_TYPE, borders[-1]), np.diff(borders)
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        """The ids of each word. A full cache keeps what it has: common words came early."""
-        spellings = list(map(self._known.get, words))
-        missing = [at for at, spelling in enumerate(spellings) if spelling is None]
-        for at, spelling in zip(missing, self._tokenize([words[at] for at in missing])):
-            spellings[at] = spelling
-            if len(self._known) < _CACHED_WORDS and len(words[at]) <= _LONGEST_CACHED_WORD:
-                self._known[words[at]] = spelling
-        return spellings
-
-    def _tokenize(self, texts: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+        if self._cache is None:
+            ids = _tokenize(self._tokenizer, texts)
+            borders = ids.offsets
+        else:
+            words = pc.ascii_split_whitespace(texts)
+            distinct = words.flatten().dictionary_encode()
+            ids = self._cache.look_up(distinct.dictionary).take(distinct.indices)
+            borders = ids.offsets.take(words.offsets)
+        return ids.flatten().to_numpy().astype(ID_TYPE), np.diff(borders).astype(np.int64)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _cache(self) -> WordCache | None:
+        tokenize = partial(_tokenize, self._tokenizer)
+        probe = tokenize(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()]))
+        return WordCache(tokenize) if probe[0].values.equals(probe[1:].flatten()) else None
+
+
+def _tokenize(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    ids, offsets = array("I"), array("i", [0])
+    for first in range(0, len(texts), _TEXTS_PER_CALL):
+        some = texts[first : first + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            offsets.append(len(ids))
+    return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
