@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from hoopmill.llm import (
     decontamination,
+    filter_audit,
     jaccard_join,
     language_id,
     line_dedup,
     packing,
     personal_data,
+    prefix_trie,
     quality,
     secret_scan,
     sharding,
     substring_dedup,
     tokenizing,
+    vector_search,
 )
 from hoopmill.llm.expressions import format_spans
 from hoopmill.llm.tables import read_corpus_table
@@ -28,6 +31,8 @@ from hoopmill.llm.tables import read_corpus_table
 SHARDS = 24
 BOILERPLATE_DOCUMENTS = 10
 TOKENIZER = "word_bpe_49k.json"
+QUERY_EVERY = 20
+FILTER_LETTERS = "ABCDE"
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +153,79 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prefix_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the ids that end there."""
+    nodes, ends = prefix_trie.build_trie(turns, conversations)
+    return nodes.join(prefix_trie.end_digests(ends), "node_id", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        F.col("saved_length").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 embeddings found to have the largest inner product with it.
+
+    ``sample_recall`` is the share of the true neighbours that the index reached when it was fitted.
+    """
+    rows = read_corpus_table(spark, data_dir, "embeddings")
+    queries = rows.where(F.col("vec_id") % QUERY_EVERY == 0)
+    settings = vector_search.SearchSettings(k=20)
+    tables = vector_search.fit_tables(rows, queries, settings)
+    found = vector_search.nearest_neighbours(rows, queries, tables, settings)
+    return found.withColumn("sample_recall", F.lit(tables.recall))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: what each of five filters removes at each step of each of their 120 orders."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    letters = F.map_from_arrays(F.lit([*filter_audit.TEXT_FILTERS]), F.lit([*FILTER_LETTERS]))
+    spelled = F.array_join(F.transform("filter_order", lambda name: letters[name]), "")
+    return filter_audit.audit_documents(docs, labels).withColumn("filter_order", spelled)
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)),
+steps AS (
+    SELECT filter_order, step::INT AS step, filter_order[step] AS letter
+    FROM orders, range(1, 6) AS numbers(step) WHERE length(filter_order) = 5),
+texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+judged AS (
+    SELECT doc_id, part, concat(
+        CASE WHEN len(words) < 100 THEN 'A' END,
+        CASE WHEN 100 * len(list_distinct(words)) < 80 * len(words) THEN 'B' END,
+        CASE WHEN 100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body) THEN 'C' END,
+        CASE WHEN regexp_matches(body, '[#$%&*|]') THEN 'D' END,
+        CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY body) THEN 'E' END) AS failed
+    FROM texts),
+kinds AS (
+    SELECT part, failed, count(*) AS n, count(*) FILTER (quality = 1) AS n_good,
+           count(*) FILTER (toxic = 1) AS n_toxic
+    FROM judged LEFT JOIN labels USING (doc_id) GROUP BY ALL),
+applied AS (
+    SELECT *, length(regexp_extract(filter_order, '^[^_' || failed || ']*')) + 1 AS removed_at
+    FROM kinds, steps),
+counted AS (
+    SELECT part, filter_order, step, letter,
+           sum(n * (removed_at > step)::INT)::BIGINT AS kept,
+           sum(n * (removed_at = step)::INT)::BIGINT AS removed,
+           sum(n * (removed_at < step AND contains(failed, letter))::INT)::BIGINT AS redundant,
+           sum(n * (failed = letter)::INT)::BIGINT AS unique_fails,
+           sum(n_good * (removed_at = step)::INT)::BIGINT AS good_lost,
+           sum(n_toxic * (removed_at = step)::INT)::BIGINT AS toxic_lost
+    FROM applied GROUP BY part, filter_order, step, letter)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM counted
+"""
+
+
 def _span_report(found: DataFrame, rule_kinds: Sequence[str], learned_kind: str) -> DataFrame:
     """Counts and a digest of the spans that rules found, then all spans as text."""
 

@@ -11,7 +11,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``documents``, ``labels`` or ``benchmark``."""
+    """Read ``documents``, ``labels``, ``benchmark``, ``conversations`` or ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
