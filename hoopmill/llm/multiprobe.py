@@ -11,7 +11,7 @@ equally long and is zero on queries.
 
 import heapq
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cached_property
 
 import numpy as np
 
@@ -70,8 +70,7 @@ class HashTables:
         by_nearness = np.argsort(np.concatenate([within, 1 - within], axis=-1), kind="stable")
         crossings = np.concatenate([-self.multipliers, self.multipliers], axis=-1)
         moves = np.take_along_axis(crossings[None], by_nearness, axis=-1)
-        chosen = perturbation_sets(self.shifts.shape[1], self.n_probes)
-        return self._keys(positions)[..., None] + moves @ chosen.T
+        return self._keys(positions)[..., None] + moves @ self._perturbations.T
 
     def shortened(self, n_hashes: int, n_leading: int) -> "HashTables":
         """The first hashes of each table, of which only the leading ones decide the region."""
@@ -86,6 +85,10 @@ class HashTables:
         others = np.floor(self._positions(lift_rows(vectors, self.longest)))
         return float(np.median((slots == others).mean(axis=(1, 2))))
 
+    @cached_property
+    def _perturbations(self) -> np.ndarray:
+        return perturbation_sets(self.shifts.shape[1], self.n_probes)
+
     def _positions(self, lifted: np.ndarray) -> np.ndarray:
         return np.tensordot(lifted, self.directions, axes=(1, 2)) + self.shifts
 
@@ -105,7 +108,6 @@ def lift_queries(queries: np.ndarray) -> np.ndarray:
     return np.pad(queries / np.where(lengths > 0, lengths, 1), ((0, 0), (0, 1)))
 
 
-@cache
 def perturbation_sets(n_hashes: int, count: int) -> np.ndarray:
     """Which borders each of the first probes crosses, the borders counted from the nearest.
 
