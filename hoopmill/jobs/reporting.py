@@ -2,7 +2,7 @@
 
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.functions import labels
@@ -22,8 +22,9 @@ from hoopmill.operators.insights import data_status, match_briefs
 from hoopmill.operators.joins import look_up
 from hoopmill.operators.lines import LINE_KEY, drop_copies
 from hoopmill.runtime import materialize
+from hoopmill.sources.filed_table import FiledTable
 from hoopmill.sources.keyed_table import KeyedTable
-from hoopmill.sources.whole_files import with_bodies, write_files
+from hoopmill.sources.whole_files import with_bodies
 
 _PLACES = ["best_player", "second_player", "third_player"]
 _FILED_UNDER = ["report_name", "match_id"]
@@ -102,19 +103,16 @@ def report_on_matches(
     briefs = match_briefs(box_scores, model)
     if matches is not None:
         briefs = matches.join(briefs, "match_id", "left")
-    reports = table.replace(generate_reports(with_prompt(briefs, writer.template), writer))
-    file_name = F.concat(F.lit("match_"), safe_name_part(F.col("match_id")), F.lit(".txt"))
-    files = reports.where(F.col("report").isNotNull()).select(
-        file_name.alias("file_name"), _without_final_line_ends(F.col("report")).alias("body")
-    )
-    write_files(files, f"{table.path}/text")
-    return files.count()
+    reports = generate_reports(with_prompt(briefs, writer.template), writer)
+    stored = FiledTable(table, f"{table.path}/text", _match_files).store(reports, replace=True)
+    return _match_files(stored).count()
 
 
 def file_reports(texts: DataFrame, workspace: Workspace) -> DataFrame:
     """Keep the latest text per report name and match, in a table and as one file each.
 
-    Returns the table, with each ``body`` as read back from its file.
+    A report enters the table only once its file is written. Returns the table, with each ``body``
+    as read back from its file.
     """
     recency = F.struct("created_at", "report_id")
     name_parts = [safe_name_part(F.col(name)) for name in _FILED_UNDER]
@@ -130,15 +128,22 @@ def file_reports(texts: DataFrame, workspace: Workspace) -> DataFrame:
         .withColumn("file_name", F.concat(F.concat_ws("@", *name_parts), F.lit(".txt")))
     )
 
-    table, folder = workspace.table("filed_reports", *_FILED_UNDER), workspace.path("report_files")
+    table = workspace.table("filed_reports", *_FILED_UNDER)
+    cabinet = FiledTable(table, workspace.path("report_files"), _with_trimmed_bodies)
+    cabinet.recover()
     filed = table.read(latest.schema).select(*_FILED_UNDER, recency.alias("_filed"))
     is_current = F.col("_filed").isNull() | (recency >= F.col("_filed"))
-    saved = table.upsert(latest.join(filed, _FILED_UNDER, "left").where(is_current).drop("_filed"))
-    write_files(saved.withColumn("body", _without_final_line_ends(F.col("body"))), folder)
+    cabinet.store(latest.join(filed, _FILED_UNDER, "left").where(is_current).drop("_filed"))
+
+    rows = table.read(latest.schema).withColumn("length", F.octet_length("body"))
+    return _with_trimmed_bodies(with_bodies(rows, cabinet.folder))
 
-    read_back = with_bodies(table.read(latest.schema), folder)
-    return read_back.withColumn("body", _without_final_line_ends(F.col("body")))
+
+def _match_files(reports: DataFrame) -> DataFrame:
+    file_name = F.concat(F.lit("match_"), safe_name_part(F.col("match_id")), F.lit(".txt"))
+    files = reports.select(file_name.alias("file_name"), F.col("report").alias("body"))
+    return _with_trimmed_bodies(files.where(F.col("body").isNotNull()))
 
 
-def _without_final_line_ends(text: Column) -> Column:
-    return F.regexp_replace(text, _FINAL_LINE_ENDS, "")
+def _with_trimmed_bodies(files: DataFrame) -> DataFrame:
+    return files.withColumn("body", F.regexp_replace("body", _FINAL_LINE_ENDS, ""))

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -81,17 +83,29 @@ class Scratch:
     A result that must outlive the block goes through ``materialize``.
     """
 
+    # Blocks overlap when jobs run side by side. The last to end gives its session's setting back.
+    _lock = Lock()
+    _open_blocks: Counter[SparkSession] = Counter()
+    _earlier_cleanup: dict[SparkSession, str] = {}
+
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "steps")
 
     def __enter__(self) -> "Scratch":
-        self._earlier_cleanup = self._spark.conf.get(_SHUFFLE_CLEANUP, "false")
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        with self._lock:
+            setting = self._spark.conf.get(_SHUFFLE_CLEANUP, "false")
+            self._earlier_cleanup.setdefault(self._spark, setting)
+            self._open_blocks[self._spark] += 1
+            self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
         return self
 
     def __exit__(self, *_) -> None:
-        self._spark.conf.set(_SHUFFLE_CLEANUP, self._earlier_cleanup)
+        with self._lock:
+            self._open_blocks[self._spark] -= 1
+            if not self._open_blocks[self._spark]:
+                del self._open_blocks[self._spark]
+                self._spark.conf.set(_SHUFFLE_CLEANUP, self._earlier_cleanup.pop(self._spark))
         filesystem, own_folder = locate(self._spark, self._folder)
         filesystem.delete(own_folder, True)
 

@@ -2,13 +2,9 @@
 
 import re
 from contextlib import closing
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Hadoop's names for the stores that Arrow knows under another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets and stars for a pattern."""
@@ -46,25 +42,17 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
-def arrow_uri(spark: SparkSession, path: str) -> str:
-    """The URI by which ``pyarrow.fs`` reaches an existing path, with mount tables resolved."""
-    filesystem, location = locate(spark, path)
-    uri = filesystem.resolvePath(location).toUri()
-    scheme = _ARROW_SCHEMES.get(uri.getScheme(), uri.getScheme())
-    return f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
-
-
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the subfolders whose write Spark has committed."""
-    filesystem, pattern = locate(spark, f"{literal_path(parent)}/*/_SUCCESS")
+def finished_folders(spark: SparkSession, parent: str, marker: str = "_SUCCESS") -> list[str]:
+    """The sorted names of the subfolders that hold a marker, by default a finished write's."""
+    filesystem, pattern = locate(spark, f"{literal_path(parent)}/*/{marker}")
     markers = filesystem.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    return sorted(found.getPath().getParent().getName() for found in markers)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     """Create a small file."""
     filesystem, location = locate(spark, path)
-    with closing(filesystem.create(location, False)) as stream:
+    with closing(filesystem.create(location, overwrite)) as stream:
         stream.write(text.encode())
 
 
@@ -75,7 +63,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def hadoop_settings(spark: SparkSession):
+    """The Hadoop configuration that the session's own readers and writers use."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system for ``path``, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(hadoop_settings(spark)), location

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ _VERSION = "_version"
 _BUCKET = "_bucket"
 _LAYOUT = "_layout.json"
 _ALL = "all"
+_DRAFT = "-draft"
+_COMMITTED = "_COMMITTED"
 _MOST_VERSIONS = 12
 
 
@@ -53,15 +56,31 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace the rows of the keys in ``rows``. Returns ``rows`` as stored."""
-        versions = self.live_versions()
-        if len(versions) >= _MOST_VERSIONS:
-            self._fold_small_versions(versions)
-            versions = self.live_versions()
-        return self._write(rows, versions)
+        return self._read([self._write(rows, self._tidied_versions())], rows.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table. Returns ``rows`` as stored."""
-        return self._write(rows, self.live_versions(), n_kept=0)
+        return self._read([self._write(rows, self.live_versions(), n_kept=0)], rows.schema)
+
+    def prepare(self, rows: DataFrame, replace: bool = False) -> "Draft":
+        """Store an upsert or a replacement that counts only once it is committed."""
+        versions = self.live_versions() if replace else self._tidied_versions()
+        name = self._write(rows, versions, 0 if replace else _ALL, _DRAFT)
+        return Draft(self, name, self._read([name], rows.schema))
+
+    def drafts(self) -> list["Draft"]:
+        """The prepared writes that were neither committed nor overtaken by another write."""
+        newest = max(map(_number, self.live_versions()), default=0)
+        waiting = (name for name in self._finished_versions() if _number(name) > newest)
+        return [Draft(self, name, self._read([name])) for name in waiting]
+
+    def schema(self) -> StructType:
+        """The columns of the table, from its stored layouts. One not yet written has none."""
+        return self._all_columns(self.live_versions())
+
+    def read_versions(self, versions: list[str], schema: StructType | None = None) -> DataFrame:
+        """The rows that some of the ``live_versions`` would make on their own."""
+        return self._read(versions, schema)
 
     def read(self, schema: StructType | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows. Columns that a later write added are null on older rows.
@@ -85,12 +104,22 @@ class KeyedTable:
 
         A subfolder's name holds its number, and how many of the versions before it stay in force.
         """
-        live: list[str] = []
-        for name in filesystem.finished_folders(self.spark, self.path):
-            if name.startswith(f"{_VERSION}="):
-                n_kept = name.split("-")[1]
-                live[len(live) if n_kept == _ALL else int(n_kept) :] = [name]
-        return live
+        names = self._finished_versions()
+        if any(name.endswith(_DRAFT) for name in names):
+            committed = filesystem.finished_folders(self.spark, self.path, _COMMITTED)
+            names = [name for name in names if name in committed or not name.endswith(_DRAFT)]
+        return _in_force(names)
+
+    def _finished_versions(self) -> list[str]:
+        folders = filesystem.finished_folders(self.spark, self.path)
+        return [name for name in folders if name.startswith(f"{_VERSION}=")]
+
+    def _tidied_versions(self) -> list[str]:
+        versions = self.live_versions()
+        if len(versions) < _MOST_VERSIONS:
+            return versions
+        self._fold_small_versions(versions)
+        return self.live_versions()
 
     def _fold_small_versions(self, versions: list[str]) -> None:
         """Merge from the oldest version that its successors outweigh, so that a row is rewritten
@@ -100,9 +129,11 @@ class KeyedTable:
         first = next(outweighed, len(versions) - 2)
         self._write(self._read(versions[first:]), versions, n_kept=first)
 
-    def _write(self, rows: DataFrame, versions: list[str], n_kept: int | str = _ALL) -> DataFrame:
-        number = int(_label(versions[-1]).split("-")[0]) + 1 if versions else 1
-        name = f"{_VERSION}={number:010d}-{n_kept}-{uuid.uuid4().hex[:8]}"
+    def _write(
+        self, rows: DataFrame, versions: list[str], n_kept: int | str = _ALL, suffix: str = ""
+    ) -> str:
+        number = _number(versions[-1]) + 1 if versions else 1
+        name = f"{_VERSION}={number:010d}-{n_kept}-{uuid.uuid4().hex[:8]}{suffix}"
         n_buckets = self._count_buckets(versions if n_kept else [])
         layout = {"schema": rows.schema.jsonValue(), "buckets": n_buckets}
         filesystem.write_text(self.spark, f"{self.path}/{name}/{_LAYOUT}", json.dumps(layout))
@@ -115,7 +146,7 @@ class KeyedTable:
             placed = placed.hint("rebalance", *map(F.col, partitions))
         writer = placed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{name}", mode="append", partitionBy=partitions)
-        return self._read([name], rows.schema)
+        return name
 
     def _read(
         self, versions: list[str], schema: StructType | None = None, only: DataFrame | None = None
@@ -163,6 +194,38 @@ class KeyedTable:
         return F.pmod(F.xxhash64(self.bucket_by), F.lit(n_buckets)).cast("int")
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A write whose ``rows`` are stored, but that no reader of the table sees yet."""
+
+    table: KeyedTable
+    name: str
+    rows: DataFrame
+
+    def preview(self) -> DataFrame:
+        """The whole table as it will be after the commit."""
+        return self.table.read_versions(_in_force([self.name], self.table.live_versions()))
+
+    def commit(self) -> DataFrame:
+        """Make the rows part of the table, by creating one marker. Returns them."""
+        marker = f"{self.table.path}/{self.name}/{_COMMITTED}"
+        filesystem.write_text(self.table.spark, marker, "", overwrite=True)
+        return self.rows
+
+
+def _in_force(writes: list[str], earlier: Sequence[str] = ()) -> list[str]:
+    """The versions that are left after some writes, each of which keeps as many as it says."""
+    live = list(earlier)
+    for name in writes:
+        n_kept = name.split("-")[1]
+        live[len(live) if n_kept == _ALL else int(n_kept) :] = [name]
+    return live
+
+
+def _number(version: str) -> int:
+    return int(_label(version).split("-")[0])
+
+
 def _label(version: str) -> str:
     """The value that a version's rows have in the version column."""
     return version.removeprefix(f"{_VERSION}=")

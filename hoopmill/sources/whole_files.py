@@ -1,102 +1,129 @@
 """Folders in which one file is one row: match documents, per-match CSVs and report texts.
 
-Spark's own sources pass over empty files and names that start with ``_`` or ``.``, and its writer
-cannot name a file. So tasks list, read and write these files through Arrow's file systems, in the
-same way on a mounted folder, HDFS or an object store.
+Spark's own sources pass over empty files and names that start with ``_`` or ``.``, hold a whole
+listing in one process, and cannot name a file. So tasks open these files themselves where they can
+reach the folder (see ``task_folders``). Elsewhere ``hadoop_files`` gives the same results.
 """
 
 import math
-import posixpath
+import os
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hoopmill.functions.file_names import is_match_file
 from hoopmill.runtime import materialize, shuffle_width
-from hoopmill.sources.filesystem import arrow_uri, locate
+from hoopmill.sources.filesystem import locate, write_text
+from hoopmill.sources.hadoop_files import LISTING, list_folder, pages_of, read_bodies, write_bodies
+from hoopmill.sources.task_folders import TaskFolder, reach_folder
 
-_LISTING = pa.schema({"file_name": pa.string(), "changed_ns": pa.int64(), "length": pa.int64()})
-_FILES_PER_TASK = 500
+_ENTRY = pa.struct({"file_name": pa.string(), "changed_ns": pa.int64(), "length": pa.int64()})
+# Opening a file takes about as long as reading so many bytes.
+_OPEN_COST = 2**18
+_BATCH_BYTES = 2**24
+_LANE_FILES = 100_000
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id``, ``file_name`` and ``arrived_at`` of one file, or of a folder's own files.
+    """``file_id``, ``file_name``, ``arrived_at`` and ``length`` of a file or a folder's own files.
 
-    A file arrives when it was last changed, and gets a new id each time. The listing is taken once
-    and stored, and never reaches the application's own process.
+    A file arrives when it was last changed, and gets a new id each time. The listing is taken once,
+    in pages, and stored. No process holds all of it.
     """
-    uri = arrow_uri(spark, path)
-
-    def scan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(uri)
-        itself = store.get_file_info(root)
-        entries = [itself] if itself.is_file else store.get_file_info(fs.FileSelector(root))
-        files = [(e.base_name, e.mtime_ns, e.size) for e in entries if e.is_file]
-        table = pa.Table.from_struct_array(pa.array(files, pa.struct(_LISTING)))
-        yield from table.to_batches(10_000)
-
-    schema = "file_name string, changed_ns bigint, length bigint"
+    folder = reach_folder(spark, path) if _folder_of(spark, path) == path else None
+    if folder and folder.is_mounted:
+        listing = _list_mounted(spark, folder)
+    else:
+        listing = list_folder(spark, path)
     changed_at = F.timestamp_micros(F.expr("changed_ns div 1000"))
-    listing = spark.range(1, numPartitions=1).mapInArrow(scan, schema)
     return materialize(
         listing.select(
             F.xxhash64(*listing.columns).alias("file_id"),
             "file_name",
             F.convert_timezone(None, F.lit("UTC"), changed_at).alias("arrived_at"),
+            "length",
         )
     )
 
 
 def with_bodies(files: DataFrame, path: str) -> DataFrame:
-    """Add the ``body`` of each row's ``file_name`` in a folder. No other file is opened."""
-    uri = arrow_uri(files.sparkSession, path)
-
-    @F.arrow_udf("binary")
-    def read_file(names: pa.Array) -> pa.Array:
-        store, root = fs.FileSystem.from_uri(uri)
-        folder = posixpath.dirname(root) if store.get_file_info(root).is_file else root
-        bodies = []
-        for name in names.to_pylist():
-            with store.open_input_file(posixpath.join(folder, name)) as file:
+    """Add the ``body`` of each row's ``file_name`` in a folder. No other file is opened.
+
+    A column ``length`` is used up to give the tasks equal bytes, each about
+    ``spark.sql.files.maxPartitionBytes`` at most. Without it, they get equally many files.
+    """
+    spark, files = files.sparkSession, files.drop("body")
+    if "length" not in files.columns:
+        files = files.withColumn("length", F.lit(0))
+    n_files, n_bytes, witness = files.agg(F.count("*"), F.sum("length"), F.min("file_name")).first()
+    path = _folder_of(spark, path)
+    folder = reach_folder(spark, path, witness or "")
+    if folder is None:
+        return read_bodies(files.drop("length"), path)
+    dealt = _dealt_by_bytes(files, n_files, n_bytes or 0)
+    read = dealt.mapInArrow(
+        partial(read_in_batches, folder), dealt.withColumn("body", F.lit(b"")).schema.toNullable()
+    )
+    return read.withColumn("body", F.col("body").cast("string"))
+
+
+def read_in_batches(
+    folder: TaskFolder, batches: Iterator[pa.RecordBatch], batch_bytes: int = _BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Add each ``file_name``'s bytes. A batch ends with the file that makes it ``batch_bytes``."""
+    store = folder.connect()
+    for batch in batches:
+        bodies, n_bytes = [], 0
+        for end, name in enumerate(batch["file_name"].to_pylist(), 1):
+            with store.open_input_file(folder.path(name)) as file:
                 bodies.append(file.read())
-        return pa.array(bodies, pa.binary())
+            n_bytes += len(bodies[-1])
+            if n_bytes >= batch_bytes or end == len(batch):
+                rows = batch[end - len(bodies) : end]
+                yield rows.append_column("body", pa.array(bodies, pa.binary()))
+                bodies, n_bytes = [], 0
 
-    n_tasks = max(shuffle_width(files.sparkSession), math.ceil(files.count() / _FILES_PER_TASK))
-    return files.repartition(n_tasks).withColumn("body", read_file("file_name").cast("string"))
 
+def read_landing_folder(spark: SparkSession, path: str, selection: str | None = None) -> DataFrame:
+    """One file, or a folder without its subfolders, as rows like those of ``match_files``.
 
-def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One file, or a folder without its subfolders, as rows like those of ``match_files``."""
-    return with_bodies(list_files(spark, path), path)
+    Only the match files whose name contains the ``selection`` are opened. Others have no body.
+    """
+    listing, name = list_files(spark, path), F.col("file_name")
+    is_wanted = is_match_file(name) & name.contains(selection or "")
+    others = listing.where(~is_wanted).drop("length")
+    return with_bodies(listing.where(is_wanted), path).unionByName(others, allowMissingColumns=True)
 
 
 def read_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
     """The ``file_name`` and ``body`` of a folder's files with the given ending."""
-    names = list_files(spark, folder).select("file_name")
+    names = list_files(spark, folder).select("file_name", "length")
     return with_bodies(names.where(F.col("file_name").endswith(ending)), folder)
 
 
-def write_files(files: DataFrame, folder: str) -> None:
+def write_files(files: DataFrame, path: str) -> None:
     """Write each row's ``body`` and a line end as UTF-8, replacing only that ``file_name``.
 
-    No reader and no retried task sees half a file. Tasks never create the folder, so a path that
-    the executors do not share fails instead of scattering files over their disks.
+    No reader and no retried task sees half a file. A path that the executors do not share fails
+    instead of scattering files over their disks.
     """
-    filesystem, location = locate(files.sparkSession, folder)
-    filesystem.mkdirs(location)
-    uri = arrow_uri(files.sparkSession, folder)
+    folder = _reach_for_writing(files.sparkSession, path)
+    if folder is None:
+        write_bodies(files, path)
+        return
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(uri)
+        store = folder.connect()
         # An upload to an object store appears at once; elsewhere a rename does.
         renames = store.type_name in ("local", "hdfs")
-        draft = posixpath.join(root, f".draft-{uuid.uuid4().hex}")
+        draft = folder.path(f".draft-{uuid.uuid4().hex}")
         for batch in batches:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"].to_pylist()):
-                target = posixpath.join(root, name)
+                target = folder.path(name)
                 with store.open_output_stream(draft if renames else target, None) as file:
                     file.write(body + b"\n")
                 if renames:
@@ -105,3 +132,56 @@ def write_files(files: DataFrame, folder: str) -> None:
 
     named_bodies = files.select("file_name", F.col("body").cast("binary"))
     named_bodies.mapInArrow(write, "file_name string").write.save(format="noop", mode="append")
+
+
+def _folder_of(spark: SparkSession, path: str) -> str:
+    filesystem, location = locate(spark, path)
+    status = filesystem.getFileStatus(location)
+    return status.getPath().getParent().toString() if status.isFile() else path
+
+
+def _reach_for_writing(spark: SparkSession, path: str) -> TaskFolder | None:
+    """Make the folder, and have tasks find a file that Hadoop has just put into it."""
+    witness = f".witness-{uuid.uuid4().hex}"
+    filesystem, own_file = locate(spark, f"{path}/{witness}")
+    write_text(spark, f"{path}/{witness}", witness)
+    try:
+        return reach_folder(spark, path, witness)
+    finally:
+        filesystem.delete(own_file, False)
+
+
+def _list_mounted(spark: SparkSession, folder: TaskFolder) -> DataFrame:
+    """Hadoop would load a mounted folder's listing whole. Here one task streams the bare names,
+    and all tasks share the slow part, which is asking for each file's time and length."""
+
+    def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with os.scandir(folder.root) as entries:
+            for page in pages_of(entry.name for entry in entries):
+                yield pa.record_batch({"file_name": page})
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = [folder.path(name) for name in batch["file_name"].to_pylist()]
+            entries = folder.connect().get_file_info(paths)
+            files = [(own.base_name, own.mtime_ns, own.size) for own in entries if own.is_file]
+            yield pa.RecordBatch.from_struct_array(pa.array(files, _ENTRY))
+
+    listed = spark.range(1, numPartitions=1).mapInArrow(names, "file_name string")
+    shared_out = listed.repartition(shuffle_width(spark), "file_name")
+    return shared_out.mapInArrow(describe, LISTING)
+
+
+def _dealt_by_bytes(files: DataFrame, n_files: int, n_bytes: int) -> DataFrame:
+    """Queue the files in random lanes, and start a new task wherever a lane has filled one."""
+    spark = files.sparkSession
+    most_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    total, n_lanes = n_bytes + n_files * _OPEN_COST, n_files // _LANE_FILES + 1
+    n_tasks = max(min(shuffle_width(spark), n_files), math.ceil(total / most_bytes), 1)
+    weight = F.col("length") + _OPEN_COST
+    lane = F.pmod(F.xxhash64("file_name"), F.lit(n_lanes))
+    queue = Window.partitionBy(lane).orderBy("length", "file_name")
+    bytes_before = F.sum(weight).over(queue.rowsBetween(Window.unboundedPreceding, 0)) - weight
+    task_no = F.floor(bytes_before / (total // n_tasks + 1)) * n_lanes + lane
+    numbered = files.withColumn("_task_no", task_no.cast("int"))
+    return numbered.repartitionById(n_tasks, "_task_no").drop("_task_no", "length")

@@ -1,5 +1,6 @@
 """Upsertable tables, named files, and the choice of the shared folder."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -48,6 +49,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace):
     assert contents(stored) == [("a", 9), ("b", 9)]
 
 
+def test_a_draft_counts_only_once_it_is_committed(spark, workspace):
+    stored = workspace.table("t", "key")
+    stored.upsert(rows(spark, ("a", 1), ("b", 2)))
+    draft = stored.prepare(rows(spark, ("a", 3)))
+    assert contents(stored) == [("a", 1), ("b", 2)]
+    assert dict(draft.preview().collect()) == {"a": 3, "b": 2}
+    stored.drafts()[0].commit()
+    assert contents(stored) == [("a", 3), ("b", 2)]
+
+    stored.prepare(rows(spark, ("overtaken", 4)), replace=True)
+    stored.upsert(rows(spark, ("b", 5)))
+    assert contents(stored) == [("a", 3), ("b", 5)] and not stored.drafts()
+
+
 def test_an_unwritten_table_is_empty_only_for_a_reader_who_expects_that(spark, workspace):
     stored = workspace.table("t", "key")
     assert stored.read(rows(spark).schema).isEmpty()
@@ -113,6 +128,17 @@ def test_scratch_tables_go_when_their_block_ends(spark):
     assert not file.exists() and Path(spark.conf.get("spark.checkpoint.dir")).exists()
 
 
+def test_overlapping_scratch_blocks_give_the_sessions_setting_back(spark, set_conf):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    set_conf(setting, "false")
+    with ExitStack() as earlier:
+        earlier.enter_context(Scratch(spark))
+        with Scratch(spark):
+            earlier.close()
+            assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
+
+
 def test_intermediate_rows_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
