@@ -6,13 +6,13 @@ The exit code is 1 if a run fails its gate or a model drifts, and 2 after an err
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmill.functions.grading import Gates
-from hoopmill.jobs import ingest, monitoring, refresh, reporting, training
+from hoopmill.jobs import ingest, lineage, monitoring, publishing, refresh, reporting, training
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.ml.model import ForestSettings, load_model, utc_now
 from hoopmill.operators.documents import HOME_SIDE
@@ -21,6 +21,7 @@ from hoopmill.plans.catalog import named_queries
 from hoopmill.runtime import build_session, small_table
 from hoopmill.sources.chat_endpoint import ChatEndpoint
 from hoopmill.sources.csv_datasets import read_csv_dataset
+from hoopmill.sources.statistic_registry import StatisticRegistry
 from hoopmill.sources.whole_files import read_files, read_landing_folder
 from hoopmill.streaming.match_files import ingest_arrivals, report_on_arrivals
 from hoopmill.streaming.sources import replay_table, stream_landing_folder
@@ -44,7 +45,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Turn match files into the box-score table and its CSV exports."""
-    files, workspace = _match_files(spark, options.input), Workspace(spark, options.output)
+    files, workspace = _match_files(spark, options), Workspace(spark, options.output)
     result = ingest.process_matches(files, workspace, _intake(options))
     print(f"{result.n_matches} matches processed, {result.n_rejected} files rejected")
 
@@ -70,6 +71,30 @@ def _merge_csv(spark: SparkSession, options: Options) -> None:
     ingest.merge_csv_files(files, Workspace(spark, options.output))
 
 
+def _statistics(spark: SparkSession, options: Options) -> None:
+    """List the stored statistics with their columns, after giving some of them one."""
+    registry = StatisticRegistry(Workspace(spark, options.output).box_scores)
+    if options.promote:
+        registry.promote(options.promote)
+    registry.describe().orderBy(F.desc("n_matches"), "stat").show(options.show, truncate=False)
+
+
+def _keep_versions(spark: SparkSession, options: Options) -> None:
+    """Add every accepted file that is not yet there to the history of its match."""
+    workspace = Workspace(spark, options.output)
+    lineage.record_versions(_match_files(spark, options), workspace, options.sides)
+
+
+def _snapshot(spark: SparkSession, options: Options) -> None:
+    """Rebuild the box scores of a moment, or of a run's start, from the kept versions."""
+    workspace = Workspace(spark, options.output)
+    if options.at:
+        rows = lineage.snapshot_at(workspace, options.at)
+    else:
+        rows = lineage.snapshot_of_run(workspace, workspace.runs.read(), options.run_id)
+    rows.write.parquet(options.save)
+
+
 def _train(spark: SparkSession, options: Options) -> None:
     """Train, save and record the impact model."""
     workspace = Workspace(spark, options.output)
@@ -93,9 +118,18 @@ def _report(spark: SparkSession, options: Options) -> None:
     print(f"{n_reports} reports saved in {table.path}")
 
 
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Check generated replies, release the sound ones and have the others written again."""
+    workspace = Workspace(spark, options.output)
+    model = load_model(workspace.models.read(), options.run_id)
+    replies, box_scores = spark.read.parquet(options.replies), _box_scores(workspace, options)
+    published = publishing.publish_reports(replies, box_scores, model, workspace, _writer(options))
+    published.groupBy("outcome").agg(F.count("*").alias("n_requests"), F.count("error")).show()
+
+
 def _run(spark: SparkSession, options: Options) -> int:
     """Ingest, train, report on a season, and pass or fail."""
-    files, workspace = _match_files(spark, options.input), Workspace(spark, options.output)
+    files, workspace = _match_files(spark, options), Workspace(spark, options.output)
     result = refresh.ingest_train_report(
         files, workspace, options.season, _spec(options), _writer(options), _intake(options)
     )
@@ -106,7 +140,7 @@ def _run(spark: SparkSession, options: Options) -> int:
 def _daily(spark: SparkSession, options: Options) -> None:
     """Do or resume one day's refresh."""
     day = refresh.DailyRun(
-        _match_files(spark, options.input),
+        _match_files(spark, options),
         Workspace(spark, options.output),
         options.date,
         options.season,
@@ -144,8 +178,9 @@ def _table_or(spark: SparkSession, path: str, otherwise: Callable[[], DataFrame]
     return spark.read.parquet(path) if _is_table(path) else otherwise()
 
 
-def _match_files(spark: SparkSession, path: str) -> DataFrame:
-    return _table_or(spark, path, lambda: read_landing_folder(spark, path))
+def _match_files(spark: SparkSession, options: Options) -> DataFrame:
+    path, selection = options.input, getattr(options, "select", None)
+    return _table_or(spark, path, lambda: read_landing_folder(spark, path, selection))
 
 
 def _arrivals(workspace: Workspace, path: str) -> DataFrame:
@@ -222,6 +257,20 @@ def _parser() -> argparse.ArgumentParser:
     command(_merge_csv, source, output)
     command(_train, output, table, run)
     command(_run, source, output, sides, intake, season, run, chat)
+    command(_keep_versions, source, output, sides)
+
+    statistics = command(_statistics, output)
+    statistics.add_argument("--promote", nargs="+", help="keys to move into columns of their own")
+    statistics.add_argument("--show", type=int, default=100, help="how many to list")
+
+    snapshot = command(_snapshot, output)
+    snapshot.add_argument("save", help="the new Parquet folder to write")
+    moment = snapshot.add_mutually_exclusive_group(required=True)
+    moment.add_argument("--at", type=datetime.fromisoformat, help="a time in UTC")
+    moment.add_argument("--run-id", help="a run recorded in the workspace")
+
+    publish = command(_publish, output, table, model, chat)
+    publish.add_argument("replies", help="a Parquet table of generated replies")
 
     report = command(_report, output, table, model, chat)
     report.add_argument("--season", help="only this season")

@@ -1,15 +1,26 @@
 """Ways to name columns whose names come from the data."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+# The map that holds a row's statistics that have no column of their own.
+OVERFLOW = "other_stats"
+
 
 def quoted(name: str) -> Column:
     """The column called exactly ``name``, even if that holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """Texts as one constant array, sent to the JVM in a single call."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def numeric_columns(rows: DataFrame) -> list[str]:
     """The names of the numeric columns, in table order."""
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]

@@ -4,27 +4,32 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.functions.text import to_number
 from hoopmill.jobs.workspace import Workspace
-from hoopmill.operators import csv_files
+from hoopmill.operators import csv_files, widening
 from hoopmill.operators.documents import (
     HOME_SIDE,
+    REQUIRED,
     box_rows,
     latest_versions,
     list_match_files,
     parse_documents,
     rejected,
     require_match_files,
+    statistic_keys,
+    without_accepted_bodies,
 )
 from hoopmill.operators.lines import drop_copies, with_metrics
-from hoopmill.operators.widening import MAX_STATISTICS, admit_statistics, widen
 from hoopmill.runtime import cached, concurrently, materialize, spread
 from hoopmill.sources.csv_datasets import read_csv_dataset, write_csv_dataset
-from hoopmill.sources.keyed_table import KeyedTable
+from hoopmill.sources.filed_table import FiledTable
+from hoopmill.sources.keyed_table import Draft, KeyedTable
+from hoopmill.sources.statistic_registry import StatisticRegistry
 from hoopmill.sources.whole_files import with_bodies, write_files
 
 log = logging.getLogger(__name__)
@@ -36,15 +41,27 @@ class Intake:
 
     A ``selection`` keeps only the files whose names contain it. The delivered matches replace
     their stored versions and all others stay, unless ``rebuild`` asks to start the tables anew.
-    Up to ``max_statistics`` statistics are discovered, unless a list of ``statistics`` is given.
+
+    Statistics are discovered and get a column until the table has ``max_statistics``, unless a list
+    of ``statistics`` is given. All others are stored in the map ``other_stats``.
     """
 
     selection: str | None = None
     sides: Sequence[str] = HOME_SIDE
     rebuild: bool = False
-    max_statistics: int = MAX_STATISTICS
+    max_statistics: int = widening.MAX_STATISTICS
     statistics: Sequence[str] | None = None
 
+    @property
+    def needed(self) -> list[str]:
+        """The statistics that get a column in any case."""
+        return [*REQUIRED, *(self.statistics or ())]
+
+    @property
+    def discovery_limit(self) -> int:
+        """Up to how many columns discovered statistics are given one."""
+        return self.max_statistics if self.statistics is None else 0
+
 
 EVERYTHING = Intake()
 
@@ -74,45 +91,33 @@ def store_matches(
     deliveries: DataFrame, workspace: Workspace, intake: Intake = EVERYTHING
 ) -> IngestResult:
     """Store the box scores of the delivered matches, with metrics, and quarantine bad files."""
-    require_match_files(deliveries)
-    store = KeyedTable.replace if intake.rebuild else KeyedTable.upsert
-    with _judged(deliveries, intake) as (documents, statistics):
-        accepted_match = F.when(F.col("reason").isNull(), F.col("match_id"))
-        counts = documents.agg(F.count_distinct(accepted_match), F.count("reason"))
-        rows = box_rows(latest_versions(documents))
-        stored, _, (n_matches, n_rejected) = concurrently(
-            workspace.spark,
-            [
-                lambda: store(workspace.box_scores, with_metrics(widen(rows, statistics))),
-                lambda: store(workspace.quarantine, rejected(documents)),
-                counts.first,
-            ],
-        )
-    log.info("Processed %d matches and rejected %d files", n_matches, n_rejected)
-    return IngestResult(stored, n_matches, n_rejected)
+    draft, result = _prepare_matches(deliveries, workspace, intake)
+    draft.commit()
+    return result
 
 
 def process_matches(
     deliveries: DataFrame, workspace: Workspace, intake: Intake = EVERYTHING, *, merge: bool = True
 ) -> IngestResult:
-    """``store_matches``, then a CSV file for each processed match.
+    """``store_matches``, with a CSV file for each processed match.
 
-    With ``merge``, the whole stored table is also written as one CSV dataset.
+    The matches enter the table only once their files are written. With ``merge``, the whole table
+    is also written as one CSV dataset.
     """
-    result = store_matches(deliveries, workspace, intake)
-    writes = [lambda: export_matches(result.rows, workspace)]
+    exported = FiledTable(workspace.box_scores, workspace.match_csvs, csv_files.render_match_csvs)
+    exported.recover()
+    draft, result = _prepare_matches(deliveries, workspace, intake)
+    writes = [partial(exported.commit, draft)]
     if merge:
-        writes.append(lambda: write_csv_dataset(workspace.box_scores.read(), workspace.merged_csv))
-    return replace(result, exports=concurrently(workspace.spark, writes)[0])
+        writes.append(partial(write_csv_dataset, draft.preview(), workspace.merged_csv))
+    concurrently(workspace.spark, writes)
+    return replace(result, exports=_list_exports(result.rows, workspace))
 
 
 def export_matches(box_scores: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace each match's CSV file. Returns their ``match_id``, ``file_name`` and ``location``."""
     write_files(csv_files.render_match_csvs(box_scores), workspace.match_csvs)
-    file_name = csv_files.export_file_name(F.col("match_id"))
-    location = F.concat(F.lit(f"{workspace.match_csvs}/"), file_name)
-    matches = box_scores.select("match_id").distinct()
-    return matches.withColumns({"file_name": file_name, "location": location})
+    return _list_exports(box_scores, workspace)
 
 
 def describe_exports(exports: DataFrame, workspace: Workspace) -> DataFrame:
@@ -131,11 +136,17 @@ def describe_exports(exports: DataFrame, workspace: Workspace) -> DataFrame:
 def merge_csv_files(
     files: DataFrame, workspace: Workspace, text_columns: Sequence[str] = csv_files.TEXT_COLUMNS
 ) -> DataFrame:
-    """Merge CSV files with differing headers into one dataset, and return it as read back."""
+    """Merge CSV files with differing headers into one dataset, and return it as read back.
+
+    Headings that differ only by case stay apart, and no number of headings loses a value;
+    ``widening.narrow`` gives each line's statistics under their own headings again.
+    """
     with cached(csv_files.stack_by_name(files, text_columns)) as lines:
-        write_csv_dataset(widen(lines), workspace.merged_csv)
+        wide = widening.widen(lines)
+        write_csv_dataset(wide, workspace.merged_csv)
     as_text = dict.fromkeys(["file_name", *text_columns], "string")
-    return read_csv_dataset(workspace.spark, workspace.merged_csv, as_text)
+    read_back = read_csv_dataset(workspace.spark, workspace.merged_csv, as_text)
+    return widening.mark_statistics(read_back, widening.statistic_columns(wide.schema))
 
 
 def export_archive(box_scores: DataFrame, workspace: Workspace) -> DataFrame:
@@ -162,12 +173,14 @@ def merge_into_archive(
     ``match_id`` and ``file_id`` of every match that has an accepted file.
     """
     archive = workspace.archive
-    with _judged(deliveries, intake) as (documents, statistics):
+    with judged_documents(deliveries, intake) as documents:
         workspace.quarantine.upsert(rejected(documents))
         latest = latest_versions(documents)
         used_files = materialize(latest.select("match_id", "file_id"))
-        wide = widen(box_rows(latest), statistics)
-        changes = wide.toDF(*(name.lower() for name in wide.columns))
+        keys = F.array_distinct(F.transform(statistic_keys(), lambda key: F.lower(key)))
+        needed = [key.lower() for key in intake.needed]
+        columns = StatisticRegistry(archive).extended(latest, keys, needed, intake.discovery_limit)
+        changes = widening.widen(widening.with_lower_case_keys(box_rows(latest), REQUIRED), columns)
         stored = F.struct(F.max("file_id").alias("file_id"), F.min("played_at").alias("played_at"))
         touched = archive.read(only=used_files.select("match_id"))
         stored_sides = touched.groupBy(*archive.keys).agg(stored.alias("_stored"))
@@ -183,11 +196,42 @@ def merge_into_archive(
 
 
 @contextmanager
-def _judged(deliveries: DataFrame, intake: Intake) -> Iterator[tuple[DataFrame, list[str]]]:
-    """The selected documents, parsed once and judged, and the statistics that get a column."""
+def judged_documents(deliveries: DataFrame, intake: Intake) -> Iterator[DataFrame]:
+    """The selected match files, parsed once for all that the block does with them."""
     files = list_match_files(deliveries, intake.selection)
-    with cached(parse_documents(files, intake.sides)) as parsed:
-        if intake.statistics is None:
-            yield admit_statistics(parsed, intake.max_statistics)
-        else:
-            yield parsed, list(intake.statistics)
+    with cached(without_accepted_bodies(parse_documents(files, intake.sides))) as documents:
+        yield documents
+
+
+def wide_rows(documents: DataFrame, table: KeyedTable, intake: Intake) -> DataFrame:
+    """The box scores of accepted documents, with metrics, in columns that continue ``table``'s."""
+    registry = StatisticRegistry(table, anew=intake.rebuild)
+    columns = registry.extended(documents, statistic_keys(), intake.needed, intake.discovery_limit)
+    return with_metrics(widening.widen(box_rows(documents), columns))
+
+
+def _prepare_matches(
+    deliveries: DataFrame, workspace: Workspace, intake: Intake
+) -> tuple[Draft, IngestResult]:
+    require_match_files(deliveries)
+    store_rejected = workspace.quarantine.replace if intake.rebuild else workspace.quarantine.upsert
+    with judged_documents(deliveries, intake) as documents:
+        rows = wide_rows(latest_versions(documents), workspace.box_scores, intake)
+        accepted_match = F.when(F.col("reason").isNull(), F.col("match_id"))
+        draft, _, (n_matches, n_rejected) = concurrently(
+            workspace.spark,
+            [
+                partial(workspace.box_scores.prepare, rows, intake.rebuild),
+                partial(store_rejected, rejected(documents)),
+                documents.agg(F.count_distinct(accepted_match), F.count("reason")).first,
+            ],
+        )
+    log.info("Processed %d matches and rejected %d files", n_matches, n_rejected)
+    return draft, IngestResult(draft.rows, n_matches, n_rejected)
+
+
+def _list_exports(box_scores: DataFrame, workspace: Workspace) -> DataFrame:
+    file_name = csv_files.export_file_name(F.col("match_id"))
+    location = F.concat(F.lit(f"{workspace.match_csvs}/"), file_name)
+    matches = box_scores.select("match_id").distinct()
+    return matches.withColumns({"file_name": file_name, "location": location})

@@ -20,6 +20,8 @@ class Workspace:
         )
         self.archive = self.table("archive", "match_id", "team_key", bucket_by="match_id")
         self.quarantine = self.table("quarantine", "file_id")
+        self.match_versions = self.table("match_versions", "file_id", partition_by=["season"])
+        self.version_spans = self.table("version_spans", "match_id")
         self.match_csvs = self.path("match_csvs")
         self.merged_csv = self.path("all_matches_merged")
 
@@ -28,6 +30,9 @@ class Workspace:
         self.runs = self.table("runs", "run_id")
         self.alerts = self.table("alerts", "run_id")
 
+        self.reply_checks = self.table("reply_checks", "report_id")
+        self.published_reports = self.table("published_reports", "request_id")
+
     def path(self, name: str) -> str:
         """The path of an output."""
         return f"{self.root}/{name}"

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopmill.functions.columns import quoted
+from hoopmill.functions.columns import OVERFLOW, quoted
 from hoopmill.functions.file_names import safe_name_part
 from hoopmill.functions.text import to_number
 from hoopmill.runtime import shuffle_width, spread
-from hoopmill.sources.csv_datasets import WRITE_OPTIONS
+from hoopmill.sources.csv_datasets import WRITE_OPTIONS, as_cells, parse_overflow
 
 TEXT_COLUMNS = ("match_id", "team", "name", "shirt")
 EXPORT_PREFIX = "match_"
@@ -43,13 +43,23 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 
 
 def stack_by_name(files: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
-    """All data lines, with the text columns as they stand and all others in the map ``stats``."""
-    others = F.map_filter("cells", lambda name, cell: ~name.isin(*text_columns))
+    """All data lines, with the text columns as they stand and all others in the map ``stats``.
+
+    The statistics that an export put into one cell, for want of columns, are among them.
+    """
+    packed = parse_overflow(F.col("cells")[OVERFLOW])
+    is_packed = packed.isNotNull()
+
+    def is_statistic(name: Column, cell: Column) -> Column:
+        return ~name.isin(*text_columns) & ((name != OVERFLOW) | to_number(cell).isNotNull())
+
+    others = F.map_filter("cells", is_statistic)
     numbers = F.transform_values(others, lambda name, cell: to_number(cell))
+    both = F.map_zip_with(numbers, packed, lambda name, own, unpacked: F.coalesce(own, unpacked))
     return parse_csv_files(files).select(
         "file_name",
         *(F.col("cells")[name].alias(name) for name in text_columns),
-        numbers.alias("stats"),
+        F.when(is_packed, both).otherwise(numbers).alias("stats"),
     )
 
 
@@ -69,7 +79,8 @@ def render_match_csvs(box_scores: DataFrame) -> DataFrame:
     lines = F.sort_array(F.collect_list(F.struct("team_key", "row_pos", "line")))["line"]
     body = F.concat(F.lit(header.getvalue()), F.array_join(lines, "\n"))
     return (
-        box_scores.repartition(shuffle_width(box_scores.sparkSession), "match_id")
+        as_cells(box_scores)
+        .repartition(shuffle_width(box_scores.sparkSession), "match_id")
         .select("match_id", "team_key", "row_pos", line)
         .groupBy("match_id")
         .agg(body.alias("body"))

@@ -39,6 +39,7 @@ REQUIRED_OF_PLAYERS = [
     "sReboundsTotal",
     "sAssists",
 ]
+REQUIRED = REQUIRED_OF_TEAM + REQUIRED_OF_PLAYERS
 
 _JSON_OBJECT = "map<string, variant>"
 
@@ -95,6 +96,11 @@ def statistic_keys() -> Column:
     return F.array_distinct(F.flatten(F.transform("sides", _keys_of_side)))
 
 
+def without_accepted_bodies(documents: DataFrame) -> DataFrame:
+    """Forget the text of the documents without a fault, since only the quarantine keeps any."""
+    return documents.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+
+
 def accepted(documents: DataFrame) -> DataFrame:
     """The documents without a fault."""
     return documents.where(F.col("reason").isNull()).drop("body", "reason")
@@ -205,8 +211,7 @@ def _first_fault(is_json: Column, sides: Column) -> Column:
         return F.exists(F.map_values(side["players"]), lambda player: ~player["has_name"])
 
     def lacks_statistic(side: Column) -> Column:
-        required = F.lit(REQUIRED_OF_TEAM + REQUIRED_OF_PLAYERS)
-        return F.size(F.array_except(required, _keys_of_side(side))) > 0
+        return F.size(F.array_except(F.lit(REQUIRED), _keys_of_side(side))) > 0
 
     return (
         F.when(~is_json, "malformed_json")

@@ -46,7 +46,8 @@ def rated_lines(box_scores: DataFrame, *columns: str) -> DataFrame:
 
 def drop_copies(rows: DataFrame) -> DataFrame:
     """Each row once. Rows with the same key are copies, so their numbers need not be compared."""
-    return rows.dropDuplicates([name for name, kind in rows.dtypes if kind != "double"])
+    numbers = ("double", "map<string,double>")
+    return rows.dropDuplicates([name for name, kind in rows.dtypes if kind not in numbers])
 
 
 def team_rows(box_scores: DataFrame, *columns: str) -> DataFrame:

@@ -20,6 +20,7 @@ QUOTED_STATISTICS = {
     "sturnovers": "pertes?|ballons? (?:perdus?|égarés?)|(?<=(?:rendu|perdu) [0-9]{1,3} )ballons?",
 }
 NAME_CLAIM = "name"
+FALSE_VERDICTS = ("invented_player", "misquoted")
 
 _LINE = ["report_id", "match_id", "line_no"]
 _NUMBER = r"(?<![\p{L}0-9.,])(-?[0-9]+(?:[.,][0-9]+)?)"
@@ -116,6 +117,23 @@ def fact_check(reports: DataFrame, box_scores: DataFrame) -> DataFrame:
     return checked.select(*shown, "actual", verdict.alias("verdict"))
 
 
+def with_objections(reports: DataFrame, box_scores: DataFrame) -> DataFrame:
+    """Add the ``reasons`` not to release each report, and its ``false_claims`` in reading order.
+
+    The reasons are ``no_text`` and the ``FALSE_VERDICTS``. A report without claims has none.
+    """
+    claim = F.struct("line_no", "claim_no", "verdict", "stat", "quote", "actual")
+    faults = (
+        fact_check(reports, box_scores)
+        .where(F.col("verdict").isin(*FALSE_VERDICTS))
+        .groupBy("report_id")
+        .agg(F.sort_array(F.collect_list(claim)).alias("false_claims"))
+    )
+    verdicts = F.sort_array(F.array_distinct(F.coalesce("false_claims.verdict", F.array())))
+    reasons = F.when(F.col("body") != "", verdicts).otherwise(F.array(F.lit("no_text")))
+    return reports.join(faults, "report_id", "left").withColumn("reasons", reasons)
+
+
 def _check_names(claims: DataFrame, roster: DataFrame) -> DataFrame:
     """Add ``is_on_roster``: a player's name holds the quoted one, or the other way round."""
     quoted = claims.select("match_id", "named").distinct()

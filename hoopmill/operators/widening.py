@@ -1,112 +1,177 @@
-"""Turn the open set of statistics in a ``stats`` map into one column each."""
+"""Turn the open set of statistics in a ``stats`` map into columns, and back, without any loss.
 
-from collections import Counter
-from collections.abc import Sequence
+Spark cannot tell columns apart by case, and plans slow down with thousands of them. So a key whose
+name is taken gets a column under another, and the statistics that get no column stay in the map
+``other_stats``. No key can stop a job or cost a row.
+"""
+
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
-from hoopmill.functions.columns import quoted
-from hoopmill.functions.metrics import TEAM_PREFIX
-from hoopmill.operators import documents
+from hoopmill.functions.columns import OVERFLOW, quoted, text_array
+from hoopmill.functions.metrics import PLAYER_PREFIX, TEAM_PREFIX
 
 MAX_STATISTICS = 2_000
-_KEY_METADATA = "statistic"
-
+LONGEST_COLUMN_NAME = 200
 
-def discover_statistics(rows: DataFrame) -> list[str]:
-    """The keys found in any row's ``stats``: team totals first, then by name."""
-    keys = rows.select(F.explode(F.map_keys("stats"))).distinct()
-    names = [row[0] for row in keys.take(MAX_STATISTICS + 1)]
-    if len(names) > MAX_STATISTICS:
-        raise ValueError(f"More than {MAX_STATISTICS} statistics can't each have a column")
-    return _in_table_order(names)
+_KEY_METADATA = "statistic"
+# The columns that box scores have, or get on their way to a model, and that start like a statistic.
+_NO_STATISTICS = ("season", "shirt", "split", "stats")
 
 
-def admit_statistics(parsed: DataFrame, limit: int = MAX_STATISTICS) -> tuple[DataFrame, list[str]]:
-    """Choose the statistics that get a column, and reject the documents that have any other.
+def discover_statistics(
+    holders: DataFrame, keys: Column, known: Collection[str] = (), limit: int = MAX_STATISTICS
+) -> list[str]:
+    """The ``keys`` that should get a column beside the ``known`` ones, up to ``limit`` in all.
 
-    Usually all do. Otherwise those in the most documents go first, up to ``limit`` and in one
-    spelling each, so a document with thousands of keys or a clash of case cannot stop the others.
-    It gets the reason ``unfit_statistics``. Returns the documents and the names.
+    Those with the most holders come first. A holder with more keys than any table has columns
+    proposes none, so that it does not use up the room. Nor is a very long key a column's name.
     """
-    keys, reason = documents.statistic_keys(), F.col("reason")
-    required = documents.REQUIRED_OF_TEAM + documents.REQUIRED_OF_PLAYERS
-    limit = max(limit, len(required))
-    while True:
-        listed = parsed.select("match_id", *documents.DELIVERY_ORDER, reason, keys.alias("keys"))
-        by_spread = (
-            documents.latest_versions(listed)
-            .select(F.explode("keys").alias("name"), F.size("keys").alias("width"))
-            .groupBy("name")
-            .agg(F.count("*").alias("n_documents"), F.min("width").alias("width"))
-            .orderBy(F.desc("n_documents"), "width", "name")
-        )
-        found = [row.name for row in by_spread.take(limit + 1)]
-        spellings: dict[str, str] = {}
-        for name in required + found:
-            spellings.setdefault(name.lower(), name)
-        admitted = list(spellings.values())[:limit]
-        if set(found) <= set(admitted):
-            return parsed, _in_table_order(admitted)
-        is_unfit = F.size(F.array_except(keys, F.lit(admitted))) > 0
-        verdict = F.coalesce(reason, F.when(is_unfit, "unfit_statistics"))
-        parsed = parsed.withColumn("reason", verdict)
-
-
-def widen(rows: DataFrame, statistics: Sequence[str] | None = None) -> DataFrame:
+    if len(known) >= limit:
+        return []
+    unknown = F.array_except("keys", text_array(known))
+    proposed = F.when(F.size("keys") <= max(limit, MAX_STATISTICS), unknown)
+    by_spread = (
+        holders.select(keys.alias("keys"))
+        .select(F.explode(proposed).alias("key"))
+        .where(F.length("key") <= LONGEST_COLUMN_NAME)
+        .groupBy("key")
+        .count()
+        .orderBy(F.desc("count"), "key")
+    )
+    return [row.key for row in by_spread.take(limit - len(known))]
+
+
+def name_columns(
+    keys: Iterable[str], named: Mapping[str, str] | None = None, reserved: Iterable[str] = ()
+) -> dict[str, str]:
+    """Each key's column: as already ``named``, or else the key, with a suffix if that is taken."""
+    columns = dict(named or {})
+    taken = set(map(_without_case, [*columns.values(), *reserved, *_NO_STATISTICS, OVERFLOW]))
+    for key in keys:
+        if key not in columns:
+            choices = chain([key, f"{key}_stat"], (f"{key}_stat{number}" for number in count(2)))
+            columns[key] = next(name for name in choices if _without_case(name) not in taken)
+            taken.add(_without_case(columns[key]))
+    return columns
+
+
+def widen(
+    rows: DataFrame, statistics: Sequence[str] | Mapping[str, str] | None = None
+) -> DataFrame:
     """Replace ``stats`` by a double column per statistic, null where a row lacks it.
 
-    The statistics are discovered unless given. One that is called like another column, such as a
-    numeric ``season`` key, gets the suffix ``_stat``. Names that differ only by case are refused,
-    because Spark could not tell their columns apart.
+    ``statistics`` lists the keys that get a column, or maps them to their columns. They are
+    discovered unless given. A row's other values go to ``other_stats``, which is null without any.
     """
-    names = discover_statistics(rows) if statistics is None else list(statistics)
-    spellings = Counter(name.lower() for name in names)
-    if ambiguous := sorted(name for name in names if spellings[name.lower()] > 1):
-        raise ValueError(f"These statistics differ only by case: {ambiguous}")
-
     fixed = [name for name in rows.columns if name != "stats"]
+    if statistics is None:
+        statistics = discover_statistics(rows, F.map_keys("stats"))
+    if not isinstance(statistics, Mapping):
+        statistics = name_columns(statistics, reserved=fixed)
+    keys = sorted(statistics, key=lambda key: (not key.startswith(TEAM_PREFIX), key))
+    listed = text_array(keys)
 
-    def statistic_column(place: int, name: str) -> Column:
-        column_name = f"{name}_stat" if name.lower() in [*fixed, "split"] else name
-        return F.col("_values")[place].alias(column_name, metadata={_KEY_METADATA: name})
+    def has_no_column(key: Column, value: Column) -> Column:
+        return value.isNotNull() & ~F.array_contains(listed, key)
 
     # One loop of lookups runs several times faster than a generated lookup for each column.
-    values = F.transform(F.lit(names).cast("array<string>"), lambda name: F.col("stats")[name])
-    columns = [statistic_column(place, name) for place, name in enumerate(names)]
-    return rows.withColumn("_values", values).select(*fixed, *columns)
+    values = F.transform(listed, lambda key: F.col("stats")[key])
+    parted = rows.withColumns({"_values": values, OVERFLOW: F.map_filter("stats", has_no_column)})
+    columns = [_marked(F.col("_values")[at], key, statistics[key]) for at, key in enumerate(keys)]
+    overflow = F.when(F.size(OVERFLOW) > 0, F.col(OVERFLOW)).alias(OVERFLOW)
+    return parted.select(*fixed, overflow, *columns)
+
+
+def narrow(wide: DataFrame) -> DataFrame:
+    """Undo ``widen``: all of a row's values in the map ``stats``, under their own keys."""
+    columns = statistic_columns(wide.schema)
+    values = F.array(*map(quoted, columns.values())).cast("array<double>")
+    stats = F.map_filter(
+        F.map_from_arrays(text_array(columns), values), lambda key, value: value.isNotNull()
+    )
+    if OVERFLOW in wide.columns:
+        stats = F.map_concat(stats, F.coalesce(OVERFLOW, F.create_map()))
+    folded = {*columns.values(), OVERFLOW}
+    return wide.select(*(name for name in wide.columns if name not in folded), stats.alias("stats"))
+
+
+def statistic_columns(schema: StructType) -> dict[str, str]:
+    """Each statistic's column in a wide table. One that ``widen`` did not make goes by its name."""
+    return {
+        field.metadata.get(_KEY_METADATA, field.name): field.name
+        for field in schema
+        if _KEY_METADATA in field.metadata
+        or (field.dataType == DoubleType() and field.name.startswith((PLAYER_PREFIX, TEAM_PREFIX)))
+    }
+
+
+def mark_statistics(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Tell the columns their keys again, after a trip through a format that forgets them."""
+    keys = {name: key for key, name in columns.items()}
+    return rows.select(
+        *(_marked(quoted(n), keys[n], n) if n in keys else quoted(n) for n in rows.columns)
+    )
 
 
-def statistic_columns(wide: DataFrame) -> dict[str, str]:
-    """The column that ``widen`` made for each statistic."""
-    made = [field for field in wide.schema if _KEY_METADATA in field.metadata]
-    return {field.metadata[_KEY_METADATA]: field.name for field in made}
+def with_lower_case_keys(rows: DataFrame, preferred: Sequence[str] = ()) -> DataFrame:
+    """Put the keys of ``stats`` in lower case, as the archive and the saved models have them.
 
+    Where keys of one row would become equal, a ``preferred`` spelling takes the name, or else the
+    first by code point. The others stay as written, with the suffix ``_OtherCase``.
+    """
 
-def statistic_coverage(wide: DataFrame) -> DataFrame:
-    """For each statistic of a wide table: on how many rows of its kind it stands, and its range."""
-    columns = statistic_columns(wide)
-    cells = F.map_from_arrays(
-        F.lit(list(columns)).cast("array<string>"),
-        F.array(*map(quoted, columns.values())).cast("array<double>"),
+    def claim(entry: Column) -> Column:
+        return F.struct(
+            F.lower(entry["key"]).alias("name"),
+            (~entry["key"].isin(*preferred)).alias("gives_way"),
+            entry.alias("entry"),
+        )
+
+    def settle(own: Column, place: Column) -> Column:
+        is_taken = F.get("_claims", place - 1)["name"] == own["name"]
+        aside = F.concat(own["entry"]["key"], F.lit("_OtherCase"))
+        return F.struct(F.when(is_taken, aside).otherwise(own["name"]), own["entry"]["value"])
+
+    return (
+        rows.withColumn("_claims", F.sort_array(F.transform(F.map_entries("stats"), claim)))
+        .withColumn("stats", F.map_from_entries(F.transform("_claims", settle)))
+        .drop("_claims")
     )
-    kind = F.when(F.col("stat").startswith(TEAM_PREFIX), "team").otherwise("player")
-    has_value = F.col("value").isNotNull()
+
+
+def statistic_coverage(wide: DataFrame) -> DataFrame:
+    """For each statistic with a value: on how many rows of its kind it stands, and its range."""
+    n_rows = wide.groupBy("row_kind").agg(F.count("*").alias("n_rows"))
     return (
-        wide.select("match_id", "season", "row_kind", F.explode(cells).alias("stat", "value"))
-        .where(F.col("row_kind") == kind)
+        narrow(wide)
+        .select("match_id", "season", "row_kind", F.explode_outer("stats").alias("stat", "value"))
         .groupBy("stat", "row_kind")
         .agg(
-            F.count_if(has_value).alias("n_values"),
-            F.count_if(~has_value).alias("n_missing"),
-            F.count_distinct(F.when(has_value, F.col("match_id"))).alias("n_matches"),
-            F.min(F.when(has_value, F.col("season"))).alias("first_season"),
+            F.count("value").alias("n_values"),
+            F.count_distinct("match_id").alias("n_matches"),
+            F.min("season").alias("first_season"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
+        .where(F.col("n_values") > 0)
+        .join(F.broadcast(n_rows), "row_kind")
+        .select(
+            *("stat", "row_kind", "n_values"),
+            (F.col("n_rows") - F.col("n_values")).alias("n_missing"),
+            *("n_matches", "first_season", "min_value", "max_value"),
+        )
     )
 
 
-def _in_table_order(names: list[str]) -> list[str]:
-    return sorted(names, key=lambda name: (not name.startswith(TEAM_PREFIX), name))
+def _marked(value: Column, key: str, column_name: str) -> Column:
+    return value.alias(column_name, metadata={_KEY_METADATA: key})
+
+
+def _without_case(name: str) -> str:
+    """A form in which all names are equal that Java takes for the same, case aside."""
+    return name.replace("İ", "i").upper().lower()

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmill.functions.columns import array_sum, numeric_columns, quoted, statistic
+from hoopmill.functions.columns import array_sum
 from hoopmill.functions.metrics import METRICS, points
 from hoopmill.jobs import ingest
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.operators.csv_files import TEXT_COLUMNS
 from hoopmill.operators.lines import LINE_KEY
+from hoopmill.operators.widening import narrow
 from hoopmill.plans import shared_sql
 from hoopmill.plans.ingest import DOCUMENT_ROW, PROCESS_MATCHES_SQL
 from hoopmill.sources.tables import read_table
@@ -23,13 +24,12 @@ def merge_match_csvs(
     """The lines of all per-match CSV files, merged by column name and read back."""
     files = read_table(spark, data_dir, "match_csvs")
     merged = ingest.merge_csv_files(files, Workspace(spark, output_dir))
-    cells = F.array(*map(quoted, numeric_columns(merged))).cast("array<double>")
-    return merged.withColumn("_numbers", F.array_compact(cells)).select(
+    return narrow(merged).select(
         "file_name",
         *TEXT_COLUMNS,
-        *(statistic(merged, name).alias(name.lower()) for name in _SHOWN_STATISTICS),
-        F.size("_numbers").alias("n_stats"),
-        array_sum(F.col("_numbers")).alias("stat_sum"),
+        *(F.col("stats")[name].alias(name.lower()) for name in _SHOWN_STATISTICS),
+        F.size("stats").alias("n_stats"),
+        array_sum(F.map_values("stats")).alias("stat_sum"),
     )
 
 

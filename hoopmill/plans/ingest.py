@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from hoopmill.functions.columns import array_sum
 from hoopmill.functions.metrics import METRICS, points
-from hoopmill.jobs import ingest
+from hoopmill.jobs import ingest, lineage
 from hoopmill.jobs.workspace import Workspace
-from hoopmill.operators import deliveries, documents
+from hoopmill.operators import deliveries, documents, versions
 from hoopmill.operators.lines import LINE_KEY, with_metrics
 from hoopmill.operators.widening import statistic_coverage
 from hoopmill.plans import shared_sql
-from hoopmill.sources.tables import read_table
+from hoopmill.sources.tables import read_table, read_tables
 
 DOCUMENT_ROW = (
     "match_id season team_key row_pos row_kind file_id team player_id name shirt n_stats".split()
@@ -232,6 +232,45 @@ LEFT JOIN (SELECT DISTINCT match_id, team_key, 'replaced' AS origin FROM box_sco
 """
 
 
+def run_data_lineage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The data that stood at each training run's start, and how it changed since the run before."""
+    files, runs = read_tables(spark, data_dir, "match_files", "model_runs")
+    return versions.run_lineage(lineage.record_versions(files, Workspace(spark, output_dir)), runs)
+
+
+RUN_DATA_LINEAGE_SQL = f"""
+WITH {shared_sql.processed(files="(FROM judged WHERE reason IS NULL)")},
+totals AS (
+    SELECT file_id, count(player_impact) AS n_lines, sum(player_impact) AS impact FROM processed
+    WHERE NOT coalesce(contains(name, 'tot_s'), false) GROUP BY file_id
+),
+versions AS (
+    SELECT arrived_at, n_lines, impact, lead(arrived_at) OVER own AS replaced_at,
+        row_number() OVER own AS version_no
+    FROM totals JOIN catalog USING (file_id)
+    WINDOW own AS (PARTITION BY match_id ORDER BY arrived_at, file_id)
+),
+runs AS (
+    SELECT run_id, start_time, lag(run_id) OVER own AS previous_run_id,
+        lag(start_time) OVER own AS previous_start
+    FROM model_runs WINDOW own AS (PARTITION BY experiment ORDER BY start_time, run_id)
+),
+seen AS (
+    SELECT *, coalesce(replaced_at > start_time, true) AS holds,
+        coalesce(arrived_at > previous_start, true) AS is_recent
+    FROM runs LEFT JOIN versions ON arrived_at <= start_time
+)
+SELECT run_id, previous_run_id, count(arrived_at) FILTER (holds) AS n_matches,
+    coalesce(sum(n_lines) FILTER (holds), 0)::BIGINT AS n_rated,
+    sum(impact) FILTER (holds) / nullif(n_rated, 0) AS impact_avg,
+    count(*) FILTER (is_recent AND version_no = 1) AS n_new,
+    count(*) FILTER (is_recent AND version_no > 1) AS n_redelivered
+FROM seen GROUP BY run_id, previous_run_id
+"""
+
+
 def _rows_of_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     files = documents.list_match_files(read_table(spark, data_dir, "match_files"))
     parsed = documents.parse_documents(files, documents.BOTH_SIDES)

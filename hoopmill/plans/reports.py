@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmill.jobs import reporting
+from hoopmill.jobs import publishing, reporting
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.ml.model import load_model
 from hoopmill.operators import insights, report_checks
@@ -214,3 +214,18 @@ FROM report_texts LEFT JOIN roster USING (match_id) GROUP BY report_id, body
 def report_fact_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name and number that the generated reports state, checked against the box scores."""
     return report_checks.fact_check(*read_tables(spark, data_dir, "report_texts", "box_scores"))
+
+
+def publish_checked_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    writer: ReportWriter = DRY_RUN,
+) -> DataFrame:
+    """For each request, its latest reply that passes the fact check, or else a new report."""
+    replies, box_scores = read_tables(spark, data_dir, "report_texts", "box_scores")
+    model = load_model(read_table(spark, data_dir, "saved_models"), run_id)
+    workspace = Workspace(spark, output_dir)
+    published = publishing.publish_reports(replies, box_scores, model, workspace, writer)
+    return published.drop("prompt", "written_by")

@@ -1,6 +1,6 @@
 """Parts that the DuckDB statements of several queries share. Most are common table expressions."""
 
-from hoopmill.operators.documents import REQUIRED_OF_PLAYERS, REQUIRED_OF_TEAM
+from hoopmill.operators.documents import REQUIRED
 from hoopmill.sources.tables import PLAYER_STATISTICS, TEAM_STATISTICS
 
 PLAYER_FEATURES = [*PLAYER_STATISTICS, "off_efficiency", "possessions"]
@@ -146,7 +146,6 @@ def documents(sides: str = "['1']", selection: str = "") -> str:
     ``judged`` has each file's reason. ``lines`` and ``numbers`` are the rows and statistics of all
     files, and ``latest`` is each match's last accepted file.
     """
-    required = REQUIRED_OF_TEAM + REQUIRED_OF_PLAYERS
     return f"""{CATALOG},
 sides AS (
     SELECT file_id, team_key, json_valid(body) AS is_json,
@@ -177,14 +176,14 @@ faults AS (
         WHEN NOT json_exists(side, '$.name') THEN 3
         WHEN all_named IS NULL THEN 4
         WHEN NOT all_named THEN 5
-        WHEN coalesce(n_required, 0) < {len(required)} THEN 6 END) AS fault
+        WHEN coalesce(n_required, 0) < {len(REQUIRED)} THEN 6 END) AS fault
     FROM sides
     LEFT JOIN (
         SELECT file_id, team_key, bool_and(json_exists(fields, '$.name') IS TRUE) AS all_named
         FROM lines WHERE row_pos >= 0 GROUP BY ALL) USING (file_id, team_key)
     LEFT JOIN (
         SELECT file_id, team_key, count(DISTINCT stat) AS n_required
-        FROM numbers WHERE stat IN {required} GROUP BY ALL) USING (file_id, team_key)
+        FROM numbers WHERE stat IN {REQUIRED} GROUP BY ALL) USING (file_id, team_key)
     GROUP BY file_id
 ),
 judged AS (
@@ -198,11 +197,10 @@ latest AS (
 )"""
 
 
-def processed(sides: str = "['1']", selection: str = "") -> str:
-    """``documents``, and ``processed``: the rows of the latest files with their metrics."""
+def processed(sides: str = "['1']", selection: str = "", files: str = "latest") -> str:
+    """``documents``, and ``processed``: the rows of some ``files`` with their metrics."""
     needed = ", ".join(
-        f"max(stat_value) FILTER (stat = '{name}') AS {name.lower()}"
-        for name in REQUIRED_OF_TEAM + REQUIRED_OF_PLAYERS
+        f"max(stat_value) FILTER (stat = '{name}') AS {name.lower()}" for name in REQUIRED
     )
     return f"""{documents(sides, selection)},
 flattened AS (
@@ -211,7 +209,7 @@ flattened AS (
         CASE WHEN row_pos >= 0 THEN coalesce(fields ->> '$.shirtNumber', 'N/A') END AS shirt,
         count(stat)::INT AS n_stats, coalesce(sum(stat_value ORDER BY stat), 0) AS stat_sum,
         {needed}
-    FROM latest JOIN lines USING (file_id) LEFT JOIN numbers USING (file_id, team_key, row_pos)
+    FROM {files} JOIN lines USING (file_id) LEFT JOIN numbers USING (file_id, team_key, row_pos)
     GROUP BY ALL
 ),
 processed AS (

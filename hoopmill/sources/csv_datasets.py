@@ -1,8 +1,9 @@
 """CSV datasets that come back as they were written: ids as text, names to the character."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hoopmill.functions.columns import quoted
+from hoopmill.functions.columns import OVERFLOW, quoted
 from hoopmill.functions.text import to_number
 from hoopmill.sources.filesystem import literal_path
 
@@ -39,10 +40,20 @@ COLUMN_TYPES = {
 _ROWS_PER_FILE = 500_000
 
 
+def as_cells(rows: DataFrame) -> DataFrame:
+    """Rows as CSV can hold them: the statistics without a column become one cell of JSON."""
+    return rows.withColumn(OVERFLOW, F.to_json(OVERFLOW)) if OVERFLOW in rows.columns else rows
+
+
+def parse_overflow(cell: Column) -> Column:
+    """The statistics in a cell that ``as_cells`` made; null for any other text."""
+    return F.from_json(cell, "map<string, double>")
+
+
 def write_csv_dataset(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as CSV files with one header, replacing an earlier export."""
-    writer = rows.write.options(**WRITE_OPTIONS, header=True, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", lineSep="\n")
+    writer = as_cells(rows).write.options(**WRITE_OPTIONS, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.csv(path, mode="overwrite", header=True, lineSep="\n")
 
 
 def read_csv_dataset(
@@ -54,6 +65,8 @@ def read_csv_dataset(
     """
 
     def typed(name: str) -> Column:
+        if name == OVERFLOW:
+            return parse_overflow(quoted(name)).alias(name)
         if name in column_types:
             return quoted(name).try_cast(column_types[name]).alias(name)
         return to_number(quoted(name)).alias(name)

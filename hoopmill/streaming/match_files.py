@@ -1,30 +1,38 @@
-"""Keep box scores and coaching reports current while match files arrive."""
+"""Keep box scores and coaching reports current while match files arrive.
+
+Which version of a match stands is kept in Spark's keyed stream state, three numbers a match. So a
+batch reads nothing of the stored table, and costs what it changes however large that has grown.
+"""
 
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopmill.functions.metrics import METRICS
+from hoopmill.jobs.ingest import Intake, wide_rows
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.ml.model import ImpactModel
 from hoopmill.operators.documents import (
     DELIVERY_ORDER,
     HOME_SIDE,
+    REQUIRED,
     accepted,
     box_rows,
     list_match_files,
     parse_documents,
     rejected,
+    without_accepted_bodies,
 )
 from hoopmill.operators.generation import DRY_RUN, ReportWriter, generate_reports, with_prompt
 from hoopmill.operators.insights import match_briefs
-from hoopmill.operators.lines import with_metrics
 from hoopmill.operators.ranking import newest
-from hoopmill.operators.widening import MAX_STATISTICS, admit_statistics, widen
+from hoopmill.operators.widening import MAX_STATISTICS, widen, with_lower_case_keys
 from hoopmill.runtime import cached, concurrently
 from hoopmill.sources.keyed_table import KeyedTable
 from hoopmill.streaming.runner import for_each_batch
+from hoopmill.streaming.sources import foreign_writes
 
 
 def ingest_arrivals(
@@ -35,15 +43,15 @@ def ingest_arrivals(
 ) -> KeyedTable:
     """Keep each match's latest accepted version in the box-score table that batch jobs use.
 
-    A correction replaces its match whole, and an older file that is read later is ignored. A
-    statistic that first turns up in a later batch becomes a new column.
+    A correction replaces its match whole, and an older file that is read later is ignored, also if
+    a batch job stored the newer one. A statistic that first turns up in a later batch is kept too.
     """
-    table = workspace.box_scores
+    table, intake = workspace.box_scores, Intake(max_statistics=max_statistics)
 
-    def store(rows: DataFrame) -> None:
-        table.upsert(with_metrics(rows))
+    def store(documents: DataFrame) -> None:
+        table.upsert(wide_rows(documents, table, intake))
 
-    _follow_versions(deliveries, workspace, table, store, sides, max_statistics)
+    _follow_versions(deliveries, workspace, table, store, sides)
     return table
 
 
@@ -57,11 +65,14 @@ def report_on_arrivals(
     """Keep a coaching report on each match's latest accepted version.
 
     The generator is called only for new and corrected matches. Where it fails, the row has an
-    ``error`` and no ``report``. A match without rated lines has an empty ``top3``.
+    ``error`` and no ``report``. A match without rated lines has an empty ``top3``. The model takes
+    each statistic by its key in lower case.
     """
     table = workspace.table("match_reports", "match_id", bucket_by="match_id")
+    inputs = sorted({name.lower() for name in [*REQUIRED, *model.tested_features]} - {*METRICS})
 
-    def store(rows: DataFrame) -> None:
+    def store(documents: DataFrame) -> None:
+        rows = widen(with_lower_case_keys(box_rows(documents), REQUIRED), inputs)
         with cached(rows) as box_scores:
             versions = box_scores.select("match_id", *DELIVERY_ORDER).distinct()
             briefs = versions.join(match_briefs(box_scores, model), "match_id", "left")
@@ -69,7 +80,7 @@ def report_on_arrivals(
             completed = {"run_id": F.lit(model.run_id), "top3": F.coalesce("top3", F.array())}
             table.upsert(reports.withColumns(completed))
 
-    _follow_versions(deliveries, workspace, table, store, sides, MAX_STATISTICS)
+    _follow_versions(deliveries, workspace, table, store, sides)
     return table
 
 
@@ -79,30 +90,31 @@ def _follow_versions(
     table: KeyedTable,
     store: Callable[[DataFrame], None],
     sides: Sequence[str],
-    max_statistics: int,
 ) -> None:
-    """Quarantine bad files, and ``store`` the rows of matches newer than those in ``table``."""
-    spark = workspace.spark
-
-    def held_versions(files: DataFrame) -> DataFrame:
-        versions = files.select("match_id", *DELIVERY_ORDER)
-        held = table.read(versions.schema, only=versions.select("match_id"))
-        return held.withColumn("is_held", F.lit(True))
+    """Quarantine bad files, and ``store`` the documents that are newer than their match's state.
 
-    def store_newer(documents: DataFrame, held: DataFrame, statistics: list[str]) -> None:
-        rivals = accepted(documents).unionByName(held, allowMissingColumns=True)
-        latest = newest(rivals, ["match_id"], [*DELIVERY_ORDER, "is_held"])
-        store(widen(box_rows(latest.where(F.col("is_held").isNull())), statistics))
+    Only versions pass through the state. A batch holds its files, and beside them a row without a
+    file for each match that they touch, which tells the version that now stands.
+    """
+    is_file = F.col("file_id").isNotNull()
 
     def process(batch: DataFrame) -> None:
-        files = list_match_files(batch)
-        with cached(parse_documents(files, sides)) as parsed:
-            (documents, statistics), held = concurrently(
-                spark, [
-                    partial(admit_statistics, parsed, max_statistics), partial(held_versions, files)
-                ]
-            )
-            quarantine = partial(workspace.quarantine.upsert, rejected(documents))
-            concurrently(spark, [quarantine, partial(store_newer, documents, held, statistics)])
-
-    for_each_batch(deliveries, table, process)
+        with cached(without_accepted_bodies(parse_documents(batch, sides)), merge=False) as parsed:
+            rivals = parsed.where(~is_file | F.col("reason").isNull())
+            standing = newest(rivals, ["match_id"], ["version", "file_id"]).where(is_file)
+            quarantine = partial(workspace.quarantine.upsert, rejected(parsed.where(is_file)))
+            concurrently(workspace.spark, [quarantine, partial(store, accepted(standing))])
+
+    # A batch's time is the same when it is repeated. Of two copies of a file, the first read wins.
+    files = list_match_files(deliveries.select("file_name", *DELIVERY_ORDER, "body"))
+    files = files.withColumn("version", _version(-F.unix_millis(F.current_timestamp())))
+    claims = accepted(parse_documents(files, sides)).select("match_id", "version")
+    with foreign_writes(workspace, table, files.select("match_id", *DELIVERY_ORDER).schema) as held:
+        claims = claims.union(held.select("match_id", _version(F.lit(None).cast("bigint"))))
+        state = claims.groupBy("match_id").agg(F.max("version").alias("version"))
+        both = files.unionByName(state, allowMissingColumns=True)
+        for_each_batch(both, table, process, progress="_versions_progress")
+
+
+def _version(precedence: Column) -> Column:
+    return F.struct(*DELIVERY_ORDER, precedence.alias("precedence"))

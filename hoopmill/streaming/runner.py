@@ -45,7 +45,10 @@ def catch_up(
 
 
 def for_each_batch(
-    stream: DataFrame, table: KeyedTable, process: Callable[[DataFrame], object]
+    stream: DataFrame,
+    table: KeyedTable,
+    process: Callable[[DataFrame], object],
+    progress: str = "_progress",
 ) -> None:
     """Process all that has arrived, batch by batch, and then stop.
 
@@ -54,7 +57,7 @@ def for_each_batch(
     """
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.path}/_progress")
+        .option("checkpointLocation", f"{table.path}/{progress}")
         .trigger(availableNow=True)
         .foreachBatch(lambda batch, batch_id: process(batch))
     )

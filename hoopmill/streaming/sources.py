@@ -5,6 +5,10 @@ workspace. Only whole, committed writes appear in it.
 """
 
 import math
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -13,6 +17,7 @@ from pyspark.sql.types import StructType
 from hoopmill.functions.file_names import is_match_file
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.sources import filesystem
+from hoopmill.sources.keyed_table import KeyedTable
 from hoopmill.sources.tables import SCHEMAS, read_table_at
 from hoopmill.sources.whole_files import list_files, with_bodies
 
@@ -62,6 +67,35 @@ def stream_landing_folder(workspace: Workspace, path: str) -> DataFrame:
     return _reader(spark, schema, _MOST_FILES_PER_BATCH).parquet(_parts(workspace, folder))
 
 
+@contextmanager
+def foreign_writes(
+    workspace: Workspace, table: KeyedTable, schema: StructType
+) -> Iterator[DataFrame]:
+    """The distinct values that other jobs have written to some columns of a table, as a stream.
+
+    It is for the stream that writes the table inside the block, whose state must learn of them.
+    Each foreign write is read once. The stream's own are not read, unless it was stopped.
+    """
+    spark, folder = workspace.spark, f"foreign_writes/{posixpath.basename(table.path)}"
+
+    def marker(version: str) -> str:
+        return workspace.path(f"{folder}/known/{version}")
+
+    def unknown_versions() -> list[str]:
+        return [own for own in table.live_versions() if not filesystem.exists(spark, marker(own))]
+
+    if unknown := unknown_versions():
+        values = table.read_versions(unknown, schema).distinct()
+        _publish(values.write, workspace, f"{folder}/values", uuid.uuid4().hex)
+    for version in unknown:
+        filesystem.write_text(spark, marker(version), "")
+    # Without a limit on files, all of them are in the stream's next batch.
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    yield reader.parquet(_parts(workspace, f"{folder}/values"))
+    for version in unknown_versions():
+        filesystem.write_text(spark, marker(version), "")
+
+
 def _reader(
     spark: SparkSession, schema: StructType | str, files_per_batch: int
 ) -> DataStreamReader:

@@ -12,6 +12,7 @@ from hoopmill.jobs.workspace import Workspace
 from hoopmill.operators.sequences import GROUP_ROWS_SETTING
 from hoopmill.runtime import build_session
 from hoopmill.sources.tables import SCHEMAS, read_table, table_path
+from tests.builders import table
 
 
 @pytest.fixture(scope="session")
@@ -65,6 +66,20 @@ def ask(spark, tmp_path):
     return run_query
 
 
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Add rows to a table's folder, and return that folder as a new stream."""
+
+    def add(name, *rows):
+        folder = tmp_path / name
+        folder.mkdir(exist_ok=True)
+        if rows:
+            table(spark, name, list(rows)).coalesce(1).write.parquet(str(folder), mode="append")
+        return spark.readStream.schema(SCHEMAS[name]).parquet(str(folder))
+
+    return add
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings until the test ends."""

@@ -51,6 +51,8 @@ ODD_ROWS = {
         delivery(7, "data_8_20245.json", document() + " and more"),
         delivery(8, "data_9_2024.json", document(side(pl=[]))),
         delivery(9, "old/data_9_2024.json"),
+        delivery(30, "zone.json", document(side(pl=roster("1", sZone=1, szone=2, spoints=3)))),
+        delivery(31, "wide.json", document(side(**{f"tot_s{n}": n for n in range(2_001)}))),
         *(delivery(10 + n, "busy.json", document(side(pl=roster("1", sX=n)))) for n in range(12)),
     ],
     "match_csvs": [

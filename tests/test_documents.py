@@ -8,7 +8,7 @@ from hoopmill.operators import documents
 from hoopmill.operators.insights import key_figures, match_lines
 from hoopmill.operators.lines import with_metrics
 from hoopmill.operators.players import top_impact_players
-from hoopmill.operators.widening import statistic_columns, widen
+from hoopmill.operators.widening import narrow, statistic_columns, widen
 from tests.builders import delivery, document, roster, side, table
 
 
@@ -103,15 +103,16 @@ def test_file_names_give_the_match_and_season(spark):
 def test_statistics_with_awkward_names_get_their_own_columns(spark):
     awkward = {"s.a`b c": 1.5, "season": 3, "shirtNumber": 4, "starter": True, "Sx": 1}
     wide = widen(rows_of(spark, document(side(pl=roster("1", **awkward))), document()))
-    columns = statistic_columns(wide)
+    columns = statistic_columns(wide.schema)
     first, second = wide.where("row_pos = 0").orderBy("match_id").collect()
     assert "Sx" not in columns
     assert [first[columns[name]] for name in list(awkward)[:4]] == [1.5, 3.0, 4.0, 1.0]
     assert (first.season, first.shirt, second.starter) == ("2024", "4", None)
 
 
-def test_widening_takes_a_given_list_and_refuses_names_that_differ_by_case(spark):
-    rows = rows_of(spark, document(side(pl=roster("1", spoints=1))))
-    assert widen(rows, ["sPoints", "sUnseen"]).columns[-2:] == ["sPoints", "sUnseen"]
-    with pytest.raises(ValueError, match="differ only by case"):
-        widen(rows)
+def test_widening_takes_a_given_list_and_keeps_the_other_statistics(spark):
+    rows = rows_of(spark, document(side(pl=roster("1", spoints=1, sİ=2, si=3))))
+    listed = widen(rows, ["sPoints", "sUnseen"])
+    assert listed.columns[-2:] == ["sPoints", "sUnseen"]
+    assert listed.where("row_pos = 0").first().other_stats["spoints"] == 1
+    assert narrow(listed).collect() == narrow(widen(rows)).collect() == rows.collect()

@@ -87,24 +87,6 @@ def test_one_file_replaces_only_its_match_unless_a_rebuild_is_asked_for(spark, w
     assert ingest_path(landing / "_2.json", "--rebuild") == {"2": 2}
 
 
-def test_a_document_whose_statistics_fit_no_table_stops_no_other(spark, workspace):
-    too_wide = document(side(pl=roster("1", **{f"sExtra{n}": n for n in range(2_001)})))
-    files = [
-        delivery(1, "a.json", document(side(pl=roster("1", sZone=1)))),
-        delivery(2, "b.json"),
-        delivery(3, "b.json", too_wide, on=1),
-        delivery(4, "c.json", document(side(pl=roster("1", spoints=1)))),
-    ]
-    result = ingest.store_matches(table(spark, "match_files", files), workspace)
-    assert {row.file_id for row in result.rows.collect()} == {1, 2}
-    assert "sZone" in result.rows.columns and "sExtra0" not in result.rows.columns
-    held = sorted(workspace.quarantine.read().collect())
-    assert [(row.file_id, row.reason) for row in held] == [
-        (3, "unfit_statistics"), (4, "unfit_statistics")
-    ]
-    assert held[0].body == too_wide
-
-
 def test_merging_replaces_sides_whole_and_adds_columns(spark, workspace):
     stored = [
         totals("7", "1", "Home", 1),

@@ -109,6 +109,13 @@ def test_report_fact_check(spark, data_dir):
     assert rows["verdict"].mode()[0] == "confirmed"
 
 
+def test_publish_checked_reports(result):
+    others = "report_id match_id n_replies n_withheld outcome report error"
+    rows = result(reports.publish_checked_reports, "request_id", others)
+    assert ((rows["outcome"] == "rewritten") == (rows["n_withheld"] == rows["n_replies"])).all()
+    assert rows["report"].str.len().min() > 0 and rows["error"].isna().all()
+
+
 def test_permutation_importance(result):
     rows = result(evaluation.permutation_importance, "feature", "base_mae shuffled_mae")
     assert rows["base_mae"].nunique() == 1 and rows["shuffled_mae"].max() > rows["base_mae"][0]

@@ -8,9 +8,9 @@ from pathlib import Path
 
 import pytest
 
+from hoopmill.jobs.ingest import store_matches
 from hoopmill.operators.generation import ReportWriter
 from hoopmill.sources.keyed_table import KeyedTable
-from hoopmill.sources.tables import SCHEMAS
 from hoopmill.streaming import box_scores, match_files, monitoring, requests
 from hoopmill.streaming.sources import stream_landing_folder
 from tests.builders import (
@@ -29,20 +29,6 @@ from tests.builders import (
 )
 
 
-@pytest.fixture
-def arrive(spark, tmp_path):
-    """Add rows to a table's folder, and return that folder as a new stream."""
-
-    def add(name, *rows):
-        folder = tmp_path / name
-        folder.mkdir(exist_ok=True)
-        if rows:
-            table(spark, name, list(rows)).coalesce(1).write.parquet(str(folder), mode="append")
-        return spark.readStream.schema(SCHEMAS[name]).parquet(str(folder))
-
-    return add
-
-
 @pytest.fixture
 def crash_then_restart(monkeypatch):
     """Stop a job after it wrote a table but before its batch is committed, and start it again."""
@@ -86,6 +72,29 @@ def test_corrections_replace_a_match_and_older_files_do_not(arrive, workspace, c
     assert shown(workspace.quarantine, "file_id", "reason") == [(5, "malformed_json")]
 
 
+def test_a_batch_reads_nothing_of_the_stored_table(arrive, workspace):
+    first = arrive("match_files", delivery(1, "a.json", on=5))
+    stored = match_files.ingest_arrivals(first, workspace)
+    contents = {path: path.read_bytes() for path in Path(stored.path).rglob("*.parquet")}
+    for path in contents:
+        path.write_bytes(b"unreadable on purpose")
+    later = arrive("match_files", delivery(2, "a.json"), delivery(3, "b.json"))
+    match_files.ingest_arrivals(later, workspace)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert contents and shown(stored, "file_id") == [(1,)] * 7 + [(3,)] * 7
+
+
+def test_the_stream_learns_the_versions_that_a_batch_job_stored(spark, arrive, workspace):
+    for name, first_id in (("a", 0), ("b", 10)):
+        by_job = [delivery(first_id + n, f"{name}{n}.json", on=5) for n in (1, 2)]
+        store_matches(table(spark, "match_files", by_job), workspace)
+        older = delivery(first_id + 3, f"{name}1.json", on=4)
+        newer = delivery(first_id + 4, f"{name}2.json", on=6)
+        stored = match_files.ingest_arrivals(arrive("match_files", older, newer, newer), workspace)
+    assert shown(stored, "file_id") == sorted([(1,), (4,), (11,), (14,)] * 7)
+
+
 def test_a_landing_folder_is_streamed_once_and_loses_no_delivery(workspace, tmp_path):
     def ingest_new():
         return match_files.ingest_arrivals(
@@ -130,6 +139,7 @@ def test_only_new_and_corrected_matches_get_a_new_report(
         "match_files",
         delivery(3, "a.json", document(side(pl=roster("1"))), on=1),
         delivery(4, "b.json", on=4),
+        delivery(2, "b.json", on=5),
         delivery(5, "c.json", document(side(pl=roster("1", name="Unlucky")))),
         delivery(6, "d.json", document(side(pl=roster("1", name="tot_s")))),
     )
