@@ -9,11 +9,15 @@ suffixes, and the previous and next smaller positions give every suffix its long
 
 A bucket too large for a task, as at the edge of a very common passage, is cut again around longer
 minimizers. The last are as long as the strings sought, so every bucket ends up small.
+
+The same steps can also search a second view of the texts, with a symbol of fixed width for each
+word, to tell which documents share a passage of so many words however short these are.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +33,10 @@ from hoopmill.llm.text_blocks import TextBlock, blocks
 from hoopmill.runtime import Scratch, materialize, shuffle_width, spread
 
 _DOCUMENT = ["doc_id", "text_hash"]
-_PIECE = [*_DOCUMENT, "offset"]
-_SPAN = [*_DOCUMENT, "start", "end"]
+_PIECE = [*_DOCUMENT, "view", "offset"]
+_SPAN = [*_DOCUMENT, "view", "start", "end"]
+_BYTES, _WORDS = range(2)
+_WORD_SYMBOL = np.dtype(">u4")
 _PIECE_BYTES = 2**20
 
 
@@ -40,26 +46,37 @@ class RepeatSettings:
 
     Places are ordered by ``doc_id`` and offset. Without ``keep_first``, any other place will do,
     so first copies go too. ``bucket_segments`` bounds a task's sort and never changes the result.
+    With ``passage_words``, the documents that share so many words in a row are marked as well.
     """
 
     min_bytes: int = 400
     keep_first: bool = True
     bucket_segments: int = 1024
+    passage_words: int | None = None
 
     def __post_init__(self):
-        if self.min_bytes < 1:
-            raise ValueError("min_bytes must be at least 1")
+        if min(self.windows) < 1:
+            raise ValueError("min_bytes and passage_words must be at least 1")
+
+    @property
+    def windows(self) -> list[int]:
+        """The length of the strings sought in each view."""
+        if self.passage_words is None:
+            return [self.min_bytes]
+        return [self.min_bytes, self.passage_words * _WORD_SYMBOL.itemsize]
 
 
 def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """Add ``removed_spans`` (maximal runs of UTF-8 bytes, end exclusive) and ``kept_bytes``.
 
     Matches may overlap or lie in one document, but never cross documents. ``kept_bytes`` is binary,
-    since a cut can fall inside a character.
+    since a cut can fall inside a character. With ``passage_words``, ``shares_passage`` tells if
+    another document has so many of this one's words in a row, parted by any ASCII white space.
+    A very long text is searched in overlapping pieces.
 
     Every row comes back. A null text counts as empty. Rows equal in id and text are one document,
     not copies of each other; rows that share only an id, or have none, are told apart by their
-    texts. An empty table gives an empty result. Columns named like the two results are replaced;
+    texts. An empty table gives an empty result. Columns named like the results are replaced;
     others are kept.
     """
     name = unused_name(docs, "repeats")
@@ -75,29 +92,35 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
         )
         return F.array_join(parts, "").cast("binary")
 
-    repeats = repeated_spans(docs, settings).select(F.struct(*_DOCUMENT, "spans").alias(name))
+    repeats = repeated_spans(docs, settings).select(F.struct("*").alias(name))
     results = {"removed_spans": spans, "kept_bytes": let(_utf8(), between_spans)}
+    if settings.passage_words:
+        results["shares_passage"] = F.coalesce(own["shares_passage"], F.lit(False))
     return docs.join(repeats, is_own, "left").withColumns(results).drop(name)
 
 
 def repeated_spans(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
-    """Per document that loses bytes: ``doc_id``, ``text_hash`` and sorted, disjoint ``spans``."""
-    window = settings.min_bytes
-    texts = without_repeated_rows(docs.select("doc_id", "text"))
-    pieces, found = _pieces(spread(texts), window), []
+    """Per document with a repeat: ``doc_id``, ``text_hash``, the sorted, disjoint ``spans`` that it
+    loses, and ``shares_passage``."""
+    texts = spread(without_repeated_rows(docs.select("doc_id", "text")))
+    pieces, found = _pieces(texts, settings.windows), []
+    grams = [sorted({max(size // 4, 1), size - size // 25, size}) for size in settings.windows]
     with Scratch(docs.sparkSession) as scratch:
-        for gram in sorted({max(window // 4, 1), window - window // 25, window}):
-            segments = scratch.table(_cut(pieces, gram, settings))
-            found.append(segments.where(F.col("bucket").isNull()))
+        for level in zip_longest(*grams):
+            cuts = (_cut(pieces, view, gram, settings) for view, gram in enumerate(level) if gram)
+            segments = scratch.table(reduce(DataFrame.union, cuts))
+            found.append(segments.where(F.col("bucket").isNull() & (F.col("view") == _BYTES)))
             rivals = scratch.table(_with_company(segments, scratch))
             originals = scratch.table(_first_copies(rivals))
             found.append(_whole_copies(rivals, originals, settings))
 
             distinct = _with_company(originals.select("bucket", "first.*"), scratch)
             loaded = scratch.table(_with_bytes(distinct, pieces))
-            fits = (F.col("n_segments") <= settings.bucket_segments) | F.lit(gram == window)
+            is_last = F.lit([gram == size for gram, size in zip(level, settings.windows)])
+            fits = (F.col("n_segments") <= settings.bucket_segments) | is_last[F.col("view")]
             found.append(_factor_spans(loaded.where(fits), settings))
-            pieces = loaded.where(~fits).select(*_DOCUMENT, F.col("start").alias("offset"), "data")
+            crowded = loaded.where(~fits).withColumn("offset", F.col("start"))
+            pieces = crowded.select(*_PIECE, "data")
             if pieces.isEmpty():
                 break
         spans = reduce(DataFrame.union, (rows.select(*_SPAN) for rows in found))
@@ -116,35 +139,54 @@ def _slice(data: Column, start: Column, end: Column) -> Column:
     return F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))
 
 
-def _pieces(docs: DataFrame, window: int) -> DataFrame:
-    """Texts in pieces of bounded size, which overlap so that every window lies in exactly one."""
-    offset = F.col("offset")
-    last_window = F.greatest(F.length("data") - window, F.lit(0))
-    offsets = F.sequence(F.lit(0), last_window, F.lit(_PIECE_BYTES))
-    return (
-        docs.where(F.octet_length("text") >= window)
-        .select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), _utf8())
-        .toDF(*_DOCUMENT, "data")
-        .withColumn("offset", F.explode(offsets.cast("array<bigint>")))
-        .withColumn("data", _slice(F.col("data"), offset, offset + _PIECE_BYTES + window - 1))
-    )
+def _pieces(docs: DataFrame, windows: list[int]) -> DataFrame:
+    """Each view in pieces of bounded size, which overlap so that every window lies in just one."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), _utf8())
+    texts, offset = texts.toDF(*_DOCUMENT, "data"), F.col("offset")
+
+    def cut(view: int, window: int) -> DataFrame:
+        last_window = F.greatest(F.length("data") - window, F.lit(0))
+        offsets = F.sequence(F.lit(0), last_window, F.lit(_PIECE_BYTES))
+        return (
+            (texts if view == _BYTES else _as_words(texts))
+            .where(F.length("data") >= window)
+            .withColumn("view", F.lit(view).cast("bigint"))
+            .withColumn("offset", F.explode(offsets.cast("array<bigint>")))
+            .withColumn("data", _slice(F.col("data"), offset, offset + _PIECE_BYTES + window - 1))
+            .select(*_PIECE, "data")
+        )
+
+    return reduce(DataFrame.union, map(cut, (_BYTES, _WORDS), windows))
+
 
+def _as_words(texts: DataFrame) -> DataFrame:
+    """Replace ``data`` by a 32-bit hash for each of its words."""
 
-def _cut(pieces: DataFrame, gram: int, settings: RepeatSettings) -> DataFrame:
-    """The pieces' segments, without their bytes but with a 128-bit digest of them.
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in blocks(batches, "data"):
+            words = TextBlock(rows["data"]).words()
+            borders = np.searchsorted(words.text_no, np.arange(1, len(rows)))
+            symbols = list(map(bytes, np.split(words.hashes.astype(_WORD_SYMBOL), borders)))
+            yield rows.select(_DOCUMENT).append_column("data", pa.array(symbols))
+
+    return texts.mapInArrow(encode, f"{_bigint_columns(_DOCUMENT)}, data binary")
+
+
+def _cut(pieces: DataFrame, view: int, gram: int, settings: RepeatSettings) -> DataFrame:
+    """One view's segments, without their bytes but with a 128-bit digest of them.
 
     Periodic text gives the same segment over and over. Such a run of copies is settled here, and
     comes out as a single row without a bucket.
     """
-    window, keep_first = settings.min_bytes, settings.keep_first
+    window, keep_first = settings.windows[view], settings.keep_first
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks(batches, "data", 2**17):
             block = TextBlock(rows["data"])
             starts, ends, anchors, buckets = cut_at_minimizers(block, window, gram)
-            piece = block.text_numbers(starts)
+            piece, buckets = block.text_numbers(starts), buckets << 1 | view
             contents = (block.raw[a:b] for a, b in zip(starts.tolist(), ends.tolist()))
-            digests = np.array(list(map(xxhash.xxh3_128_digest, contents)), object)
+            digests = np.array([xxhash.xxh3_128_digest(own, view) for own in contents], object)
             is_new = opens_run(digests) | opens_run(piece)
             run_starts, run_ends = true_runs(~is_new)
             new = np.flatnonzero(is_new)
@@ -160,7 +202,8 @@ def _cut(pieces: DataFrame, gram: int, settings: RepeatSettings) -> DataFrame:
             yield pa.record_batch(columns)
 
     numbers = [*_PIECE, "start", "end", "anchor", "bucket"]
-    return pieces.mapInArrow(cut, f"{_bigint_columns(numbers)}, digest binary")
+    schema = f"{_bigint_columns(numbers)}, digest binary"
+    return pieces.where(F.col("view") == view).mapInArrow(cut, schema)
 
 
 def _with_company(segments: DataFrame, scratch: Scratch) -> DataFrame:
@@ -175,15 +218,18 @@ def _place() -> Column:
 
 def _first_copies(segments: DataFrame) -> DataFrame:
     first, last = F.min(_place()), F.max(_place())
+    one, other = (F.struct(*(end[name].alias(name) for name in _DOCUMENT)) for end in (first, last))
+    has_copies = F.when(first["view"] == _BYTES, first != last).otherwise(one != other)
     return segments.groupBy("bucket", "digest").agg(
-        first.alias("first"), (first != last).alias("has_copies")
+        first.alias("first"), has_copies.alias("has_copies")
     )
 
 
 def _whole_copies(segments: DataFrame, originals: DataFrame, settings: RepeatSettings) -> DataFrame:
     """The segments that go because another is equal to them from end to end."""
     copies = segments.join(originals.where("has_copies").select("digest", "first"), "digest")
-    return copies.where(_place() != F.col("first")) if settings.keep_first else copies
+    is_spared = (F.col("view") == _BYTES) & (_place() == F.col("first"))
+    return copies.where(~is_spared) if settings.keep_first else copies
 
 
 def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -200,25 +246,34 @@ def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
         return F.transform("segments", lambda own: own.withField("data", bytes_of(own)))
 
     joined = pieces.select(piece, "data").join(wanted, "piece")
-    return joined.select("piece.doc_id", "piece.text_hash", F.inline(let(F.col("data"), load)))
+    return joined.select("piece.*", F.inline(let(F.col("data"), load)))
 
 
 def _factor_spans(segments: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """The spans of long previous factors, and of their sources unless first copies stay."""
-    window, keep_first = settings.min_bytes, settings.keep_first
+    """The spans of long previous factors, and of their sources unless first copies stay.
+
+    Among words only factors from another document count. They still reach every document that
+    shares a string, because the factors connect all of its occurrences.
+    """
     corpus_order = [(name, "ascending") for name in ("bucket", *_DOCUMENT, "start")]
 
     def find(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(corpus_order, null_placement="at_start")
         block = TextBlock(rows["data"].combine_chunks())
         anchors, buckets = block.offsets[:-1] + rows["anchor"].to_numpy(), rows["bucket"].to_numpy()
-        spans = [np.empty((2, 0), np.int64)]
-        for later, earlier, length in previous_factors(block, anchors, buckets, window):
-            spans += [(later, length)] if keep_first else [(later, length), (earlier, length)]
+        view, spans = rows["view"][0].as_py(), [np.empty((2, 0), np.int64)]
+        changes = (opens_run(np.array(rows[name].to_pylist(), object)) for name in _DOCUMENT)
+        owner_no = np.cumsum(np.logical_or(*changes))
+        for factors in previous_factors(block, anchors, buckets, settings.windows[view]):
+            ends = owner_no[np.searchsorted(block.offsets, factors[:2], "right") - 1]
+            later, earlier, length = np.array(factors)[:, (view == _BYTES) | (ends[0] != ends[1])]
+            spans.append((later, length))
+            if view == _WORDS or not settings.keep_first:
+                spans.append((earlier, length))
         positions, lengths = np.unique(np.hstack(spans), axis=1)
         row = block.text_numbers(positions)
         starts = rows["start"].to_numpy()[row] + positions - block.offsets[row]
-        owners = rows.select(_DOCUMENT).take(row)
+        owners = rows.select([*_DOCUMENT, "view"]).take(row)
         return pa.table([*owners.columns, starts, starts + lengths], _SPAN)
 
     width = shuffle_width(segments.sparkSession)
@@ -226,20 +281,24 @@ def _factor_spans(segments: DataFrame, settings: RepeatSettings) -> DataFrame:
     return (
         segments.withColumn("batch", F.pmod("bucket", F.lit(n_batches)))
         .repartition(width, "batch")
-        .groupBy("batch")
+        .groupBy("batch", "view")
         .applyInArrow(find, _bigint_columns(_SPAN))
     )
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Join spans that overlap or touch, and list each document's."""
-    in_order = Window.partitionBy(*_DOCUMENT).orderBy("start", "end")
+    """Join the spans of bytes that overlap or touch, and list each document's."""
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("view", "start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    of_bytes = F.when(F.col("view") == _BYTES, F.struct("start", "end"))
     return (
         spans.withColumn("opens_run", F.col("start") > reached)
         .withColumn("run_no", F.count_if("opens_run").over(in_order))
-        .groupBy(*_DOCUMENT, "run_no")
+        .groupBy(*_DOCUMENT, "view", "run_no")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .agg(
+            F.sort_array(F.collect_list(of_bytes)).alias("spans"),
+            F.bool_or(F.col("view") == _WORDS).alias("shares_passage"),
+        )
     )

@@ -27,6 +27,16 @@ def brute_force(texts: list[bytes], window: int, keep_first: bool) -> list[bytea
     return gone
 
 
+def sharing_passages(texts: list[bytes], n_words: int) -> list[bool]:
+    """Whether each text has so many words in a row that another has too."""
+    holders = defaultdict(set)
+    for doc_id, words in enumerate(text.split() for text in texts):
+        for start in range(len(words) - n_words + 1):
+            holders[tuple(words[start : start + n_words])].add(doc_id)
+    sharing = set().union(*(own for own in holders.values() if len(own) > 1))
+    return [doc_id in sharing for doc_id in range(len(texts))]
+
+
 @pytest.mark.parametrize(
     "settings", [
         RepeatSettings(50, True, 4), RepeatSettings(50, False, 4), RepeatSettings()
@@ -49,6 +59,21 @@ def test_agrees_with_brute_force(spark, settings):
         assert row.kept_bytes == bytes(b for b, mark in zip(encoded[row.doc_id], marks) if not mark)
 
 
+def test_passages_are_counted_in_words_and_only_across_documents(spark):
+    passage = [word[:2] for word in prose(1, 70).split()]
+    shared = [passage[seed % 20 :][: 48 + seed % 5] for seed in range(30)]
+    texts = [" ".join([prose(n + 2, n), *own, prose(n + 50, 9)]) for n, own in enumerate(shared)]
+    texts += ["\n\t".join(passage), f"{prose(90, 80)} " * 3, "a b " * 200, "c " * 60, "c " * 51]
+    texts += [f"{prose(91, 51)} x {prose(91, 51)}", f"{prose(92, 51)} x", f"y {prose(92, 51)}", ""]
+    encoded = [text.encode() for text in texts]
+    settings = RepeatSettings(bucket_segments=4, passage_words=51)
+    rows = sorted(remove_repeats(documents(spark, texts), settings).collect())
+    assert [row.shares_passage for row in rows] == sharing_passages(encoded, 51)
+    assert any(row.shares_passage and not row.removed_spans for row in rows)
+    gone = brute_force(encoded, 400, keep_first=True)
+    assert [len(row.kept_bytes) for row in rows] == [marks.count(0) for marks in gone]
+
+
 def test_the_suffix_and_lcp_arrays_of_a_word():
     starts = np.arange(6)
     order, common = sort_suffixes(
