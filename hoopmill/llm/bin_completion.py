@@ -1,100 +1,129 @@
 """Bin packing by bin completion, a branch-and-bound search that fills one bin at a time.
 
 The method is Korf's ("A New Algorithm for Optimal Bin Packing", AAAI 2002). It works on sizes and
-their counts, so equal items never cause equal branches.
+their counts, so equal items never cause equal branches, and more of them cost no more.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
-Bins = list[list[int]]
+# The sizes in one bin, largest first.
+Filling = tuple[int, ...]
 
+# A filling that could be used very often is used at once for all but so many of those bins.
+_RESERVE = 8
 
-def pack_sizes(sizes: Sequence[int], capacity: int, max_steps: int) -> Bins:
-    """The fewest bins that ``max_steps`` of search find; the optimum if the search ends sooner.
+
+class Packing(NamedTuple):
+    """How many bins are filled in each way, and how many bins any packing needs at least."""
+
+    fillings: Counter[Filling]
+    lower_bound: int
+
+
+def pack_counts(counts: Mapping[int, int], capacity: int, max_steps: int) -> Packing:
+    """The fewest bins that ``max_steps`` of search find, given the number of items of each size.
 
     Best fit decreasing gives the first incumbent. Each level of the search puts the largest item
     left in a bin and tries the undominated ways to fill it, fullest first, as long as the space
-    wasted so far still allows a bin fewer. If the steps run out, best fit completes the deepest
-    branch, which replaces the incumbent if it is better.
+    wasted so far still allows a bin fewer. If the search ends above the lower bound, best fit
+    completes its deepest branch, which replaces the incumbent if it is better.
     """
-    best = best_fit_decreasing(sizes, capacity)
-    fewest, total = lower_bound(sizes, capacity), sum(sizes)
-    stock = _Stock(sizes, capacity, max_steps)
-    bins, deepest, waste = [], [], 0
-    levels = [stock.completions((len(best) - 1) * capacity - total)]
-    while levels and len(best) > fewest:
-        filling = next(levels[-1], None)
-        if filling is None:
-            deepest = bins.copy() if len(bins) > len(deepest) else deepest
+    best, fewest = best_fit_decreasing(counts, capacity), lower_bound(counts, capacity)
+    stock, n_best = _Stock(counts, capacity, max_steps), best.total()
+    branch, n_bins, deepest, n_deepest = [], 0, [], 0
+    levels = [stock.completions(n_best - 1)]
+    while levels and n_best > fewest:
+        choice = next(levels[-1], None)
+        if choice is None:
+            if n_bins > n_deepest:
+                deepest, n_deepest = branch.copy(), n_bins
             levels.pop()
-            waste -= capacity - sum(bins.pop()) if bins else 0
+            n_bins -= branch.pop()[1] if branch else 0
             continue
-        bins.append(filling)
-        waste += capacity - sum(filling)
-        if not stock.total and len(bins) < len(best):
-            best = bins.copy()
-        levels.append(stock.completions((len(best) - 1) * capacity - total - waste))
-    rest = Counter(sizes) - Counter(size for filling in deepest for size in filling)
-    return min(best, deepest + best_fit_decreasing(list(rest.elements()), capacity), key=len)
-
-
-def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> Bins:
-    """Put each item, largest first, into the fullest bin that has room for it."""
-    bins: Bins = []
-    with_room: dict[int, Bins] = defaultdict(list)
-    rooms = 0  # bit r is set while some bin has exactly r free
-    for size in sorted(sizes, reverse=True):
-        if fitting := rooms >> size:
+        branch.append(choice)
+        n_bins += choice[1]
+        if not stock.total and n_bins < n_best:
+            best, n_best = _tally(branch), n_bins
+        levels.append(stock.completions(n_best - 1 - n_bins))
+    packed = _tally([(size, times) for filling, times in deepest for size in filling])
+    completed = _tally(deepest) + best_fit_decreasing(Counter(counts) - packed, capacity)
+    return Packing(min(best, completed, key=Counter.total), fewest)
+
+
+def best_fit_decreasing(counts: Mapping[int, int], capacity: int) -> Counter[Filling]:
+    """Put each item, largest first, into the fullest bin that has room. Equal bins move as one."""
+    with_room: dict[int, list[tuple[Filling, int]]] = defaultdict(list)
+    with_room[capacity].append(((), sum(counts.values())))
+    rooms = 1 << capacity  # bit r is set while some bin has exactly r free
+    for size, left in sorted(counts.items(), reverse=True):
+        while left:
+            fitting = rooms >> size
             room = size + (fitting & -fitting).bit_length() - 1
-            chosen = with_room[room].pop()
+            filling, n_bins = with_room[room].pop()
+            copies = min(room // size, left)
+            times = min(n_bins, left // copies)
+            if times < n_bins:
+                with_room[room].append((filling, n_bins - times))
             rooms ^= (not with_room[room]) << room
-        else:
-            room, chosen = capacity, []
-            bins.append(chosen)
-        chosen.append(size)
-        with_room[room - size].append(chosen)
-        rooms |= 1 << room - size
-    return bins
+            with_room[room - copies * size].append((filling + (size,) * copies, times))
+            rooms |= 1 << room - copies * size
+            left -= times * copies
+    return _tally([bins for own in with_room.values() for bins in own if bins[0]])
 
 
-def lower_bound(sizes: Sequence[int], capacity: int) -> int:
+def lower_bound(counts: Mapping[int, int], capacity: int) -> int:
     """The bins needed for the items plus the space beside large items that nothing can fill."""
-    small = sorted((size for size in sizes if 2 * size <= capacity), reverse=True)
     waste = spare = 0
-    for room in sorted(capacity - size for size in sizes if 2 * size > capacity):
-        while small and small[-1] <= room:
-            spare += small.pop()
-        waste += max(room - spare, 0)
-        spare = max(spare - room, 0)
-    return -(-(sum(sizes) + waste) // capacity)
+    for room in range(1, (capacity + 1) // 2):
+        spare += room * (counts.get(room, 0) - counts.get(capacity - room, 0))
+        waste, spare = waste + max(-spare, 0), max(spare, 0)
+    return -(-(sum(size * count for size, count in counts.items()) + waste) // capacity)
+
+
+def _tally(counted: list[tuple]) -> Counter:
+    totals = Counter()
+    for key, count in counted:
+        totals[key] += count
+    return totals
 
 
 class _Stock:
     """The items not yet packed. Bit s of ``_present`` is set while one of size s is left."""
 
-    def __init__(self, sizes: Sequence[int], capacity: int, steps: int):
+    def __init__(self, counts: Mapping[int, int], capacity: int, steps: int):
         self._capacity, self._steps = capacity, steps
         self._counts, self._present, self.total = Counter(), 0, 0
-        self._change(sizes, 1)
+        self._change(counts, 1)
 
-    def completions(self, max_waste: int) -> Iterator[list[int]]:
-        """Undominated bins around the largest item. Each is out of stock while it is yielded."""
+    def completions(self, bins_left: int) -> Iterator[tuple[Filling, int]]:
+        """Undominated fillings around the largest item, with the number of bins to fill so.
+
+        None wastes more than packing all into ``bins_left`` allows. The items of each are out of
+        stock while it is yielded.
+        """
         if not self.total:
             return
+        max_waste = bins_left * self._capacity - self.total
         largest = self._largest(self._capacity)
         room = self._capacity - largest
-        self._change([largest], -1)
+        self._change({largest: 1}, -1)
         hopeless: dict[int, int] = {}
         for waste in range(max(room - self.total, 0), min(room, max_waste) + 1):
             if not self._step():
                 break
             for others in self._subsets(room - waste, room, hopeless):
-                self._change(others, -1)
+                self._change(Counter(others), -1)
                 if not self._is_dominated(others, waste):
-                    yield [largest, *others]
-                self._change(others, 1)
-        self._change([largest], 1)
+                    needs = Counter([largest, *others])
+                    possible = min(self._counts[size] // need for size, need in needs.items())
+                    repeats = max(possible - _RESERVE, 0)
+                    self._change(needs, -repeats)
+                    yield (largest, *others), 1 + repeats
+                    self._change(needs, repeats)
+                self._change(Counter(others), 1)
+        self._change({largest: 1}, 1)
 
     def _subsets(self, target: int, limit: int, hopeless: dict[int, int]) -> Iterator[list[int]]:
         """The multisets of sizes up to ``limit`` that sum to ``target``, larger items first.
@@ -133,9 +162,9 @@ class _Stock:
         self._steps -= 1
         return self._steps >= 0
 
-    def _change(self, sizes: Sequence[int], by: int) -> None:
-        for size in sizes:
+    def _change(self, counts: Mapping[int, int], times: int) -> None:
+        for size, count in counts.items():
             had_any = self._counts[size] > 0
-            self._counts[size] += by
+            self._counts[size] += times * count
             self._present ^= (had_any != (self._counts[size] > 0)) << size
-            self.total += by * size
+            self.total += times * count * size

@@ -1,105 +1,80 @@
 """Pack tokenized documents into as few training sequences as possible, without needless cuts.
 
-Pieces are dealt at random into pools of a few thousand, so every pool sees the corpus's mix of
-lengths, and each pool is packed by bin completion. Pooling costs about half a sequence per pool.
+Pieces of equal length are interchangeable, so the whole corpus is one packing problem over the
+histogram of lengths, which has at most one entry per token of a sequence. Bin completion turns it
+into a plan: ways to fill a sequence, and how often each is used. Spark then numbers the pieces of
+each length, in slices however common that length is, and a piece's number gives its place.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
-from math import ceil
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from hoopmill.llm.bin_completion import pack_sizes
+from hoopmill.functions.columns import or_zero
+from hoopmill.llm.bin_completion import Packing, pack_counts
 from hoopmill.llm.tables import unused_name
-from hoopmill.llm.text_blocks import release_freed_memory
 from hoopmill.llm.tokenizing import cut_into_pieces
-from hoopmill.runtime import materialize, shuffle_width
+from hoopmill.operators.sequences import count_before, look_back
+from hoopmill.runtime import materialize, small_table
 
-_ASSUMED_BYTES_PER_TOKEN = 4
-# The rows of one id may take up this share of a pool before they upset its mix of lengths.
-_CROWDED_SHARE = 1 / 16
+_PLACES = (
+    "length bigint, places array<struct<first_number: bigint, first_sequence: bigint,"
+    " first_offset: bigint, per_sequence: bigint>>"
+)
 
 
 @dataclass(frozen=True)
 class PackSettings:
-    """``search_steps`` is the budget per piece after which a pool keeps its best packing so far."""
+    """After ``search_steps``, the best packing so far stands; ``spare_sequences`` tells its gap."""
 
     capacity: int = 2048
     end_id: int = 0
-    pool_pieces: int = 4096
-    search_steps: int = 60
-
-
-class Pools(NamedTuple):
-    """How many pools there are, and whether ids repeat too often to deal the pieces by."""
-
-    n_pools: int
-    by_position: bool
+    search_steps: int = 2_000_000
 
 
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, settings: PackSettings = PackSettings()
 ) -> DataFrame:
-    """The rows of ``cut_into_pieces``, each with its ``sequence_id`` and gapless ``offset`` there.
+    """The rows of ``cut_into_pieces``, packed by ``pack_pieces``.
 
-    Every row is packed, with a null or repeated id too, and a null text as an empty one. Pieces of
-    equal length are placed in order of id. An empty table gives an empty result, and other columns
-    are ignored.
+    Every row is packed, with a null or repeated id too, and a null text as an empty one. A very
+    long text is tokenized whole, in one task. Pieces of equal length are placed in order of id. An
+    empty table gives an empty result, and other columns are ignored.
     """
     pieces = cut_into_pieces(docs, tokenizer_file, settings.capacity, settings.end_id)
-    return pack_pieces(pieces, plan_pools(docs, settings), settings)
+    return pack_pieces(pieces, settings)
 
 
-def plan_pools(docs: DataFrame, settings: PackSettings = PackSettings()) -> Pools:
-    """The pools that the documents need, judged by their bytes so that none is tokenized twice."""
-    full_pieces = F.octet_length("text") / (_ASSUMED_BYTES_PER_TOKEN * settings.capacity)
-    per_id = docs.groupBy("doc_id").agg(
-        F.count("*").alias("n_rows"), F.sum(F.floor(full_pieces)).alias("n_full")
-    )
-    totals = per_id.agg(F.sum("n_rows"), F.sum("n_full"), F.max("n_rows")).first()
-    n_rows, n_full, most_of_an_id = (total or 0 for total in totals)
-    return Pools(
-        n_pools=max(ceil((n_rows + n_full) / settings.pool_pieces), 1),
-        by_position=most_of_an_id > max(_CROWDED_SHARE * settings.pool_pieces, 1),
-    )
-
+def pack_pieces(pieces: DataFrame, settings: PackSettings = PackSettings()) -> DataFrame:
+    """Give rows with ``doc_id``, ``piece`` and ``length`` a ``sequence_id`` and an ``offset``.
 
-def pack_pieces(
-    pieces: DataFrame, pools: Pools, settings: PackSettings = PackSettings()
-) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``."""
-    capacity, search_steps, n_pools = settings.capacity, settings.search_steps, pools.n_pools
-    pieces = pieces.drop("sequence_id", "offset")
-    pool_no = unused_name(pieces, "pool_no")
-
-    def pack(pool: pa.Table) -> pa.Table:
-        release_freed_memory()
-        by_id = pc.sort_indices(pool, [("doc_id", "ascending"), ("piece", "ascending")])
-        lengths = pool["length"].to_pylist()
-        waiting = defaultdict(list)
-        for row in reversed(by_id.to_pylist()):
-            waiting[lengths[row]].append(row)
-        numbers, offsets = np.zeros((2, len(pool)), np.int64)
-        for number, sizes in enumerate(pack_sizes(lengths, capacity, search_steps * len(pool))):
-            rows = [waiting[size].pop() for size in sizes]
-            numbers[rows], offsets[rows[1:]] = number, np.cumsum(sizes[:-1])
-        sequence_ids = numbers * n_pools + pool[pool_no].to_numpy()
-        placed = pool.drop_columns(pool_no).append_column("sequence_id", [sequence_ids])
-        return placed.append_column("offset", [offsets]).take(np.lexsort((offsets, numbers)))
-
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
+    Both are gapless from 0, and do not depend on how the rows are split. ``spare_sequences``, the
+    same on all rows, is how many more sequences there are than a lower bound; 0 proves the optimum.
+    """
+    row_no, number, place = (unused_name(pieces, name) for name in ("row_no", "number", "place"))
+    # Only their positions tell repeated rows apart. They are stored, so that a retry sees the same.
+    stored = materialize(pieces.withColumn(row_no, F.monotonically_increasing_id()))
+    counts = dict(stored.groupBy("length").count().collect())
+    packing = pack_counts(counts, settings.capacity, settings.search_steps)
+    plan = small_table(pieces.sparkSession, _places_by_length(packing), _PLACES)
+
+    order = ["doc_id", "piece", row_no]
+    numbered = look_back(stored, ["length"], order, **{number: count_before()})
+    begun = F.filter(place, lambda own: own["first_number"] <= or_zero(number))
+    own = F.col(place)
+    in_place, per_sequence = or_zero(number) - own["first_number"], own["per_sequence"]
+    results = {
+        "sequence_id": own["first_sequence"] + F.floor(in_place / per_sequence),
+        "offset": own["first_offset"] + in_place % per_sequence * F.col("length"),
+        "spare_sequences": F.lit(packing.fillings.total() - packing.lower_bound).cast("bigint"),
+    }
     return (
-        _deal(pieces, pools, pool_no)
-        .repartitionById(min(n_pools, shuffle_width(pieces.sparkSession)), pool_no)
-        .groupBy(pool_no)
-        .applyInArrow(pack, schema)
+        numbered.join(F.broadcast(plan.toDF("length", place)), "length")
+        .withColumn(place, F.element_at(begun, -1))
+        .withColumns(results)
+        .select(*dict.fromkeys([*pieces.columns, *results]))
     )
 
 
@@ -113,16 +88,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _deal(pieces: DataFrame, pools: Pools, pool_no: str) -> DataFrame:
-    """Draw each piece's pool from its id, which gives the same pools however the rows are split.
-
-    Only their positions tell copies apart. Such a draw is stored, so that a retry sees the same.
-    """
-
-    def drawn_from(*seed: Column | str) -> DataFrame:
-        pool = F.pmod(F.xxhash64(*seed), F.lit(pools.n_pools))
-        return pieces.withColumn(pool_no, pool.cast("int"))
-
-    if pools.by_position:
-        return materialize(drawn_from(F.monotonically_increasing_id()))
-    return drawn_from("doc_id", "piece", "length")
+def _places_by_length(packing: Packing) -> list[dict]:
+    """For each length, the runs of its pieces' numbers that go into sequences of one filling."""
+    places, n_placed, sequence = defaultdict(list), Counter(), 0
+    for filling, times in packing.fillings.items():
+        offset = 0
+        for length, copies in Counter(filling).items():
+            places[length].append((n_placed[length], sequence, offset, copies))
+            n_placed[length] += times * copies
+            offset += length * copies
+        sequence += times
+    return [{"length": length, "places": own} for length, own in places.items()]

@@ -111,8 +111,12 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without every copy of any 400 bytes that occur twice."""
-    settings = substring_dedup.RepeatSettings(min_bytes=400, keep_first=False)
+    """What is left of each document without every copy of any 400 bytes that occur twice.
+
+    A passage of over 50 words can be shorter than that, so ``shares_passage`` also tells whether
+    the document has one in common with another.
+    """
+    settings = substring_dedup.RepeatSettings(min_bytes=400, keep_first=False, passage_words=51)
     cleaned = substring_dedup.remove_repeats(read_corpus_table(spark, data_dir), settings)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     return cleaned.select(
@@ -121,6 +125,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "shares_passage",
     )
 
 
@@ -140,7 +145,7 @@ def packed_sequences(
     tokenizer_file = tokenizing.tokenizer_path(TOKENIZER, tokenizer_dir)
     pieces = tokenizing.cut_into_pieces(docs, tokenizer_file, settings.capacity, settings.end_id)
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(digests, packing.plan_pools(docs, settings), settings)
+    return packing.pack_pieces(digests, settings)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from hoopmill.llm.bin_completion import best_fit_decreasing, lower_bound, pack_sizes
-from hoopmill.llm.packing import PackSettings, assemble_sequences, pack_documents, plan_pools
+from hoopmill.llm.bin_completion import best_fit_decreasing, lower_bound, pack_counts
+from hoopmill.llm.packing import PackSettings, assemble_sequences, pack_documents, pack_pieces
 from hoopmill.llm.tokenizing import ID_TYPE, tokenizer_path
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
@@ -26,16 +26,24 @@ def fewest_bins(sizes, capacity):
     return best[-1][0]
 
 
-def assert_packs(bins, sizes, capacity):
-    assert sorted(size for filling in bins for size in filling) == sorted(sizes)
-    assert all(0 < sum(filling) <= capacity for filling in bins)
+def assert_packs(fillings, sizes, capacity):
+    assert sorted(size for filling in fillings.elements() for size in filling) == sorted(sizes)
+    assert all(0 < sum(filling) <= capacity for filling in fillings)
+
+
+def plain_best_fit(sizes, capacity):
+    """The number of bins that best fit decreasing needs, item by item."""
+    rooms = []
+    for size in sorted(sizes, reverse=True):
+        if room := min((room for room in rooms if room >= size), default=None):
+            rooms.remove(room)
+        rooms.append((room or capacity) - size)
+    return len(rooms)
 
 
 def assert_near_optimal(n_bins, sizes, capacity):
     """The lower bound is not always attainable, so one bin more is allowed."""
-    assert n_bins <= min(
-        lower_bound(sizes, capacity) + 1, len(best_fit_decreasing(sizes, capacity))
-    )
+    assert n_bins <= min(lower_bound(Counter(sizes), capacity) + 1, plain_best_fit(sizes, capacity))
 
 
 def test_the_search_reaches_the_optimum_where_best_fit_does_not():
@@ -44,10 +52,11 @@ def test_the_search_reaches_the_optimum_where_best_fit_does_not():
         sizes = [
             draw.randint(draw.choice([1, 12, 12]), draw.choice([28, 28, 60])) for _ in range(10)
         ]
-        bins = pack_sizes(sizes, 60, 10**6)
-        assert_packs(bins, sizes, 60)
-        assert lower_bound(sizes, 60) <= len(bins) == fewest_bins(sizes, 60)
-        improved += len(bins) < len(best_fit_decreasing(sizes, 60))
+        fillings, bound = pack_counts(Counter(sizes), 60, 10**6)
+        assert_packs(fillings, sizes, 60)
+        assert bound <= fillings.total() == fewest_bins(sizes, 60)
+        assert best_fit_decreasing(Counter(sizes), 60).total() == plain_best_fit(sizes, 60)
+        improved += fillings.total() < plain_best_fit(sizes, 60)
     assert improved >= 10
 
 
@@ -55,34 +64,52 @@ def test_the_search_reaches_the_optimum_where_best_fit_does_not():
 def test_a_search_cut_short_is_never_worse_than_best_fit(steps):
     draw = random.Random(8)
     sizes = [2 * draw.randint(150, 450) for _ in range(2000)]
-    bins = pack_sizes(sizes, 2047, steps)
-    assert_packs(bins, sizes, 2047)
-    assert len(bins) <= len(best_fit_decreasing(sizes, 2047))
+    fillings = pack_counts(Counter(sizes), 2047, steps).fillings
+    assert_packs(fillings, sizes, 2047)
+    assert fillings.total() <= plain_best_fit(sizes, 2047)
+
+
+def test_billions_of_items_reach_the_optimum_where_best_fit_does_not():
+    counts = {51: 6 * 10**9, 27: 6 * 10**9, 26: 6 * 10**9, 23: 12 * 10**9}
+    fillings, bound = pack_counts(counts, 100, 10_000)
+    assert fillings.total() == bound == 9 * 10**9
+    assert best_fit_decreasing(counts, 100).total() == 11 * 10**9
+
+
+def test_the_packing_does_not_depend_on_how_the_pieces_are_split(spark, tiny_windows):
+    pieces = spark.range(400).selectExpr("id AS doc_id", "0 AS piece", "id * id % 37 + 9 AS length")
+    first, second = (
+        sorted(pack_pieces(pieces.repartition(n), PackSettings(capacity=64)).collect())
+        for n in (1, 5)
+    )
+    bound = lower_bound(Counter(row.length for row in first), 64)
+    assert first == second
+    equally_long = [(row.sequence_id, row.offset) for row in first if row.length == first[1].length]
+    assert equally_long == sorted(equally_long)
+    assert {row.sequence_id for row in first} == set(range(bound + first[0].spare_sequences))
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_give_back_every_document(spark, name):
     texts = [prose(seed, seed % 70, "fr") for seed in range(300)]
     texts += ["  It's 12\r\nΟΔΟΣ\xa0e ́x\x1c<|endoftext|>y 's\0", " ", "x" * 3000]
-    settings = PackSettings(capacity=64, pool_pieces=100)
+    settings = PackSettings(capacity=64)
     packed = pack_documents(documents(spark, texts), tokenizer_path(name), settings)
     sequences = {
         row.sequence_id: np.frombuffer(row.ids, ID_TYPE)
         for row in assemble_sequences(packed).collect()
     }
-    restored, pools = defaultdict(list), defaultdict(list)
-    n_pools = plan_pools(documents(spark, texts), settings).n_pools
+    restored, lengths = defaultdict(list), []
     for row in sorted(packed.collect()):
         assert row.start == 64 * row.piece == len(restored[row.doc_id])
-        pools[row.sequence_id % n_pools].append(row.length)
+        lengths.append(row.length)
         restored[row.doc_id] += sequences[row.sequence_id][row.offset :][: row.length].tolist()
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in texts]
     assert list(restored.values()) == expected
     assert max(map(len, sequences.values())) == 64
     assert sum(map(len, sequences.values())) == sum(map(len, expected))
-    for pool, lengths in pools.items():
-        assert_near_optimal(sum(number % n_pools == pool for number in sequences), lengths, 64)
+    assert_near_optimal(len(sequences), lengths, 64)
 
 
 def test_odd_rows(spark):
@@ -96,14 +123,13 @@ def test_odd_rows(spark):
 
 
 @pytest.mark.parametrize("doc_id", [7, None])
-def test_a_row_that_is_a_third_of_the_table_overfills_no_pool(spark, doc_id):
+def test_a_row_that_is_a_third_of_the_table_is_packed_without_gaps(spark, tiny_windows, doc_id):
     rows = [(number, prose(number, number % 9)) for number in range(1200)]
     docs = documents(spark, rows + [(doc_id, "a b c")] * 600)
-    settings = PackSettings(capacity=64, pool_pieces=100)
+    settings = PackSettings(capacity=64)
     packed = pack_documents(docs, tokenizer_path("word_bpe_49k.json"), settings).collect()
-    n_pools = plan_pools(docs, settings).n_pools
     assert sum(row.piece == 0 for row in packed) == 1800
-    assert max(Counter(row.sequence_id % n_pools for row in packed).values()) < 150
+    assert packed[0].spare_sequences == 0
     filled = Counter()
     for row in sorted(packed, key=lambda row: row.offset):
         assert row.offset == filled[row.sequence_id] <= 64 - row.length
