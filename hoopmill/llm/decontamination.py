@@ -3,24 +3,28 @@
 The test items are indexed by their word pairs, which are selective where single words are not.
 Every document is cut into overlapping passages, and each passage is a query that block-max WAND
 answers with all items above a threshold. The question and the answer of each retrieved item are
-then compared with the text around the passage. Case and punctuation are ignored throughout.
+then compared with the text around the passage. Case and punctuation are ignored throughout, and in
+a script without spaces every character is a word.
 
-The index travels to the tasks, so the corpus is read and never shuffled.
+An index of bounded size travels to the tasks, so the corpus is read and never shuffled. A larger
+benchmark is cut into shards that only tasks ever hold, and documents travel to those with which
+they share a phrase (see ``phrase_routing``). Either way the corpus is read once.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from hoopmill.llm.phrase_routing import meet_by_phrases
 from hoopmill.llm.tables import ids_and_texts, with_stand_in_ids, without_ids
 from hoopmill.llm.text_blocks import (
     NON_ASCII,
@@ -31,7 +35,7 @@ from hoopmill.llm.text_blocks import (
     phrase_hashes,
 )
 from hoopmill.llm.wand import BlockMaxIndex, bm25_postings
-from hoopmill.runtime import materialize, small_table, spread
+from hoopmill.runtime import Scratch, materialize, spread
 
 LEAKS = (
     "doc_id bigint, item_id bigint, question_overlap double, answer_overlap double,"
@@ -41,6 +45,8 @@ LEAKS = (
 _WORD_BYTES = frozenset((string.ascii_lowercase + string.digits).encode()) | NON_ASCII
 _TERM_WORDS = 2
 _OVERLAP_WORDS = 4
+# The scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 
 @dataclass(frozen=True)
@@ -50,21 +56,23 @@ class LeakRules:
     It does if ``run_words`` of its words stand there in a row (all, if it has fewer), or if
     ``min_overlap`` of both its question and its answer lie in shared 4-word phrases. It is
     retrieved if a passage reaches ``min_score_share`` of the item's own BM25 score, or the score of
-    its weakest such run. Items under ``min_item_words`` would match by chance and are not sought.
+    its weakest such run. Every item is sought; raise ``min_item_words`` to pass over those that are
+    so short that they would match by chance.
 
-    An index holds about ``index_bytes`` of items. A larger benchmark takes a pass for each part.
+    An index holds about ``index_bytes`` of items, and a larger benchmark has several.
     """
 
     run_words: int = 13
     min_overlap: float = 0.6
     min_score_share: float = 0.3
-    min_item_words: int = 6
+    min_item_words: int = 1
     passage_words: int = 128
     index_bytes: int = 2**23
 
     def __post_init__(self):
-        if not _TERM_WORDS <= self.min_item_words <= self.run_words <= self.passage_words // 2:
-            raise ValueError("need 2 <= min_item_words <= run_words <= passage_words / 2")
+        run_fits = _OVERLAP_WORDS <= self.run_words <= self.passage_words // 2
+        if self.min_item_words < 1 or not run_fits:
+            raise ValueError("need min_item_words >= 1 and 4 <= run_words <= passage_words / 2")
 
 
 def as_completion_items(benchmark: DataFrame) -> DataFrame:
@@ -84,16 +92,26 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     ``items`` has ``item_id``, ``question`` and ``answer``. A null part is empty, and an empty part
     has no overlap to meet. Repeated items count once. Null and empty texts leak nothing. Every row
     is judged by its text alone, with a null or repeated id too. If either table is empty, so is the
-    result. Other columns are ignored.
+    result. A very long text is searched whole, in one task. A score or an overlap exactly at its
+    threshold counts, and of equally good passages the first. Other columns are ignored.
     """
     parts = [F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("question", "answer")]
     items = items.select(F.col("item_id").cast("bigint"), parts[0], F.concat_ws(" ", *parts))
     items = items.toDF("item_id", "question", "text").distinct()
-    n_parts = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / rules.index_bytes)
-    texts = spread(ids_and_texts(docs))
-    part_no = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-    leaks = [_search(texts, items.where(part_no == part), rules) for part in range(n_parts)]
-    return reduce(DataFrame.union, leaks, small_table(docs.sparkSession, [], LEAKS))
+    n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    texts, leak_type = spread(ids_and_texts(docs)), to_arrow_type(StructType.fromDDL(LEAKS))
+    if n_bytes <= rules.index_bytes:
+        benchmark = _Benchmark(items.toArrow(), rules)
+        return texts.mapInArrow(lambda batches: _search(benchmark, batches, leak_type), LEAKS)
+
+    def search_shard(visitors: pa.Table, shard: pa.Table) -> pa.Table:
+        leaks = _search(_Benchmark(shard, rules), visitors.to_batches(), leak_type)
+        return pa.Table.from_batches(leaks, pa.schema(leak_type))
+
+    n_shards = ceil(n_bytes / rules.index_bytes)
+    with Scratch(docs.sparkSession) as scratch:
+        meetings = meet_by_phrases(texts, items, n_shards, _words, _cue_lengths, scratch)
+        return materialize(meetings.applyInArrow(search_shard, LEAKS))
 
 
 def drop_contaminated(
@@ -106,40 +124,56 @@ def drop_contaminated(
     return without_ids(docs, materialize(find_leaks(with_stand_in_ids(docs), items, rules)))
 
 
-def _search(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
-    benchmark = _Benchmark(items.toArrow(), rules)
-    leak_type = to_arrow_type(StructType.fromDDL(LEAKS))
+def _search(
+    benchmark: "_Benchmark", batches: Iterable[pa.RecordBatch], leak_type: pa.StructType
+) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        leaks = [
+            (block["doc_id"][row].as_py(), benchmark.item_ids[item], *evidence)
+            for (row, item), evidence in benchmark.leaks(_words(block["text"])).items()
+        ]
+        yield pa.RecordBatch.from_struct_array(pa.array(leaks, leak_type, from_pandas=True))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            leaks = [
-                (block["doc_id"][row].as_py(), benchmark.item_ids[item], *evidence)
-                for (row, item), evidence in benchmark.leaks(_words(block["text"])).items()
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(leaks, leak_type, from_pandas=True))
 
-    return texts.mapInArrow(search, LEAKS)
+def _words(texts: pa.Array) -> Words:
+    spaced = pc.replace_substring_regex(fold_case_and_signs(texts), _UNSPACED, r" \0 ")
+    return TextBlock(spaced).words(_WORD_BYTES)
 
 
-def _words(texts: pa.Array) -> Words:
-    return TextBlock(fold_case_and_signs(texts)).words(_WORD_BYTES)
+def _terms(words: Words, is_term_alone: np.ndarray) -> tuple[Words, np.ndarray]:
+    """All word pairs and then the chosen single words, with the index of each one's first word."""
+    pairs, first = words.phrases(_TERM_WORDS)
+    place = np.append(first, np.flatnonzero(is_term_alone))
+    return Words(np.append(pairs.hashes, words.hashes[is_term_alone]), words.text_no[place]), place
+
+
+def _word_counts(texts: pa.Array) -> np.ndarray:
+    return np.bincount(_words(texts).text_no, minlength=len(texts))
+
+
+def _cue_lengths(items: pa.RecordBatch) -> np.ndarray:
+    """How many of each item's words stand in a row, at least, wherever it has leaked."""
+    asking = _word_counts(items["question"])
+    return np.clip(np.maximum(asking, _word_counts(items["text"]) - asking), 1, _OVERLAP_WORDS)
 
 
 class _Benchmark:
     """The words and the index of some test items."""
 
     def __init__(self, items: pa.Table, rules: LeakRules):
-        lengths = np.bincount(_words(items["text"]).text_no, minlength=len(items))
-        items = items.filter(lengths >= rules.min_item_words)
+        items = items.filter(_word_counts(items["text"]) >= rules.min_item_words)
         self.item_ids = items["item_id"].to_pylist()
         self._rules = rules
         self._words = _words(items["text"])
         self._starts = np.searchsorted(self._words.text_no, np.arange(len(items) + 1))
-        self._question_words = np.bincount(_words(items["question"]).text_no, minlength=len(items))
+        self._question_words = _word_counts(items["question"])
+        is_whole_item = np.diff(self._starts)[self._words.text_no] == 1
+        self._lone_words = np.unique(self._words.hashes[is_whole_item])
         if len(items):
-            pairs, _ = self._words.phrases(_TERM_WORDS)
-            terms, item, weights, posting = bm25_postings(*pairs, len(items))
-            per_item = np.split(posting, np.flatnonzero(np.diff(pairs.text_no)) + 1)
+            occurrences, place = _terms(self._words, is_whole_item)
+            terms, item, weights, posting = bm25_postings(*occurrences, len(items))
+            borders = np.cumsum(np.bincount(occurrences.text_no))[:-1]
+            per_item = np.split(posting[np.argsort(place)], borders)
             self._thresholds = np.array([self._threshold(own, weights) for own in per_item])
             # With each item's weights in units of its own threshold, one threshold serves all.
             self._index = BlockMaxIndex(terms, item, weights / self._thresholds[item])
@@ -165,7 +199,7 @@ class _Benchmark:
 
         A passage starts at every half passage length of its text, and is named by that word.
         """
-        pairs, place = words.phrases(_TERM_WORDS)
+        pairs, place = _terms(words, np.isin(words.hashes, self._lone_words))
         vocabulary = self._index.vocabulary
         term = np.minimum(np.searchsorted(vocabulary, pairs.hashes), len(vocabulary) - 1)
         known = vocabulary[term] == pairs.hashes

@@ -1,5 +1,6 @@
 """Block-max WAND against scoring every item, and leaks that were planted. All items are made up."""
 
+from dataclasses import replace
 from math import log
 
 import numpy as np
@@ -13,7 +14,7 @@ from hoopmill.llm.decontamination import (
 )
 from hoopmill.llm.wand import BlockMaxIndex, bm25_postings
 from hoopmill.runtime import small_table
-from tests.llm.corpora import documents, prose, with_clashing_columns
+from tests.llm.corpora import DOCUMENTS, documents, edited, prose, with_clashing_columns
 
 
 def item_table(spark, rows):
@@ -67,7 +68,51 @@ def test_planted_items_are_found_wherever_they_stand(spark, index_bytes):
     assert rows[0][2:5] == (1, 1, True) and not rows[1].verbatim and rows[2][2:5] == (0.65, 0, True)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("index_bytes", [2**23, 60])
+def test_short_items_and_scripts_without_spaces_are_found_in_one_pass(spark, tmp_path, index_bytes):
+    chinese = "请问一年之中哪一个季节的白天最长而夜晚最短", "答案是夏季因为太阳照得最久"
+    items = [(0, "Capital of France?", "Paris"), (1, *chinese), (2, "Quorvanel", None)]
+    texts = ["Quiz. CAPITAL of France: Paris!", "Paris is the capital of Spain", "See Quorvanel."]
+    texts += [f"他说{chinese[0]}？{chinese[1]}。好", f"{chinese[0][:9]}，{chinese[1][::-1]}"]
+
+    def note_reads(batches):
+        for batch in batches:
+            for doc_id in batch["doc_id"].to_pylist():
+                (tmp_path / str(doc_id)).touch(exist_ok=False)
+            yield batch
+
+    docs = documents(spark, texts).mapInArrow(note_reads, DOCUMENTS)
+    leaks = find_leaks(docs, item_table(spark, items), LeakRules(index_bytes=index_bytes))
+    assert sorted(row[:2] for row in leaks.collect()) == [(0, 0), (2, 2), (3, 1)]
+
+
+def test_reworded_items_are_found_as_by_comparing_every_item_with_every_text(spark):
+    def overlap(part, text):
+        words = part.split()
+        shared = [at for at in range(len(words) - 3) if f" {' '.join(words[at:][:4])} " in text]
+        return len({at + step for at in shared for step in range(4)}) / len(words)
+
+    def has_run(words, text):
+        return any(f" {' '.join(words[at:][:13])} " in text for at in range(len(words) - 12))
+
+    items = [(n, prose(n, 10 + n, "fr"), prose(n + 500, 5 + n // 3, "fr")) for n in range(60)]
+    texts = [
+        f" {prose(n, n, 'de')} {edited(' '.join(items[n % 60][1:]), n, n % 9)} {prose(n, 50)} "
+        for n in range(240)
+    ]
+    expected = {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, *parts in items
+        if has_run(" ".join(parts).split(), text) or min(overlap(own, text) for own in parts) >= 0.6
+    }
+    leaks = find_leaks(documents(spark, texts), item_table(spark, items))
+    found = {row[:2] for row in leaks.collect()}
+    assert 100 < len(expected) < 240 and found <= expected and len(found) >= 0.95 * len(expected)
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(index_bytes=100)], ids=["one", "shards"])
+def test_odd_rows(spark, rules):
     item = prose(1, 15)
     odd = [
         (1, None), (2, ""), (3, item), (3, item), (None, "yes"), (4, f"{prose(2, 200_000)} {item}")
@@ -76,13 +121,16 @@ def test_odd_rows(spark):
     items = item_table(
         spark, [(1, item, None), (1, item, None), (2, None, None), (None, "yes", "")]
     )
-    assert sorted(row[:4] for row in find_leaks(docs, items).collect()) == [
+    assert sorted((row[:4] for row in find_leaks(docs, items, rules).collect()), key=repr) == [
         (3, 1, 1, None),
         (3, 1, 1, None),
         (4, 1, 1, None),
+        (None, None, 1, None),
     ]
-    assert {row.doc_id for row in drop_contaminated(docs, items).collect()} == {1, 2, None}
-    assert find_leaks(docs.limit(0), items).count() == find_leaks(docs, items.limit(0)).count() == 0
+    kept = drop_contaminated(docs, items, replace(rules, min_item_words=2))
+    assert {row.doc_id for row in kept.collect()} == {1, 2, None}
+    assert find_leaks(docs.limit(0), items, rules).count() == 0
+    assert find_leaks(docs, items.limit(0), rules).count() == 0
     assert find_leaks(docs, items.where("item_id = 2")).count() == 0
 
 
