@@ -3,13 +3,14 @@
 Addresses, card numbers and phone numbers that pass their checks are the seeds. The words around
 any identifier-like token are its lexical patterns. On the graph of patterns and identifiers, a
 pattern is trusted as far as the identifiers it surrounds are, and an identifier as far as its
-trusted patterns are. A few iterations reach identifiers that no rule describes, such as a
-local phone number after "call me at".
+trusted patterns are. Iterating until no trust changes reaches identifiers that no rule describes,
+such as a local phone number after "call me at".
 
 Everything is a Spark SQL expression, join or aggregation, and the texts are read once.
 """
 
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +35,10 @@ _CANDIDATE = (
     r"(?:[+(]?[0-9](?:[\x20().-]{0,2}[0-9])++(?![\p{L}_@/-])"
     r"|(?=[\p{L}_.%+/-]*+[0-9@])@?[\p{L}\p{N}_]++(?:[@.%+/-][\p{L}\p{N}_]++)*+)"
 )
-_SHORTEST_CANDIDATE = 5
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CONTEXT_CHARS = 64
+# Trust only grows, and in whole steps of this size, so the iteration comes to an end.
+_TRUST_DECIMALS = 3
 
 
 @dataclass(frozen=True)
@@ -47,9 +49,13 @@ class Bootstrap:
     plus ``doubt``. It counts from ``min_confidence``, if at least ``min_support`` of them are
     trusted. An identifier's trust is the chance that one of its counting patterns is right, times
     ``decay``, which keeps the search from drifting. It is reported from ``min_trust``.
+
+    Trust spreads to its fixed point, unless ``iterations`` asks for fewer steps. Tokens under
+    ``min_characters`` are taken for plain numbers, such as years and scores; 1 considers all.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
+    min_characters: int = 5
     min_support: int = 3
     min_confidence: float = 0.6
     min_trust: float = 0.5
@@ -62,30 +68,31 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
 
     A span is ``(kind, start, end)`` in code points, end exclusive. Null and empty texts have none.
     Every row is answered, with a null or repeated id too. The graph counts distinct identifiers,
-    so copies lend a pattern no support. An empty table gives an empty result, and other columns
-    are ignored.
+    so copies lend a pattern no support. A very long text is matched whole, in linear time. A score
+    exactly at its threshold counts. An empty table gives an empty result, and other columns are
+    ignored. The identifiers themselves are stored only while the search runs.
     """
     text = F.col("text")
     worth_a_look = text.rlike("[0-9@]")
-    scanned = materialize(
-        spread(ids_and_texts(docs)).select(
-            F.monotonically_increasing_id().alias("row_no"),
-            "doc_id",
-            F.when(worth_a_look, rule_spans(text)).alias("rule_spans"),
-            F.when(worth_a_look, _mentions(text)).alias("mentions"),
+    with Scratch(docs.sparkSession) as scratch:
+        scanned = scratch.table(
+            spread(ids_and_texts(docs)).select(
+                F.monotonically_increasing_id().alias("row_no"),
+                "doc_id",
+                F.when(worth_a_look, rule_spans(text)).alias("rule_spans"),
+                F.when(worth_a_look, _mentions(text, settings.min_characters)).alias("mentions"),
+            )
         )
-    )
-    mentions = scanned.select("row_no", F.inline("mentions"))
-    span = F.struct(F.lit(LEARNED_KIND).alias("kind"), "start", "end")
-    learned = (
-        mentions.join(_discover(mentions, settings), "value", "left_semi")
-        .groupBy("row_no")
-        .agg(F.sort_array(F.collect_list(span)).alias("learned_spans"))
-    )
-    none = F.array().cast(SPANS)
-    return scanned.join(learned, "row_no", "left").select(
-        "doc_id", *(F.coalesce(name, none).alias(name) for name in ("rule_spans", "learned_spans"))
-    )
+        mentions = scanned.select("row_no", F.inline("mentions"))
+        span = F.struct(F.lit(LEARNED_KIND).alias("kind"), "start", "end")
+        learned = (
+            mentions.join(_discover(mentions, settings, scratch), "value", "left_semi")
+            .groupBy("row_no")
+            .agg(F.sort_array(F.collect_list(span)).alias("learned_spans"))
+        )
+        none = F.array().cast(SPANS)
+        spans = (F.coalesce(name, none).alias(name) for name in ("rule_spans", "learned_spans"))
+        return materialize(scanned.join(learned, "row_no", "left").select("doc_id", *spans))
 
 
 def rule_spans(text: Column) -> Column:
@@ -142,7 +149,7 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.struct(values.alias("values"), F.split(text, pattern).alias("gaps")), located)
 
 
-def _mentions(text: Column) -> Column:
+def _mentions(text: Column, min_characters: int) -> Column:
     """The identifier-like tokens of a text, each with its offsets and lexical patterns."""
 
     def words(context: Column) -> Column:
@@ -165,33 +172,34 @@ def _mentions(text: Column) -> Column:
 
     found = _matches(text, _CANDIDATE)
     return F.transform(
-        F.filter(found, lambda match: F.length(match["value"]) >= _SHORTEST_CANDIDATE), mention
+        F.filter(found, lambda match: F.length(match["value"]) >= min_characters), mention
     )
 
 
-def _discover(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
+def _discover(mentions: DataFrame, settings: Bootstrap, scratch: Scratch) -> DataFrame:
     """The identifiers, as ``value``, that are no seeds but end up trusted.
 
     Both sides of every join are stored tables, which lets Spark split a hot pattern's partition.
     """
-    with Scratch(mentions.sparkSession) as scratch:
-        edges = scratch.table(
-            mentions.select("value", F.explode("patterns").alias("pattern")).distinct()
-        )
-        values = edges.select("value").distinct()
-        seeds = scratch.table(
-            values.where(F.size(rule_spans(F.col("value"))) > 0).withColumn("trust", F.lit(1.0))
-        )
-        found = seeds.limit(0)
-        for _ in range(settings.iterations):
-            patterns = scratch.table(_score_patterns(edges, seeds.union(found), settings))
-            # Rounding keeps the order of summation from deciding a comparison.
-            trust = F.round(settings.decay * (1 - F.product(1 - F.col("confidence"))), 9)
-            reached = edges.join(patterns, "pattern").groupBy("value").agg(trust.alias("trust"))
-            found = scratch.table(reached.join(seeds, "value", "left_anti"))
-            if found.isEmpty():
-                break
-        return materialize(found.where(F.col("trust") >= settings.min_trust).select("value"))
+    edges = mentions.select("value", F.explode("patterns").alias("pattern"))
+    edges = scratch.table(edges.distinct())
+    values = edges.select("value").distinct()
+    seeds = scratch.table(
+        values.where(F.size(rule_spans(F.col("value"))) > 0).withColumn("trust", F.lit(1.0))
+    )
+    # The finer rounding keeps the order of multiplication from deciding the coarser.
+    chance = F.round(settings.decay * (1 - F.product(1 - F.col("confidence"))), 9)
+    trust = F.round(chance, _TRUST_DECIMALS).alias("trust")
+    total_trust = F.sum(F.col("trust").cast(f"decimal(28, {_TRUST_DECIMALS})"))
+    found, total = seeds.limit(0), None
+    for _ in islice(count(), settings.iterations):
+        patterns = scratch.table(_score_patterns(edges, seeds.union(found), settings))
+        reached = edges.join(patterns, "pattern").groupBy("value").agg(trust)
+        found = scratch.table(reached.join(seeds, "value", "left_anti"))
+        earlier_total, total = total, found.agg(total_trust).first()[0]
+        if total == earlier_total:
+            break
+    return found.where(F.col("trust") >= settings.min_trust).select("value")
 
 
 def _score_patterns(edges: DataFrame, trusted: DataFrame, settings: Bootstrap) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import random
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from hoopmill.llm.personal_data import Bootstrap, find_personal_data, rule_spans
@@ -64,6 +66,40 @@ def test_trust_spreads_from_seeds_through_patterns_step_by_step(spark):
     assert learned(2) == {*local, "PG-77410"}
 
 
+def plain_trust(contexts, seeds, settings):
+    """The fixed point of the scores, where ``contexts`` lists the identifiers of each pattern."""
+    trust, earlier = dict.fromkeys(seeds, 1.0), None
+    while trust != earlier:
+        earlier, doubts = dict(trust), {}
+        for values in contexts:
+            known = [earlier[value] for value in values if value in earlier]
+            confidence = sum(known) / (len(values) + settings.doubt)
+            if confidence >= settings.min_confidence and len(known) >= settings.min_support:
+                doubts |= {value: doubts.get(value, 1) * (1 - confidence) for value in values}
+        for value in doubts.keys() - set(seeds):
+            trust[value] = round(settings.decay * (1 - doubts[value]), 3)
+    return trust
+
+
+def test_trust_follows_a_chain_of_five_patterns_and_leaves_no_identifier_behind(spark):
+    seeds = [f"user{n}@example.org" for n in range(6)]
+    links = [seeds, *([f"{letter}{n}" for n in range(5 - at)] for at, letter in enumerate("VWXYZ"))]
+    contexts = [*(known + new for known, new in zip(links, links[1:])), ["Z0", "Q1", "Q2"]]
+    texts = [f"{label}: {value}" for label, own in zip("abcdef", contexts) for value in own]
+    settings = Bootstrap(None, 2, 2, min_confidence=0.04, min_trust=0.04, doubt=0, decay=0.95)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier_files = set(shared.rglob("*.parquet"))
+    rows = find_personal_data(documents(spark, texts), settings).collect()
+
+    trusted = plain_trust(contexts, seeds, settings)
+    expected = {value for value, own in trusted.items() if own >= 0.04} - set(seeds)
+    assert {texts[r.doc_id][s.start : s.end] for r in rows for s in r.learned_spans} == expected
+    assert "Z0" in expected and "Q1" not in expected
+    new_files = set(shared.rglob("*.parquet")) - earlier_files
+    left = [str(pq.read_table(path).to_pylist()) for path in new_files]
+    assert left and not any("example.org" in rows or "Z0" in rows for rows in left)
+
+
 def test_odd_rows(spark):
     long_text = "a" * 300_000 + " " + "1" * 300_000 + " x" + " a@b.cd" * 5_000
     odd = [(1, None), (2, ""), (3, "a@b.cd"), (3, "a@b.cd"), (None, "1.1.1.1"), (4, long_text)]
