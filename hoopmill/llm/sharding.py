@@ -64,10 +64,10 @@ def assign_shards(
     """Add ``size``, ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard) to every row.
 
     ``size`` is the text's UTF-8 bytes plus 8; a null text has no bytes. Each border between shards
-    lies within ``tolerance`` of a shard's bytes from its ideal place, or as near as whole rows
+    lies within ``tolerance`` of a shard's bytes from its ideal place, or as near as whole groups
     allow, so a very long text or a tiny table can leave a shard empty. Rows equal in ``group_by``
-    lie side by side, and are parted only where the tolerance demands it, as for a huge group.
-    No task sorts much more than ``range_bytes``.
+    lie side by side in one shard, unless together they are larger than a shard or than a task's
+    part of one, which is ``range_bytes`` at most.
 
     Nulls are ordinary ids and groups. Repeated rows all stay, and are parted like any other group.
     An empty table gives an empty result. Columns named like the three results are replaced; others
@@ -133,7 +133,16 @@ def _find_splitters(keys: DataFrame, shards: int, tolerance: float, range_bytes:
         return _Splitters([], [0], 1, set())
     total = cells[0].n_bytes
     per_shard = ceil(total / shards / range_bytes)
-    ranges = shards * per_shard
+    ranges, huge_groups = shards * per_shard, set()
+
+    def stays_whole(cell: _Cell) -> bool:
+        """Whether a cell is one group that fits a range. A group is seen whole before its parts."""
+        group = cell.least_key >> _MEMBER_BITS
+        if group != cell.greatest_key >> _MEMBER_BITS:
+            return False
+        if cell.n_bytes > total / ranges:
+            huge_groups.add(group)
+        return group not in huge_groups
 
     while True:
         bytes_before = [0, *accumulate(cell.n_bytes for cell in cells)]
@@ -146,7 +155,7 @@ def _find_splitters(keys: DataFrame, shards: int, tolerance: float, range_bytes:
             short, over = target - bytes_before[at], bytes_before[at + 1] - target
             nearest.append(at if short <= over else at + 1)
             probes.update(first_keys[at : at + 2])
-            if min(short, over) <= leeway * total:
+            if min(short, over) <= leeway * total or stays_whole(cells[at]):
                 continue
             if cells[at].least_key < cells[at].greatest_key:
                 unmet[cells[at]] += 1

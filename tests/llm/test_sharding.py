@@ -1,6 +1,8 @@
 """Histogram sort: balance, gapless slots, hot groups and odd rows."""
 
+from bisect import bisect_right
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 
@@ -43,6 +45,21 @@ def test_small_groups_stay_together_however_the_input_is_partitioned(spark):
     assert len({(row.text, row.shard) for row in first}) == 500
 
 
+def test_borders_are_those_of_a_full_sort_of_whole_groups(spark):
+    texts = [prose(seed % 150, 1 + seed % 150 % 40) for seed in range(500)]
+    sharded = assign_shards(documents(spark, texts), 9, group_by="text", tolerance=0)
+    rows = sharded.selectExpr("*", "shiftrightunsigned(xxhash64(text), 24) AS group").collect()
+    weights = Counter()
+    for row in rows:
+        weights[row.group] += row["size"]
+    groups = sorted(weights)
+    before = [0, *accumulate(weights[group] for group in groups)]
+    targets = [before[-1] * border // 9 for border in range(1, 9)]
+    cuts = [min(range(len(before)), key=lambda at: abs(before[at] - target)) for target in targets]
+    expected = {(group, bisect_right(cuts, at)) for at, group in enumerate(groups)}
+    assert {(row.group, row.shard) for row in rows} == expected
+
+
 def test_rows_are_exchanged_once_and_never_reach_python(spark):
     plan = physical_plan(assign_shards(documents(spark, ["a", "b", "c"]), 2))
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
