@@ -1,9 +1,11 @@
 """Training examples for the secret tagger: random credentials and look-alikes, set into text.
 
 Nobody has a labelled collection of live secrets, and nobody should. Every value here is drawn at
-random in the shape of a commonly seen kind of credential, and opens nothing.
+random in the shape of a commonly seen kind of credential, and opens nothing. Source code is full of
+names that only look unusual, so made-up files of code and configuration are examples too.
 """
 
+import re
 import string
 from random import Random
 
@@ -12,52 +14,146 @@ _HEX = "0123456789abcdef"
 
 # Where credentials tend to stand, and places that say nothing either way.
 _SECRET_SETTINGS = (
-    'token = "{}"',
-    "password: {}",
-    "pwd={}",
-    'passphrase = "{}"',
-    '"client_secret": "{}",',
-    "export ACCESS_KEY={}",
-    "private_key: '{}'",
+    '<secret> = "{}"',
+    "<secret> = '{}'",
+    "<secret>: {}",
+    "<secret>={}",
+    '"<secret>": "{}",',
+    "export <SECRET>={}",
+    '<SECRET> = "{}"',
+    "<secret>: '{}'",
+    '<name>(<name>, <secret>="{}")',
     "Authorization: Bearer {}",
     "X-Api-Key: {}",
     "--password {}",
-    "postgres://admin:{}@db.example.com/app",
+    "<word>://<word>:{}@<word>.example.com/<word>",
     "my password is {}",
 )
 _NEUTRAL_SETTINGS = (
     "see {}",
     "({})",
-    'name = "{}"',
-    "value: {}",
-    '"id": "{}",',
-    "export TARGET={}",
-    "--output {}",
+    '<name> = "{}"',
+    "<name>: {}",
+    '"<name>": "{}",',
+    "export <CONSTANT>={}",
+    "--<word> {}",
+    "<Type>('{}')",
 )
-_PLACEHOLDERS = ("None", "null", "********", "<your-key>", "${KEY}", "required")
+_SECRET_NAMES = (
+    "token password pwd pass passwd passphrase secret client_secret access_key private_key api_key"
+    " apiKey secret_key auth_token access_token db_password db_pass credential"
+).split()
+_PLACEHOLDERS = ("None", "null", "********", "<your-key>", "${KEY}", "$KEY", "required", "")
 _TOKEN_PREFIXES = ("ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "hf_", "AIza")
-_PLAIN_WORDS = ("user", "table", "render", "config", "window", "index", "parser", "buffer")
+# Words and abbreviations that programmers build names from.
+_PLAIN_WORDS = (
+    "abstract add address args array async attribute base batch block buffer build bytes cache call"
+    " check class client close config connection context count create ctx data decode default dict"
+    " encoding entry error event exception exit factory field file flags format frame get handler"
+    " header host http id index info input item iter json key kwargs length line list loader lock"
+    " log map max method min mode module name next node not object offset open option output parser"
+    " path pool port proxy query queue read render request response result runtime self server set"
+    " size socket ssl state stream string struct sys table text thread timeout type url user value"
+    " warning window wrapper write xml zip"
+).split()
+_NUMBERED_WORDS = "base64 ec2 int32 ipv4 iso8859 md5 oauth2 rfc2822 s3 sha256 utf8 v2 x509".split()
+_CODE_LINES = (
+    "import <name>",
+    "from <name> import <Type>, <name>",
+    "class <Type>(<Type>):",
+    "def <name>(self, <name>, <secret>=None):",
+    "    raise <Type>('<word> <word> <word>')",
+    "except (<Type>, <Type>) as <word>:",
+    "if isinstance(<name>, <Type>) and not <secret>:",
+    "    return <name>.<name>(<name>, <number>)",
+    "<name> = <name>[<number>:<number>] + <CONSTANT>",
+    "<CONSTANT> = <number>",
+    "self.<secret> = <secret>",
+    "<secret> = <name>.<name>(<name>)",
+    "<secret> = <name>()",
+    "<name>(<name>=<name>, <secret>=<name>)",
+    '<secret> = os.environ["<SECRET>"]',
+    "<name> = ['<Type>', '<name>', '<CONSTANT>']",
+    "# <word> <word> <Type> <word>, see <name>().",
+    '    """<Type> <word> <word> <secret>."""',
+    "const <name> = await <name>.<name>({ <name>: <number> });",
+    "private static final <Type> <CONSTANT> = new <Type>();",
+    '    "<name>": "<name>",',
+    "  <name>: <word>-<word>:<number>",
+    "<CONSTANT>=/<word>/<word>/<name>.<word>",
+    "[<name>]",
+    "<name> = <signs>",
+    "<name> = re.compile(r'<signs>')",
+    "<CONSTANT> += '<signs>'",
+    "<signs> <signs>",
+    "<Type>/<name>/<name>.h",
+    "",
+)
+
+Example = tuple[str, list[tuple[int, int]]]
+
+
+def plant(text: str, draw: Random, count: int = 1, between: str = " ") -> Example:
+    """``text`` with secrets or look-alikes where it has ``between``, and the secrets' spans."""
+    parts, planted, spans, done = text.split(between), "", [], 0
+    for cut in sorted(draw.choices(range(len(parts) + 1), k=count)):
+        planted += between.join(parts[done:cut]) + draw.choice([between, "\n"])
+        setting, value, is_secret = _insertion(draw)
+        before, after = _filled(setting, draw).split("{}")
+        spans += [(start := len(planted) + len(before), start + len(value))] * is_secret
+        planted, done = planted + before + value + after + draw.choice([between, "\n"]), cut
+    return planted + between.join(parts[done:]), spans
+
+
+def source_file(draw: Random) -> Example:
+    """Some lines of code and configuration, with secrets and look-alikes on lines of their own."""
+    lines = draw.choices(_CODE_LINES, k=draw.randint(1, 16))
+    return plant(_filled("\n".join(lines), draw), draw, draw.randint(2, 6), between="\n")
 
 
-def plant(line: str, draw: Random) -> tuple[str, list[tuple[int, int]]]:
-    """``line`` with a secret or a look-alike between two words, and the secret's span if any."""
-    words = line.split(" ")
-    cut = draw.randint(0, len(words))
-    before = " ".join(words[:cut]) + draw.choice(" \n")
-    after = draw.choice(" \n") + " ".join(words[cut:])
+def _insertion(draw: Random) -> tuple[str, str, bool]:
+    """A setting, the value to stand in it, and whether that is a secret."""
     kind = draw.choices(["named", "bare", "placeholder", "harmless"], [7, 4, 2, 7])[0]
     neutral = draw.choice(["{}", draw.choice(_NEUTRAL_SETTINGS)])
     if kind == "named":
-        setting, value = draw.choice(_SECRET_SETTINGS), draw.choice([_token, _password])(draw)
-    elif kind == "bare":
-        setting, value = neutral, _token(draw)
-    elif kind == "placeholder":
-        setting, value = draw.choice(_SECRET_SETTINGS), draw.choice(_PLACEHOLDERS)
-    else:
-        setting, value = neutral, _look_alike(draw)
-    start = len(before) + setting.index("{}")
-    spans = [(start, start + len(value))] if kind in ("named", "bare") else []
-    return before + setting.format(value) + after, spans
+        return draw.choice(_SECRET_SETTINGS), draw.choice([_token, _password])(draw), True
+    if kind == "bare":
+        return neutral, _token(draw), True
+    if kind == "placeholder":
+        return draw.choice(_SECRET_SETTINGS), draw.choice(_PLACEHOLDERS), False
+    return neutral, _look_alike(draw), False
+
+
+def _filled(template: str, draw: Random) -> str:
+    """A template with a random name, word or number for each ``<kind>``."""
+
+    def words() -> list[str]:
+        count = draw.choice([1, 2, 2, 3, 5])
+        pools = draw.choices([_PLAIN_WORDS, _NUMBERED_WORDS], [9, 1], k=count)
+        return list(map(draw.choice, pools))
+
+    def camel_case() -> str:
+        return "".join(draw.choices([word.title(), word.upper()], [6, 1])[0] for word in words())
+
+    def signs() -> str:
+        """Signs between letters, numbers and names, as in formulas, patterns and rules."""
+        operands = [*_random(draw, _ALPHANUMERIC, 9), draw.choice(_PLAIN_WORDS), camel_case(), ""]
+        return "".join(
+            draw.choice(operands) + sign * draw.choice([1] * 9 + [2, 2, 12])
+            for sign in _random(draw, string.punctuation + "!+-./=" * 3, 1, 7)
+        )
+
+    makers = {
+        "signs": signs,
+        "word": lambda: draw.choice(_PLAIN_WORDS),
+        "name": lambda: draw.choice(["_".join(words()), draw.choice(["get", "_"]) + camel_case()]),
+        "Type": camel_case,
+        "CONSTANT": lambda: "_".join(words()).upper(),
+        "number": lambda: draw.choice(["%d", "0x%X", "0x%x"]) % int(2 ** draw.uniform(0, 40)),
+        "secret": lambda: draw.choice(_SECRET_NAMES),
+        "SECRET": lambda: draw.choice(_SECRET_NAMES).upper(),
+    }
+    return re.sub(r"<(\w+)>", lambda kind: makers[kind[1]](), template)
 
 
 def _random(draw: Random, alphabet: str, shortest: int, longest: int = 0) -> str:
@@ -94,7 +190,8 @@ def _look_alike(draw: Random) -> str:
         _random(draw, _HEX, 7, 12),
         _random(draw, string.digits, 4, 20),
         draw.choice(".-:").join(numbers),
-        "get" + "".join(map(str.title, words)) + draw.choice(["", "2", "64"]),
+        _filled(draw.choice(["<Type>", "<name>", "<CONSTANT>", "<name>.<Type>"]), draw),
+        _filled(draw.choice(["<signs>", "<CONSTANT>!!"]), draw),
         draw.choice([str.lower, str.upper])(draw.choice(["_", ""]).join(words)),
         "https://example.com/" + "/".join(words) + f"?page={numbers[0]}",
         f"{words[0]}.{numbers[0]}@host{numbers[1]}.example.org",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hoopmill.llm import crf
 from hoopmill.llm.expressions import SPANS
-from hoopmill.llm.secret_examples import plant
+from hoopmill.llm.secret_examples import plant, source_file
 from hoopmill.llm.tables import ids_and_texts
 from hoopmill.llm.text_blocks import (
     MULTIPLIER,
@@ -47,7 +47,8 @@ Span = tuple[str, int, int]
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _FEATURE_BITS = 18
-_EXAMPLE_CHARS = 120
+# The chain of a long example is cut about this often, between outside tokens, to fit it faster.
+_CHAIN_TOKENS = 48
 # As many line feeds follow each text as a feature can look away, so that texts stay apart.
 _SEPARATOR = b"\n" * 4
 _WORD_BYTES = frozenset((string.ascii_letters + string.digits + "_").encode()) | NON_ASCII
@@ -64,6 +65,8 @@ _CLASS_BITS = bytes(
     for byte in range(256)
 )
 _LENGTH_BANDS = np.searchsorted([2, 4, 7, 10, 16, 24], np.arange(25), "right")
+# Two for the letters that words are full of, none for those that words seldom have, else one.
+_LETTER_USE = bytes(1 + (b in b"aeiorstAEIORST") - (b in b"jkqvwxzJKQVWXZ") for b in range(256))
 
 
 def scan_secrets(docs: DataFrame, tagger: crf.ChainModel) -> DataFrame:
@@ -71,7 +74,9 @@ def scan_secrets(docs: DataFrame, tagger: crf.ChainModel) -> DataFrame:
 
     A span is ``(kind, start, end)`` in code points, end exclusive. A rule's span is its whole
     match. Null and empty texts have no spans. Every row is answered from its text alone, with a
-    null or repeated id too. An empty table gives an empty result; other columns are ignored.
+    null or repeated id too. A very long text is tagged whole, in one task. Where tagging a run and
+    leaving it score the same, it is left. An empty table gives an empty result; other columns are
+    ignored.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,24 +90,26 @@ def scan_secrets(docs: DataFrame, tagger: crf.ChainModel) -> DataFrame:
     return spread(ids_and_texts(docs)).mapInArrow(scan, schema)
 
 
-def fit_tagger_for(docs: DataFrame, n_examples: int = 2_000) -> crf.ChainModel:
-    """Fit on ``n_examples`` short excerpts of the corpus, into which random secrets are set.
+def fit_tagger_for(
+    docs: DataFrame, n_examples: int = 100, max_bytes: int = 8_000, n_source_files: int = 500
+) -> crf.ChainModel:
+    """Fit on whole files into which random secrets are set: ``n_examples`` documents of the corpus
+    that have up to ``max_bytes`` each, and ``n_source_files`` of made-up code.
 
-    The excerpts teach what ordinary text looks like, so those that a rule matches are passed over.
+    The documents teach what ordinary text looks like, so those that a rule matches are passed over.
     """
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(2**40))
-    start = F.pmod(chance, F.greatest(F.length("text") - _EXAMPLE_CHARS, F.lit(1))).cast("int")
-    excerpt = F.substring("text", start + 1, _EXAMPLE_CHARS)
-    excerpts = (
-        ids_and_texts(docs.where(chance / 2**40 < 2 * n_examples / max(docs.count(), 1)))
-        .select(chance.alias("chance"), excerpt.alias("text"))
-        .orderBy("chance", "text")
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
+    drawn = docs.where(chance < 4 * n_examples / max(docs.count(), 1))
+    texts = (
+        ids_and_texts(drawn.where(F.octet_length("text") <= max_bytes))
+        .orderBy(chance, "text")
         .limit(n_examples)
         .toArrow()["text"]
     )
-    lines = [line for line, hits in zip(excerpts.to_pylist(), rule_spans(excerpts)) if not hits]
+    clean = [text for text, hits in zip(texts.to_pylist(), rule_spans(texts)) if not hits]
     draw = Random(0)
-    return fit_tagger([plant(draw.choice(lines or [""]), draw) for _ in range(n_examples)])
+    examples = [plant(text, draw, draw.randint(1, 2 + len(text) // 200)) for text in clean]
+    return fit_tagger(examples + [source_file(draw) for _ in range(n_source_files)])
 
 
 def fit_tagger(examples: Sequence[tuple[str, Sequence[tuple[int, int]]]]) -> crf.ChainModel:
@@ -115,7 +122,9 @@ def fit_tagger(examples: Sequence[tuple[str, Sequence[tuple[int, int]]]]) -> crf
             first, end = np.searchsorted(tokens.starts, in_bytes)
             tags[first:end] = crf.INSIDE
             tags[first:end][:1] = crf.BEGIN
-    offsets = np.searchsorted(tokens.starts, tokens.block.offsets)
+    cuts = np.arange(1, len(tags), _CHAIN_TOKENS)
+    cuts = cuts[(tags[cuts] == crf.OUTSIDE) & (tags[cuts - 1] == crf.OUTSIDE)]
+    offsets = np.union1d(np.searchsorted(tokens.starts, tokens.block.offsets), cuts)
     return crf.fit_chain(np.stack(list(tokens.features())), tags, offsets, 1 << _FEATURE_BITS)
 
 
@@ -131,13 +140,19 @@ def rule_spans(texts: pa.Array) -> list[list[Span]]:
 
 
 def tagged_spans(texts: pa.Array, tagger: crf.ChainModel) -> list[list[Span]]:
-    """Per text, the secrets on the tagger's best path."""
+    """Per text, the secrets on the tagger's best path.
+
+    None holds white space, and none is shorter than the rules allow a value to be.
+    """
     tokens = _Tokens(texts)
     emissions = tagger.emissions(tokens.features())
     emissions[tokens.is_line_feed, 1:] = crf.IMPOSSIBLE
+    emissions[~tokens.is_glued, crf.INSIDE] = crf.IMPOSSIBLE
     tags = tagger.decode(emissions)
     first = np.flatnonzero(tags == crf.BEGIN)
     last = np.flatnonzero((tags != crf.OUTSIDE) & (np.roll(tags, -1) != crf.INSIDE))
+    is_long_enough = tokens.ends[last] - tokens.starts[first] >= RULES["assign"][1]
+    first, last = first[is_long_enough], last[is_long_enough]
 
     spans = [[] for _ in range(len(texts))]
     if len(first):
@@ -158,13 +173,14 @@ class _Tokens:
         self.ends = np.flatnonzero(is_sign | in_word & ~np.roll(in_word, -1)) + 1
         self.text_no = self.block.text_numbers(self.starts)
         self.is_line_feed = np.frombuffer(self.block.raw, np.uint8)[self.starts] == ord("\n")
+        beside_line_feed = self.is_line_feed | np.roll(self.is_line_feed, 1)
+        self.is_glued = (self.starts == np.roll(self.ends, 1)) & ~beside_line_feed
 
     def features(self) -> Iterator[np.ndarray]:
         """One array of hashed features per template."""
         word = hash_ranges(self.block.raw.lower(), self.starts, self.ends)
         shape = self._shapes()
-        touches_previous = (self.starts == np.roll(self.ends, 1)) & ~np.roll(self.is_line_feed, 1)
-        glue = (touches_previous & ~self.is_line_feed).astype(np.uint64)
+        glue = self.is_glued.astype(np.uint64)
         is_config = 50 * self.block.count(frozenset(b"=:{};")) > np.diff(self.block.offsets)
         templates = [
             *(np.roll(word, distance) for distance in (-1, 0, 1, 2, 3, 4)),
@@ -173,11 +189,20 @@ class _Tokens:
             shape * np.uint64(2) + is_config[self.text_no],
             shape + np.roll(word, 1),
             glue,
+            shape * np.uint64(8) + self._wordiness(),
+            shape + np.roll(word, 2) * np.uint64(3) + np.roll(word, 1),
         ]
         for number, values in enumerate(templates):
             mixed = (values + np.uint64(number << 32)) * MULTIPLIER
             yield (mixed >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
 
+    def _wordiness(self) -> np.ndarray:
+        """How far a token's letters are those of words rather than drawn evenly, from 0 to 3."""
+        use = np.frombuffer(self.block.raw.translate(_LETTER_USE), np.uint8)
+        before = np.append(0, np.cumsum(use, dtype=np.int64))
+        mean_use = (before[self.ends] - before[self.starts]) / (self.ends - self.starts)
+        return np.searchsorted([1.1, 1.25, 1.4], mean_use).view(np.uint64)
+
     def _shapes(self) -> np.ndarray:
         """Which classes of characters a token has, how long it is, and how often they alternate."""
         classes = np.frombuffer(self.block.raw.translate(_CLASS_BITS), np.uint8)

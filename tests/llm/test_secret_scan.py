@@ -1,5 +1,6 @@
 """The random field against enumeration, and the scan on unseen text. All secrets are made up."""
 
+import re
 from itertools import product
 from random import Random
 
@@ -11,6 +12,7 @@ from hoopmill.llm import crf
 from hoopmill.llm.secret_examples import plant
 from hoopmill.llm.secret_scan import fit_tagger_for, rule_spans, scan_secrets, tagged_spans
 from tests.llm.corpora import documents, prose, with_clashing_columns
+from tests.llm.source_samples import SAMPLES
 
 BEARER = "q7Zp2Lm9Xc4Vb8Nt1Ks6Jd3Hf5Gw0Ry"
 
@@ -53,6 +55,42 @@ def test_rules_drop_short_values_and_count_code_points():
     ]
 
 
+def test_rules_agree_with_the_plain_patterns():
+    keys = "password|passwd|secret|token|api_?key"
+    plain = {
+        "assign": (rf"""(?i:{keys})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+    parts = ["Token", "API_key", "passwd", "ſecret", "=", ": ", '"', " ", "\n", "AKIA", "é😀", "x/"]
+    parts += ["0a1b2c3d4e5f", "ABCD1234", "secret="]
+    draw = Random(5)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(2000)]
+    expected = [
+        [
+            (kind, *match.span())
+            for kind, (pattern, shortest) in plain.items()
+            for match in re.finditer(pattern, text, re.ASCII)
+            if len(match[1]) >= shortest
+        ]
+        for text in texts
+    ]
+    assert rule_spans(pa.array(texts)) == expected
+    assert {span[0] for spans in expected for span in spans} == set(plain)
+
+
+def test_precision_and_recall_on_hand_written_code_and_configuration(tagger):
+    texts = [re.sub("[«»]", "", sample) for sample in SAMPLES]
+    found = zip(texts, tagged_spans(pa.array(texts), tagger))
+    got = {text[start:end] for text, spans in found for _, start, end in spans}
+    wanted = set(re.findall("«(.*?)»", "".join(SAMPLES)))
+    assert len(got & wanted) >= 0.9 * max(len(got), len(wanted))
+
+
+def test_a_tie_between_tagging_and_leaving_a_token_leaves_it():
+    assert not crf.ChainModel(None, np.zeros((3, 3))).decode(np.zeros((5, 3))).any()
+
+
 def test_held_out_secrets_are_tagged_and_clean_text_is_not(tagger):
     draw = Random(99)
     examples = [plant(prose(seed, 20, "de"), draw) for seed in range(1000, 1600)]
