@@ -2,7 +2,8 @@
 
 A stage takes a session, the documents that the stage before it kept, and the folder of tables. All
 but the last return the columns they were given. Odd rows are treated as each operator states, and
-an empty table passes through every stage as an empty table.
+an empty table passes through every stage as an empty table. Every stage reads whole texts, lets
+the least id win a tie, and carries extra columns along unread; the last leaves them out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from hoopmill.llm.tables import read_corpus_table
 from hoopmill.llm.tokenizing import tokenizer_path
 from hoopmill.runtime import Scratch, materialize
 
+# About fifty words. To lose fewer characters than that is to lose boilerplate, not a copied text.
+COPIED_CHARACTERS = 300
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or of ambiguous language. The folder's documents teach."""
@@ -24,12 +28,17 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first of each line that ten or more documents share, and recount ``n_chars``.
 
-    So a much copied text survives once. A document that loses all its words goes.
+    So a much copied text survives once. A document goes if it loses all its words, or over half of
+    its text and at least ``COPIED_CHARACTERS``. What is left of a near copy is only its edited
+    lines, in which the next stage could no longer recognize it.
     """
-    whole_rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
+    row, before = F.struct("*").dropFields("text").alias("row"), F.length("text").alias("before")
+    whole_rows = docs.select("doc_id", "text", row, before)
+    lost = F.col("before") - F.length("text")
+    is_scrap = (lost >= COPIED_CHARACTERS) & (2 * lost > F.col("before"))
     return (
         line_dedup.dedup_lines(whole_rows, min_documents=BOILERPLATE_DOCUMENTS, keep_first=True)
-        .where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+        .where((F.col("n_dropped") == 0) | (F.col("text").rlike(r"\S") & ~is_scrap))
         .select("row.*", "text")
         .withColumn("n_chars", F.length("text").cast("bigint"))
         .to(docs.schema.toNullable())
