@@ -60,6 +60,7 @@ def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings
     A text that is null or has no words has an empty set and no links. A similarity exactly at the
     threshold links. Rows that repeat an id are one document, with the largest of their sets. Rows
     without an id are left out. An empty table gives an empty result; other columns are ignored.
+    A very long text is shingled whole, in one task, and takes eight bytes a shingle from then on.
     """
     texts = spread(ids_and_texts(docs).where(F.col("doc_id").isNotNull()))
     with Scratch(docs.sparkSession) as scratch:

@@ -106,7 +106,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     A text is ambiguous below ``min_lead``. One that is null or has no letter is ``und`` and
     ambiguous, with score 0. A tie goes to the language first in the alphabet. Every row is answered
-    from its text alone, with a null or repeated id too. An empty table gives an empty result.
+    from its text alone, with a null or repeated id too. A very long text is read whole, in one
+    task. An empty table gives an empty result, and other columns are ignored.
     """
     names = np.array([*model.languages, UNDETERMINED])
 

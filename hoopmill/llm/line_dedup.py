@@ -31,7 +31,8 @@ def dedup_lines(docs: DataFrame, *, min_documents: int = 1, keep_first: bool = T
     Every row comes back. A null text counts as one empty line and stays null; a text that loses
     every line becomes empty. Rows equal in id and text are one document and get the same result;
     rows that share only an id, or have none, are told apart by their texts. An empty table gives
-    an empty result. Columns named like the two counts are replaced; others are kept.
+    an empty result. Columns named like the two counts are replaced; others are kept. A very long
+    text is split whole, and travels through the sort as one hash per line.
     """
     bitmaps = keep_bitmaps(docs, min_documents=min_documents, keep_first=keep_first)
     return apply_bitmaps(docs, bitmaps)

@@ -74,7 +74,9 @@ def judge_quality(
     A row is kept unless it fails a fixed rule or its ``level`` is above ``max_level``. A stratum
     with too few good labels to certify any level has none, and only the fixed rules apply to it.
     Null is a stratum like any other. Null and empty texts have no words and so fail. Every row is
-    answered, with a null or repeated id too. An empty table gives an empty result.
+    answered, with a null or repeated id too. A very long text is measured whole, in one task. A
+    text exactly at a limit or at ``max_level`` stays. An empty table gives an empty result, and
+    other columns are ignored.
     """
     measured = materialize(measure_texts(docs, policy))
     cutoffs = broadcast_if_few(materialize(calibrate(measured, labels, policy)))

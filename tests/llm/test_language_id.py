@@ -50,6 +50,17 @@ def test_decoding_corrects_wrong_bits(n_languages, wrong_bits):
     assert model.decode(received)[0].tolist() == list(range(n_languages))
 
 
+def test_decoding_takes_the_codeword_of_least_weighted_loss_and_the_first_of_equals():
+    draw, code = np.random.default_rng(1), build_code(5)
+    trust = draw.dirichlet(np.ones(code.shape[1]), size=5)
+    received = np.vstack([draw.uniform(-1, 1, (200, code.shape[1])), np.zeros(code.shape[1])])
+    best, score, lead = LanguageModel(("x",) * 5, code, None, trust).decode(received)
+    for bits, own_best, own_score in zip(received, best, score):
+        losses = [sum(trust[own] * (1 - bits * code[own]) / 2) for own in range(5)]
+        assert losses[own_best] == pytest.approx(min(losses)) == 1 - own_score
+    assert (best[-1], lead[-1]) == (0, 0)
+
+
 def test_rows_without_an_id_are_judged_one_by_one(spark, model):
     german = prose(5, 20, "de")
     docs = documents(spark, [(None, german), (None, "1234 !"), (None, None)])

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from hoopmill.llm.tables import read_corpus_table
-from hoopmill.runtime import small_table
+from hoopmill.runtime import materialize, small_table
 from hoopmill.sources.tables import table_path
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 
@@ -51,6 +51,15 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, folder, monkeypatch
     assert all(row.offset + row.length <= 2048 and len(row.ids) == 4 * row.length for row in packed)
 
 
+def test_near_copies_with_shared_lines_leave_one_document_and_no_scraps(spark, folder):
+    page = " \n".join(prose(seed, 20) for seed in range(10))
+    short_but_own = [f"{prose(seed, 2)}\n{FOOTER}" for seed in range(100, 112)]
+    docs = documents(spark, [*(edited(page, seed, 1) for seed in range(30)), *short_but_own])
+    stripped = materialize(corpus_pipeline.drop_boilerplate_lines(spark, docs, folder))
+    kept = corpus_pipeline.drop_near_duplicates(spark, stripped, folder)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, *range(30, 42)]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, folder, name, stage):
     assert stage(spark, read_corpus_table(spark, folder).limit(0), folder).isEmpty()
