@@ -36,13 +36,15 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     ``capacity`` is cut, into full pieces and a rest. ``ids`` holds little-endian unsigned 32-bit
     numbers. A null or empty text gives a piece of one id. The file need only be on this machine.
     """
-    # A Python worker keeps a broadcast value between tasks, and with it the words it has met.
+    # A Python worker keeps a broadcast value between tasks, and so the encoder that it puts there.
+    # The value itself is plain, since executors that lack this package could not load an encoder.
     definition = Path(tokenizer_file).read_bytes()
-    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(definition))
+    kept = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = kept.value.setdefault("encoder", _Encoder(kept.value["definition"]))
         for block in blocks(batches):
-            ids, counts = encoder.value.encode(block["text"])
+            ids, counts = encoder.encode(block["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             n_pieces = -(-counts // capacity)
             row = np.repeat(np.arange(len(counts)), n_pieces)
@@ -66,7 +68,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 class _Encoder:
     """Tokenizes texts. If the tokenizer drops white space, it is only asked about new words.
 
-    The tokenizer and the cache are built at first use, so only the definition travels.
+    The tokenizer and the cache are built at first use.
     """
 
     def __init__(self, definition: bytes):
