@@ -4,6 +4,7 @@ A window function sorts each group in one task, which fails when a single player
 experiment holds much of a table. These operators give the same results from bounded slices.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -55,17 +56,22 @@ def last_before(value: Column) -> Earlier:
 
 
 def look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Earlier
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    most_rows: float = math.inf,
+    /,
+    **measures: Earlier,
 ) -> DataFrame:
     """Add one column per measure, over the earlier rows of each row's group.
 
     ``order`` must tell the rows of a group apart. The groups are sized first. If one is too large
     for a task, groups are cut into consecutive slices, and each slice starts with an extra row
     that sums up the slices before it. A group too large to be cut finely enough at once has its
-    slices cut again in the same way.
+    slices cut again in the same way. For wide rows, ``most_rows`` lowers the session's limit.
     """
     valued = rows.withColumns({name: measure.value for name, measure in measures.items()})
-    fine_rows = max(1, _group_limit(rows) / _SLICES_PER_LIMIT)
+    fine_rows = max(1, min(_group_limit(rows), most_rows) / _SLICES_PER_LIMIT)
     largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if largest <= fine_rows * _SLICES_PER_LIMIT:
         return _accumulate(valued, keys, order, measures)
@@ -83,7 +89,7 @@ def look_back(
     slice_keys, slice_order = [*keys, slice_no], [is_row, *order]
     if slice_rows > fine_rows:
         in_place = {name: replace(measure, value=F.col(name)) for name, measure in measures.items()}
-        result = look_back(materialize(both), slice_keys, slice_order, **in_place)
+        result = look_back(materialize(both), slice_keys, slice_order, most_rows, **in_place)
     else:
         result = _accumulate(both, slice_keys, slice_order, measures)
     return result.where(F.col(is_row)).drop(slice_no, is_cut, is_row)
