@@ -1,6 +1,6 @@
 """Preparing text corpora for language-model training.
 
-Every operator takes a DataFrame with at least ``doc_id`` (bigint) and ``text`` (string), and reads
+Most operators take a DataFrame with at least ``doc_id`` (bigint) and ``text`` (string), and read
 whole texts. ``queries`` applies each of them to a folder of tables. The rest of the library does
 not depend on this package.
 """
