@@ -19,6 +19,7 @@ from hoopmill.llm.tokenizing import cut_into_pieces
 from hoopmill.operators.sequences import count_before, look_back
 from hoopmill.runtime import materialize, small_table
 
+_TOKENS_PER_TASK = 2**23
 _PLACES = (
     "length bigint, places array<struct<first_number: bigint, first_sequence: bigint,"
     " first_offset: bigint, per_sequence: bigint>>"
@@ -60,8 +61,8 @@ def pack_pieces(pieces: DataFrame, settings: PackSettings = PackSettings()) -> D
     packing = pack_counts(counts, settings.capacity, settings.search_steps)
     plan = small_table(pieces.sparkSession, _places_by_length(packing), _PLACES)
 
-    order = ["doc_id", "piece", row_no]
-    numbered = look_back(stored, ["length"], order, **{number: count_before()})
+    order, most_rows = ["doc_id", "piece", row_no], _TOKENS_PER_TASK / settings.capacity
+    numbered = look_back(stored, ["length"], order, most_rows, **{number: count_before()})
     begun = F.filter(place, lambda own: own["first_number"] <= or_zero(number))
     own = F.col(place)
     in_place, per_sequence = or_zero(number) - own["first_number"], own["per_sequence"]
