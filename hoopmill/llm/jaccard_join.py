@@ -9,6 +9,8 @@ So the first regions are not the whole corpus but its islands: groups that, by c
 shingles, provably no link leaves. Documents with equal sets enter as one.
 
 Regions report a spanning forest and each document's number of links, never the pairs themselves.
+A large region that pivots no longer part is cut into tiles if its links are to be counted. If only
+its components are wanted, most of its pairs are never formed (see ``tight_regions``).
 Shingles are compared by 64-bit hashes.
 """
 
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopmill.llm import voronoi
+from hoopmill.llm import tight_regions, voronoi
 from hoopmill.llm.components import component_roots
 from hoopmill.llm.shingles import shingle_sets
 from hoopmill.llm.tables import (
@@ -61,7 +63,32 @@ def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings
     threshold links. Rows that repeat an id are one document, with the largest of their sets. Rows
     without an id are left out. An empty table gives an empty result; other columns are ignored.
     A very long text is shingled whole, in one task, and takes eight bytes a shingle from then on.
+
+    Counting the links within a large group of loose copies means trying all its pairs.
+    """
+    return _self_join(docs, settings, count_links=True)
+
+
+def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """``similarity_components`` without ``n_links``, and with the same result for every odd row.
+
+    The components are as exact, but a link between documents already known to be connected need
+    not be found. So a large group of loose copies costs far less than its pairs.
     """
+    return _self_join(docs, settings, count_links=False)
+
+
+def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """``docs`` with only the least id of each component, and each repeated row once.
+
+    Texts without words stay. A row without an id gives way to any copy that has one.
+    """
+    docs = without_repeated_rows(docs)
+    components = similarity_groups(with_stand_in_ids(docs), settings)
+    return without_ids(docs, components.where(F.col("doc_id") != F.col("component_id")))
+
+
+def _self_join(docs: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     texts = spread(ids_and_texts(docs).where(F.col("doc_id").isNotNull()))
     with Scratch(docs.sparkSession) as scratch:
         documents = scratch.table(_describe_documents(texts, settings, scratch))
@@ -75,19 +102,10 @@ def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings
             )
         )
         sets = scratch.table(_sets_of(classes.where("may_link").drop("may_link"), texts, settings))
-        forest = _join_recursively(_islands(sets, settings, scratch), settings, scratch)
-        roots = component_roots(forest, scratch)
-        return materialize(_report(documents, classes, forest, roots))
-
-
-def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """``docs`` with only the least id of each component, and each repeated row once.
-
-    Texts without words stay. A row without an id gives way to any copy that has one.
-    """
-    docs = without_repeated_rows(docs)
-    components = similarity_components(with_stand_in_ids(docs), settings)
-    return without_ids(docs, components.where(F.col("doc_id") != F.col("component_id")))
+        islands = _islands(sets, settings, scratch)
+        forest = _join_recursively(islands, settings, count_links, scratch)
+        report = _report(documents, classes, forest, component_roots(forest, scratch))
+        return materialize(report if count_links else report.drop("n_links"))
 
 
 def _describe_documents(texts: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
@@ -156,14 +174,16 @@ def _islands(sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataF
     return members.withColumns({"region": island, "side": F.lit(BOTH)}).select(*_MEMBER)
 
 
-def _join_recursively(members: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
+def _join_recursively(
+    members: DataFrame, settings: JoinSettings, count_links: bool, scratch: Scratch
+) -> DataFrame:
     """Split regions, level by level, until each fits a task or is a core, and join them all.
 
     Per region and linked set, the result has a ``node``, an ``other`` that it reaches there, and
-    its ``n_links`` to documents there. No pair is in two regions.
+    its ``n_links`` to documents there, unless these went uncounted. No pair is in two regions.
     """
     members = scratch.table(members.withColumn("parent_pairs", F.lit(float("inf"))))
-    small, forests = [], []
+    small, tight, forests = [], [], []
     while True:
         regions = scratch.table(_measure_regions(members, settings))
         small.append(members.join(regions.where("fits"), "region", "left_semi").select(*_MEMBER))
@@ -171,13 +191,22 @@ def _join_recursively(members: DataFrame, settings: JoinSettings, scratch: Scrat
         kinds = {row.stalled for row in too_large.select("stalled").distinct().collect()}
         large = look_up(members.select(*_MEMBER), too_large, ["region"], "inner")
         if True in kinds:
-            small.append(_split_evenly(large.where("stalled")))
+            tight.append(large.where("stalled"))
         if False not in kinds:
-            forests.append(_join_regions(reduce(DataFrame.union, small), settings))
-            return scratch.table(reduce(DataFrame.unionByName, forests))
+            break
         members = scratch.table(_split_by_pivots(large.where(~F.col("stalled")), settings))
         forests.append(_join_cores(members.where(F.col("side") == CORE)))
 
+    if count_links:
+        small += map(_split_evenly, tight)
+    elif tight:
+        lane = tight_regions.Lane(settings.region_documents, settings.region_shingles // 2 + 1)
+        crowds = reduce(DataFrame.union, tight).select(*_MEMBER)
+        edges = tight_regions.connect(crowds, settings.min_percent, lane, scratch)
+        forests.append(edges.withColumn("n_links", F.lit(None).cast("bigint")))
+    forests.append(_join_regions(reduce(DataFrame.union, small), settings))
+    return scratch.table(reduce(DataFrame.unionByName, forests))
+
 
 def _measure_regions(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per region with a pair to compare: if it fits a task, and if its last split failed.
@@ -272,7 +301,10 @@ def _join_cores(members: DataFrame) -> DataFrame:
 
 
 def _join_regions(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Join each region in a task, which goes on splitting it for as long as that pays."""
+    """Join each region in a task, which goes on splitting it for as long as that pays.
+
+    Regions are dealt in ranges of about equally many sets, so large ones do not pile up by chance.
+    """
     min_percent = settings.min_percent
 
     def join(region: pa.Table) -> pa.Table:
@@ -284,8 +316,8 @@ def _join_regions(members: DataFrame, settings: JoinSettings) -> DataFrame:
         columns = [ids, ids[voronoi.least_reachable(len(ids), links)], n_links]
         return pa.table([column[n_links > 0] for column in columns], ["node", "other", "n_links"])
 
-    regions = members.repartition(shuffle_width(members.sparkSession), "region").groupBy("region")
-    return regions.applyInArrow(join, "node bigint, other bigint, n_links bigint")
+    dealt = members.repartitionByRange(shuffle_width(members.sparkSession), "region")
+    return dealt.groupBy("region").applyInArrow(join, "node bigint, other bigint, n_links bigint")
 
 
 def _report(

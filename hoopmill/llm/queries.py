@@ -107,7 +107,7 @@ FROM judged GROUP BY doc_id
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by sharing 85% of their 4-word shingles."""
     settings = jaccard_join.JoinSettings(shingle_words=4, min_percent=85)
-    return jaccard_join.similarity_components(read_corpus_table(spark, data_dir), settings)
+    return jaccard_join.similarity_groups(read_corpus_table(spark, data_dir), settings)
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,22 @@ def find_links(sets: pa.ListArray, sides: np.ndarray, min_percent: int) -> Itera
     yield np.array(np.nonzero(np.triu(linked & meet, 1)))
 
 
+def shared_across(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """How many elements each left set (rows) shares with each right set (columns)."""
+    common = pa.array(np.intersect1d(left.flatten().unique(), right.flatten().unique()))
+    entries = [
+        (len(sets), _owners(sets), pc.index_in(sets.flatten(), common).fill_null(-1).to_numpy())
+        for sets in (left, right)
+    ]
+    shared = np.zeros((len(left), len(right)), np.int64)
+    step = _MATRIX_CELLS // max(len(left), len(right))
+    for first in range(0, len(common), step):
+        columns = range(first, min(first + step, len(common)))
+        held_left, held_right = (_incidence(*side, columns) for side in entries)
+        shared += (held_left @ held_right.T).astype(np.int64)
+    return shared
+
+
 def least_reachable(n_rows: int, links: np.ndarray) -> np.ndarray:
     """For each row, the least row that ``links`` connect it with."""
     roots = np.arange(n_rows)
@@ -140,13 +156,19 @@ def _intersection_sizes(sets: pa.ListArray) -> np.ndarray:
     rows, columns = _owners(sets)[entries], (np.cumsum(is_disputed) - 1)[element[entries]]
     n_columns, step = np.count_nonzero(is_disputed), _MATRIX_CELLS // count
     for first in range(0, n_columns, step):
-        inside = (columns >= first) & (columns < first + step)
-        matrix = np.zeros((count, min(step, n_columns - first)), np.float32)
-        matrix[rows[inside], columns[inside] - first] = 1
+        matrix = _incidence(count, rows, columns, range(first, min(first + step, n_columns)))
         shared += (matrix @ matrix.T).astype(np.int64)
     return shared
 
 
+def _incidence(n_rows: int, rows: np.ndarray, columns: np.ndarray, wanted: range) -> np.ndarray:
+    """The ``wanted`` columns of the matrix that has ones at the given places."""
+    inside = (columns >= wanted.start) & (columns < wanted.stop)
+    matrix = np.zeros((n_rows, len(wanted)), np.float32)
+    matrix[rows[inside], columns[inside] - wanted.start] = 1
+    return matrix
+
+
 def _sizes(sets: pa.ListArray) -> np.ndarray:
     return sets.value_lengths().to_numpy().astype(np.int64)
 

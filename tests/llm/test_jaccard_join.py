@@ -6,10 +6,16 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from hoopmill.llm import jaccard_join, voronoi
+from hoopmill.llm import jaccard_join, tight_regions, voronoi
 from hoopmill.llm.components import component_roots
-from hoopmill.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_components
+from hoopmill.llm.jaccard_join import (
+    JoinSettings,
+    drop_near_duplicates,
+    similarity_components,
+    similarity_groups,
+)
 from hoopmill.runtime import Scratch, small_table
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 
@@ -81,6 +87,55 @@ def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spa
     assert {(row.component_id, row.n_links) for row in result.collect()} == {(0, 152)}
 
 
+@pytest.fixture
+def compared_pairs(monkeypatch):
+    """The number of pairs in the tiles of each pass over tight regions."""
+    counts, link_tiles = [], tight_regions._link_tiles
+
+    def counting(tiles, gain):
+        is_probe = F.col("is_probe")
+        n_pairs = (F.count_if(is_probe) * F.count_if(~is_probe)).alias("n_pairs")
+        sizes = tiles.groupBy(*tight_regions._TILE).agg(n_pairs)
+        counts.append(sum(tile.n_pairs for tile in sizes.collect()))
+        return link_tiles(tiles, gain)
+
+    monkeypatch.setattr(tight_regions, "_link_tiles", counting)
+    return counts
+
+
+def test_loose_copies_are_grouped_exactly_from_a_part_of_their_pairs(spark, compared_pairs):
+    page, settings = prose(1, 200), JoinSettings(region_documents=128)
+    texts = [edited(page, seed, 3 if seed % 50 else 5) for seed in range(1200)]
+    found = similarity_groups(documents(spark, texts), settings).collect()
+    assert sorted(map(tuple, found)) == [row[:3] for row in brute_force(texts, settings)]
+    assert 0 < sum(compared_pairs) < len(texts) ** 2 / 4
+
+
+def test_tight_cells_and_windows_lose_no_link_and_invent_none(spark):
+    draw, members = random.Random(5), []
+    for region in range(24):
+        sides = [voronoi.LEFT, voronoi.RIGHT] if region % 2 else [voronoi.BOTH]
+        centre, n_changes = set(range(region // 2 * 5)), 2 + region % 5
+        for _ in range(draw.choice([2, 3, 60, 90])):
+            changes = draw.sample(range(len(centre) + 8), n_changes + draw.randrange(3))
+            own = sorted(centre ^ set(changes)) or [0]
+            placed = {"region": str(region), "side": draw.choice(sides), "doc_id": len(members)}
+            members.append(placed | {"n_shingles": len(own), "shingles": own})
+    schema = "region string, side int, doc_id bigint, n_shingles bigint, shingles array<bigint>"
+    with Scratch(spark) as scratch:
+        lane = tight_regions.Lane(sets=25, elements=100)
+        edges = tight_regions.connect(small_table(spark, members, schema), 80, lane, scratch)
+        found = voronoi.least_reachable(len(members), np.array(edges.collect()).T)
+
+    links = linked_pairs([set(member["shingles"]) for member in members], 80)
+    links = [(i, j) for i, j in links if members[i]["region"] == members[j]["region"]]
+    sides = [member["side"] for member in members]
+    due = [(i, j) for i, j in links if sides[i] == voronoi.BOTH or sides[i] != sides[j]]
+    reachable = voronoi.least_reachable(len(members), np.array(links).T)
+    assert len(due) > 500 and all(found[i] == found[j] for i, j in due)
+    assert len(set(reachable)) > 100 and (reachable[found] == reachable).all()
+
+
 def test_components_of_a_long_shuffled_path(spark):
     nodes = random.Random(3).sample(range(60), 60)
     edges = [{"node": a, "other": b} for a, b in [*zip(nodes, nodes[1:]), (70, 71), (80, 80)]]
