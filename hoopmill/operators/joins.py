@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MOST_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_ENTRY = 64
+
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``table`` to the ``rows`` with the same keys. Null equals null.
@@ -16,3 +19,18 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     renamed = {key: f"_looked_up_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def narrowed_to(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose text ``key`` stands in ``wanted``, which is stored or cached.
+
+    The range of the keys goes down to the scan, which skips the row groups outside it. The keys
+    are broadcast if their measured size allows, so that ``table`` is not shuffled.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    size = F.sum(F.octet_length(key) + _BYTES_PER_ENTRY)
+    least, greatest, n_bytes = keys.agg(F.min(key), F.max(key), size).first()
+    if (n_bytes or 0) <= _MOST_BROADCAST_BYTES:
+        keys = F.broadcast(keys)
+    in_range = table.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    return in_range.join(keys, key, "left_semi")

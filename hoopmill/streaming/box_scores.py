@@ -15,9 +15,10 @@ from hoopmill.operators import teams
 from hoopmill.operators.insights import LINE_COLUMNS, ranked_insights
 from hoopmill.operators.lines import LINE_KEY, drop_copies, first_line_per_player, rated_rows
 from hoopmill.operators.players import PLAYER_SEASON, season_totals
-from hoopmill.runtime import concurrently
+from hoopmill.runtime import cached, concurrently
 from hoopmill.sources.keyed_table import KeyedTable
-from hoopmill.streaming.runner import catch_up, each_once
+from hoopmill.streaming.memory import whole_groups
+from hoopmill.streaming.runner import catch_up, each_once, for_each_batch
 
 
 def score_arrivals(box_scores: DataFrame, model: ImpactModel, workspace: Workspace) -> KeyedTable:
@@ -36,18 +37,18 @@ def score_arrivals(box_scores: DataFrame, model: ImpactModel, workspace: Workspa
 def update_insights(box_scores: DataFrame, model: ImpactModel, workspace: Workspace) -> KeyedTable:
     """After each batch, replace the insights of the matches that it touched.
 
-    Lines are scored when they arrive and kept in a table of their own, since a later line can
-    displace a namesake and bring any other player into the top three.
+    Lines are scored when they arrive and kept in the stream's state, since a later line can
+    displace a namesake and bring any other player into the top three. No stored table is read.
     """
-    seen = workspace.table("insight_lines", *LINE_KEY, bucket_by="match_id")
     table = workspace.table("match_insights", "match_id")
+    touched = rated_rows(box_scores).select("match_id")
+    matches = whole_groups(scored_rows(box_scores, model, *LINE_COLUMNS), touched)
 
-    def refreshed_matches(batch: DataFrame) -> DataFrame:
-        arrived = seen.upsert(drop_copies(batch))
-        lines = seen.read(arrived.schema, only=arrived.select("match_id").distinct())
-        return ranked_insights(first_line_per_player(lines))
+    def refresh(batch: DataFrame) -> None:
+        with cached(batch, merge=False) as lines:
+            table.upsert(ranked_insights(first_line_per_player(lines)))
 
-    catch_up(scored_rows(box_scores, model, *LINE_COLUMNS), table, refreshed_matches)
+    for_each_batch(matches, table, refresh, progress="_lines_progress", mode="append")
     return table
 
 

@@ -1,17 +1,19 @@
 """Watch training runs and their logged predictions as the records arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from hoopmill.functions.grading import DEFAULT_GATES, Gates
 from hoopmill.jobs.workspace import Workspace
-from hoopmill.operators.joins import look_up
+from hoopmill.operators.joins import narrowed_to
 from hoopmill.operators.lines import LINE_KEY, rated_lines
 from hoopmill.operators.prediction_log import daily_errors, logged_rows
-from hoopmill.operators.run_history import drift_verdicts
-from hoopmill.runtime import cached, materialize
+from hoopmill.operators.run_history import RUN_ORDER, drift_verdicts
+from hoopmill.runtime import cached
 from hoopmill.sources.keyed_table import KeyedTable
+from hoopmill.streaming.memory import IS_NEW, with_neighbours
 from hoopmill.streaming.runner import catch_up, each_once, for_each_batch
+from hoopmill.streaming.sources import relay
 
 
 def monitor_drift(
@@ -19,29 +21,39 @@ def monitor_drift(
 ) -> KeyedTable:
     """Judge each arriving run against its predecessor by start time, not by arrival.
 
-    The stored verdicts are the memory of earlier runs. A batch is judged together with those of
-    its experiments, and only new verdicts and the ones that a late run changed are written.
+    The stream's state gives a run its two neighbours, so a batch reads neither the stored verdicts
+    nor its experiments' whole history. Only new runs and their successors are written.
     """
     table = workspace.table("drift_verdicts", "run_id", bucket_by="experiment")
 
     def judge(batch: DataFrame) -> None:
-        schema = StructType(list(batch.schema)).add("previous_run_id", "string")
-        with cached(table.read(schema, only=batch.select("experiment").distinct())) as judged:
-            unjudged = batch.join(judged, "run_id", "left_anti")
-            verdicts = drift_verdicts(judged.select(*batch.columns).unionByName(unjudged), gates)
-            pair = ["run_id", "previous_run_id"]
-            table.upsert(look_up(verdicts, judged.select(*pair), pair, "left_anti"))
-
-    for_each_batch(runs.select("run_id", "experiment", "start_time", "test_r2"), table, judge)
+        with cached(batch, merge=False):
+            arrived = batch.where(IS_NEW).select(F.col("run_id").alias("cause"))
+            verdicts = drift_verdicts(batch.dropDuplicates(["run_id"]), gates)
+            by_cause = verdicts.withColumn("cause", F.explode(F.array("run_id", "previous_run_id")))
+            changed = by_cause.join(arrived, "cause", "left_semi").drop("cause")
+            table.upsert(changed.dropDuplicates(["run_id"]))
+
+    scores = runs.select("run_id", "experiment", "start_time", "test_r2")
+    around = with_neighbours(scores, "experiment", *RUN_ORDER)
+    for_each_batch(around, table, judge, progress="_neighbours_progress")
     return table
 
 
 def monitor_prediction_error(
     log: DataFrame, box_scores: DataFrame, workspace: Workspace
 ) -> KeyedTable:
-    """Keep each run's daily error, judging a stream of predictions by the archive as it is now."""
+    """Keep each run's daily error, judging a stream of predictions by the archive as it is now.
+
+    Labels are derived only for the matches that a batch names. A second stream sums the errors.
+    """
     table = workspace.table("daily_prediction_errors", "run_id", "score_date")
-    labels = materialize(rated_lines(box_scores, "player_impact"))
+
+    def with_labels(batch: DataFrame) -> DataFrame:
+        labels = rated_lines(narrowed_to(box_scores, batch, "match_id"), "player_impact")
+        return batch.join(labels, LINE_KEY, "left").drop(*LINE_KEY)
+
     predictions = each_once(logged_rows(log, "scored_at"), ["run_id", *LINE_KEY])
-    catch_up(daily_errors(predictions.join(labels, LINE_KEY, "left")), table)
+    errors = daily_errors(relay(predictions, workspace, "labelled_predictions", with_labels))
+    for_each_batch(errors, table, table.upsert, progress="_errors_progress")
     return table

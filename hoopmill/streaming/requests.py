@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.jobs.workspace import Workspace
-from hoopmill.operators.joins import look_up
 from hoopmill.operators.lines import rated_rows
 from hoopmill.sources.keyed_table import KeyedTable
-from hoopmill.streaming.runner import catch_up
+from hoopmill.streaming.memory import meet
+from hoopmill.streaming.runner import for_each_batch
+from hoopmill.streaming.sources import relay
 
 _REQUEST = ["request_id", "match_id", "requested_at"]
 
@@ -20,30 +21,26 @@ def await_match_data(
     Only the rows' own timestamps decide. A request whose match has not been read yet is marked
     ``waiting``. It stands as ``no_data`` at its deadline, and is answered anew when the match turns
     up. A watermarked join would lose rows read late, and would never answer the last requests.
+
+    A first stream follows each match's earliest load. A second keeps the requests in its state,
+    where they meet those times, so neither reads a stored table.
     """
-    ready_times = workspace.table("match_ready_times", "match_id", bucket_by="match_id")
     answers = workspace.table("request_answers", "request_id", bucket_by="match_id")
-    loads = rated_rows(box_scores, "loaded_at").select(
-        "match_id", F.col("loaded_at").alias("ready_at")
-    )
-
-    def changed_answers(batch: DataFrame) -> DataFrame:
-        loaded = _earliest(batch.where(F.col("request_id").isNull()))
-        known = ready_times.read(loaded.schema, only=loaded.select("match_id"))
-        touched = ready_times.upsert(_earliest(loaded.unionByName(known))).select("match_id")
+    loads = rated_rows(box_scores, "loaded_at").withColumnRenamed("loaded_at", "ready_at")
+    ready_times = relay(_earliest(loads, "match_id"), workspace, "match_ready_times")
+    asked = requests.select(*_REQUEST)
+    due = asked.unionByName(meet(asked, ready_times, "match_id"), allowMissingColumns=True)
 
-        asked = batch.where(F.col("request_id").isNotNull()).select(*_REQUEST)
-        due = asked.unionByName(answers.read(asked.schema, only=touched)).distinct()
-        ready = ready_times.read(loaded.schema, only=batch.select("match_id").distinct())
-        return _answer(look_up(due, ready, ["match_id"]), patience_hours)
+    # A match's time only ever falls, so the least in a batch is the least so far.
+    def store(batch: DataFrame) -> None:
+        answers.upsert(_answer(_earliest(batch, *_REQUEST), patience_hours))
 
-    arrivals = requests.select(*_REQUEST).unionByName(loads, allowMissingColumns=True)
-    catch_up(arrivals, answers, changed_answers)
+    for_each_batch(due, answers, store, progress="_waiting_progress", mode="append")
     return answers
 
 
-def _earliest(loads: DataFrame) -> DataFrame:
-    return loads.groupBy("match_id").agg(F.min("ready_at").alias("ready_at"))
+def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.min("ready_at").alias("ready_at"))
 
 
 def _answer(requests: DataFrame, patience_hours: int) -> DataFrame:

@@ -26,13 +26,18 @@ def each_once(stream: DataFrame, keys: list[str]) -> DataFrame:
     Spark's stateful step shuffles every copy to the one task that holds its key. So copies that
     lie together are merged first, and a row that makes up much of a batch overloads no task.
     """
+    return merge_copies(stream).dropDuplicates(keys)
 
-    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def merge_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies of rows that lie together, without a shuffle or any state."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             equal_rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from equal_rows.aggregate([]).to_batches()
 
-    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(merge, stream.schema)
 
 
 def catch_up(
@@ -49,17 +54,25 @@ def for_each_batch(
     table: KeyedTable,
     process: Callable[[DataFrame], object],
     progress: str = "_progress",
+    mode: str = "update",
 ) -> None:
     """Process all that has arrived, batch by batch, and then stop.
 
     Progress and state are kept in the folder of the table that is being built, so the next call
     goes on from there. After a stop, the last batch may run twice; upserts make that harmless.
     """
+    run_batches(stream, f"{table.path}/{progress}", lambda batch, batch_id: process(batch), mode)
+
+
+def run_batches(
+    stream: DataFrame, progress: str, process: Callable[[DataFrame, int], object], mode: str
+) -> None:
+    """Hand ``process`` each batch and its number, going on from the folder ``progress``."""
     writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.path}/{progress}")
+        stream.writeStream.outputMode(mode)
+        .option("checkpointLocation", progress)
         .trigger(availableNow=True)
-        .foreachBatch(lambda batch, batch_id: process(batch))
+        .foreachBatch(process)
     )
     with _stream_defaults(stream.sparkSession):
         query = writer.start()

@@ -7,7 +7,7 @@ workspace. Only whole, committed writes appear in it.
 import math
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -16,10 +16,12 @@ from pyspark.sql.types import StructType
 
 from hoopmill.functions.file_names import is_match_file
 from hoopmill.jobs.workspace import Workspace
+from hoopmill.runtime import cached, small_table
 from hoopmill.sources import filesystem
 from hoopmill.sources.keyed_table import KeyedTable
 from hoopmill.sources.tables import SCHEMAS, read_table_at
 from hoopmill.sources.whole_files import list_files, with_bodies
+from hoopmill.streaming.runner import run_batches
 
 _CUT_FILES_PER_BATCH = 4
 _MOST_FILES_PER_BATCH = 10_000
@@ -67,6 +69,33 @@ def stream_landing_folder(workspace: Workspace, path: str) -> DataFrame:
     return _reader(spark, schema, _MOST_FILES_PER_BATCH).parquet(_parts(workspace, folder))
 
 
+def relay(
+    stream: DataFrame,
+    workspace: Workspace,
+    name: str,
+    convert: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataFrame:
+    """Catch up with ``stream``, store what each batch gives, and return that as a new stream.
+
+    This chains steps that Spark cannot run in one query. A batch is stored exactly once, and the
+    new stream never sees a later one before an earlier one.
+    """
+    spark, folder = workspace.spark, f"relays/{name}/batches"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        part = f"{batch_id:010d}"
+        with cached(batch, merge=False):
+            # State advances only if all of a batch is read, also of one that was stored before.
+            batch.count()
+            if not filesystem.exists(spark, workspace.path(f"{folder}/{part}")):
+                _publish(convert(batch).write, workspace, folder, part)
+
+    run_batches(stream, workspace.path(f"relays/{name}/progress"), store, "update")
+    schema = convert(small_table(spark, [], stream.schema)).schema
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    return reader.parquet(_parts(workspace, folder))
+
+
 @contextmanager
 def foreign_writes(
     workspace: Workspace, table: KeyedTable, schema: StructType

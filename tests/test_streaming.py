@@ -158,7 +158,7 @@ def test_a_late_line_displaces_its_namesake(spark, arrive, workspace, crash_then
 
     later = arrive("box_scores", line("m", 0, "Twin", 0), early[1])
     stored = crash_then_restart(
-        "insight_lines", lambda: box_scores.update_insights(later, model, workspace)
+        "match_insights", lambda: box_scores.update_insights(later, model, workspace)
     )
     assert shown(stored, "rank_no", "name", "n_players") == [(1, "A", 4), (2, "B", 4), (3, "C", 4)]
 
@@ -216,7 +216,7 @@ def test_a_waiting_request_is_released_after_a_restart(arrive, workspace, crash_
 
     loaded = arrive("box_scores", line("m", 0, "A", 1, loaded_at=day(0.5)), line("m", 1, "B", 1))
     stored = crash_then_restart(
-        "match_ready_times", lambda: requests.await_match_data(asked, loaded, workspace)
+        "request_answers", lambda: requests.await_match_data(asked, loaded, workspace)
     )
     expected = [(1, "waited", day(0.5)), (2, "immediate", day(3)), (3, "no_data", day(0))]
     assert shown(stored, "request_id", "outcome", "answered_at") == expected
