@@ -147,3 +147,11 @@ def test_plain_texts_are_halved(spark):
     benchmark = documents(spark, ["a b\nc", "a", None]).withColumnRenamed("doc_id", "item_id")
     halves = [row[1:] for row in as_completion_items(benchmark).collect()]
     assert halves == [("a b", "c"), ("a", ""), ("", "")]
+
+
+def test_an_overlap_exactly_at_its_threshold_counts(spark):
+    question, answer = ([f"{part}{n}" for n in range(10)] for part in ("ask", "tell"))
+    texts = [" ".join([*question[:6], "and", *answer[-n_words:]]) for n_words in (6, 5)]
+    items = item_table(spark, [(1, " ".join(question), " ".join(answer))])
+    (leak,) = find_leaks(documents(spark, texts), items).collect()
+    assert (leak.doc_id, leak.question_overlap, leak.answer_overlap) == (0, 0.6, 0.6)

@@ -100,6 +100,15 @@ def test_trust_follows_a_chain_of_five_patterns_and_leaves_no_identifier_behind(
     assert left and not any("example.org" in rows or "Z0" in rows for rows in left)
 
 
+def test_scores_exactly_at_their_thresholds_count(spark):
+    values = [*(f"user{n}@example.org" for n in range(3)), "PG-77410"]
+    docs = documents(spark, [f"Contact: {value}" for value in values])
+    for confidence, trust, expected in ((0.75, 0.75, 1), (0.751, 0.75, 0), (0.75, 0.751, 0)):
+        settings = Bootstrap(1, min_confidence=confidence, min_trust=trust, doubt=0, decay=1.0)
+        rows = find_personal_data(docs, settings).collect()
+        assert sum(len(row.learned_spans) for row in rows) == expected
+
+
 def test_odd_rows(spark):
     long_text = "a" * 300_000 + " " + "1" * 300_000 + " x" + " a@b.cd" * 5_000
     odd = [(1, None), (2, ""), (3, "a@b.cd"), (3, "a@b.cd"), (None, "1.1.1.1"), (4, long_text)]

@@ -83,6 +83,18 @@ def test_the_bound_holds_even_where_rejecting_more_would_pay(spark):
     assert judge_quality(documents(spark, rows), labels).where("NOT kept").count() == 0
 
 
+def test_a_text_exactly_at_a_limit_stays(spark):
+    rows = [(n, prose(n, 50) + "#" * (10 if n < 200 else 11), "en") for n in range(400)]
+    phrase = prose(1, 9)
+    at_limits = [prose(2, 20), prose(2, 19)]
+    at_limits += [f"{phrase} {prose(3, n_words)} {phrase}" for n_words in (42, 41)]
+    rows += [(400 + n, text, "unlabelled") for n, text in enumerate(at_limits)]
+    labels = label_table(spark, [(n, int(n < 200)) for n in range(400)])
+    found = sorted(judge_quality(documents(spark, rows), labels).collect())
+    assert all(row.level == row.max_level for row in found[:200])
+    assert [row.kept for row in found] == [True] * 200 + [False] * 200 + [True, False] * 2
+
+
 def test_odd_rows(spark):
     good = prose(1, 30)
     odd = [(1, None), (2, ""), (3, good), (3, good), (None, good), (4, prose(2, 200_000))]
