@@ -75,6 +75,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, new_folder(rows.sparkSession, "scratch"))
 
 
+class SessionSetting:
+    """A setting that holds as long as a ``with`` block.
+
+    Blocks overlap when jobs run side by side. The last to end gives the session its own value back.
+    """
+
+    _lock = Lock()
+    _open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+    _own_values: dict[tuple[SparkSession, str], str] = {}
+
+    def __init__(self, spark: SparkSession, name: str, value: str):
+        self._key, self._value = (spark, name), value
+
+    def __enter__(self) -> None:
+        spark, name = self._key
+        with self._lock:
+            self._own_values.setdefault(self._key, spark.conf.get(name))
+            self._open_blocks[self._key] += 1
+            spark.conf.set(name, self._value)
+
+    def __exit__(self, *_) -> None:
+        spark, name = self._key
+        with self._lock:
+            self._open_blocks[self._key] -= 1
+            if not self._open_blocks[self._key]:
+                del self._open_blocks[self._key]
+                spark.conf.set(name, self._own_values.pop(self._key))
+
+
 class Scratch:
     """The intermediate tables of a job of many steps, which last as long as a ``with`` block.
 
@@ -83,29 +112,17 @@ class Scratch:
     A result that must outlive the block goes through ``materialize``.
     """
 
-    # Blocks overlap when jobs run side by side. The last to end gives its session's setting back.
-    _lock = Lock()
-    _open_blocks: Counter[SparkSession] = Counter()
-    _earlier_cleanup: dict[SparkSession, str] = {}
-
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "steps")
+        self._cleanup = SessionSetting(spark, _SHUFFLE_CLEANUP, "true")
 
     def __enter__(self) -> "Scratch":
-        with self._lock:
-            setting = self._spark.conf.get(_SHUFFLE_CLEANUP, "false")
-            self._earlier_cleanup.setdefault(self._spark, setting)
-            self._open_blocks[self._spark] += 1
-            self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        self._cleanup.__enter__()
         return self
 
     def __exit__(self, *_) -> None:
-        with self._lock:
-            self._open_blocks[self._spark] -= 1
-            if not self._open_blocks[self._spark]:
-                del self._open_blocks[self._spark]
-                self._spark.conf.set(_SHUFFLE_CLEANUP, self._earlier_cleanup.pop(self._spark))
+        self._cleanup.__exit__()
         filesystem, own_folder = locate(self._spark, self._folder)
         filesystem.delete(own_folder, True)
 
