@@ -13,16 +13,26 @@ from hoopmill.llm import decontamination, jaccard_join, language_id, line_dedup,
 from hoopmill.llm.queries import BOILERPLATE_DOCUMENTS, TOKENIZER
 from hoopmill.llm.tables import read_corpus_table
 from hoopmill.llm.tokenizing import tokenizer_path
-from hoopmill.runtime import Scratch, materialize
+from hoopmill.runtime import Scratch, SessionSetting, materialize
 
 # About fifty words. To lose fewer characters than that is to lose boilerplate, not a copied text.
 COPIED_CHARACTERS = 300
 
 
+def _small_batches(spark: SparkSession) -> SessionSetting:
+    """Hand texts to Python two megabytes at a time, which changes no result.
+
+    A batch is held several times over outside the JVM's heap, and the operators work in blocks of
+    a megabyte anyway. After a few stages the heap is fully grown, and leaves little room beside it.
+    """
+    return SessionSetting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+
+
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or of ambiguous language. The folder's documents teach."""
-    model = language_id.fit_language_model(read_corpus_table(spark, sf_dir))
-    return language_id.drop_unidentified(docs, model)
+    with _small_batches(spark):
+        model = language_id.fit_language_model(read_corpus_table(spark, sf_dir))
+        return language_id.drop_unidentified(docs, model)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,18 +58,21 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by sharing 80% of their 5-word shingles."""
     settings = jaccard_join.JoinSettings(shingle_words=5, min_percent=80)
-    return jaccard_join.drop_near_duplicates(docs, settings)
+    with _small_batches(spark):
+        return jaccard_join.drop_near_duplicates(docs, settings)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark."""
     items = decontamination.as_completion_items(read_corpus_table(spark, sf_dir, "benchmark"))
-    return decontamination.drop_contaminated(docs, items)
+    with _small_batches(spark):
+        return decontamination.drop_contaminated(docs, items)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and return every piece with its ids and its place in a 2048-token sequence."""
-    packed = packing.pack_documents(docs, tokenizer_path(TOKENIZER))
+    with _small_batches(spark):
+        packed = packing.pack_documents(docs, tokenizer_path(TOKENIZER))
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
