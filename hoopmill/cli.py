@@ -1,6 +1,6 @@
 """Run the jobs and named queries.
 
-The exit code is 1 if a run fails its gate or a model drifts, and 2 after an error.
+The exit code is 1 if a run fails its gate, a model drifts or a file is faulty, 2 after an error.
 """
 
 import argparse
@@ -21,6 +21,7 @@ from hoopmill.plans.catalog import named_queries
 from hoopmill.runtime import build_session, small_table
 from hoopmill.sources.chat_endpoint import ChatEndpoint
 from hoopmill.sources.csv_datasets import read_csv_dataset
+from hoopmill.sources.filed_table import FAULTS
 from hoopmill.sources.statistic_registry import StatisticRegistry
 from hoopmill.sources.whole_files import read_files, read_landing_folder
 from hoopmill.streaming.match_files import ingest_arrivals, report_on_arrivals
@@ -79,6 +80,25 @@ def _statistics(spark: SparkSession, options: Options) -> None:
     registry.describe().orderBy(F.desc("n_matches"), "stat").show(options.show, truncate=False)
 
 
+def _check_files(spark: SparkSession, options: Options) -> int:
+    """Compare the per-match CSVs and the filed reports with their tables, or mend them."""
+    workspace, n_faulty = Workspace(spark, options.output), 0
+    tables = [reporting.report_cabinet(workspace)]
+    if workspace.archive.exists():
+        log.warning("The CSVs are not checked, because the archive exports to their folder too")
+    else:
+        tables.append(ingest.exported_box_scores(workspace))
+    if not (stored := [filed for filed in tables if filed.table.exists()]):
+        raise FileNotFoundError(f"{workspace.root} holds no table whose files can be checked")
+    for filed in stored:
+        found = filed.repair() if options.repair else filed.audit()
+        counts = dict(sorted(found.groupBy("state").count().collect()))
+        print(f"{filed.folder}: found", ", ".join(f"{n} {state}" for state, n in counts.items()))
+        n_faulty += sum(counts.get(state, 0) for state in FAULTS)
+    print(f"{n_faulty} files {'written again' if options.repair else 'need repair'}")
+    return int(n_faulty > 0 and not options.repair)
+
+
 def _keep_versions(spark: SparkSession, options: Options) -> None:
     """Add every accepted file that is not yet there to the history of its match."""
     workspace = Workspace(spark, options.output)
@@ -263,6 +283,9 @@ def _parser() -> argparse.ArgumentParser:
     statistics.add_argument("--promote", nargs="+", help="keys to move into columns of their own")
     statistics.add_argument("--show", type=int, default=100, help="how many to list")
 
+    check_files = command(_check_files, output)
+    check_files.add_argument("--repair", action="store_true", help="write faulty files again")
+
     snapshot = command(_snapshot, output)
     snapshot.add_argument("save", help="the new Parquet folder to write")
     moment = snapshot.add_mutually_exclusive_group(required=True)

@@ -104,7 +104,7 @@ def process_matches(
     The matches enter the table only once their files are written. With ``merge``, the whole table
     is also written as one CSV dataset.
     """
-    exported = FiledTable(workspace.box_scores, workspace.match_csvs, csv_files.render_match_csvs)
+    exported = exported_box_scores(workspace)
     exported.recover()
     draft, result = _prepare_matches(deliveries, workspace, intake)
     writes = [partial(exported.commit, draft)]
@@ -114,6 +114,11 @@ def process_matches(
     return replace(result, exports=_list_exports(result.rows, workspace))
 
 
+def exported_box_scores(workspace: Workspace) -> FiledTable:
+    """The box-score table together with its per-match CSV files."""
+    return FiledTable(workspace.box_scores, workspace.match_csvs, csv_files.render_match_csvs)
+
+
 def export_matches(box_scores: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace each match's CSV file. Returns their ``match_id``, ``file_name`` and ``location``."""
     write_files(csv_files.render_match_csvs(box_scores), workspace.match_csvs)

@@ -128,8 +128,8 @@ def file_reports(texts: DataFrame, workspace: Workspace) -> DataFrame:
         .withColumn("file_name", F.concat(F.concat_ws("@", *name_parts), F.lit(".txt")))
     )
 
-    table = workspace.table("filed_reports", *_FILED_UNDER)
-    cabinet = FiledTable(table, workspace.path("report_files"), _with_trimmed_bodies)
+    cabinet = report_cabinet(workspace)
+    table = cabinet.table
     cabinet.recover()
     filed = table.read(latest.schema).select(*_FILED_UNDER, recency.alias("_filed"))
     is_current = F.col("_filed").isNull() | (recency >= F.col("_filed"))
@@ -139,6 +139,12 @@ def file_reports(texts: DataFrame, workspace: Workspace) -> DataFrame:
     return _with_trimmed_bodies(with_bodies(rows, cabinet.folder))
 
 
+def report_cabinet(workspace: Workspace) -> FiledTable:
+    """The table of ``file_reports`` together with its text files."""
+    table = workspace.table("filed_reports", *_FILED_UNDER)
+    return FiledTable(table, workspace.path("report_files"), _with_trimmed_bodies)
+
+
 def _match_files(reports: DataFrame) -> DataFrame:
     file_name = F.concat(F.lit("match_"), safe_name_part(F.col("match_id")), F.lit(".txt"))
     files = reports.select(file_name.alias("file_name"), F.col("report").alias("body"))

@@ -4,9 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hoopmill.runtime import Scratch, materialize, small_table
+from hoopmill.sources.filesystem import exists
 from hoopmill.sources.keyed_table import Draft, KeyedTable
-from hoopmill.sources.whole_files import write_files
+from hoopmill.sources.whole_files import list_files, with_bodies, write_files
+
+SOUND, MISSING, DIFFERENT, STRAY = "sound", "missing", "different", "stray"
+FAULTS = (MISSING, DIFFERENT)
 
 
 @dataclass(frozen=True)
@@ -36,3 +42,50 @@ class FiledTable:
         """Upsert ``rows``, or ``replace`` the table by them, with their files. Returns them."""
         self.recover()
         return self.commit(self.table.prepare(rows, replace))
+
+    def audit(self) -> DataFrame:
+        """The ``file_name`` and ``state`` of every file that the table calls for or the folder has.
+
+        A file is ``sound`` if it has just the bytes that the table would give it now, and otherwise
+        ``different`` or ``missing``. One that no row calls for is ``stray``, unless it is hidden,
+        as checksums are. Only files of the right length are opened, and only digests are joined.
+        """
+        content, name = F.concat("body", F.lit("\n")), F.col("file_name")
+        due = self.render(self.table.read()).select(
+            name, F.octet_length(content).alias("due_length"), F.sha2(content, 256).alias("digest")
+        )
+        by_listing = (
+            F.when(F.col("digest").isNull(), STRAY)
+            .when(F.col("length").isNull(), MISSING)
+            .when(F.col("length") != F.col("due_length"), DIFFERENT)
+        )
+        by_content = F.when(F.sha2("body", 256) == F.col("digest"), SOUND).otherwise(DIFFERENT)
+        with Scratch(self.table.spark) as scratch:
+            files = scratch.table(
+                due.join(self._listing(), "file_name", "full")
+                .where(F.col("digest").isNotNull() | ~name.startswith("."))
+                .select(name, "length", "digest", by_listing.alias("state"))
+            )
+            judged = files.where(F.col("state").isNotNull()).select(name, "state")
+            unsettled = files.where(F.col("state").isNull())
+            if not unsettled.isEmpty():
+                judged = judged.union(with_bodies(unsettled, self.folder).select(name, by_content))
+            return materialize(judged)
+
+    def repair(self) -> DataFrame:
+        """Write the missing and different files again, and return the ``audit`` that found them.
+
+        Stopped writes are finished first. Sound and stray files are not touched.
+        """
+        self.recover()
+        found = self.audit()
+        faulty = found.where(F.col("state").isin(*FAULTS))
+        if not faulty.isEmpty():
+            files = self.render(self.table.read())
+            write_files(files.join(faulty, "file_name", "left_semi"), self.folder)
+        return found
+
+    def _listing(self) -> DataFrame:
+        if not exists(self.table.spark, self.folder):
+            return small_table(self.table.spark, [], "file_name string, length bigint")
+        return list_files(self.table.spark, self.folder).select("file_name", "length")
