@@ -1,4 +1,9 @@
-"""Fit the impact forest with MLlib, over as many rows as the cluster can read."""
+"""Fit the impact forest, over as many rows as the cluster can read.
+
+MLlib adds every row to the histograms of all trees in turn, which is slow once they outgrow the
+processor's cache. So it fits small tables and very deep or wide forests, and ``large_forest`` the
+others. Both follow the same settings, but each draws its own bootstrap samples and bin borders.
+"""
 
 import math
 from collections.abc import Sequence
@@ -11,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.functions.columns import quoted
+from hoopmill.ml import large_forest
 from hoopmill.ml.features import LABEL
 from hoopmill.ml.forest import node_table
 from hoopmill.ml.model import DEFAULT_SETTINGS, ForestSettings, ImpactModel, new_run_id
 from hoopmill.ml.scaler import Scaler
+from hoopmill.ml.tree_levels import stored_form
 from hoopmill.runtime import cached, heap_mb_per_task, new_folder
 
 # Every task sends a histogram for every node, so few rows are better off in few tasks.
@@ -36,12 +43,33 @@ def fit_impact_model(
     Constant features can't be split on, so they are left out of the fit and get importance 0.
     The same rows and settings give the same trees on any number of cores.
     """
-    spark = training.sparkSession
     scaler = Scaler.fit(training, features)
     if not scaler.n_rows:
         raise ValueError("There are no training rows or no features to fit a model on")
     inputs = [name for name in features if name not in scaler.constant] or list(features)
 
+    is_large = large_forest.suits(scaler.n_rows, len(inputs), settings)
+    nodes, shares = (_fit_large if is_large else _fit_small)(training, scaler, inputs, settings)
+    importances = {name: shares.get(name, 0.0) for name in features}
+    return ImpactModel(scaler, nodes, importances, run_id or new_run_id())
+
+
+def _fit_large(
+    training: DataFrame, scaler: Scaler, inputs: list[str], settings: ForestSettings
+) -> tuple[pa.Table, dict[str, float]]:
+    if unusable := [name for name in inputs if not math.isfinite(scaler.means[name])]:
+        raise ValueError(f"The features of a forest must be finite, unlike {unusable}")
+    borders = large_forest.bin_borders(training, scaler, inputs, settings.max_bins)
+    lot = F.xxhash64(F.lit(settings.seed), *map(quoted, training.columns))
+    scaled = [scaler.scaled(training, name) for name in inputs]
+    nodes = large_forest.grow_trees(training, lot, F.col(LABEL), scaled, borders, settings)
+    return stored_form(nodes, inputs, list(enumerate(borders)), settings.max_depth)
+
+
+def _fit_small(
+    training: DataFrame, scaler: Scaler, inputs: list[str], settings: ForestSettings
+) -> tuple[pa.Table, dict[str, float]]:
+    spark = training.sparkSession
     forest = RandomForestRegressor(
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
@@ -55,10 +83,7 @@ def fit_impact_model(
     with cached(arranged, merge=False) as points:
         fitted = forest.fit(points)
         nodes = _nodes_of(fitted, inputs, points)
-
-    shares = dict(zip(inputs, fitted.featureImportances.toArray().tolist()))
-    importances = {name: shares.get(name, 0.0) for name in features}
-    return ImpactModel(scaler, nodes, importances, run_id or new_run_id())
+    return nodes, dict(zip(inputs, fitted.featureImportances.toArray().tolist()))
 
 
 def _count_tasks(n_rows: int) -> int:
