@@ -22,6 +22,7 @@ _ALL = "all"
 _DRAFT = "-draft"
 _COMMITTED = "_COMMITTED"
 _MOST_VERSIONS = 12
+_WRITERS_PER_FOLDER = 4
 
 
 class KeyedTable:
@@ -143,11 +144,23 @@ class KeyedTable:
             placed = rows.withColumn(_BUCKET, self._bucket(n_buckets))
             partitions = [*partitions, _BUCKET]
         if partitions:
-            placed = placed.hint("rebalance", *map(F.col, partitions))
+            placed = self._gathered(placed, partitions)
         writer = placed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{name}", mode="append", partitionBy=partitions)
         return name
 
+    def _gathered(self, rows: DataFrame, partitions: list[str]) -> DataFrame:
+        """Bring each folder's rows together, or every task would write a file into every folder.
+
+        Rebalancing needs adaptive execution, which Spark turns off in the batches of a stream with
+        state. There, a table's other keys deal a folder over a few tasks, in case it is a hot one.
+        """
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return rows.hint("rebalance", *map(F.col, partitions))
+        others = [key for key in self.keys if key not in (self.bucket_by, *partitions)]
+        writer = [F.pmod(F.xxhash64(*others), F.lit(_WRITERS_PER_FOLDER))] if others else []
+        return rows.repartition(*partitions, *writer)
+
     def _read(
         self, versions: list[str], schema: StructType | None = None, only: DataFrame | None = None
     ) -> DataFrame:

@@ -1,16 +1,18 @@
 """Hold report requests until the box score of their match arrives."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopmill.jobs.workspace import Workspace
+from hoopmill.operators.joins import look_up
 from hoopmill.operators.lines import rated_rows
 from hoopmill.sources.keyed_table import KeyedTable
-from hoopmill.streaming.memory import meet
 from hoopmill.streaming.runner import for_each_batch
 from hoopmill.streaming.sources import relay
 
 _REQUEST = ["request_id", "match_id", "requested_at"]
+# A match's requests are dealt over as many lanes as a long has bits to mark those in use.
+_LANES = 64
 
 
 def await_match_data(
@@ -22,25 +24,59 @@ def await_match_data(
     ``waiting``. It stands as ``no_data`` at its deadline, and is answered anew when the match turns
     up. A watermarked join would lose rows read late, and would never answer the last requests.
 
-    A first stream follows each match's earliest load. A second keeps the requests in its state,
-    where they meet those times, so neither reads a stored table.
+    A first stream follows each match's earliest load, and the lanes in which it has requests. A
+    second keeps each lane's requests in its state, and is told of a load only where one is held.
+    Neither reads a stored table.
     """
     answers = workspace.table("request_answers", "request_id", bucket_by="match_id")
-    loads = rated_rows(box_scores, "loaded_at").withColumnRenamed("loaded_at", "ready_at")
-    ready_times = relay(_earliest(loads, "match_id"), workspace, "match_ready_times")
-    asked = requests.select(*_REQUEST)
-    due = asked.unionByName(meet(asked, ready_times, "match_id"), allowMissingColumns=True)
+    news = relay(_with_match_state(requests, box_scores), workspace, "request_news", _by_lane)
+    lanes = news.groupBy("match_id", "lane").agg(
+        F.min("ready_at").alias("ready_at"), F.collect_set("request").alias("requests")
+    )
 
-    # A match's time only ever falls, so the least in a batch is the least so far.
     def store(batch: DataFrame) -> None:
-        answers.upsert(_answer(_earliest(batch, *_REQUEST), patience_hours))
+        age = F.rank().over(Window.partitionBy("request_id").orderBy(F.desc("read_at")))
+        held = batch.select("match_id", "ready_at", F.inline("requests")).withColumn("age", age)
+        answers.upsert(_answer(held.where("age = 1"), patience_hours).distinct())
 
-    for_each_batch(due, answers, store, progress="_waiting_progress", mode="append")
+    for_each_batch(lanes, answers, store, progress="_lanes_progress")
     return answers
 
 
-def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.min("ready_at").alias("ready_at"))
+def _with_match_state(requests: DataFrame, box_scores: DataFrame) -> DataFrame:
+    """A batch's requests, and a row for each match that it touches and that has its data."""
+    read_at = F.unix_millis(F.current_timestamp()).alias("read_at")
+    asked = requests.select(
+        "match_id",
+        F.pmod(F.hash("request_id"), F.lit(_LANES)).alias("lane"),
+        F.struct("request_id", "requested_at", read_at).alias("request"),
+    )
+    loads = rated_rows(box_scores, "loaded_at").select("match_id", "loaded_at", read_at)
+    matches = (
+        loads.unionByName(asked.drop("request"), allowMissingColumns=True)
+        .where(F.col("match_id").isNotNull())
+        .groupBy("match_id")
+        .agg(
+            F.min("loaded_at").alias("ready_at"),
+            F.bit_or(F.expr("shiftleft(1L, lane)")).alias("lanes"),
+            F.max("read_at").alias("read_at"),
+        )
+        .where(F.col("ready_at").isNotNull())
+    )
+    to_tell = F.when(F.col("read_at") >= read_at, F.col("lanes")).alias("lanes_to_tell")
+    ready = matches.select("match_id", "ready_at", to_tell)
+    return asked.unionByName(ready, allowMissingColumns=True)
+
+
+def _by_lane(batch: DataFrame) -> DataFrame:
+    """New requests with their match's ready time, and a new load's for each lane in use."""
+    ready, asked = batch.where("lane IS NULL"), batch.where("lane IS NOT NULL")
+    times = ready.select("match_id", "ready_at")
+    arrived = look_up(asked.select("match_id", "lane", "request"), times, ["match_id"])
+    lanes = F.filter(F.lit(list(range(_LANES))), lambda lane: F.getbit("lanes_to_tell", lane) == 1)
+    loaded = ready.where("lanes_to_tell IS NOT NULL")
+    told = loaded.select("match_id", "ready_at", F.explode(lanes).alias("lane"))
+    return arrived.unionByName(told, allowMissingColumns=True)
 
 
 def _answer(requests: DataFrame, patience_hours: int) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hoopmill.runtime import Scratch, materialize, shared_folder, small_table
 from hoopmill.sources import keyed_table
 from hoopmill.sources.whole_files import read_files, write_files
+from hoopmill.streaming.runner import catch_up
 from tests.builders import line, table
 
 
@@ -149,3 +150,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_stream_with_state_writes_one_file_into_each_bucket(arrive, workspace):
+    stored = workspace.table("t", "match_id", bucket_by="match_id")
+    lines = arrive("box_scores", *(line(str(number), 0, "A", 1) for number in range(200)))
+    catch_up(lines.groupBy("match_id").count(), stored)
+    folders = [path.parent for path in Path(stored.path).rglob("*.parquet")]
+    assert len(folders) == len(set(folders)) == 4
+    assert stored.read().count() == 200

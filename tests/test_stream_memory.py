@@ -99,3 +99,19 @@ def test_narrowing_keeps_the_wanted_keys_with_or_without_a_broadcast(
     for wanted, expected in ((["7", "é", "7", None], ["7", "7", "é"]), ([], [])):
         found = joins.narrowed_to(stored, keys(*wanted), "key").collect()
         assert sorted(row.key for row in found) == expected
+
+
+def test_a_load_is_passed_on_only_where_requests_wait(spark, arrive, workspace):
+    def answer(asked, matches):
+        loads = [line(match, 0, "A", 1, loaded_at=day(0.5)) for match in matches]
+        streams = arrive("report_requests", *asked), arrive("box_scores", *loads)
+        stored = requests.await_match_data(*streams, workspace)
+        written_last = stored.read_versions(stored.live_versions()[-1:])
+        return dict(written_last.select("request_id", "outcome").collect())
+
+    asked = [request(number, "hot") for number in range(500)] + [request(500, "rare")]
+    assert answer(asked, []) == dict.fromkeys(range(501), "no_data")
+    assert answer([], ["hot", "rare", *map(str, range(200))]) == dict.fromkeys(range(501), "waited")
+    assert answer([request(501, "7")], []) == {501: "waited"}
+    passed_on = spark.read.parquet(workspace.path("relays/*/batches/*"))
+    assert {row.match_id for row in passed_on.collect()} == {"hot", "rare", "7"}
