@@ -6,7 +6,7 @@ at most its threshold, and else to ``2n + 1``. ``estimate`` is a node's mean tra
 
 from collections import deque
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,9 @@ NODE_SCHEMA = pa.schema(
     }
 )
 
+_MOST_LEAF_BITS = 512
+_EVERY_LEAF = ~np.uint64(0)
+
 
 def node_table(
     features: list[str],
@@ -49,6 +52,7 @@ class Forest:
         node_no = nodes["node_no"].to_numpy().astype(np.int64)
         address = nodes["tree_no"].to_numpy().astype(np.int64) * 2**32 + node_no
 
+        self._is_leaf = is_leaf
         self._roots = np.flatnonzero(node_no == 1)
         self._depth = int(node_no.max()).bit_length() - 1
         self._estimate = nodes["estimate"].to_numpy()
@@ -82,29 +86,98 @@ class Forest:
     def changes(self, inputs: np.ndarray, substitutes: np.ndarray) -> np.ndarray:
         """How each prediction moves if one input alone is replaced by its substitute.
 
+        ``substitutes`` is shaped like ``inputs``, or is a stack of such, which share most work.
+        """
+        stack = substitutes if substitutes.ndim > inputs.ndim else substitutes[None]
+        change = np.zeros((len(self.features), len(stack), len(inputs)))
+        # An input's rank is the number of its feature's thresholds that it exceeds.
+        ranks = np.empty((len(self.features), 1 + len(stack), len(inputs)), np.intp)
+        last_left_rank = np.zeros(len(self._column), np.intp)
+        for column, values in enumerate(np.concatenate([inputs[None], stack]).transpose(2, 0, 1)):
+            tests = np.flatnonzero((self._column == column) & ~self._is_leaf)
+            borders, last_left_rank[tests] = np.unique(self._threshold[tests], return_inverse=True)
+            ranks[column] = borders.searchsorted(np.fmax(values, -np.inf))
+
+        n_ranks = ranks.max(axis=(1, 2), initial=0) + 1
+        for root, end in pairwise([*self._roots, len(self._column)]):
+            if end - root <= 2 * _MOST_LEAF_BITS:
+                self._add_by_leaf_sets(change, ranks, *self._leaves(root, last_left_rank, n_ranks))
+            else:
+                for place, others in enumerate(stack):
+                    change[:, place] += self._changes_by_detours(root, inputs, others).T
+        by_row = np.ascontiguousarray(change.transpose(1, 2, 0))
+        return by_row.reshape(substitutes.shape) / len(self._roots)
+
+    def _leaves(self, root: int, last_left_rank: np.ndarray, n_ranks: np.ndarray) -> Iterator:
+        """A tree's leaves, and per feature the first rank that leads to each and the one beyond."""
+        node, low, high, found = np.array([root]), np.zeros_like(n_ranks)[None], n_ranks[None], []
+        while len(node):
+            ends = self._is_leaf[node]
+            found.append((node[ends], low[ends], high[ends]))
+            node, low, high = node[~ends], low[~ends], high[~ends]
+            is_tested = self._column[node, None] == np.arange(len(n_ranks))
+            border = (last_left_rank[node, None] + 1).clip(low, high)
+            node = np.concatenate([self._left[node], self._left[node] + 1])
+            low = np.concatenate([low, np.where(is_tested, border, low)])
+            high = np.concatenate([np.where(is_tested, border, high), high])
+        return map(np.concatenate, zip(*found))
+
+    def _add_by_leaf_sets(
+        self,
+        change: np.ndarray,
+        ranks: np.ndarray,
+        leaves: np.ndarray,
+        low: np.ndarray,
+        high: np.ndarray,
+    ) -> None:
+        """Each input allows a set of the tree's leaves, and a row ends in the one that all allow.
+
+        With a bit for each leaf, replacing an input takes one intersection instead of a walk.
+        """
+        word, bit = np.divmod(np.arange(len(leaves)), 64)
+        bits, estimates = np.uint64(1) << bit.astype(np.uint64), self._estimate[leaves]
+        by_rank, own = {}, {}
+        for column in np.flatnonzero(np.ptp(low, axis=0) + np.ptp(high, axis=0)):
+            flips = np.zeros((word[-1] + 1, high[:, column].max() + 1), np.uint64)
+            for border in (low, high):
+                np.bitwise_xor.at(flips, (word, border[:, column]), bits)
+            by_rank[column] = np.bitwise_xor.accumulate(flips, axis=1)
+            own[column] = by_rank[column].take(ranks[column, 0], axis=1, mode="wrap")
+
+        *before, reached = accumulate(own.values(), np.bitwise_and, initial=_EVERY_LEAF)
+        estimate, after = estimates[_only_leaf(reached)] if own else None, _EVERY_LEAF
+        for column in reversed(own):
+            by_others = before.pop() & after
+            for moves, substitute in zip(change[column], ranks[column, 1:]):
+                allowed = by_rank[column].take(substitute, axis=1, mode="wrap")
+                allowed &= by_others
+                moves += _at(estimates, _only_leaf(allowed)) - estimate
+            after = after & own[column]
+
+    def _changes_by_detours(self, root: int, inputs: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """One tree's changes, for a tree with too many leaves to keep a bit for each.
+
         A row leaves its path only at a node where the substitute would turn the other way, so only
         such rows are walked again, and only from there.
         """
-        values, row_start = _flatten(inputs)
-        others, change = substitutes.ravel(), np.zeros(inputs.size)
-        for root in self._roots:
-            path = list(self._path(root, values, row_start))
-            fork = np.full(inputs.size, -1)
-            for node, child in reversed(list(pairwise(path))):
-                cell = row_start + self._column[node]
-                detour = self._child(node, others[cell])
-                strays = np.flatnonzero(detour != child)
-                fork[cell[strays]] = detour[strays]
-
-            replaced = np.flatnonzero(fork >= 0)
-            node, row = fork[replaced], replaced // max(len(self.features), 1)
-            start = row_start[row]
-            for _ in range(self._depth - 1):
-                cell = start + _at(self._column, node)
-                value = np.where(cell == replaced, _at(others, cell), _at(values, cell))
-                node = self._child(node, value)
-            change[replaced] += self._estimate[node] - self._estimate[path[-1][row]]
-        return change.reshape(inputs.shape) / len(self._roots)
+        (values, row_start), others = _flatten(inputs), others.ravel()
+        path = list(self._path(root, values, row_start))
+        fork, change = np.full(inputs.size, -1), np.zeros(inputs.size)
+        for node, child in reversed(list(pairwise(path))):
+            cell = row_start + self._column[node]
+            detour = self._child(node, others[cell])
+            strays = np.flatnonzero(detour != child)
+            fork[cell[strays]] = detour[strays]
+
+        replaced = np.flatnonzero(fork >= 0)
+        node, row = fork[replaced], replaced // max(len(self.features), 1)
+        start = row_start[row]
+        for _ in range(self._depth - 1):
+            cell = start + _at(self._column, node)
+            value = np.where(cell == replaced, _at(others, cell), _at(values, cell))
+            node = self._child(node, value)
+        change[replaced] = self._estimate[node] - self._estimate[path[-1][row]]
+        return change.reshape(inputs.shape)
 
     def _path(self, root: int, values: np.ndarray, row_start: np.ndarray) -> Iterator[np.ndarray]:
         """The node of one tree that every row stands on, at the start and after each step."""
@@ -123,5 +196,14 @@ def _at(array: np.ndarray, places: np.ndarray) -> np.ndarray:
     return array.take(places, mode="wrap")
 
 
+def _only_leaf(words: np.ndarray) -> np.ndarray:
+    """The place of the one bit that is set in each column of 64-bit words."""
+    zeros_below = np.bitwise_count(words - np.uint64(1)).astype(np.uint16)
+    place = zeros_below[-1]
+    for zeros in zeros_below[-2::-1]:
+        place = zeros + (zeros >> 6) * place
+    return place.astype(np.intp)
+
+
 def _flatten(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]

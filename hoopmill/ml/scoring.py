@@ -115,8 +115,8 @@ def permutation_errors(
         for batch in batches:
             inputs, labels = as_matrix(batch["inputs"]), batch[LABEL].to_numpy()
             miss = (forest.predict(inputs) - labels)[:, None]
-            donors = (np.roll(inputs, distance + 1, axis=0) for distance in range(shuffles))
-            moves = (forest.changes(inputs, substitutes) for substitutes in donors)
+            donors = [np.roll(inputs, distance + 1, axis=0) for distance in range(shuffles)]
+            moves = forest.changes(inputs, np.stack(donors))
             added = sum((np.abs(miss + move) - np.abs(miss)).sum(axis=0) for move in moves)
             sums = pa.array([added / shuffles], pa.list_(pa.float64()))
             yield pa.record_batch({"error": [np.abs(miss).sum()], "added": sums})

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from hoopmill.ml.forest import Forest
+from hoopmill.ml.forest import Forest, node_table
 from hoopmill.ml.model import load_model
 from hoopmill.sources.tables import read_table
 from tests.builders import day, points_model, table
@@ -54,3 +54,23 @@ def test_a_missing_or_empty_model_cannot_be_loaded(spark):
     hollow = {"run_id": "r", "saved_at": day(0), "features": [], "nodes": []}
     with pytest.raises(ValueError, match="nodes"):
         load_model(table(spark, "saved_models", [hollow]))
+
+
+@pytest.mark.parametrize("depths", [(0,), (0, 1, 3, 8, 10)])
+def test_a_stack_of_substitutes_is_judged_at_once_by_trees_of_any_size(depths):
+    chance = np.random.default_rng(12)
+    places = [(tree, n, n < 2**d) for tree, d in enumerate(depths) for n in range(1, 2 << d)]
+    tree_no, node_no, splits = map(np.array, zip(*places))
+    tested = np.where(splits, chance.integers(0, 6, len(places)), -1)
+    thresholds, estimates = chance.normal(size=(2, len(places))).round(1)
+    forest = Forest(node_table(list("abcdef"), tree_no, node_no, tested, thresholds, estimates))
+
+    values = chance.normal(size=(4, 300, len(forest.features))).round(1)
+    values[chance.random(values.shape) < 0.02] = np.nan
+    inputs, stack = values[0], values[1:]
+    for substitutes, changes in zip(stack, forest.changes(inputs, stack), strict=True):
+        for column in range(len(forest.features)):
+            replaced = inputs.copy()
+            replaced[:, column] = substitutes[:, column]
+            expected = forest.predict(replaced) - forest.predict(inputs)
+            assert changes[:, column] == pytest.approx(expected, abs=1e-9)
