@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoopmill.functions.file_names import is_match_file
-from hoopmill.runtime import materialize, shuffle_width
+from hoopmill.runtime import SessionSetting, materialize, shuffle_width
 from hoopmill.sources.filesystem import locate, write_text
 from hoopmill.sources.hadoop_files import LISTING, list_folder, pages_of, read_bodies, write_bodies
 from hoopmill.sources.task_folders import TaskFolder, reach_folder
@@ -25,6 +25,7 @@ _ENTRY = pa.struct({"file_name": pa.string(), "changed_ns": pa.int64(), "length"
 # Opening a file takes about as long as reading so many bytes.
 _OPEN_COST = 2**18
 _BATCH_BYTES = 2**24
+_WRITE_BATCH_BYTES = 2**21
 _LANE_FILES = 100_000
 
 
@@ -131,7 +132,11 @@ def write_files(files: DataFrame, path: str) -> None:
             yield batch.select(["file_name"])
 
     named_bodies = files.select("file_name", F.col("body").cast("binary"))
-    named_bodies.mapInArrow(write, "file_name string").write.save(format="noop", mode="append")
+    written = named_bodies.mapInArrow(write, "file_name string")
+    # By default a batch holds thousands of whole files, and a worker several copies of it.
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with SessionSetting(files.sparkSession, batch_bytes, str(_WRITE_BATCH_BYTES)):
+        written.write.save(format="noop", mode="append")
 
 
 def _folder_of(spark: SparkSession, path: str) -> str:

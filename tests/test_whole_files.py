@@ -178,3 +178,22 @@ def test_matches_enter_the_table_only_with_their_exports(spark, workspace, stop_
     stored = {f"match_{row.match_id}.csv" for row in workspace.box_scores.read().collect()}
     assert stored == {path.name for path in Path(workspace.match_csvs).iterdir()}
     assert len(stored) == 3 and not workspace.box_scores.drafts()
+
+
+def test_a_writing_task_is_handed_few_files_at_a_time(spark, tmp_path, monkeypatch):
+    body = F.repeat(F.format_string("%04d", "id"), 2**15).alias("body")
+    name = F.col("id").cast("string").alias("file_name")
+    files = spark.range(100, numPartitions=1).select(name, body)
+    map_in_arrow = type(files).mapInArrow
+
+    def bounded(rows, function, schema):
+        def checked(batch):
+            if batch.nbytes > 2**22:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            return batch
+
+        return map_in_arrow(rows, lambda batches: function(map(checked, batches)), schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", bounded)
+    whole_files.write_files(files, str(tmp_path))
+    assert [path.stat().st_size for path in tmp_path.iterdir()] == [2**17 + 1] * 100
