@@ -6,17 +6,20 @@ before they drop the copies, so that the shuffle is narrow and copies merge befo
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopmill.functions import metrics
 from hoopmill.functions.columns import numeric_columns, quoted
 from hoopmill.operators.ranking import top_k
+from hoopmill.sources.filesystem import input_bytes
 
 LINE_KEY = ["match_id", "team_key", "row_pos"]
 DOCUMENT_ORDER = ["team_key", "row_pos"]
 TEAM_ROW_POS = -1
 
+_MOST_HASHED_BYTES = 16 * 2**20
+
 
 def with_metrics(box_scores: DataFrame) -> DataFrame:
     """Add ``possessions``, ``off_efficiency`` and ``player_impact`` to every row."""
@@ -45,9 +48,17 @@ def rated_lines(box_scores: DataFrame, *columns: str) -> DataFrame:
 
 
 def drop_copies(rows: DataFrame) -> DataFrame:
-    """Each row once. Rows with the same key are copies, so their numbers need not be compared."""
+    """Each row once. Rows with the same key are copies, so their numbers need not be compared.
+
+    ``dropDuplicates`` needs no sort, but adds a flag to every number, which nearly doubles a row of
+    statistics. So the copies in a large table are ranked, which holds and shuffles a row as it is.
+    """
     numbers = ("double", "map<string,double>")
-    return rows.dropDuplicates([name for name, kind in rows.dtypes if kind not in numbers])
+    keys = [name for name, kind in rows.dtypes if kind not in numbers]
+    if rows.isStreaming or input_bytes(rows) <= _MOST_HASHED_BYTES:
+        return rows.dropDuplicates(keys)
+    copy_no = F.row_number().over(Window.partitionBy(*map(quoted, keys)).orderBy(quoted(keys[0])))
+    return rows.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1).drop("_copy_no")
 
 
 def team_rows(box_scores: DataFrame, *columns: str) -> DataFrame:
