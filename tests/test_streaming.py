@@ -221,3 +221,14 @@ def test_a_waiting_request_is_released_after_a_restart(arrive, workspace, crash_
     expected = [(1, "waited", day(0.5)), (2, "immediate", day(3)), (3, "no_data", day(0))]
     assert shown(stored, "request_id", "outcome", "answered_at") == expected
     assert shown(stored, "waiting") == [(False,)] * 3
+
+
+def files_per_folder(stored):
+    folders = [path.parent for path in Path(stored.path).rglob("*.parquet")]
+    return {folders.count(folder) for folder in folders}
+
+
+def test_a_batch_of_matches_adds_one_file_to_each_folder(arrive, workspace):
+    files = [delivery(number, f"data_{number}_2021.json", document()) for number in range(60)]
+    stored = match_files.ingest_arrivals(arrive("match_files", *files), workspace)
+    assert files_per_folder(stored) == {1}
