@@ -232,3 +232,8 @@ def test_a_batch_of_matches_adds_one_file_to_each_folder(arrive, workspace):
     files = [delivery(number, f"data_{number}_2021.json", document()) for number in range(60)]
     stored = match_files.ingest_arrivals(arrive("match_files", *files), workspace)
     assert files_per_folder(stored) == {1}
+
+
+def test_a_large_experiment_is_written_by_a_few_tasks(arrive, workspace):
+    runs = arrive("model_runs", *(run(str(number), 0.9, number) for number in range(100)))
+    assert files_per_folder(monitoring.monitor_drift(runs, workspace)) in ({2}, {3}, {4})
