@@ -3,7 +3,7 @@
 import pytest
 
 from hoopmill.operators import lines
-from hoopmill.plans import training
+from hoopmill.plans import data_quality, training
 from hoopmill.runtime import small_table
 from tests.comparison import assert_same_rows
 
@@ -28,3 +28,7 @@ def test_the_first_row_of_a_key_stays_whole(spark):
 
 def test_the_training_matrix_keeps_no_flag_beside_each_number(spark, data_dir, capsys):
     assert_copies_are_ranked(training.training_matrix(spark, data_dir), capsys)
+
+
+def test_reconciling_totals_keeps_no_flag_beside_each_number(spark, data_dir, capsys):
+    assert_copies_are_ranked(data_quality.reconcile_team_totals(spark, data_dir), capsys)
