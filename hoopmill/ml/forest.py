@@ -4,8 +4,8 @@ Each tree starts at node 1. A node with a feature leads from ``n`` to ``2n`` if
 at most its threshold, and else to ``2n + 1``. ``estimate`` is a node's mean training label.
 """
 
-from collections import deque
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -22,6 +22,10 @@ NODE_SCHEMA = pa.schema(
     }
 )
 
+_MOST_TOP_LEVELS = 9
+# Comparing every row with this many cuts costs about as much as one step of a walk.
+_CUTS_PER_STEP = 12
+_MOST_CUTS = 2**13
 _MOST_LEAF_BITS = 512
 _EVERY_LEAF = ~np.uint64(0)
 
@@ -69,8 +73,16 @@ class Forest:
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The mean of the leaves reached. Trees are added in order, so equal rows tie exactly."""
         values, row_start = _flatten(inputs)
-        leaves = (deque(self._path(root, values, row_start), maxlen=1)[0] for root in self._roots)
-        return sum(self._estimate[leaf] for leaf in leaves) / len(self._roots)
+        total = np.zeros(len(inputs))
+        for node in self._tops.reached(inputs):
+            for _ in range(self._depth - self._tops.depth):
+                node = self._child(node, _at(values, row_start + _at(self._column, node)))
+            total += _at(self._estimate, node)
+        return total / len(self._roots)
+
+    @cached_property
+    def _tops(self) -> "_TreeTops":
+        return _TreeTops(self._roots, self._left, self._column, self._threshold, self._depth)
 
     def contributions(self, inputs: np.ndarray) -> np.ndarray:
         """How far each feature moved each prediction from the baseline; NaN if never tested."""
@@ -191,6 +203,59 @@ class Forest:
         return _at(self._left, node) + (value > _at(self._threshold, node))
 
 
+class _TreeTops:
+    """The upper levels of all trees, for as long as these share few enough cuts.
+
+    Rows are compared once with each cut, and then pass the nodes as sets of bits, 64 at a time.
+    A level lists all left children and then all right ones, so each turn is one bit of a row's
+    place in the last level. A leaf is its own left child, and no row turns right there.
+    """
+
+    def __init__(
+        self,
+        roots: np.ndarray,
+        left: np.ndarray,
+        column: np.ndarray,
+        threshold: np.ndarray,
+        tree_depth: int,
+    ):
+        borders, border_no = np.unique(threshold, return_inverse=True)
+        cut = column * len(borders) + border_no
+        node, levels, cuts = roots[:, None], [], np.empty(0, np.intp)
+        while len(levels) < min(tree_depth, _MOST_TOP_LEVELS):
+            more = np.union1d(cuts, cut[node])
+            if len(more) > min(len(cuts) + _CUTS_PER_STEP * len(roots), _MOST_CUTS):
+                break
+            cuts, levels = more, [*levels, cut[node]]
+            node = np.hstack([left[node], left[node] + (left[node] != node)])
+        self.depth, self._ends = len(levels), node
+        self._cuts_of_levels = [cuts.searchsorted(level) for level in levels]
+        self._columns, self._thresholds = cuts // len(borders), borders[cuts % len(borders)]
+
+    def reached(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the node that every row stands on after ``depth`` steps."""
+        n_rows, n_words = len(inputs), -(-len(inputs) // 64)
+        by_feature = np.zeros((inputs.shape[1], 64 * n_words))
+        by_feature[:, :n_rows] = inputs.T
+        goes_right = np.empty((len(self._columns), n_words), np.uint64)
+        for bits, column, threshold in zip(goes_right, self._columns, self._thresholds):
+            bits[:] = np.packbits(by_feature[column] > threshold).view(np.uint64)
+
+        row_sets = np.empty((2**self.depth, n_words), np.uint64)
+        turns = np.empty((self.depth, n_words), np.uint64)
+        worths = (1 << np.arange(self.depth, dtype=np.uint16))[:, None]
+        for ends, *levels in zip(self._ends, *self._cuts_of_levels):
+            row_sets[0] = ~np.uint64(0)
+            for turn, cuts in zip(turns, levels):
+                left, right = row_sets[: len(cuts)], row_sets[len(cuts) : 2 * len(cuts)]
+                goes_right.take(cuts, axis=0, out=right, mode="wrap")
+                right &= left
+                left ^= right
+                np.bitwise_or.reduce(right, out=turn)
+            bits = np.unpackbits(turns.view(np.uint8), axis=1, count=n_rows)
+            yield _at(ends, (bits * worths).sum(axis=0, dtype=np.uint16))
+
+
 def _at(array: np.ndarray, places: np.ndarray) -> np.ndarray:
     """``array[places]`` for places known to be in range; this mode skips a slow bounds check."""
     return array.take(places, mode="wrap")
