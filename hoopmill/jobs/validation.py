@@ -24,7 +24,7 @@ from hoopmill.jobs.training import (
 )
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.ml.features import LABEL, feature_names
-from hoopmill.ml.fitting import fit_impact_model
+from hoopmill.ml.fitting import fit_impact_model, fit_impact_models
 from hoopmill.ml.model import DEFAULT_SETTINGS, ForestSettings, ImpactModel, utc_now
 from hoopmill.ml.scoring import PREDICTION, accuracy_of, score
 from hoopmill.ml.splits import TEST_PERCENT, bucket
@@ -65,8 +65,7 @@ def tune_forest(
     with split_examples(box_scores) as examples:
         features, training = feature_names(examples), training_part(examples)
         validates = F.col("bucket_no") < TEST_PERCENT + VALIDATION_PERCENT
-        fit = partial(fit_impact_model, training.where(~validates), features)
-        models = concurrently(spark, [partial(fit, settings) for settings in grid], at_once=2)
+        models = fit_impact_models(training.where(~validates), features, grid)
         n_fit = models[0].scaler.n_rows
         trials = _measure(training.where(validates), models)
         scores = [-math.inf if trial.r2 is None else trial.r2 for trial in trials]

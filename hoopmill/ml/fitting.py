@@ -7,6 +7,10 @@ others. Both follow the same settings, but each draws its own bootstrap samples
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +23,10 @@ from hoopmill.functions.columns import quoted
 from hoopmill.ml import large_forest
 from hoopmill.ml.features import LABEL
 from hoopmill.ml.forest import node_table
-from hoopmill.ml.model import DEFAULT_SETTINGS, ForestSettings, ImpactModel, new_run_id
+from hoopmill.ml.model import DEFAULT_SETTINGS, ForestSettings, ImpactModel
 from hoopmill.ml.scaler import Scaler
 from hoopmill.ml.tree_levels import stored_form
-from hoopmill.runtime import cached, heap_mb_per_task, new_folder
+from hoopmill.runtime import cached, concurrently, heap_mb_per_task, new_folder
 
 # Every task sends a histogram for every node, so few rows are better off in few tasks.
 _FIRST_TASKS, _ROWS_PER_FIRST_TASK = 8, 20_000
@@ -43,27 +47,53 @@ def fit_impact_model(
     Constant features can't be split on, so they are left out of the fit and get importance 0.
     The same rows and settings give the same trees on any number of cores.
     """
+    [model] = fit_impact_models(training, features, [settings])
+    return replace(model, run_id=run_id) if run_id else model
+
+
+def fit_impact_models(
+    training: DataFrame, features: Sequence[str], grid: Sequence[ForestSettings]
+) -> list[ImpactModel]:
+    """``fit_impact_model`` for each of several settings, doing the work that they share once."""
     scaler = Scaler.fit(training, features)
     if not scaler.n_rows:
         raise ValueError("There are no training rows or no features to fit a model on")
     inputs = [name for name in features if name not in scaler.constant] or list(features)
 
-    is_large = large_forest.suits(scaler.n_rows, len(inputs), settings)
-    nodes, shares = (_fit_large if is_large else _fit_small)(training, scaler, inputs, settings)
-    importances = {name: shares.get(name, 0.0) for name in features}
-    return ImpactModel(scaler, nodes, importances, run_id or new_run_id())
+    large = [own for own in grid if large_forest.suits(scaler.n_rows, len(inputs), own)]
+    small = [own for own in grid if own not in large]
+    fits = [partial(_fit_small, training, scaler, inputs, own) for own in small]
+    fitted = dict(zip(small, concurrently(training.sparkSession, fits, at_once=2)))
+    draws_and_bins = attrgetter("seed", "max_bins")
+    for _, alike in groupby(sorted(large, key=draws_and_bins), draws_and_bins):
+        fitted |= _fit_large(training, scaler, inputs, list(alike))
+    return [
+        ImpactModel(scaler, nodes, {name: shares.get(name, 0.0) for name in features})
+        for nodes, shares in map(fitted.get, grid)
+    ]
 
 
 def _fit_large(
-    training: DataFrame, scaler: Scaler, inputs: list[str], settings: ForestSettings
-) -> tuple[pa.Table, dict[str, float]]:
+    training: DataFrame, scaler: Scaler, inputs: list[str], grid: list[ForestSettings]
+) -> dict[ForestSettings, tuple[pa.Table, dict[str, float]]]:
+    """Forests that differ only in size and depth, from one growth.
+
+    A split depends neither on other trees nor on the levels below it, so each forest is exactly
+    the upper levels of the first trees of the largest.
+    """
     if unusable := [name for name in inputs if not math.isfinite(scaler.means[name])]:
         raise ValueError(f"The features of a forest must be finite, unlike {unusable}")
-    borders = large_forest.bin_borders(training, scaler, inputs, settings.max_bins)
-    lot = F.xxhash64(F.lit(settings.seed), *map(quoted, training.columns))
+    n_trees, max_depth = max(own.n_trees for own in grid), max(own.max_depth for own in grid)
+    largest = replace(grid[0], n_trees=n_trees, max_depth=max_depth)
+    borders = large_forest.bin_borders(training, scaler, inputs, largest.max_bins)
+    lot = F.xxhash64(F.lit(largest.seed), *map(quoted, training.columns))
     scaled = [scaler.scaled(training, name) for name in inputs]
-    nodes = large_forest.grow_trees(training, lot, F.col(LABEL), scaled, borders, settings)
-    return stored_form(nodes, inputs, list(enumerate(borders)), settings.max_depth)
+    nodes = large_forest.grow_trees(training, lot, F.col(LABEL), scaled, borders, largest)
+    binned = list(enumerate(borders))
+    return {
+        own: stored_form(large_forest.cut_to(nodes, own), inputs, binned, own.max_depth)
+        for own in grid
+    }
 
 
 def _fit_small(
