@@ -29,7 +29,7 @@ from hoopmill.operators.generation import DRY_RUN, ReportWriter, generate_report
 from hoopmill.operators.insights import match_briefs
 from hoopmill.operators.ranking import newest
 from hoopmill.operators.widening import MAX_STATISTICS, widen, with_lower_case_keys
-from hoopmill.runtime import cached, concurrently
+from hoopmill.runtime import cached, concurrently, shuffle_width
 from hoopmill.sources.keyed_table import KeyedTable
 from hoopmill.streaming.runner import for_each_batch
 from hoopmill.streaming.sources import foreign_writes
@@ -105,8 +105,10 @@ def _follow_versions(
             quarantine = partial(workspace.quarantine.upsert, rejected(parsed.where(is_file)))
             concurrently(workspace.spark, [quarantine, partial(store, accepted(standing))])
 
-    # A batch's time is the same when it is repeated. Of two copies of a file, the first read wins.
     files = list_match_files(deliveries.select("file_name", *DELIVERY_ORDER, "body"))
+    # A batch may come in a few packed parts, which would leave most cores idle during the parsing.
+    files = files.repartition(shuffle_width(workspace.spark), "file_id")
+    # A batch's time is the same when it is repeated. Of two copies of a file, the first read wins.
     files = files.withColumn("version", _version(-F.unix_millis(F.current_timestamp())))
     claims = accepted(parse_documents(files, sides)).select("match_id", "version")
     with foreign_writes(workspace, table, files.select("match_id", *DELIVERY_ORDER).schema) as held:
