@@ -4,14 +4,19 @@ The archive may hold a row many times. These operators keep only the columns tha
 before they drop the copies, so that the shuffle is narrow and copies merge before it.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from hoopmill.functions import metrics
 from hoopmill.functions.columns import numeric_columns, quoted
 from hoopmill.operators.ranking import top_k
+from hoopmill.runtime import task_slots
 from hoopmill.sources.filesystem import input_bytes
 
 LINE_KEY = ["match_id", "team_key", "row_pos"]
@@ -19,6 +24,9 @@ DOCUMENT_ORDER = ["team_key", "row_pos"]
 TEAM_ROW_POS = -1
 
 _MOST_HASHED_BYTES = 16 * 2**20
+# In a sort, rows of small numbers take up to twenty times the room that they take in Parquet.
+_INPUT_BYTES_PER_SORT = 8 * 2**20
+_MOST_SHARES = 3
 
 
 def with_metrics(box_scores: DataFrame) -> DataFrame:
@@ -47,20 +55,63 @@ def rated_lines(box_scores: DataFrame, *columns: str) -> DataFrame:
     return drop_copies(rated_rows(box_scores, *columns))
 
 
-def drop_copies(rows: DataFrame) -> DataFrame:
+def drop_copies(rows: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """Each row once. Rows with the same key are copies, so their numbers need not be compared.
 
     ``dropDuplicates`` needs no sort, but adds a flag to every number, which nearly doubles a row of
     statistics. So the copies in a large table are ranked, which holds and shuffles a row as it is.
+
+    Ranking sorts all that a task reads. A table too large for that is dealt over ``sort_tasks``
+    first, by its keys or by those of them that should stay ``together``. That takes a count of each
+    task's rows: if one would be overloaded, copies merge batch by batch before the shuffle.
     """
-    numbers = ("double", "map<string,double>")
-    keys = [name for name, kind in rows.dtypes if kind not in numbers]
+    keys = copy_keys(rows)
     if rows.isStreaming or input_bytes(rows) <= _MOST_HASHED_BYTES:
         return rows.dropDuplicates(keys)
-    copy_no = F.row_number().over(Window.partitionBy(*map(quoted, keys)).orderBy(quoted(keys[0])))
+    if n_tasks := sort_tasks(rows):
+        dealt_by = [*map(quoted, together or keys)]
+        if _overloads_a_task(rows, dealt_by, n_tasks):
+            rows = _merge_in_batches(rows, keys)
+        rows = rows.repartition(n_tasks, *dealt_by)
+    copies = Window.partitionBy(*map(quoted, dict.fromkeys([*together, *keys])))
+    copy_no = F.row_number().over(copies.orderBy(quoted(keys[0])))
     return rows.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1).drop("_copy_no")
 
 
+def copy_keys(rows: DataFrame) -> list[str]:
+    """The columns that tell whether rows are copies: all but the statistics."""
+    return [name for name, kind in rows.dtypes if kind not in ("double", "map<string,double>")]
+
+
+def sort_tasks(rows: DataFrame) -> int:
+    """How many tasks of bounded size it takes to sort a table, or 0 if one per core will do."""
+    n_bytes = input_bytes(rows)
+    n_tasks = math.ceil(n_bytes / _INPUT_BYTES_PER_SORT)
+    is_large = n_bytes > _MOST_HASHED_BYTES and n_tasks > task_slots(rows.sparkSession)
+    return n_tasks if is_large else 0
+
+
+def _overloads_a_task(rows: DataFrame, dealt_by: list[Column], n_tasks: int) -> bool:
+    shares = rows.groupBy(F.pmod(F.hash(*dealt_by), F.lit(n_tasks))).count()
+    return bool(shares.agg(F.max("count") > _MOST_SHARES * F.sum("count") / n_tasks).first()[0])
+
+
+def _merge_in_batches(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of each key in every Arrow batch. Arrow cannot group by nested values."""
+    if not all(isinstance(rows.schema[key].dataType, AtomicType) for key in keys):
+        return rows
+    numbered = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
+    numbered_keys = [new for new, name in zip(numbered.columns, rows.columns) if name in keys]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table(batch).append_column("place", pa.array(np.arange(len(batch))))
+            groups = placed.group_by(numbered_keys, use_threads=False)
+            yield batch.take(np.sort(groups.aggregate([("place", "min")])["place_min"]))
+
+    return numbered.mapInArrow(merge, numbered.schema).toDF(*rows.columns)
+
+
 def team_rows(box_scores: DataFrame, *columns: str) -> DataFrame:
     """The match, the side and the given columns or metrics of the team rows, copies included."""
     totals = box_scores.where(F.col("row_pos") == TEAM_ROW_POS).drop(*player_statistics(box_scores))
