@@ -24,7 +24,7 @@ from hoopmill.operators.documents import (
     statistic_keys,
     without_accepted_bodies,
 )
-from hoopmill.operators.lines import drop_copies, with_metrics
+from hoopmill.operators.lines import with_metrics
 from hoopmill.runtime import cached, concurrently, materialize, spread
 from hoopmill.sources.csv_datasets import read_csv_dataset, write_csv_dataset
 from hoopmill.sources.filed_table import FiledTable
@@ -164,7 +164,7 @@ def start_archive(box_scores: DataFrame, workspace: Workspace) -> None:
     """Store the distinct rows as the archive that corrections go into, unless there is one."""
     if not workspace.archive.exists():
         provenance = {"origin": F.lit("kept"), "file_id": F.lit(None).cast("bigint")}
-        workspace.archive.replace(drop_copies(box_scores).withColumns(provenance))
+        workspace.archive.replace_by_distinct(box_scores.withColumns(provenance))
 
 
 def merge_into_archive(

@@ -1,6 +1,7 @@
 """Upserts on plain Parquet, for clusters that have no table format installed."""
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoopmill.functions.columns import quoted
 from hoopmill.operators.joins import look_up
+from hoopmill.operators.lines import copy_keys, drop_copies, sort_tasks
 from hoopmill.runtime import is_local, small_table
 from hoopmill.sources import filesystem
 
@@ -17,6 +20,7 @@ BUCKETS_SETTING = "spark.hoopmill.keyBuckets"
 
 _VERSION = "_version"
 _BUCKET = "_bucket"
+_WRITER = "_writer"
 _LAYOUT = "_layout.json"
 _ALL = "all"
 _DRAFT = "-draft"
@@ -63,6 +67,10 @@ class KeyedTable:
         """Replace the whole table. Returns ``rows`` as stored."""
         return self._read([self._write(rows, self.live_versions(), n_kept=0)], rows.schema)
 
+    def replace_by_distinct(self, rows: DataFrame) -> None:
+        """Replace the whole table by the rows that ``drop_copies`` keeps."""
+        self._write(rows, self.live_versions(), n_kept=0, distinct=True)
+
     def prepare(self, rows: DataFrame, replace: bool = False) -> "Draft":
         """Store an upsert or a replacement that counts only once it is committed."""
         versions = self.live_versions() if replace else self._tidied_versions()
@@ -131,7 +139,12 @@ class KeyedTable:
         self._write(self._read(versions[first:]), versions, n_kept=first)
 
     def _write(
-        self, rows: DataFrame, versions: list[str], n_kept: int | str = _ALL, suffix: str = ""
+        self,
+        rows: DataFrame,
+        versions: list[str],
+        n_kept: int | str = _ALL,
+        suffix: str = "",
+        distinct: bool = False,
     ) -> str:
         number = _number(versions[-1]) + 1 if versions else 1
         name = f"{_VERSION}={number:010d}-{n_kept}-{uuid.uuid4().hex[:8]}{suffix}"
@@ -143,7 +156,9 @@ class KeyedTable:
         if self.bucket_by:
             placed = rows.withColumn(_BUCKET, self._bucket(n_buckets))
             partitions = [*partitions, _BUCKET]
-        if partitions:
+        if distinct:
+            placed = self._gathered_once_each(placed, partitions, n_buckets)
+        else:
             placed = self._gathered(placed, partitions)
         writer = placed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{name}", mode="append", partitionBy=partitions)
@@ -155,12 +170,27 @@ class KeyedTable:
         Rebalancing needs adaptive execution, which Spark turns off in the batches of a stream with
         state. There, a table's other keys deal a folder over a few tasks, in case it is a hot one.
         """
+        if not partitions:
+            return rows
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
             return rows.hint("rebalance", *map(F.col, partitions))
         others = [key for key in self.keys if key not in (self.bucket_by, *partitions)]
         writer = [F.pmod(F.xxhash64(*others), F.lit(_WRITERS_PER_FOLDER))] if others else []
         return rows.repartition(*partitions, *writer)
 
+    def _gathered_once_each(
+        self, rows: DataFrame, partitions: list[str], n_buckets: int
+    ) -> DataFrame:
+        """``_gathered`` without copies. Copies share a folder, so one shuffle can serve both ends.
+
+        That takes several writers for each folder, which only a large table is worth.
+        """
+        if not (self.bucket_by and (n_tasks := sort_tasks(rows))):
+            return self._gathered(drop_copies(rows), partitions)
+        n_writers = _WRITERS_PER_FOLDER * math.ceil(n_tasks / n_buckets)
+        writer = F.pmod(F.xxhash64(*map(quoted, copy_keys(rows))), F.lit(n_writers))
+        return drop_copies(rows.withColumn(_WRITER, writer), [*partitions, _WRITER]).drop(_WRITER)
+
     def _read(
         self, versions: list[str], schema: StructType | None = None, only: DataFrame | None = None
     ) -> DataFrame:
