@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from hoopmill.functions.columns import quoted
 from hoopmill.operators.joins import look_up
 from hoopmill.operators.lines import copy_keys, drop_copies, sort_tasks
-from hoopmill.runtime import is_local, small_table
+from hoopmill.runtime import SessionSetting, is_local, small_table, task_slots
 from hoopmill.sources import filesystem
 
 BUCKETS_SETTING = "spark.hoopmill.keyBuckets"
@@ -27,6 +27,7 @@ _DRAFT = "-draft"
 _COMMITTED = "_COMMITTED"
 _MOST_VERSIONS = 12
 _WRITERS_PER_FOLDER = 4
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class KeyedTable:
@@ -197,7 +198,9 @@ class KeyedTable:
         schema = (schema or self._all_columns(versions)).toNullable()
         stored = StructType(list(schema)).add(_VERSION, "string").add(_BUCKET, "integer")
         folders = (filesystem.literal_path(f"{self.path}/{name}") for name in versions)
-        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+        # Left to itself, Spark starts a task for every bucket's folder, only to list a few files.
+        with SessionSetting(self.spark, _LISTING_TASKS, str(task_slots(self.spark))):
+            rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
         if only is not None:
             if self.bucket_by in only.columns:
                 touched = only.select(self._bucket(self._count_buckets(versions))).distinct()
