@@ -10,3 +10,16 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         vectors = vectors.combine_chunks()
     values = vectors.flatten().to_numpy()
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
+def map_entries(maps: pa.MapArray) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """The row number, the key and the value of each entry in an Arrow column of maps."""
+    offsets = maps.offsets.to_numpy()
+    own = slice(offsets[0], offsets[-1])
+    return np.repeat(np.arange(len(maps)), np.diff(offsets)), maps.keys[own], maps.items[own]
+
+
+def as_maps(row: np.ndarray, keys: pa.Array, values: pa.Array, is_null: np.ndarray) -> pa.MapArray:
+    """Undo ``map_entries``. ``is_null`` tells for every row whether it has no map at all."""
+    offsets = row.searchsorted(np.arange(len(is_null) + 1)).astype(np.int32)
+    return pa.MapArray.from_arrays(pa.array(offsets, mask=np.append(is_null, False)), keys, values)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _MOST_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_ENTRY = 64
+_SIEVE_WORDS = 2**18
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -34,3 +35,18 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
         keys = F.broadcast(keys)
     in_range = table.where(F.col(key).between(F.lit(least), F.lit(greatest)))
     return in_range.join(keys, key, "left_semi")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may occur in ``wanted``, and those whose keys surely do not.
+
+    Neither is shuffled. Each wanted key sets a bit in a broadcast table of bounded size, so more
+    keys only let more of the other rows into the first part. The keys must have the same types on
+    both sides. Null keys count as equal.
+    """
+    lot = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(lot, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(lot, F.lit(64)).cast("int"))
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")

@@ -8,10 +8,14 @@ name is taken gets a column under another, and the statistics that get no column
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import chain, count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from hoopmill.functions.batches import as_maps, map_entries
 from hoopmill.functions.columns import OVERFLOW, quoted, text_array
 from hoopmill.functions.metrics import PLAYER_PREFIX, TEAM_PREFIX
 
@@ -123,25 +127,25 @@ def with_lower_case_keys(rows: DataFrame, preferred: Sequence[str] = ()) -> Data
 
     Where keys of one row would become equal, a ``preferred`` spelling takes the name, or else the
     first by code point. The others stay as written, with the suffix ``_OtherCase``.
-    """
-
-    def claim(entry: Column) -> Column:
-        return F.struct(
-            F.lower(entry["key"]).alias("name"),
-            (~entry["key"].isin(*preferred)).alias("gives_way"),
-            entry.alias("entry"),
-        )
 
-    def settle(own: Column, place: Column) -> Column:
-        is_taken = F.get("_claims", place - 1)["name"] == own["name"]
-        aside = F.concat(own["entry"]["key"], F.lit("_OtherCase"))
-        return F.struct(F.when(is_taken, aside).otherwise(own["name"]), own["entry"]["value"])
+    Rows share most of their keys, so each spelling is lowered and ranked once for a whole batch.
+    """
 
-    return (
-        rows.withColumn("_claims", F.sort_array(F.transform(F.map_entries("stats"), claim)))
-        .withColumn("stats", F.map_from_entries(F.transform("_claims", settle)))
-        .drop("_claims")
-    )
+    @F.arrow_udf("map<string, double>")
+    def lower_keys(stats: pa.Array) -> pa.Array:
+        row, keys, values = map_entries(stats)
+        spellings = keys.unique().to_pylist()
+        spellings.sort(key=lambda key: (key.lower(), key not in preferred, key))
+        names = pa.array([key.lower() for key in spellings], pa.string())
+        asides = pa.array([f"{key}_OtherCase" for key in spellings], pa.string())
+        rank = pc.index_in(keys, pa.array(spellings, keys.type)).to_numpy()
+        order = np.argsort(row * len(spellings) + rank, kind="stable")
+        name_no = names.dictionary_encode().indices.to_numpy()[rank[order]]
+        is_taken = np.diff(row * len(spellings) + name_no, prepend=-1) == 0
+        settled = pa.concat_arrays([names, asides]).take(rank[order] + len(names) * is_taken)
+        return as_maps(row, settled, values.take(order), np.asarray(stats.is_null()))
+
+    return rows.withColumn("stats", lower_keys("stats"))
 
 
 def statistic_coverage(wide: DataFrame) -> DataFrame:

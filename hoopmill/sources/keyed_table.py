@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopmill.functions.columns import quoted
-from hoopmill.operators.joins import look_up
+from hoopmill.operators.joins import look_up, sieve
 from hoopmill.operators.lines import copy_keys, drop_copies, sort_tasks
 from hoopmill.runtime import SessionSetting, is_local, small_table, task_slots
 from hoopmill.sources import filesystem
@@ -26,6 +26,7 @@ _ALL = "all"
 _DRAFT = "-draft"
 _COMMITTED = "_COMMITTED"
 _MOST_VERSIONS = 12
+_MOST_JOINED_BYTES = 32 * 2**20
 _WRITERS_PER_FOLDER = 4
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -195,28 +196,37 @@ class KeyedTable:
     def _read(
         self, versions: list[str], schema: StructType | None = None, only: DataFrame | None = None
     ) -> DataFrame:
+        """Of a large table, only the rows that may be wanted or replaced go into a join."""
         schema = (schema or self._all_columns(versions)).toNullable()
-        stored = StructType(list(schema)).add(_VERSION, "string").add(_BUCKET, "integer")
-        folders = (filesystem.literal_path(f"{self.path}/{name}") for name in versions)
-        # Left to itself, Spark starts a task for every bucket's folder, only to list a few files.
-        with SessionSetting(self.spark, _LISTING_TASKS, str(task_slots(self.spark))):
-            rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+        rows = self._scan(versions, schema)
+        is_joined = only is not None or len(versions) > 1
+        is_sieved = is_joined and filesystem.input_bytes(rows) > _MOST_JOINED_BYTES
         if only is not None:
             if self.bucket_by in only.columns:
                 touched = only.select(self._bucket(self._count_buckets(versions))).distinct()
                 rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in touched.collect()]))
+            if is_sieved and set(only.dtypes) <= set(rows.dtypes):
+                rows, _ = sieve(rows, only, only.columns)
             rows = look_up(rows, only, only.columns, "left_semi")
-        if len(versions) > 1:
-            rows = self._without_replaced(rows, oldest=_label(versions[0]))
+        if is_sieved and only is None:
+            later = self._scan(versions[1:], schema)
+            doubtful, untouched = sieve(rows, later, self.keys)
+            rows = untouched.union(self._without_replaced(doubtful, later))
+        elif len(versions) > 1:
+            rows = self._without_replaced(rows, rows.where(F.col(_VERSION) > _label(versions[0])))
         return rows.to(schema)
 
-    def _without_replaced(self, rows: DataFrame, oldest: str) -> DataFrame:
-        """Only later writes are aggregated, so few changes never shuffle a large first version."""
-        changed = (
-            rows.where(F.col(_VERSION) > oldest)
-            .groupBy(*(F.col(key).alias(f"_changed_{key}") for key in self.keys))
-            .agg(F.max(_VERSION).alias("_newest"))
-        )
+    def _scan(self, versions: list[str], schema: StructType) -> DataFrame:
+        stored = StructType(list(schema)).add(_VERSION, "string").add(_BUCKET, "integer")
+        folders = (filesystem.literal_path(f"{self.path}/{name}") for name in versions)
+        # Left to itself, Spark starts a task for every bucket's folder, only to list a few files.
+        with SessionSetting(self.spark, _LISTING_TASKS, str(task_slots(self.spark))):
+            return self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+
+    def _without_replaced(self, rows: DataFrame, later: DataFrame) -> DataFrame:
+        """The rows whose keys have no newer version among the ``later`` writes."""
+        by_key = later.groupBy(*(F.col(key).alias(f"_changed_{key}") for key in self.keys))
+        changed = by_key.agg(F.max(_VERSION).alias("_newest"))
         same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
         return rows.join(changed, [*same_key, F.col(_VERSION) < F.col("_newest")], "left_anti")
 
