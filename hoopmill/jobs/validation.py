@@ -24,7 +24,7 @@ from hoopmill.jobs.training import (
 )
 from hoopmill.jobs.workspace import Workspace
 from hoopmill.ml.features import LABEL, feature_names
-from hoopmill.ml.fitting import fit_impact_model, fit_impact_models
+from hoopmill.ml.fitting import EarlierFits, fit_impact_model, fit_impact_models
 from hoopmill.ml.model import DEFAULT_SETTINGS, ForestSettings, ImpactModel, utc_now
 from hoopmill.ml.scoring import PREDICTION, accuracy_of, score
 from hoopmill.ml.splits import TEST_PERCENT, bucket
@@ -133,9 +133,10 @@ def prune_features(
     """Fit repeatedly, each time on the more important half of the features, and score each fit."""
     results = []
     with split_examples(box_scores) as examples:
-        features = feature_names(examples)
+        features, training = feature_names(examples), training_part(examples)
+        earlier = EarlierFits()
         for fit_no in range(1, n_fits + 1):
-            model = fit_impact_model(training_part(examples), features, settings)
+            model = fit_impact_model(training, features, settings, earlier=earlier)
             [tested] = _measure(held_out_part(examples), [model])
             ranked = sorted(model.importances.items(), key=lambda item: (-item[1], item[0]))
             names, weights = map(list, zip(*ranked))

@@ -7,7 +7,7 @@ others. Both follow the same settings, but each draws its own bootstrap samples
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import groupby
 from operator import attrgetter
@@ -36,26 +36,56 @@ _MOST_HISTOGRAM_MB = 256
 _HEAP_PER_HISTOGRAM_MB = 6
 
 
+@dataclass(frozen=True)
+class _Growth:
+    scaler: Scaler
+    borders: dict[str, np.ndarray]
+    nodes: np.ndarray
+
+
+@dataclass
+class EarlierFits:
+    """The last large forest of each table and setting, for a fit on fewer features to start from.
+
+    That fit grows only the branches in which its trees can differ.
+    """
+
+    growths: dict[tuple[DataFrame, ForestSettings], _Growth] = field(default_factory=dict)
+
+    def covering(
+        self, training: DataFrame, settings: ForestSettings, features: Sequence[str]
+    ) -> _Growth | None:
+        """The growth that chose among all these features, if there is one."""
+        growth = self.growths.get((training, settings))
+        return growth if growth and set(features) <= set(growth.scaler.features) else None
+
+
 def fit_impact_model(
     training: DataFrame,
     features: Sequence[str],
     settings: ForestSettings = DEFAULT_SETTINGS,
     run_id: str | None = None,
+    earlier: EarlierFits | None = None,
 ) -> ImpactModel:
     """Fit a scaler and a random forest on all the given rows of a training matrix.
 
     Constant features can't be split on, so they are left out of the fit and get importance 0.
     The same rows and settings give the same trees on any number of cores.
     """
-    [model] = fit_impact_models(training, features, [settings])
+    [model] = fit_impact_models(training, features, [settings], earlier)
     return replace(model, run_id=run_id) if run_id else model
 
 
 def fit_impact_models(
-    training: DataFrame, features: Sequence[str], grid: Sequence[ForestSettings]
+    training: DataFrame,
+    features: Sequence[str],
+    grid: Sequence[ForestSettings],
+    earlier: EarlierFits | None = None,
 ) -> list[ImpactModel]:
     """``fit_impact_model`` for each of several settings, doing the work that they share once."""
-    scaler = Scaler.fit(training, features)
+    earlier = earlier or EarlierFits()
+    wider = grid and earlier.covering(training, grid[0], features)
+    scaler = wider.scaler.only(features) if wider and features else Scaler.fit(training, features)
     if not scaler.n_rows:
         raise ValueError("There are no training rows or no features to fit a model on")
     inputs = [name for name in features if name not in scaler.constant] or list(features)
@@ -66,7 +96,7 @@ def fit_impact_models(
     fitted = dict(zip(small, concurrently(training.sparkSession, fits, at_once=2)))
     draws_and_bins = attrgetter("seed", "max_bins")
     for _, alike in groupby(sorted(large, key=draws_and_bins), draws_and_bins):
-        fitted |= _fit_large(training, scaler, inputs, list(alike))
+        fitted |= _fit_large(training, scaler, inputs, list(alike), earlier)
     return [
         ImpactModel(scaler, nodes, {name: shares.get(name, 0.0) for name in features})
         for nodes, shares in map(fitted.get, grid)
@@ -74,7 +104,11 @@ def fit_impact_models(
 
 
 def _fit_large(
-    training: DataFrame, scaler: Scaler, inputs: list[str], grid: list[ForestSettings]
+    training: DataFrame,
+    scaler: Scaler,
+    inputs: list[str],
+    grid: list[ForestSettings],
+    earlier: EarlierFits,
 ) -> dict[ForestSettings, tuple[pa.Table, dict[str, float]]]:
     """Forests that differ only in size and depth, from one growth.
 
@@ -85,10 +119,16 @@ def _fit_large(
         raise ValueError(f"The features of a forest must be finite, unlike {unusable}")
     n_trees, max_depth = max(own.n_trees for own in grid), max(own.max_depth for own in grid)
     largest = replace(grid[0], n_trees=n_trees, max_depth=max_depth)
-    borders = large_forest.bin_borders(training, scaler, inputs, largest.max_bins)
+    wider = earlier.covering(training, largest, scaler.features)
+    if wider and wider.borders.keys() >= set(inputs):
+        borders = [wider.borders[name] for name in inputs]
+        start = large_forest.narrowed(wider.nodes, list(wider.borders), inputs)
+    else:
+        borders, start = large_forest.bin_borders(training, scaler, inputs, largest.max_bins), None
     lot = F.xxhash64(F.lit(largest.seed), *map(quoted, training.columns))
     scaled = [scaler.scaled(training, name) for name in inputs]
-    nodes = large_forest.grow_trees(training, lot, F.col(LABEL), scaled, borders, largest)
+    nodes = large_forest.grow_trees(training, lot, F.col(LABEL), scaled, borders, largest, start)
+    earlier.growths[training, largest] = _Growth(scaler, dict(zip(inputs, borders)), nodes)
     binned = list(enumerate(borders))
     return {
         own: stored_form(large_forest.cut_to(nodes, own), inputs, binned, own.max_depth)
