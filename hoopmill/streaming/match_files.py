@@ -23,6 +23,7 @@ from hoopmill.operators.documents import (
     list_match_files,
     parse_documents,
     rejected,
+    sound_files,
     without_accepted_bodies,
 )
 from hoopmill.operators.generation import DRY_RUN, ReportWriter, generate_reports, with_prompt
@@ -110,7 +111,7 @@ def _follow_versions(
     files = files.repartition(shuffle_width(workspace.spark), "file_id")
     # A batch's time is the same when it is repeated. Of two copies of a file, the first read wins.
     files = files.withColumn("version", _version(-F.unix_millis(F.current_timestamp())))
-    claims = accepted(parse_documents(files, sides)).select("match_id", "version")
+    claims = sound_files(files, sides).select("match_id", "version")
     with foreign_writes(workspace, table, files.select("match_id", *DELIVERY_ORDER).schema) as held:
         claims = claims.union(held.select("match_id", _version(F.lit(None).cast("bigint"))))
         state = claims.groupBy("match_id").agg(F.max("version").alias("version"))
