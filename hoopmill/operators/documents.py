@@ -154,8 +154,8 @@ def _judged(
     lacks_statistic: Callable[[Column], Column],
 ) -> DataFrame:
     """Add ``reason``, and ``sides`` with what ``read_fields`` makes of each team and player."""
-    teams = F.try_variant_get("_document", "$[0].tm", f"map<string, {_JSON_OBJECT}>")
-    read_sides = [_read_side(key, F.col("_teams")[key], read_fields) for key in sides]
+    teams = F.array(*(_team("_document", key) for key in sides))
+    read_sides = [_read_side(key, F.col("_teams")[at], read_fields) for at, key in enumerate(sides)]
     parsed = (
         spread(match_files)
         .withColumn("_document", _parse_with_end_mark(F.col("body")))
@@ -184,6 +184,13 @@ def _end_mark(body: Column) -> Column:
     return F.crc32(body.cast("binary")).cast("string")
 
 
+def _team(document: str, key: str) -> Column:
+    """One side's fields. A cast copies all that it is given, so the path leaves out other sides."""
+    if key.isalnum():
+        return F.try_variant_get(document, f"$[0].tm.{key}", _JSON_OBJECT)
+    return F.try_variant_get(document, "$[0].tm", f"map<string, {_JSON_OBJECT}>")[key]
+
+
 def _read_side(key: str, team: Column, read_fields: Callable[[Column, str], Column]) -> Column:
     def read_player(player_id: Column, player: Column) -> Column:
         return F.struct(

@@ -37,3 +37,12 @@ def test_sound_files_are_found_without_reading_all_statistics(spark, monkeypatch
     monkeypatch.delattr(documents, "_statistics")
     for found in (parsed, documents.sound_files(files, sides)):
         assert sorted(row.file_id for row in found.select("file_id").collect()) == expected
+
+
+@pytest.mark.parametrize("key", ["2", 'odd."key"'])
+def test_a_side_is_unpacked_without_the_others(spark, capsys, key):
+    body = json.dumps({"tm": {"1": side(name="Home"), key: side(name="Guest"), "3": 7}})
+    parsed = documents.parse_documents(files_of(spark, [body]), [key])
+    assert parsed.select("reason", "sides.team").first() == (None, ["Guest"])
+    parsed.explain("formatted")
+    assert ("$[0].tm," in capsys.readouterr().out) == (key != "2")
