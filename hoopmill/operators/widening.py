@@ -23,6 +23,7 @@ MAX_STATISTICS = 2_000
 LONGEST_COLUMN_NAME = 200
 
 _KEY_METADATA = "statistic"
+_MOST_BATCHED_KEYS = 256
 # The columns that box scores have, or get on their way to a model, and that start like a statistic.
 _NO_STATISTICS = ("season", "shirt", "split", "stats")
 
@@ -78,17 +79,10 @@ def widen(
     if not isinstance(statistics, Mapping):
         statistics = name_columns(statistics, reserved=fixed)
     keys = sorted(statistics, key=lambda key: (not key.startswith(TEAM_PREFIX), key))
-    listed = text_array(keys)
-
-    def has_no_column(key: Column, value: Column) -> Column:
-        return value.isNotNull() & ~F.array_contains(listed, key)
-
-    # One loop of lookups runs several times faster than a generated lookup for each column.
-    values = F.transform(listed, lambda key: F.col("stats")[key])
-    parted = rows.withColumns({"_values": values, OVERFLOW: F.map_filter("stats", has_no_column)})
+    part = _part_in_batches if 0 < len(keys) <= _MOST_BATCHED_KEYS else _part_row_by_row
     columns = [_marked(F.col("_values")[at], key, statistics[key]) for at, key in enumerate(keys)]
     overflow = F.when(F.size(OVERFLOW) > 0, F.col(OVERFLOW)).alias(OVERFLOW)
-    return parted.select(*fixed, overflow, *columns)
+    return rows.withColumns(part(keys)).select(*fixed, overflow, *columns)
 
 
 def narrow(wide: DataFrame) -> DataFrame:
@@ -172,6 +166,37 @@ def statistic_coverage(wide: DataFrame) -> DataFrame:
     )
 
 
+def _part_in_batches(keys: list[str]) -> dict[str, Column]:
+    """The values of ``keys`` as an array and the others as a map, by one hash lookup per entry."""
+
+    @F.arrow_udf("struct<listed: array<double>, others: map<string, double>>")
+    def part_statistics(stats: pa.Array) -> pa.Array:
+        row, found, values = map_entries(stats)
+        place = pc.index_in(found, pa.array(keys, found.type)).fill_null(-1).to_numpy()
+        source, has_column = np.full(len(stats) * len(keys), -1), np.flatnonzero(place >= 0)
+        source[row[has_column] * len(keys) + place[has_column]] = has_column
+        cells = values.take(pa.array(source, mask=source < 0))
+        listed = pa.ListArray.from_arrays(np.arange(len(stats) + 1) * len(keys), cells)
+        rest = np.flatnonzero((place < 0) & np.asarray(values.is_valid()))
+        others = as_maps(row[rest], found.take(rest), values.take(rest), np.zeros(len(stats), bool))
+        return pa.StructArray.from_arrays([listed, others], ["listed", "others"])
+
+    parts = part_statistics("stats")
+    return {"_values": parts["listed"], OVERFLOW: parts["others"]}
+
+
+def _part_row_by_row(keys: list[str]) -> dict[str, Column]:
+    """``_part_in_batches`` for so many keys that a batch of their values would be too large."""
+    listed = text_array(keys)
+
+    def has_no_column(key: Column, value: Column) -> Column:
+        return value.isNotNull() & ~F.array_contains(listed, key)
+
+    # One loop of lookups runs several times faster than a generated lookup for each column.
+    values = F.transform(listed, lambda key: F.col("stats")[key])
+    return {"_values": values, OVERFLOW: F.map_filter("stats", has_no_column)}
+
+
 def _marked(value: Column, key: str, column_name: str) -> Column:
     return value.alias(column_name, metadata={_KEY_METADATA: key})
 
