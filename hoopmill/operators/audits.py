@@ -66,7 +66,7 @@ def unreconciled_totals(box_scores: DataFrame) -> DataFrame:
         )
 
     return (
-        drop_copies(rows)
+        drop_copies(rows, together=["match_id", "team_key"])
         .groupBy("match_id", "team_key")
         .agg(F.count_if(~is_team).alias("n_players"), F.array(*map(comparison, stats)).alias("all"))
         .select("match_id", "team_key", "n_players", F.inline("all"))

@@ -5,7 +5,7 @@ import pytest
 from hoopmill.operators import lines
 from hoopmill.plans import data_quality, training
 from hoopmill.runtime import small_table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -32,3 +32,11 @@ def test_the_training_matrix_keeps_no_flag_beside_each_number(spark, data_dir, c
 
 def test_reconciling_totals_keeps_no_flag_beside_each_number(spark, data_dir, capsys):
     assert_copies_are_ranked(data_quality.reconcile_team_totals(spark, data_dir), capsys)
+
+
+def test_sides_are_summed_in_the_tasks_that_drop_their_copies(spark, data_dir, monkeypatch, capsys):
+    monkeypatch.setattr(lines, "sort_tasks", lambda rows: 5)
+    totals = data_quality.reconcile_team_totals(spark, data_dir)
+    totals.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same_rows(totals, run_sql(data_quality.RECONCILE_TEAM_TOTALS_SQL, data_dir).to_pylist())
